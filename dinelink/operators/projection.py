@@ -1,0 +1,32 @@
+"""Small helpers for shaping rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a costly `column` kept from being computed again by later filters.
+
+    The optimiser pushes a filter below a projection by pasting the projected expression into it, once per use.
+    It does not look through a generator, so the value is passed through one that yields a single row.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the given DataFrames, matched by column name; a column that one of them lacks is null there."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def single_row(spark: SparkSession, **values: Column | str | float | None) -> DataFrame:
+    """A DataFrame of one row with these values."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def same_key(first: str, second: str, keys: Sequence[str]) -> Column:
+    """A join condition on `keys` between two aliased DataFrames, under which null equals null."""
+    return reduce(and_, (F.col(f"{first}.{key}").eqNullSafe(F.col(f"{second}.{key}")) for key in keys))
