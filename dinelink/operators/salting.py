@@ -8,14 +8,19 @@ is copied to each slice number of the other sides, so that any combination of ro
 have one slice and cost no copies.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE_SETTING = "spark.dinelink.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 20_000
+# Session settings: about how many joined rows one slice should give, and the size of the input files below which
+# counting keys costs more than any skew could.
+ROWS_PER_SLICE = "spark.dinelink.salting.rowsPerSlice"
+MIN_INPUT_BYTES = "spark.dinelink.salting.minInputBytes"
+_DEFAULTS = {ROWS_PER_SLICE: 50_000, MIN_INPUT_BYTES: 8 * 1024 * 1024}
+
 MAX_SLICES = 2048
 
 # The list of hot keys is broadcast, so its length is bounded. Cooler keys are joined without being split.
@@ -30,6 +35,8 @@ def salted_join(left: DataFrame, *others: DataFrame, on: Sequence[str], how: str
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     sides = [left, *others]
+    if _too_small_to_split(sides):
+        return reduce(lambda joined, other: joined.join(other, list(on), how), sides)
     slice_columns = [f"_slice_{number}" for number in range(len(sides))]
     hot_keys = _hot_keys(sides, on)
 
@@ -54,34 +61,43 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    hot_keys = _hot_keys([rows if key_source is None else key_source], on)
+    counted = rows if key_source is None else key_source
+    if _too_small_to_split([counted]):
+        return rows.join(table, list(on), how)
+    hot_keys = _hot_keys([counted], on)
     split = _sliced(rows, 0, on, hot_keys, ["_slice"])
     copied = _sliced(table, None, on, hot_keys, ["_slice"]).drop("_slices")
     return split.join(copied, [*on, "_slice"], how).drop("_slices", "_slice")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Each row with aggregates over its group, like a window but without moving a group into one task."""
+    """Each row with aggregates over its group of non-null keys, like a window but without moving it into one task."""
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return lookup_join(rows, groups, keys, "left")
 
 
 def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """The hashes of the hottest keys, each with its number of slices on every side."""
-    rows_per_slice = int(sides[0].sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    """The hashes of the keys that give the most joined rows, each with its number of slices on every side.
+
+    The larger side is cut first, and a side is never cut finer than the square root of a slice, which keeps the
+    copies few. Null keys have no partners, so they count only on the left, where an outer join keeps them.
+    """
+    rows_per_slice = _setting(sides[0], ROWS_PER_SLICE)
     keys = [
         side.select(F.xxhash64(*on).alias("_key_hash"), F.lit(number).alias("side"))
-        for number, side in enumerate(sides)
+        for number, side in enumerate([sides[0], *(side.dropna(subset=list(on)) for side in sides[1:])])
     ]
-    sizes = [F.greatest(F.count_if(F.col("side") == number), F.lit(1)) for number in range(len(sides))]
-    slices = [F.least(F.ceil(size / rows_per_slice), F.lit(MAX_SLICES)).cast("int") for size in sizes]
+    sizes = [F.greatest(F.count_if(F.col("side") == number), F.lit(1.0)) for number in range(len(sides))]
+    joined_rows = math.prod(sizes)
+    slices = [F.least(joined_rows / rows_per_slice, size / rows_per_slice**0.5, F.lit(MAX_SLICES)) for size in sizes]
     return (
         reduce(DataFrame.union, keys)
         .groupBy("_key_hash")
-        .agg(F.array(*slices).alias("_slices"))
-        .where(F.array_max("_slices") > 1)
-        .orderBy(F.array_max("_slices").desc(), "_key_hash")
+        .agg(F.array(*map(F.ceil, slices)).cast("array<int>").alias("_slices"), joined_rows.alias("joined_rows"))
+        .where(F.col("joined_rows") > rows_per_slice)
+        .orderBy(F.desc("joined_rows"), "_key_hash")
         .limit(MAX_HOT_KEYS)
+        .drop("joined_rows")
     )
 
 
@@ -103,3 +119,17 @@ def _sliced(
         else:
             rows = rows.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
     return rows
+
+
+def _too_small_to_split(sides: Sequence[DataFrame]) -> bool:
+    return sum(map(_input_bytes, sides)) < _setting(sides[0], MIN_INPUT_BYTES)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from. Spark reports a source of unknown size as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(number).computeStats().sizeInBytes())) for number in range(sources.size()))
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.functions.geo import metres_between
+from dinelink.functions.geo import metres_between, point_to_wkt
 from dinelink.functions.hygiene import GRADE, is_valid_siret
-from dinelink.functions.text import within_edits
+from dinelink.functions.text import non_empty, within_edits
+from dinelink.functions.wkb import point_to_wkb
 from dinelink.operators.distance_join import distance_join
 from dinelink.operators.projection import single_row, stacked
 from dinelink.operators.salting import salted_join
@@ -155,6 +156,18 @@ def common_names(inspections: DataFrame, min_share: float = 0.0015) -> DataFrame
     return with_total.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 
+def inspection_points(staged_inspections: DataFrame) -> DataFrame:
+    """Each distinct inspection point in the formats of map tools. Many sirets at one point betray a failed lookup."""
+    spot = F.col("geores")
+    return (
+        staged_inspections.where(spot.isNotNull())
+        .groupBy("geores")
+        .agg(F.count("*").alias("inspection_rows"), F.count_distinct(non_empty("siret")).alias("sirets"))
+        .withColumns({"wkt": point_to_wkt(spot), "wkb": point_to_wkb(spot)})
+        .select("geores.*", "wkt", "wkb", "inspection_rows", "sirets")
+    )
+
+
 def _with_outcome(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
     """Each of the distinct `inspections` with whether it is `near_venue` and whether it is `matched`."""
     own_columns = [F.col(INSPECTION_SIDE.get(name, name)).alias(name) for name in inspections.columns]

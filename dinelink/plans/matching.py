@@ -4,7 +4,9 @@ The two sources share no key. A pair of an inspection and a venue is a candidate
 is accepted if their normalised names are alike or they carry the same siret.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,7 +142,8 @@ def _paired(inspections: DataFrame, venues: DataFrame, radius_m: float) -> DataF
     )
 
 
-def _derived_columns() -> dict[str, Column]:
+@cache
+def _derived_columns() -> Mapping[str, Column]:
     """Published columns that follow from the others. They are added last, to keep them out of the shuffles."""
     return {
         "geopandas_osm": point_to_wkb(F.col("geo_osm")),

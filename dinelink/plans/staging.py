@@ -1,5 +1,8 @@
 """Staging: raw rows one for one, with trimmed text, real numbers and dates, and decoded points."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ STAGED_VENUE_COLUMNS = """
 """.split()
 
 
-def staged_inspection_values() -> dict[str, Column]:
+@cache
+def staged_inspection_values() -> Mapping[str, Column]:
     """How each staged inspection column follows from the raw one."""
     return {name: trimmed(name) for name in schemas.INSPECTIONS.names} | {
         "date_inspection": F.col("date_inspection").cast("date"),
@@ -27,7 +31,8 @@ def staged_inspection_values() -> dict[str, Column]:
     }
 
 
-def staged_venue_values() -> dict[str, Column]:
+@cache
+def staged_venue_values() -> Mapping[str, Column]:
     """How each staged venue column follows from the raw one."""
     return {name: trimmed(name) for name in STAGED_VENUE_COLUMNS} | {
         "capacity": F.col("capacity"),

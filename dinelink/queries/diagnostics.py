@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelink.plans import diagnostics, linking
+from dinelink.plans import diagnostics, linking, staging
 from dinelink.plans.matching import weighted_pairs
 from dinelink.queries.inputs import Inputs
 
@@ -37,6 +37,11 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.match_threshold_sweep(inputs.establishments, inputs.distinct_venues)
 
 
+def inspection_point_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct inspection point as coordinates, WKT and WKB, with how many businesses share it."""
+    return diagnostics.inspection_points(staging.stage_inspections(Inputs(spark, data_dir).raw("inspections")))
+
+
 def approx_geocode_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how far inspection points lie from the venue with the same siret, to judge the match radius."""
     inputs = Inputs(spark, data_dir)
