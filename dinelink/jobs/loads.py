@@ -11,6 +11,7 @@ from dinelink import schemas
 from dinelink.endpoints import ENDPOINTS
 from dinelink.jobs.logs import STORED_LOG, log_table
 from dinelink.operators.merging import upsert, upsert_conflicts
+from dinelink.sources.files import Folder
 from dinelink.sources.sinks import append_new
 from dinelink.sources.warehouse import MODEL_LAYERS, Warehouse
 
@@ -46,7 +47,7 @@ def import_table(warehouse: Warehouse, name: str, paths: Sequence[str]) -> None:
         raise FileExistsError(f"there is a table at {table.path} already")
     if paths:
         schemas.checked(warehouse.spark.read.parquet(*paths), schemas.BY_TABLE[name])
-    table.create_if_missing(RAW_TABLES[name], paths)
+    table.create_if_missing(RAW_TABLES[name], [Folder(warehouse.spark, path).path for path in paths])
 
 
 def load_inspections(warehouse: Warehouse, day: date | None = None) -> None:

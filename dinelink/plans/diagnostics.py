@@ -91,8 +91,8 @@ def match_threshold_sweep(
 ) -> DataFrame:
     """Precision and recall of matching by name for each radius and tolerance, taking equal sirets as the truth.
 
-    One join at the loosest thresholds serves all: each pair is counted under the tightest thresholds that let it
-    through, and those few counts are then added to every looser setting.
+    One join at the loosest thresholds serves all: pairs are counted per whole metre and number of edits, and those
+    few counts are then added to every setting that lets them through.
     """
     businesses = materialized(establishment_side(establishments).select("siret", "clean_name", "point").dropna())
     mapped = venue_side(venues).select("venue_siret", "venue_clean_name", "venue_point")
@@ -100,12 +100,10 @@ def match_threshold_sweep(
     true_pairs = mapped.groupBy(F.col("venue_siret").alias("siret")).count().join(businesses, "siret", "left_semi")
 
     same_siret = F.col("siret") == F.col("venue_siret")
+    edits_or_minus_one = F.levenshtein("clean_name", "venue_clean_name", most_edits)
     tightest = (
         distance_join(businesses, mapped, "point", "venue_point", max(radii_m))
-        .groupBy(
-            F.least(*(F.when(F.col("metres") <= radius, radius) for radius in radii_m), F.lit(None)).alias("radius"),
-            F.levenshtein("clean_name", "venue_clean_name", most_edits).alias("edits"),
-        )
+        .groupBy(F.ceil("metres").alias("radius"), edits_or_minus_one.alias("edits"))
         .agg(
             F.count("*").alias("pairs"),
             F.count_if(same_siret).alias("confirmed"),

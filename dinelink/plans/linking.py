@@ -53,7 +53,7 @@ def duplicate_venue_pairs(venues: DataFrame, radius_m: float = MART_RULE.radius_
     """
     traits = F.array(non_empty("clean_name"), non_empty("siret"))
     keyed = (
-        venues.select("meta_osm_id", location().alias("point"), traits.alias("traits"))
+        materialized(venues.select("meta_osm_id", location().alias("point"), traits.alias("traits")))
         .select("*", F.posexplode("traits").alias("trait", "value"))
         .where(F.col("value").isNotNull())
     )

@@ -15,7 +15,7 @@ from dinelink.functions.hygiene import GRADE
 from dinelink.functions.text import clean_name, edit_distance, full_address, within_edits
 from dinelink.functions.wkb import point_to_wkb
 from dinelink.operators.distance_join import distance_join
-from dinelink.operators.ranking import Desc, sortable_row
+from dinelink.operators.ranking import Desc, first_per_key, sortable_row
 
 # What each source calls a restaurant.
 RESTAURANT_CATEGORY = "Restaurants"
@@ -40,6 +40,9 @@ INSPECTION_SIDE = {
 }
 VENUE_SIDE = {"name": "osm_name", "clean_name": "osm_clean_name", "siret": "osm_siret", "meta_geo_point": "geo_osm"}
 
+_RESTAURANT = ("alimconfiance_name", "geo_osm", "osm_name")
+_LATEST_FIRST = (Desc("date_inspection"), "meta_osm_id", "alimconfiance_siret")
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -95,7 +98,8 @@ def weighted_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float =
     Carries the distance in `metres` and all columns of `inspections`.
     """
     counted = venues.groupBy(*VENUE_SIDE, "type", "stars", "meta_osm_id").agg(F.count("*").alias("venue_copies"))
-    return _paired(inspections, counted, radius_m)
+    # Always true. It keeps the count in the branch that looks for crowded cells, so both branches share one shuffle.
+    return _paired(inspections, counted.where(F.col("venue_copies") > 0), radius_m)
 
 
 def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
@@ -103,6 +107,12 @@ def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule =
     return weighted_pairs(inspections, venues, rule.radius_m).where(rule.accepts())
 
 
+def latest_accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
+    """`matched_restaurants` without its last two columns, which lets the join drop rejected pairs at once."""
+    pairs = accepted_pairs(inspections, venues, rule).select(*_RESTAURANT, *_detail_columns())
+    return first_per_key(pairs, _RESTAURANT, _LATEST_FIRST).withColumns(_derived_columns()).select(*PAIR_COLUMNS)
+
+
 def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
     """One row per inspected name and venue (its name and point) with an accepted pair: the latest such pair.
 
@@ -111,23 +121,24 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     group gathers one entry for each of those however many pairs it has.
     """
     pairs = weighted_pairs(inspections, venues, rule.radius_m)
-    derived = _derived_columns()
-    group = ["alimconfiance_name", "alimconfiance_clean_name", "geo_osm", "osm_name", "osm_clean_name"]
-    details = [name for name in PAIR_COLUMNS if name not in group and name not in derived]
-    latest_first = sortable_row(pairs, details, [Desc("date_inspection"), "meta_osm_id", "alimconfiance_siret"])
+    details = _detail_columns()
+    latest_if_accepted = F.when(rule.accepts(), sortable_row(pairs, details, _LATEST_FIRST))
+    # Both aggregations sort by their keys, which is far quicker when a number leads than when names do.
+    sort_prefix = F.xxhash64(*_RESTAURANT).alias("sort_prefix")
 
-    visits = pairs.groupBy(*group, "date_inspection", GRADE).agg(
-        F.sum("venue_copies").alias("pairs"), F.min(F.when(rule.accepts(), latest_first)).alias("latest")
+    visits = pairs.groupBy(sort_prefix, *_RESTAURANT, "date_inspection", GRADE).agg(
+        F.sum("venue_copies").alias("pairs"), F.min(latest_if_accepted).alias("latest")
     )
-    groups = visits.groupBy(*group).agg(
+    groups = visits.groupBy("sort_prefix", *_RESTAURANT).agg(
         F.min("latest").alias("latest"),
         F.sum("pairs").alias("nb_inspections"),
         F.collect_list(F.struct("date_inspection", GRADE, "pairs")).alias("visits"),
     )
+    history = F.sort_array(F.flatten(F.transform("visits", _history_lines)))
     return (
         groups.where(F.col("latest").isNotNull())
-        .select(*group, *(f"latest.{name}" for name in details), "nb_inspections", "visits")
-        .withColumns({**derived, "inspections_dict": F.sort_array(F.flatten(F.transform("visits", _history_lines)))})
+        .select(*_RESTAURANT, *(f"latest.{name}" for name in details), "nb_inspections", "visits")
+        .withColumns({**_derived_columns(), "inspections_dict": history})
         .select(*MATCH_COLUMNS)
     )
 
@@ -153,6 +164,10 @@ def _derived_columns() -> Mapping[str, Column]:
     }
 
 
+def _detail_columns() -> list[str]:
+    return [name for name in PAIR_COLUMNS if name not in _RESTAURANT and name not in _derived_columns()]
+
+
 def _full_address() -> Column:
     return full_address("adresse_2_ua", "code_postal", "libelle_commune")
 

@@ -72,7 +72,11 @@ class Inputs:
         """Written down, since all that builds on the links reads them more than once."""
         return materialized(linking.establishment_venue_links(matching.accepted_pairs(self.inspections, self.venues)))
 
-    def matches(self, rule: MatchRule = MART_RULE) -> DataFrame:
+    @cached_property
+    def matches(self) -> DataFrame:
+        return matching.latest_accepted_pairs(self.inspections, self.venues)
+
+    def matches_with_history(self, rule: MatchRule = MART_RULE) -> DataFrame:
         return matching.matched_restaurants(self.inspections, self.venues, rule)
 
     def warehouse(self, *names: str, latest_exports_only: bool = False) -> Warehouse:

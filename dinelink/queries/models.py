@@ -47,17 +47,17 @@ def nearby_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants found in both sources, each with its latest inspection and its history."""
-    return Inputs(spark, data_dir).matches()
+    return Inputs(spark, data_dir).matches_with_history()
 
 
 def matches_keeping_unnamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches if inspections and venues without a name took part."""
-    return Inputs(spark, data_dir).matches(MatchRule(keep_unnamed=True))
+    return Inputs(spark, data_dir).matches_with_history(MatchRule(keep_unnamed=True))
 
 
 def matches_without_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches if clean names of under four characters could match only by siret."""
-    return Inputs(spark, data_dir).matches(MatchRule(min_name_length=4))
+    return Inputs(spark, data_dir).matches_with_history(MatchRule(min_name_length=4))
 
 
 def restaurant_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +71,14 @@ def mart_with_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with one row per match, carrying only the newest answer of each rating service."""
     inputs = Inputs(spark, data_dir)
     logs = inputs.raw("google_responses"), inputs.raw("tripadvisor_details")
-    latest = mart.mart_with_latest_ratings(materialized(inputs.matches()), *logs)
+    latest = mart.mart_with_latest_ratings(materialized(inputs.matches_with_history()), *logs)
     return inputs.stored("mart", "restaurants_latest", latest)
 
 
 def mart_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeated fetches multiply each venue's rows in the mart, and with them the quota it uses."""
     inputs = Inputs(spark, data_dir)
-    return mart.mart_fan_out(inputs.matches(), inputs.raw("google_responses"), inputs.raw("tripadvisor_details"))
+    return mart.mart_fan_out(inputs.matches, inputs.raw("google_responses"), inputs.raw("tripadvisor_details"))
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Cheaper planning: no call site is recorded per column expression, and repeated builds reuse their compiled code.
+PLANNING = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 # Applied only where the cluster has made no choice of its own. No result depends on them.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,12 +22,7 @@ TUNING = {
 
 def build_session(app_name: str = "dinelink", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. `settings` and the cluster's configuration both win over `TUNING`."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map={**PLANNING, **(settings or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in TUNING.items():
         if not chosen.contains(key):

@@ -43,11 +43,12 @@ def read_documents(folder: Folder) -> DataFrame:
     endpoints = [folder.path_of(name) for name in folder.names("*")]
     if not endpoints:
         return folder.spark.createDataFrame([], "endpoint string, meta_osm_id long, response string")
-    files = folder.spark.read.text(endpoints, wholetext=True, pathGlobFilter="*.json")
+    files = folder.spark.read.load(endpoints, "binaryFile", pathGlobFilter="*.json")
+    steps = F.split("path", "/")
     return files.select(
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("endpoint"),
-        F.substring_index("_metadata.file_name", ".json", 1).try_cast("long").alias("meta_osm_id"),
-        F.col("value").alias("response"),
+        F.element_at(steps, -2).alias("endpoint"),
+        F.substring_index(F.element_at(steps, -1), ".json", 1).try_cast("long").alias("meta_osm_id"),
+        F.col("content").cast("string").alias("response"),
     )
 
 

@@ -21,7 +21,6 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
