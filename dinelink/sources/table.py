@@ -70,11 +70,17 @@ class Table:
         self._commit(current, [self._written(rows)], rows.schema.jsonValue(), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows`, which must have the table's columns, without touching the stored ones."""
+        """Add `rows`, which must have the table's columns, without touching the stored ones.
+
+        Adding nothing makes no new version, so what was built from the table stays up to date.
+        """
         current = self.current()
         if current.schema and rows.dtypes != (stored := self.read(Version(schema=current.schema)).dtypes):
             raise ValueError(f"{self.path} has the columns {stored}, not {rows.dtypes}")
-        self._commit(current, [*current.paths, self._written(rows)], current.schema or rows.schema.jsonValue(), notes)
+        written = Version(paths=[self._written(rows)], schema=current.schema or rows.schema.jsonValue())
+        added = [] if self.read(written).isEmpty() else written.paths
+        if added or notes or not current.schema:
+            self._commit(current, current.paths + added, written.schema, notes)
 
     def annotate(self, **notes: Any) -> None:
         """Change notes and leave the rows as they are."""
