@@ -1,5 +1,6 @@
 """The command line: one command per job. It ends with status 1 if a quality rule fails or a merge is refused."""
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -17,7 +18,7 @@ from dinelink.sources.services import ServiceClient
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming import exports, ratings, replies
 from dinelink.streaming.runner import Pace
-from dinelink.views import expose_warehouse
+from dinelink.views import expose_warehouse, publish_to_catalog
 
 STREAMS = {
     "reply_ingest": replies.start_reply_ingest,
@@ -143,10 +144,17 @@ def _parser() -> ArgumentParser:
     command(
         "query",
         "run a ready-made query on a warehouse or on a plain folder of tables",
-        lambda warehouse, options: _deliver(all_queries()[options.name](warehouse.spark, options.root), options),
+        _query,
         {"name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"}},
+        run_date,
         output,
     )
+    command(
+        "publish",
+        "point the catalog views <layer>.<table> at the current staging, mart and report tables",
+        lambda warehouse, options: publish_to_catalog(warehouse, options.prefix),
+        {"--prefix": {"default": "", "help": "put before each layer to name its database"}},
+    )
     command("sql", "run SQL on the views <layer>_<table>", _sql, {"statement": {}}, output)
     return parser
 
@@ -175,6 +183,12 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     STREAMS[options.name](warehouse, Pace(options.interval, options.files_per_batch)).awaitTermination()
 
 
+def _query(warehouse: Warehouse, options: Namespace) -> None:
+    query = all_queries()[options.name]
+    calendar = {"run_date": options.run_date} if "run_date" in inspect.signature(query).parameters else {}
+    _deliver(query(warehouse.spark, options.root, **calendar), options)
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     expose_warehouse(warehouse)
     _deliver(warehouse.spark.sql(options.statement), options)

@@ -1,7 +1,8 @@
 """The model build: from the raw tables through staging and matching to the mart, then the quality rules.
 
 Each table notes the versions it was built from, and is built again only when one of them has changed. So a rerun
-after a stop finishes just what is missing, and new ratings reach the mart without matching anything again.
+after a stop finishes just what is missing, and new answers reach the mart without old ones being read or anything
+being matched again.
 """
 
 import logging
@@ -53,7 +54,7 @@ def build_staging(warehouse: Warehouse, *names: str, force: bool = False) -> lis
     tables = [warehouse.table("staging", name) for name in names]
     steps = []
     for table, (raw_name, model) in zip(tables, map(STAGING_MODELS.get, names)):
-        steps.append(partial(refresh, table, [warehouse.table("raw", raw_name)], model, force))
+        steps.append(partial(_stage, table, warehouse.table("raw", raw_name), model, force))
     side_by_side(warehouse.spark, *steps)
     return tables
 
@@ -129,6 +130,17 @@ def refresh(table: Table, inputs: Sequence[Table], model: Callable[..., DataFram
     return table
 
 
+def _stage(table: Table, raw: Table, model: Callable[[DataFrame], DataFrame], force: bool) -> None:
+    """Like `refresh`, but of a raw table that has only grown, as a log does, just the new rows are staged."""
+    current, built_from = raw.current(), table.current().notes.get("built_from")
+    added = current.appended_since(raw.version(*built_from)) if built_from and not force else None
+    if added and added.paths:
+        table.append(model(raw.read(added)), built_from=[current.number])
+        logger.info("extended %s", table.path)
+    else:
+        refresh(table, [raw], model, force)
+
+
 def _matches_of(staged_inspections: DataFrame, staged_venues: DataFrame) -> DataFrame:
     inspections = matching.restaurant_inspections(staged_inspections)
     return matching.matched_restaurants(inspections, matching.restaurant_venues(staged_venues))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_DETAILS, TRIPADVISOR_SEARCH, Endpoint
 from dinelink.functions.requests import location_search_query
 from dinelink.jobs.build import build_models
-from dinelink.jobs.logs import append_calls, call_range, log_table, store_documents
+from dinelink.jobs.logs import append_calls, appended_by, call_range, log_table, store_documents
 from dinelink.operators.ranking import first_per_key
 from dinelink.plans.candidates import google_candidates, google_search_text, tripadvisor_candidates
 from dinelink.plans.logs import detail_requests, details_following, usable_calls
@@ -40,7 +40,7 @@ def enrich_with_google(
         _call_and_land(warehouse, client, run, GOOGLE_SEARCH, candidates)
     replies = warehouse.landed_replies()
     append_calls(warehouse, GOOGLE_SEARCH, usable_calls(replies, GOOGLE_SEARCH, candidates), run, call_range(replies))
-    store_documents(warehouse, [GOOGLE_SEARCH], candidates)
+    store_documents(warehouse, [GOOGLE_SEARCH], run)
     return build_models(warehouse)
 
 
@@ -68,7 +68,7 @@ def enrich_with_tripadvisor(
     searches = usable_calls(replies, TRIPADVISOR_SEARCH, candidates)
     append_calls(warehouse, TRIPADVISOR_SEARCH, searches, run, call_range(replies))
 
-    appended = log_table(warehouse, TRIPADVISOR_SEARCH).read().where(F.col("appended_by") == run)
+    appended = appended_by(warehouse, TRIPADVISOR_SEARCH, run)
     if client:
         first_hits = detail_requests(appended).withColumnRenamed("location_id", "question")
         _call_and_land(warehouse, client, run, TRIPADVISOR_DETAILS, first_hits)
@@ -76,7 +76,7 @@ def enrich_with_tripadvisor(
     details = details_following(materialized(usable_calls(replies, TRIPADVISOR_DETAILS, candidates)), appended)
     append_calls(warehouse, TRIPADVISOR_DETAILS, details, run, call_range(replies))
 
-    store_documents(warehouse, [TRIPADVISOR_SEARCH, TRIPADVISOR_DETAILS], candidates)
+    store_documents(warehouse, [TRIPADVISOR_SEARCH, TRIPADVISOR_DETAILS], run)
     return build_models(warehouse)
 
 

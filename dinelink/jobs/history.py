@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from dinelink import schemas
 from dinelink.plans.exports import archived, venue_version_history
 from dinelink.sources.table import Table
 from dinelink.sources.warehouse import Warehouse
@@ -13,13 +14,13 @@ def archive_inspections(warehouse: Warehouse, *days: date) -> Table:
     An export that was taken in before is skipped.
     """
     table = warehouse.table("history", "inspections")
+    table.create_if_missing(schemas.INSPECTION_ARCHIVE)
     for day in days or warehouse.inspection_exports.dates():
         taken = table.current().notes.get("exports", [])
         if day.isoformat() not in taken:
-            archive = table.read() if taken else None
             taken = sorted([*taken, day.isoformat()])
             export = warehouse.inspection_exports.read(day)
-            table.replace(archived(archive, export, day, date.fromisoformat(taken[-1])), exports=taken)
+            table.replace(archived(table.read(), export, day, date.fromisoformat(taken[-1])), exports=taken)
     return table
 
 

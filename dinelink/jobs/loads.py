@@ -36,6 +36,7 @@ def create_warehouse(warehouse: Warehouse) -> None:
     """
     for layer in MODEL_LAYERS:
         warehouse.folder(layer).create_if_missing()
+    warehouse.create_landing()
     for endpoint in ENDPOINTS:
         log_table(warehouse, endpoint)
 

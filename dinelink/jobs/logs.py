@@ -13,6 +13,7 @@ from dinelink.operators.salting import lookup_join
 from dinelink.plans.logs import labelled_logs, newest_answers, refusal_reason
 from dinelink.session import side_by_side
 from dinelink.sources.documents import write_documents
+from dinelink.sources.scratch import materialized
 from dinelink.sources.sinks import append_new, value_range
 from dinelink.sources.table import Table
 from dinelink.sources.warehouse import Warehouse
@@ -63,15 +64,19 @@ def ingest_replies(warehouse: Warehouse, replies: DataFrame) -> None:
     side_by_side(warehouse.spark, *appends, set_aside)
 
 
-def store_documents(
-    warehouse: Warehouse, endpoints: Sequence[Endpoint] = ENDPOINTS, venues: DataFrame | None = None
-) -> int:
-    """Write the newest logged answer of every venue, or only of `venues`, as its document. Returns how many."""
+def appended_by(warehouse: Warehouse, endpoint: Endpoint, run: str) -> DataFrame:
+    """The log rows that a run has appended, in all its attempts."""
+    return log_table(warehouse, endpoint).read().where(F.col("appended_by") == run)
+
+
+def store_documents(warehouse: Warehouse, endpoints: Sequence[Endpoint] = ENDPOINTS, run: str | None = None) -> int:
+    """Write the newest answer of every venue, or of those that `run` fetched, as its document. Returns how many."""
 
     def newest(endpoint: Endpoint) -> DataFrame:
         log = log_table(warehouse, endpoint).read()
-        if venues is not None:
-            log = lookup_join(log, venues.select("meta_osm_id").distinct(), ["meta_osm_id"], "left_semi")
+        if run:
+            fetched = materialized(appended_by(warehouse, endpoint, run).select("meta_osm_id").distinct())
+            log = lookup_join(log, fetched, ["meta_osm_id"], "left_semi")
         return newest_answers(log)
 
     return write_documents(warehouse.documents, labelled_logs({endpoint: newest(endpoint) for endpoint in endpoints}))

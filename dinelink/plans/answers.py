@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dinelink.functions import answers, ratings
 from dinelink.functions.geo import metres_between, point
 from dinelink.functions.numbers import double_or_null, long_or_null
-from dinelink.functions.text import clean_name, edit_distance
+from dinelink.functions.text import clean_name, edit_distance, within_edits
 from dinelink.operators.as_of_join import as_of_join
 from dinelink.operators.projection import computed_once
+from dinelink.operators.ranking import first_per_key
 from dinelink.plans.directory import location
 from dinelink.plans.logs import detail_requests, newest_answers
 from dinelink.plans.matching import MART_RULE, MatchRule
@@ -92,6 +93,21 @@ def place_verification(venues: DataFrame, google_log: DataFrame, rule: MatchRule
     )
 
 
+def verified_google_ratings(venues: DataFrame, google_log: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
+    """For each distinct venue, the first place of its newest answer that agrees with it in position and name."""
+    asked = venues.select("meta_osm_id", "clean_name", location().alias("point"))
+    same_place = (F.col("metres") <= rule.radius_m) & within_edits("clean_name", "place_name", rule.max_edits)
+    shown = ["created_at", "place_index", "display_name", "rating", "rating_count", "business_status", "metres"]
+    agreeing = (
+        google_places(newest_answers(google_log))
+        .withColumn("place_name", clean_name("display_name"))
+        .join(asked, "meta_osm_id")
+        .withColumn("metres", metres_between(F.col("point"), location()))
+        .where(same_place)
+    )
+    return first_per_key(agreeing.select("meta_osm_id", *shown), ["meta_osm_id"], ["place_index"])
+
+
 def misfiled_details(
     search_log: DataFrame, details_log: DataFrame, max_delay: timedelta = timedelta(hours=1)
 ) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.functions.geo import metres_between, point_to_wkt
+from dinelink.functions.geo import metres_between, point, point_to_wkt
 from dinelink.functions.hygiene import GRADE, is_valid_siret
 from dinelink.functions.text import non_empty, within_edits
 from dinelink.functions.wkb import point_to_wkb
 from dinelink.operators.distance_join import distance_join
-from dinelink.operators.projection import single_row, stacked
-from dinelink.operators.salting import salted_join
+from dinelink.operators.projection import computed_once, single_row, stacked
+from dinelink.operators.ranking import Desc, first_per_key
+from dinelink.operators.salting import lookup_join, salted_join
 from dinelink.plans.directory import establishment_side, location, venue_side
 from dinelink.plans.matching import INSPECTION_SIDE, MART_RULE, MatchRule, weighted_pairs
 from dinelink.sources.scratch import materialized
@@ -33,17 +34,20 @@ def match_coverage_by_area(inspections: DataFrame, venues: DataFrame, rule: Matc
     """How many inspections have a point, a venue nearby and a match, per department, per region and in all."""
     level = F.when(F.grouping("reg_code") == 1, "all").when(F.grouping("dep_code") == 1, "region")
     stages = {
-        "inspection_rows": F.count("*"),
+        "inspection_rows": F.count("matched"),
         "located": F.count("geores"),
         "near_venue": F.count_if("near_venue"),
         "matched_rows": F.count_if("matched"),
     }
+    # Spark's rollup of no rows lacks even the total, so a row that counts for nothing is always put in.
+    nothing = single_row(inspections.sparkSession, matched=None)
     return (
-        _with_outcome(inspections, venues, rule)
+        stacked([_with_outcome(inspections, venues, rule), nothing])
         .rollup("reg_code", "dep_code")
         .agg(level.otherwise("department").alias("area_level"), *(count.alias(name) for name, count in stages.items()))
+        .where((F.col("inspection_rows") > 0) | (F.col("area_level") == "all"))
         .select("area_level", "reg_code", "dep_code", *stages)
-        .withColumn("match_rate", F.col("matched_rows") / F.col("inspection_rows"))
+        .withColumn("match_rate", F.try_divide("matched_rows", "inspection_rows"))
     )
 
 
@@ -166,6 +170,39 @@ def inspection_points(staged_inspections: DataFrame) -> DataFrame:
     )
 
 
+def suspect_points(
+    inspections: DataFrame, venues: DataFrame, town_radius_m: float = 20_000, max_addresses: int = 40
+) -> DataFrame:
+    """The inspection points, per town, that an address lookup has probably got wrong, each with a `suspicion`.
+
+    That is 'zero' for the point (0, 0); 'swapped' for a point outside its town that lies inside with its
+    coordinates exchanged; 'outside_town' for the other ones outside; and 'shared' for a point that stands for more
+    than `max_addresses`. A town is taken to lie where most of its venues do, to a hundredth of a degree.
+    """
+    patch = point(F.floor(F.col("lon") * 100) / 100, F.floor(F.col("lat") * 100) / 100).alias("centre")
+    patches = venues.select("com_code", patch).dropna().groupBy("com_code", "centre").count()
+    centres = first_per_key(patches, ["com_code"], [Desc("count")]).drop("count")
+    points = materialized(
+        inspections.where(F.col("geores").isNotNull())
+        .groupBy("com_code", "geores")
+        .agg(F.count("*").alias("inspection_rows"), F.count_distinct("adresse_2_ua").alias("addresses"))
+    )
+    spot, centre = F.col("geores"), F.col("centre")
+    outside = metres_between(spot, centre) > town_radius_m
+    suspicion = (
+        F.when((spot["lon"] == 0) & (spot["lat"] == 0), "zero")
+        .when(outside & (metres_between(point(spot["lat"], spot["lon"]), centre) <= town_radius_m), "swapped")
+        .when(outside, "outside_town")
+        .when(F.col("addresses") > max_addresses, "shared")
+    )
+    judged = lookup_join(points, centres, ["com_code"], "left").withColumn("suspicion", suspicion)
+    return (
+        computed_once(judged, "suspicion")
+        .where(F.col("suspicion").isNotNull())
+        .select("com_code", "geores.*", "inspection_rows", "addresses", "suspicion")
+    )
+
+
 def _with_outcome(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
     """Each of the distinct `inspections` with whether it is `near_venue` and whether it is `matched`."""
     own_columns = [F.col(INSPECTION_SIDE.get(name, name)).alias(name) for name in inspections.columns]

@@ -50,14 +50,12 @@ def inspection_export_changes(exports: DataFrame) -> DataFrame:
     )
 
 
-def archived(archive: DataFrame | None, export: DataFrame, day: date, latest_day: date) -> DataFrame:
+def archived(archive: DataFrame, export: DataFrame, day: date, latest_day: date) -> DataFrame:
     """The archive of all inspection rows ever exported, after taking in the export of `day` for the first time."""
     columns = schemas.INSPECTIONS.names
-    sightings = export.select(*columns).withColumns(
-        {"first_seen": F.lit(day), "last_seen": F.lit(day), "exports_seen": F.lit(0), "is_new": F.lit(1)}
-    )
-    if archive is not None:
-        sightings = sightings.unionByName(archive.drop("in_latest").withColumn("is_new", F.lit(0)))
+    first_sight = {"first_seen": F.lit(day), "last_seen": F.lit(day), "exports_seen": F.lit(0), "is_new": F.lit(1)}
+    known = archive.drop("in_latest").withColumn("is_new", F.lit(0))
+    sightings = export.select(*columns).withColumns(first_sight).unionByName(known)
     return sightings.groupBy(*columns).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -1,6 +1,7 @@
 """Hygiene grades over time, by area, by chain and on the map."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from dinelink.functions.text import trimmed
 from dinelink.functions.times import month_start
 from dinelink.operators.salting import lookup_join
 from dinelink.plans.matching import RESTAURANT_CATEGORY
+from dinelink.plans.staging import staged_inspection_values
 
 # Sketches of 2^14 registers count distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -43,6 +45,14 @@ def grade_transitions(inspections: DataFrame) -> DataFrame:
     )
 
 
+def overdue_reinspections(establishments: DataFrame, run_date: date, allowed_days: int = 90) -> DataFrame:
+    """The businesses whose latest grade is poor and is older than `allowed_days`."""
+    waiting = F.datediff(F.lit(run_date), "last_date")
+    return establishments.where(is_poor(F.col("grade")) & (waiting > allowed_days)).select(
+        "siret", "name", "com_code", "grade", "last_date", (waiting - allowed_days).alias("days_overdue")
+    )
+
+
 def hygiene_by_area_and_month(inspections: DataFrame) -> DataFrame:
     """Graded inspections per department and month, with the share of poor ones over three calendar months."""
     grade, siret = F.col(GRADE), F.col("siret")
@@ -99,11 +109,12 @@ def hygiene_map_tiles(matches: DataFrame, zooms: Sequence[int] = (6, 10, 14)) ->
     )
 
 
-def establishment_counts(staged_inspections: DataFrame) -> DataFrame:
+def establishment_counts(raw_inspections: DataFrame) -> DataFrame:
     """Estimated distinct restaurants per region and month, and per region in all (`month_start` null).
 
     Only HyperLogLog sketches are shuffled, and a region's total is the union of its monthly ones.
     """
+    staged = staged_inspection_values()
     counted = (
         (F.col("filtre") == RESTAURANT_CATEGORY) & is_valid_siret(F.col("siret")) & F.col("date_inspection").isNotNull()
     )
@@ -111,7 +122,8 @@ def establishment_counts(staged_inspections: DataFrame) -> DataFrame:
     # A sketch that was never merged with another estimates from the order in which its values arrived.
     estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
-        staged_inspections.where(counted)
+        raw_inspections.withColumns({name: staged[name] for name in ("filtre", "siret", "reg_code", "date_inspection")})
+        .where(counted)
         .groupBy("reg_code", month_start(F.col("date_inspection")).alias("month"))
         .agg(F.hll_sketch_agg("siret", _SKETCH_BITS).alias("sirets"), F.count("*").alias("rows"))
         .withColumn("month_start", F.explode(F.array("month", F.lit(None))))

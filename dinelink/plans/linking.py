@@ -11,7 +11,8 @@ from dinelink.operators.components import connected_components
 from dinelink.operators.density import density_clusters
 from dinelink.operators.distance_join import distance_join
 from dinelink.operators.nearest import nearest_neighbours
-from dinelink.operators.salting import lookup_join, salted_join, with_group_totals
+from dinelink.operators.ranking import Desc, first_per_key
+from dinelink.operators.salting import lookup_join, with_group_totals
 from dinelink.operators.trigram_join import trigram_join
 from dinelink.plans.directory import establishment_side, location, venue_side
 from dinelink.plans.matching import MART_RULE
@@ -46,6 +47,19 @@ def one_to_one_matches(links: DataFrame) -> DataFrame:
     return greedy_matching(links, "siret", "meta_osm_id", evidence)
 
 
+def ownership_changes(links: DataFrame, establishments: DataFrame) -> DataFrame:
+    """Each business that was last inspected at a venue before the venue's current business was first inspected.
+
+    The current business is the linked one with the latest inspection.
+    """
+    dated = establishments.where(F.col("last_date").isNotNull()).select("siret", "first_date", "last_date", "grade")
+    tenures = materialized(lookup_join(links.select("siret", "meta_osm_id"), dated, ["siret"]))
+    current = first_per_key(tenures, ["meta_osm_id"], [Desc("last_date")]).drop("last_date")
+    former = [F.col(name).alias(f"former_{name}") for name in ("siret", "last_date", "grade")]
+    successions = lookup_join(tenures.select("meta_osm_id", *former), current, ["meta_osm_id"])
+    return successions.where(F.col("former_last_date") < F.col("first_date"))
+
+
 def duplicate_venue_pairs(venues: DataFrame, radius_m: float = MART_RULE.radius_m) -> DataFrame:
     """Pairs of distinct venues close together that share their clean name or their siret.
 

@@ -32,6 +32,13 @@ def usable_calls(replies: DataFrame, endpoint: Endpoint, venue_ids: DataFrame) -
     return lookup_join(calls.where(refusal_reason().isNull()), wanted, ["meta_osm_id"], "left_semi", key_source=calls)
 
 
+def call_outcomes(replies: DataFrame) -> DataFrame:
+    """The distinct calls per endpoint, day and `outcome`, which is 'usable' or the reason for refusing them."""
+    outcome = F.coalesce(refusal_reason(), F.lit("usable")).alias("outcome")
+    by_outcome = replies.groupBy("endpoint", F.col("created_at").cast("date").alias("call_date"), outcome)
+    return by_outcome.agg(F.count_distinct("call_id").alias("calls"))
+
+
 def detail_requests(searches: DataFrame) -> DataFrame:
     """The first hit of each Tripadvisor search that has one: the location whose details to ask for."""
     hits = searches.select("meta_osm_id", "created_at", first_location_id("response").alias("location_id"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinelink.functions.text import folded
+from dinelink.operators.salting import lookup_join
+from dinelink.sources.scratch import materialized
 
 WEEKDAYS = "mo tu we th fr sa su".split()
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
@@ -36,16 +38,40 @@ _RULE_SEPARATOR = r" ?; ?|(?<=:\d\d|off|closed)(?=,[a-z])"
 
 
 def opening_intervals(venues: DataFrame) -> DataFrame:
-    """The weekly intervals of venues that have a unique `meta_osm_id` and some `opening_hours`.
+    """The weekly intervals of each venue that has `opening_hours`. Each distinct text is read only once.
 
     An interval lies on one `weekday` (1 is Monday) and runs from `opens_minute` up to but excluding
     `closes_minute`. It holds in the listed ISO `weeks` and `months`, null meaning all. Hours past midnight become
     an interval of the next weekday marked `after_midnight`, whose weeks and months are those of the evening before.
     A venue without any interval keeps one row of nulls; its `unread_rules` tell closed from unreadable.
     """
+    venues = materialized(venues.where(F.col("opening_hours") != "").select("meta_osm_id", "opening_hours"))
+    intervals = _intervals_of_texts(venues.select("opening_hours").distinct())
+    return lookup_join(venues, intervals, ["opening_hours"]).drop("opening_hours")
+
+
+def open_at(intervals: DataFrame, local_time: datetime, is_holiday: bool = False) -> DataFrame:
+    """The distinct venues that `opening_intervals` show to be open at a moment of their own local time."""
+
+    def holds_on(day: datetime) -> Column:
+        in_week = F.array_contains("weeks", day.isocalendar().week)
+        return ~(in_week.eqNullSafe(False) | F.array_contains("months", day.month).eqNullSafe(False))
+
+    minute = local_time.hour * 60 + local_time.minute
+    is_open = (
+        (F.col("weekday") == local_time.isoweekday())
+        & (F.col("opens_minute") <= minute)
+        & (F.col("closes_minute") > minute)
+        & F.when(F.col("after_midnight"), holds_on(local_time - timedelta(days=1))).otherwise(holds_on(local_time))
+        & ~(F.lit(is_holiday) & F.col("closed_on_holidays") & ~F.col("after_midnight"))
+    )
+    return intervals.where(is_open).select("meta_osm_id").distinct()
+
+
+def _intervals_of_texts(texts: DataFrame) -> DataFrame:
     every_week, every_month = _full_mask(WEEKS), _full_mask(MONTHS)
     weeks, months, replaces = F.col("weeks"), F.col("months"), F.col("comma") == ""
-    later_rules = Window.partitionBy("meta_osm_id", "weekday").orderBy(F.desc("position"))
+    later_rules = Window.partitionBy("opening_hours", "weekday").orderBy(F.desc("position"))
     later_rules = later_rules.rowsBetween(Window.unboundedPreceding, -1)
 
     def still_held(mask: Column, rule_is_unlimited_otherwise: Column) -> Column:
@@ -54,19 +80,19 @@ def opening_intervals(venues: DataFrame) -> DataFrame:
 
     in_force = (weeks != 0) & (months != 0) & F.col("weekday").isNotNull()
     return (
-        _rules(venues)
+        _rules(texts)
         .withColumn("weekday", F.explode_outer(_numbers_in(F.col("weekdays"), len(WEEKDAYS))))
         .withColumns(
             {"weeks": still_held(weeks, months == every_month), "months": still_held(months, weeks == every_week)}
         )
-        .groupBy("meta_osm_id")
+        .groupBy("opening_hours")
         .agg(
             F.array_distinct(F.flatten(F.collect_list(F.when(in_force, _intervals())))).alias("intervals"),
             F.max_by(F.size("spans") == 0, F.when(F.col("names_holidays"), F.col("position"))).alias("holidays_off"),
             F.size(F.collect_set(F.when(F.col("spans").isNull(), F.col("position")))).alias("unread_rules"),
         )
         .select(
-            "meta_osm_id",
+            "opening_hours",
             F.inline_outer("intervals"),
             F.col("holidays_off").eqNullSafe(True).alias("closed_on_holidays"),
             "unread_rules",
@@ -74,25 +100,7 @@ def opening_intervals(venues: DataFrame) -> DataFrame:
     )
 
 
-def open_at(intervals: DataFrame, local_time: datetime, is_holiday: bool = False) -> DataFrame:
-    """The distinct venues that `opening_intervals` show to be open at a moment of their own local time."""
-
-    def holds_on(day: datetime) -> Column:
-        in_week = F.array_contains("weeks", day.isocalendar().week)
-        return ~(in_week.eqNullSafe(False) | F.array_contains("months", day.month).eqNullSafe(False))
-
-    minute = local_time.hour * 60 + local_time.minute
-    is_open = (
-        (F.col("weekday") == local_time.isoweekday())
-        & (F.col("opens_minute") <= minute)
-        & (F.col("closes_minute") > minute)
-        & F.when(F.col("after_midnight"), holds_on(local_time - timedelta(days=1))).otherwise(holds_on(local_time))
-        & ~(F.lit(is_holiday) & F.col("closed_on_holidays") & ~F.col("after_midnight"))
-    )
-    return intervals.where(is_open).select("meta_osm_id").distinct()
-
-
-def _rules(venues: DataFrame) -> DataFrame:
+def _rules(texts: DataFrame) -> DataFrame:
     """One row per rule. `spans` is empty for a closing rule; it and `weekdays` are null for an unread one."""
     spaced = F.regexp_replace(folded("opening_hours"), r'(?U)(?:\s|"[^"]*")++', " ")
     text = F.trim(F.regexp_replace(spaced, " ?([,-]) ?", "$1"))
@@ -103,12 +111,11 @@ def _rules(venues: DataFrame) -> DataFrame:
         .when(times != "", F.split(times, ","))
     )
     return (
-        venues.where(F.col("opening_hours") != "")
-        .select("meta_osm_id", F.posexplode(F.split(text, _RULE_SEPARATOR)).alias("position", "rule"))
+        texts.select("opening_hours", F.posexplode(F.split(text, _RULE_SEPARATOR)).alias("position", "rule"))
         .where((F.col("rule") != "") | (F.col("position") == 0))
         .withColumns({part: F.regexp_extract("rule", _RULE, group) for group, part in enumerate(_RULE_PARTS, 1)})
         .select(
-            "meta_osm_id",
+            "opening_hours",
             "position",
             "comma",
             _mask_of(F.regexp_replace("weeks", r"\b0", ""), WEEKS).alias("weeks"),

@@ -42,6 +42,12 @@ def inspection_point_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.inspection_points(staging.stage_inspections(Inputs(spark, data_dir).raw("inspections")))
 
 
+def suspect_inspection_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspection points that can't lead to a right match: zero, swapped, out of town, or a town's catch-all."""
+    inputs = Inputs(spark, data_dir)
+    return diagnostics.suspect_points(inputs.inspections, inputs.distinct_venues)
+
+
 def approx_geocode_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how far inspection points lie from the venue with the same siret, to judge the match radius."""
     inputs = Inputs(spark, data_dir)

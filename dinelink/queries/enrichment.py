@@ -65,6 +65,11 @@ def monthly_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.monthly_quota_usage(Inputs(spark, data_dir).logs())
 
 
+def landed_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and day, how many landed calls can enter a log and why the others can't."""
+    return logs.call_outcomes(Inputs(spark, data_dir).raw("api_replies"))
+
+
 def google_places_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place of every logged Google answer, in typed columns."""
     return answers.google_places(Inputs(spark, data_dir).raw("google_responses"))
@@ -86,6 +91,12 @@ def google_place_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.place_verification(inputs.distinct_venues, inputs.raw("google_responses"))
 
 
+def verified_google_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue's Google rating taken from the returned place that is that venue, wherever it stands in the list."""
+    inputs = Inputs(spark, data_dir)
+    return answers.verified_google_ratings(inputs.distinct_venues, inputs.raw("google_responses"))
+
+
 def tripadvisor_misfiled_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged details that no search for their venue led to, such as those of the venue before."""
     inputs = Inputs(spark, data_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinelink.functions.hygiene import GRADE
 from dinelink.learning import cuisine_tags, hygiene_risk
-from dinelink.plans import directory, hygiene, mart, opening_hours, ratings, staging
+from dinelink.plans import directory, hygiene, mart, opening_hours, ratings
 from dinelink.plans.matching import accepted_pairs
-from dinelink.queries.inputs import Inputs
+from dinelink.queries.inputs import DEFAULT_RUN_DATE, Inputs
 from dinelink.sources.scratch import materialized
 
 
@@ -17,6 +17,11 @@ def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hygiene.grade_transitions(Inputs(spark, data_dir).inspections)
 
 
+def overdue_reinspections(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The restaurants that still show a poor grade because no inspector has been back for over ninety days."""
+    return hygiene.overdue_reinspections(Inputs(spark, data_dir).establishments, run_date)
+
+
 def hygiene_by_area_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant hygiene by department and month, with a three-month trend."""
     return hygiene.hygiene_by_area_and_month(Inputs(spark, data_dir).inspections)
@@ -35,7 +40,7 @@ def hygiene_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_establishment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct restaurants inspected per region and month, over all kept exports."""
-    return hygiene.establishment_counts(staging.stage_inspections(Inputs(spark, data_dir).raw("inspection_exports")))
+    return hygiene.establishment_counts(Inputs(spark, data_dir).raw("inspection_exports"))
 
 
 def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:

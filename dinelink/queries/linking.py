@@ -27,6 +27,12 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.one_to_one_matches(Inputs(spark, data_dir).links)
 
 
+def ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The venues that have changed hands, whose inspection history therefore holds grades of a former business."""
+    inputs = Inputs(spark, data_dir)
+    return linking.ownership_changes(inputs.links, inputs.establishments)
+
+
 def duplicate_venue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants that are mapped twice under different ids."""
     return linking.duplicate_venue_pairs(Inputs(spark, data_dir).distinct_venues)

@@ -1,8 +1,9 @@
-"""Declared schemas of the raw tables, and the check that incoming data follows them."""
+"""Declared table schemas, and the check that incoming data follows them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -50,6 +51,20 @@ _SNAPSHOT_DATE = _fields("snapshot_date", DateType(), nullable=False)
 INSPECTION_EXPORTS = StructType(INSPECTIONS.fields + _SNAPSHOT_DATE)
 VENUE_EXPORTS = StructType(VENUES.fields + _SNAPSHOT_DATE)
 
+INSPECTION_ARCHIVE = StructType(
+    INSPECTIONS.fields
+    + _fields("first_seen last_seen", DateType())
+    + _fields("exports_seen", LongType())
+    + _fields("in_latest", BooleanType())
+)
+
+HYGIENE_ALERTS = StructType(
+    _fields("meta_osm_id", LongType())
+    + _fields("siret")
+    + _fields("date_inspection", DateType())
+    + _fields("grade", LongType())
+)
+
 RESPONSE_LOG = StructType(
     _fields("meta_osm_id", LongType(), nullable=False)
     + _fields("response", nullable=False)

@@ -9,7 +9,7 @@ writer at a time.
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ class Version:
     schema: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def appended_since(self, earlier: "Version") -> "Version | None":
+        """The part of this version that was added to `earlier`; None if that was replaced instead."""
+        kept = len(earlier.paths)
+        return replace(self, paths=self.paths[kept:]) if self.paths[:kept] == earlier.paths else None
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str):
@@ -42,7 +47,8 @@ class Table:
         return self.version(int(name.removesuffix(".json"))) if name else Version()
 
     def version(self, number: int) -> Version:
-        return Version(**json.loads(self._versions.read_text(_version_file(number))))
+        stored = Version(**json.loads(self._versions.read_text(_version_file(number))))
+        return replace(stored, paths=[path if "/" in path else self.data.path_of(path) for path in stored.paths])
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -98,7 +104,9 @@ class Table:
         return path
 
     def _commit(self, base: Version, paths: list[str], schema: dict[str, Any] | None, notes: dict[str, Any]) -> None:
-        version = Version(base.number + 1, paths, schema, {**base.notes, **notes})
+        """Own folders are listed by bare name, so that a warehouse can be moved or copied."""
+        listed = [path.removeprefix(self.data.path_of("")) for path in paths]
+        version = Version(base.number + 1, listed, schema, {**base.notes, **notes})
         self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 

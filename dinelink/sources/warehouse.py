@@ -46,6 +46,11 @@ class Warehouse:
         """Make `rows` available to SQL as the view `<layer>_<name>`."""
         rows.createOrReplaceTempView(f"{layer}_{name}")
 
+    def create_landing(self) -> None:
+        """Create the warehouse's own landing folder. One that lies elsewhere is only read, and must exist."""
+        if self.landing.path.startswith(self.root.path_of("")):
+            self.landing.create_if_missing()
+
     def landed_replies(self) -> DataFrame:
         """All service calls in the landing folder."""
         return self._from_landing(self.spark.read)
@@ -55,5 +60,5 @@ class Warehouse:
         return self._from_landing(self.spark.readStream.options(**options))
 
     def _from_landing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        self.landing.create_if_missing()
+        self.create_landing()
         return reader.schema(schemas.API_REPLIES).parquet(self.landing.path, recursiveFileLookup=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dinelink import schemas
 from dinelink.functions.hygiene import GRADE, is_poor
 from dinelink.jobs.build import build_staging
 from dinelink.operators.ranking import Desc
@@ -28,7 +29,7 @@ def start_venue_state(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQ
         if set_aside.current().notes.get("batch_id") != batch_id:
             set_aside.append(batch.where(F.col("meta_osm_id").isNull()), batch_id=batch_id)
 
-    return start_stream(warehouse, "venue_state", exports, upsert, pace)
+    return start_stream(warehouse, "venue_state", exports, upsert, pace, cache=False)
 
 
 def venue_state(warehouse: Warehouse) -> DataFrame:
@@ -42,6 +43,7 @@ def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
     Each batch is matched against the raw venues as they are at that time.
     """
     alerts = warehouse.table("live", "hygiene_alerts")
+    alerts.create_if_missing(schemas.HYGIENE_ALERTS)
     exports = warehouse.inspection_exports.read_stream(**pace.source_options())
 
     def raise_alerts(poor_inspections: DataFrame, _: int) -> None:
@@ -53,7 +55,7 @@ def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
         append_new(alerts, found, found.columns)
 
     poor = stage_inspections(exports.where(is_poor(F.col(GRADE))))
-    return start_stream(warehouse, "hygiene_alerts", poor, raise_alerts, pace)
+    return start_stream(warehouse, "hygiene_alerts", poor, raise_alerts, pace, cache=False)
 
 
 def _stored_venues(warehouse: Warehouse) -> KeyedTable:

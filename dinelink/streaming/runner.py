@@ -35,8 +35,12 @@ def start_stream(
     write_batch: Callable[[DataFrame, int], None],
     pace: Pace,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Hand each batch of `rows` to `write_batch`, going on from the checkpoint of the stream called `name`."""
+    """Hand each batch of `rows` to `write_batch`, going on from the checkpoint of the stream called `name`.
+
+    `cache` keeps a batch while it is written, which pays unless reading its files again is all it would save.
+    """
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -50,6 +54,6 @@ def start_stream(
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.root.path_of(f"checkpoints/{name}"))
         .trigger(**trigger)
-        .foreachBatch(write_cached)
+        .foreachBatch(write_cached if cache else write_batch)
         .start()
     )
