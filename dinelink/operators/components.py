@@ -51,10 +51,10 @@ def connected_components(
 def _local_roots(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     node_type = edges.schema["node"].dataType.simpleString()
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_roots_of, _chunks(batches, edges_per_chunk))
 
-    return edges.hint("rebalance", "node").mapInPandas(contract, f"node {node_type}, root {node_type}")
+    return edges.hint("rebalance", "node").mapInPandas(merge_locally, f"node {node_type}, root {node_type}")
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:

@@ -113,7 +113,8 @@ def misfiled_details(
 ) -> DataFrame:
     """Logged details that no recent search for their own venue led to, with the venue that was `searched_for`."""
     leads = materialized(detail_requests(search_log).withColumnRenamed("created_at", "searched_at"))
-    stored = details_log.select("meta_osm_id", "created_at", answers.details_location_id("response").alias("location_id"))
+    location_id = answers.details_location_id("response").alias("location_id")
+    stored = details_log.select("meta_osm_id", "created_at", location_id)
     stored = computed_once(stored, "location_id").dropna().distinct()
     recent = F.col("created_at") - F.col("searched_at") <= max_delay
 

@@ -49,7 +49,7 @@ def suspect_inspection_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_geocode_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, how far inspection points lie from the venue with the same siret, to judge the match radius."""
+    """Per region, how far inspection points lie from the venue with the same siret, to assess the match radius."""
     inputs = Inputs(spark, data_dir)
     return diagnostics.geocode_error(inputs.inspections, inputs.distinct_venues)
 

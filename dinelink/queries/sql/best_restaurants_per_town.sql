@@ -10,5 +10,7 @@ FROM (
     ORDER BY date_inspection DESC NULLS LAST, app_code_synthese_eval_sanit DESC NULLS LAST, dep_name, com_name, osm_name
 )
 WHERE app_code_synthese_eval_sanit = 1
-WINDOW town AS (PARTITION BY dep_name, com_name ORDER BY google_rating DESC, google_nb_rating DESC NULLS LAST, meta_osm_id)
+WINDOW town AS (
+    PARTITION BY dep_name, com_name ORDER BY google_rating DESC, google_nb_rating DESC NULLS LAST, meta_osm_id
+)
 QUALIFY town_rank <= 10

@@ -4,6 +4,8 @@ FROM $matched_restaurants ANTI JOIN (FROM fetched WHERE endpoint = 'tripadvisor_
 WHERE meta_osm_id IS NOT NULL
 GROUP BY meta_osm_id
 QUALIFY ranking <= 2375 - (
-    SELECT greatest(count(*) FILTER (endpoint = 'tripadvisor_search'), count(*) FILTER (endpoint = 'tripadvisor_details'))
+    SELECT greatest(
+        count(*) FILTER (endpoint = 'tripadvisor_search'), count(*) FILTER (endpoint = 'tripadvisor_details')
+    )
     FROM fetched
 )

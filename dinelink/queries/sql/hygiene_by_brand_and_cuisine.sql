@@ -14,7 +14,12 @@ tagged AS (
         SELECT *, 'cuisine', unnest(string_split(cuisine, ';')) FROM linked
     )
 )
-SELECT dimension, tag, count(*) AS establishments, count(*) FILTER (grade >= 3) AS poor_establishments, avg(grade) AS mean_grade
+SELECT
+    dimension,
+    tag,
+    count(*) AS establishments,
+    count(*) FILTER (grade >= 3) AS poor_establishments,
+    avg(grade) AS mean_grade
 FROM tagged
 WHERE tag <> ''
 GROUP BY ALL

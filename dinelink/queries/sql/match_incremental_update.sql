@@ -6,4 +6,5 @@ SELECT 'insert' AS change_type, * FROM later ANTI JOIN earlier USING (alimconfia
 UNION ALL
 SELECT 'delete', * FROM earlier ANTI JOIN later USING (alimconfiance_name, geopandas_osm, osm_name)
 UNION ALL
-SELECT 'update', * FROM (FROM later EXCEPT FROM earlier) SEMI JOIN earlier USING (alimconfiance_name, geopandas_osm, osm_name)
+SELECT 'update', *
+FROM (FROM later EXCEPT FROM earlier) SEMI JOIN earlier USING (alimconfiance_name, geopandas_osm, osm_name)

@@ -5,7 +5,9 @@ considered AS (
     SELECT $metres AS metres, levenshtein(a.clean_name, b.clean_name) AS edits, a.siret = b.siret AS same, has_siret
     FROM a JOIN b ON b.lat BETWEEN a.lat - 0.001 AND a.lat + 0.001
 ),
-settings AS (SELECT radius_m, unnest([0, 1, 2, 3, 4, 5]) AS max_edits FROM unnest([10, 20, 30, 50, 100]) radii (radius_m))
+settings AS (
+    SELECT radius_m, unnest([0, 1, 2, 3, 4, 5]) AS max_edits FROM unnest([10, 20, 30, 50, 100]) radii (radius_m)
+)
 SELECT
     radius_m,
     max_edits,

@@ -1,7 +1,8 @@
 WITH i AS $staged_inspections_with_raw, v AS $staged_venues_with_raw,
 findings (table_name, column_name, rule_name, shown) AS (
     SELECT 'stage_inspections', 'code_postal', 'length', raw.code_postal FROM i WHERE length(code_postal) <> 5
-    UNION ALL SELECT 'stage_inspections', 'app_code_synthese_eval_sanit', 'between', app_code_synthese_eval_sanit::VARCHAR
+    UNION ALL SELECT 'stage_inspections', 'app_code_synthese_eval_sanit', 'between',
+        app_code_synthese_eval_sanit::VARCHAR
         FROM i WHERE app_code_synthese_eval_sanit NOT BETWEEN 1 AND 5
     UNION ALL SELECT 'stage_inspections', 'geores', 'unreadable', hex(wkb) FROM i WHERE geores IS NULL
     UNION ALL SELECT 'stage_venues', 'stars', 'between', raw.stars FROM v WHERE stars NOT BETWEEN 0 AND 5

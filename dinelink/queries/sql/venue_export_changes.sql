@@ -12,7 +12,8 @@ ids AS (
 compared AS (
     SELECT *, [
         name FOR name IN json_keys(stored[1])
-        IF name <> 'exported' AND json_extract_string(stored[1], name) IS DISTINCT FROM json_extract_string(offered[1], name)
+        IF name <> 'exported'
+            AND json_extract_string(stored[1], name) IS DISTINCT FROM json_extract_string(offered[1], name)
     ] AS differing
     FROM ids
 )

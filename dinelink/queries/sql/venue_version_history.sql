@@ -9,7 +9,9 @@ sightings AS (
 runs AS (
     SELECT * EXCLUDE (snapshot_date, step), min(snapshot_date) AS valid_from, max(step) AS last_step
     FROM (
-        SELECT *, step - row_number() OVER (PARTITION BY meta_osm_id, name, type, siret, meta_geo_point ORDER BY step) AS run
+        SELECT
+            *,
+            step - row_number() OVER (PARTITION BY meta_osm_id, name, type, siret, meta_geo_point ORDER BY step) AS run
         FROM sightings
     )
     GROUP BY ALL

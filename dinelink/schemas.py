@@ -104,8 +104,3 @@ def checked(rows: DataFrame, schema: StructType) -> DataFrame:
     if problems:
         raise SchemaError("; ".join(problems))
     return rows
-
-
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Check `rows` and keep just the declared columns, in declared order."""
-    return checked(rows, schema).select(*schema.names)

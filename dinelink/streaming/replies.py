@@ -66,7 +66,8 @@ def start_search_details_pairs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> S
         _dated_calls(warehouse, pace)
         .where((is_search | (F.col("endpoint") == TRIPADVISOR_DETAILS.name)) & refusal_reason().isNull())
         .withColumns({"location_id": location_id, "rating": F.when(~is_search, tripadvisor_rating("response"))})
-        .select("call_id", is_search.alias("is_search"), "meta_osm_id", "location_id", "created_at", "call_date", "rating")
+        .withColumn("is_search", is_search)
+        .select("call_id", "is_search", "meta_osm_id", "location_id", "created_at", "call_date", "rating")
     )
 
     def pair_up(batch: DataFrame, _: int) -> None:
@@ -116,8 +117,10 @@ def _pairs_with(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     neighbour = bucket + F.when(F.col("is_search"), 1).otherwise(-1)
     call = F.struct("call_id", "created_at", "call_date", "rating")
     venue = ["meta_osm_id", "location_id"]
-    asking = arrived.select(*venue, "is_search", F.explode(F.array(bucket, neighbour)).alias("bucket"), call.alias("own"))
-    offered = seen.select(*venue, (~F.col("is_search")).alias("is_search"), bucket.alias("bucket"), call.alias("partner"))
+    both_buckets = F.explode(F.array(bucket, neighbour))
+    other_kind = ~F.col("is_search")
+    asking = arrived.select(*venue, "is_search", both_buckets.alias("bucket"), call.alias("own"))
+    offered = seen.select(*venue, other_kind.alias("is_search"), bucket.alias("bucket"), call.alias("partner"))
     search = F.when(F.col("is_search"), F.col("own")).otherwise(F.col("partner"))
     details = F.when(F.col("is_search"), F.col("partner")).otherwise(F.col("own"))
     return (

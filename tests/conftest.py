@@ -22,7 +22,9 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -134,7 +134,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "inspections": inspections,
         "inspection_exports": inspection_export(12) + inspection_export(15) + inspection_export(16),
         "venues": with_repeats(venues + [any_venue(pick([1, 1, 1, 2, 3])) for _ in range(15)]),
-        "venue_exports": venue_export(2, repeated_id=8) + venue_export(9, repeated_id=8) + venue_export(16, repeated_id=99),
+        # The second export repeats an id that the first has stored by then, so catching up refuses it.
+        "venue_exports": venue_export(2, 8) + venue_export(9, 8) + venue_export(16, 99),
         "google_responses": log("google_search"),
         "tripadvisor_searches": log("tripadvisor_search"),
         "tripadvisor_details": log("tripadvisor_details"),

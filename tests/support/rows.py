@@ -21,7 +21,9 @@ SIRET = "00000000000017"
 OTHER_SIRET = "00000000000025"
 
 _WRITTEN_SCHEMAS = schemas.BY_TABLE | {
-    "venue_exports": StructType([*schemas.VENUES, StructField("outdoor_seating", StringType()), schemas.VENUE_EXPORTS[-1]])
+    "venue_exports": StructType(
+        [*schemas.VENUES, StructField("outdoor_seating", StringType()), schemas.VENUE_EXPORTS["snapshot_date"]]
+    )
 }
 
 
@@ -49,7 +51,9 @@ def metres_apart(first: tuple[float, float], second: tuple[float, float]) -> flo
     return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.dist(on_sphere(*first), on_sphere(*second)) / 2))
 
 
-def inspection(name: str | None = "CHEZ MARIE", day: str | None = "2025-01-10", grade: int | None = 1, **others) -> dict:
+def inspection(
+    name: str | None = "CHEZ MARIE", day: str | None = "2025-01-10", grade: int | None = 1, **others
+) -> dict:
     return {
         "app_libelle_etablissement": name,
         "siret": SIRET,

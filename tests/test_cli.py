@@ -28,7 +28,8 @@ def test_from_downloads_to_a_rated_mart(spark, tmp_path, capsys):
     assert main(["merge-venues", root]) == FAILED
     assert main(["merge-venues", root, "--date", "2025-06-09"]) == 0
 
-    write_parquet(tmp_path / "calls" / "1.parquet", schemas.API_REPLIES, [reply(1, "google_search", 1, {"rating": 4.5})])
+    landed = [reply(1, "google_search", 1, {"rating": 4.5})]
+    write_parquet(tmp_path / "calls" / "1.parquet", schemas.API_REPLIES, landed)
     main(["enrich-google", root, "--run-date", "2025-06-16", "--quota", "1", "--landing", str(tmp_path / "calls")])
     assert main(["stream", root, "latest_ratings"]) == 0
     assert main(["latest-ratings", root]) == 0
@@ -36,10 +37,17 @@ def test_from_downloads_to_a_rated_mart(spark, tmp_path, capsys):
 
     statement = """
         SELECT service, rating, google_rating, predicted_cuisine
-        FROM mart_restaurants_latest JOIN live_latest_ratings USING (meta_osm_id) JOIN mart_cuisine_tags USING (meta_osm_id)
+        FROM mart_restaurants_latest
+        JOIN live_latest_ratings USING (meta_osm_id)
+        JOIN mart_cuisine_tags USING (meta_osm_id)
     """
     assert main(["sql", root, statement, "--output", str(tmp_path / "result")]) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("google", 4.5, 4.5, "french"), ("tripadvisor", 3.5, 4.5, "french")]
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(result) == [("google", 4.5, 4.5, "french"), ("tripadvisor", 3.5, 4.5, "french")]
+
+    assert main(["publish", root, "--prefix", "trial_"]) == 0
+    assert tuples(spark.table("trial_mart.restaurants"), "osm_name", "google_rating") == [("Chez Marie", 4.5)]
+    assert spark.table("trial_staging.google_ratings").count() == 1
 
     assert main(["query", root, "best_restaurants_per_town"]) == main(["superseded", root]) == 0
     printed = capsys.readouterr().out

@@ -32,7 +32,8 @@ def test_establishment_counts_are_within_five_percent(spark, folder):
         GROUP BY reg_code, ROLLUP (month)
         ORDER BY ALL
     """)
-    for found, wanted in zip(tuples(insights.approx_establishment_counts(spark, str(folder))), exact.fetchall(), strict=True):
+    estimated = tuples(insights.approx_establishment_counts(spark, str(folder)))
+    for found, wanted in zip(estimated, exact.fetchall(), strict=True):
         assert (found[:2], found[3]) == (wanted[:2], wanted[3])
         assert found[2] == pytest.approx(wanted[2], rel=0.05, abs=2)
 

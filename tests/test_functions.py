@@ -64,7 +64,7 @@ def test_clean_names(assert_maps):
 
 
 def test_clean_name_equals_decomposition_for_every_character(evaluate):
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) not in ("Cs", "Cn")]
+    characters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cs", "Cn")]
     texts = ["0".join(characters[start : start + 5000]) for start in range(0, len(characters), 5000)]
     expected = [re.sub("[^A-Za-z0-9]", "", unicodedata.normalize("NFD", each)).lower() for each in texts]
     assert evaluate(text.clean_name, texts) == expected
@@ -162,29 +162,36 @@ def test_tripadvisor_numbers_must_be_quoted(assert_maps):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
-    "function, response", [(ratings.google_rating, '"rating": 4.5.1'), (ratings.google_rating_count, '"userRatingCount": 1.5')]
+    "function, response",
+    [(ratings.google_rating, '"rating": 4.5.1'), (ratings.google_rating_count, '"userRatingCount": 1.5')],
 )
 def test_a_rating_that_is_no_number_fails_the_job(spark, evaluate, ansi, function, response):
-    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="not a valid"):
+    with (
+        session_settings(spark, {"spark.sql.ansi.enabled": ansi}),
+        pytest.raises(PySparkException, match="not a valid"),
+    ):
         evaluate(function, [response])
 
 
 def test_only_one_whole_object_is_well_formed(assert_maps):
     # Deliberately corrupted documents, made up for this test.
-    malformed = ["", "[]", "null", "1", "{} x", "{}{}", "{},{}", "{}]", '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": [', None]
+    malformed = [None, "", "[]", "null", "1", "{} x", "{}{}", "{},{}", "{}]"]
+    malformed += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": [']
     well_formed = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     assert_maps(answers.is_json_object, dict.fromkeys(malformed, False) | dict.fromkeys(well_formed, True))
 
 
 def test_only_the_first_hit_gives_a_location(assert_maps):
-    without = ['{"data": [{}, {"location_id": "2"}]}', '{"data": [{"location_id": null}]}', '{"Data": [{"location_id": "1"}]}']
+    without = ['{"data": [{}, {"location_id": "2"}]}', '{"data": [{"location_id": null}]}']
+    without += ['{"Data": [{"location_id": "1"}]}']
     without += ['{"data": {"location_id": "1"}}', '{"data": [{"location_id": "1"}], ']
     found = {'{"data": [{"location_id": " 1"}, 7]}': " 1", '{"data": [{"location_id": 12}]}': "12"}
     assert_maps(answers.first_location_id, found | dict.fromkeys(without))
 
 
 def test_search_texts(spark):
-    parts = frame(spark, "a string, b string, c string", [("Chez X", None, "Ville"), ("", "1 rue", ""), (None, "", None)])
+    rows = [("Chez X", None, "Ville"), ("", "1 rue", ""), (None, "", None)]
+    parts = frame(spark, "a string, b string, c string", rows)
     texts = parts.select(requests.search_text("a", "b", "c"), requests.clean_search_text("a", "b", "c")).collect()
     assert texts == [("Chez X None Ville", "Chez X Ville"), (" 1 rue ", "1 rue"), ("None  None", "")]
 
@@ -195,7 +202,8 @@ def test_percent_encoding(assert_maps):
 
 
 def test_coordinates_in_a_search_query(assert_maps):
-    spelled = {48.0: "48.0", -0.0005: "-0.0005", -0.00004: "0.0", 2.00005: "2.0001", -2.00015: "-2.0002", 180.0: "180.0"}
+    spelled = {48.0: "48.0", 180.0: "180.0", -0.0005: "-0.0005", -0.00004: "0.0"}
+    spelled |= {2.00005: "2.0001", -2.00015: "-2.0002"}
     expected = {value: f"searchQuery=a%20b&latLong={shown}%2C{shown}&language=fr" for value, shown in spelled.items()}
     assert_maps(lambda value: requests.location_search_query(F.lit("a b"), value, value), expected, "double")
 

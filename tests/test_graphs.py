@@ -76,7 +76,8 @@ def test_density_clusters(spark):
     near = {a: [b for b in points if metres_apart(points[a], points[b]) <= 50] for a in points}
     cores = {a for a in points if len(near[a]) >= 5}
     cluster = smallest_connected([(a, b) for a in cores for b in near[a] if b in cores])
-    expected = [(a, len(near[a]), a in cores, min((cluster[b] for b in near[a] if b in cores), default=None)) for a in points]
+    joined = {a: min((cluster[b] for b in near[a] if b in cores), default=None) for a in points}
+    expected = [(a, len(near[a]), a in cores, joined[a]) for a in points]
 
     rows = frame(spark, "id long, p struct<lon: double, lat: double>", [*points.items(), (-1, None)])
     assert tuples(density_clusters(rows, "id", "p", 50, 5).drop("p")) == expected

@@ -82,14 +82,16 @@ def test_catching_up_records_each_date_and_merges_none_twice(spark, awkward):
     assert loads.merge_venues(warehouse, date(2025, 6, 2)) is MergeOutcome.APPLIED
     assert run_with_a_stop_after_each_table(lambda: loads.catch_up_venues(warehouse)) == 2
     assert loads.catch_up_venues(warehouse) == {}
-    assert table.current().notes["exports"] == {"2025-06-02": "applied", "2025-06-09": "refused", "2025-06-16": "applied"}
+    recorded = table.current().notes["exports"]
+    assert recorded == {"2025-06-02": "applied", "2025-06-09": "refused", "2025-06-16": "applied"}
     assert_as_stated(table.read(), awkward, "venue_export_catch_up")
 
 
 def test_a_build_redoes_only_what_has_changed_and_a_stop_keeps_the_old_mart(spark, stocked):
     warehouse = stocked(**restaurants(1))
     mart = warehouse.table("mart", "restaurants")
-    assert build.build_models(warehouse) == ["stage_inspections: min_rows (1 failing)", "stage_venues: min_rows (1 failing)"]
+    failed_rules = build.build_models(warehouse)
+    assert failed_rules == ["stage_inspections: min_rows (1 failing)", "stage_venues: min_rows (1 failing)"]
     assert spark.table("intermediate_nearby_pairs").count() == 1
 
     logs.ingest_replies(warehouse, frame(spark, schemas.API_REPLIES, [reply(1, "google_search", 1, {"rating": 4})]))
@@ -106,6 +108,19 @@ def test_a_build_redoes_only_what_has_changed_and_a_stop_keeps_the_old_mart(spar
     assert rebuilt == {("staging", "google_ratings"), ("mart", "restaurants")}
 
 
+def test_of_a_grown_log_only_the_new_rows_are_staged(spark, stocked):
+    warehouse = stocked(google_responses=[answer(1, {"rating": 3})])
+    (staged,) = build.build_staging(warehouse, "google_ratings")
+    before = staged.current()
+    logs.ingest_replies(warehouse, frame(spark, schemas.API_REPLIES, [reply(1, "google_search", 1, {"rating": 4})]))
+    build.build_staging(warehouse, "google_ratings")
+    assert tuples(staged.read(staged.current().appended_since(before)), "google_rating") == [(4.0,)]
+
+    build.build_staging(warehouse, "google_ratings", force=True)
+    assert staged.current().appended_since(before) is None
+    assert tuples(staged.read(), "google_rating") == [(3.0,), (4.0,)]
+
+
 def test_a_second_first_build_keeps_every_table(spark, warehouse):
     warehouse.inspection_exports.land(RUN_DATE, frame(spark, schemas.INSPECTIONS, [inspection()]))
     warehouse.venue_exports.land(RUN_DATE, frame(spark, schemas.VENUES, [venue(None)]))
@@ -131,7 +146,8 @@ def test_each_call_is_logged_or_set_aside_once(spark, warehouse):
     delivered_twice = frame(spark, schemas.API_REPLIES, [*usable, *refused.values()] * 2)
     run_with_a_stop_after_each_table(lambda: logs.ingest_replies(warehouse, delivered_twice))
     assert tuples(logs.read_logs(warehouse), "endpoint", "meta_osm_id") == [("google_search", 7)] * 2
-    assert tuples(warehouse.table("reports", "refused_calls").read(), "call_id", "reason") == list(enumerate(refused, 3))
+    set_aside = warehouse.table("reports", "refused_calls").read()
+    assert tuples(set_aside, "call_id", "reason") == list(enumerate(refused, 3))
 
 
 def test_a_restarted_enrichment_keeps_its_candidates(stocked):

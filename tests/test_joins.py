@@ -28,7 +28,8 @@ def keyed(spark, name, keys):
 
 
 def scattered(chance, count, spread_m):
-    around = [moved(chance.choice(DIFFICULT_PLACES), chance.uniform(0, spread_m), chance.uniform(0, math.tau)) for _ in range(count)]
+    places = chance.choices(DIFFICULT_PLACES, k=count)
+    around = [moved(place, chance.uniform(0, spread_m), chance.uniform(0, math.tau)) for place in places]
     return around + DIFFICULT_PLACES * 3
 
 
@@ -89,7 +90,7 @@ def test_distance_join_finds_each_pair_once(spark, tiny_slices, radius_m):
 
 def test_no_cell_is_more_than_twice_its_height_across(spark):
     points = frame(spark, f"p {POINT}", [(point,) for point in scattered(random.Random(3), 6000, 120)])
-    for (members,) in points.groupBy(grid_cell(F.col("p"), 20)).agg(F.collect_list("p").alias("members")).select("members").collect():
+    for _, members in points.groupBy(grid_cell(F.col("p"), 20)).agg(F.collect_list("p")).collect():
         assert max(metres_apart(p, q) for p in members for q in members) <= 40
 
 
@@ -117,7 +118,7 @@ def test_as_of_join(spark):
     chance = random.Random(5)
     moments = [None, *(datetime(1969, 12, 31, 23, 55) + timedelta(seconds=19.5 * step) for step in range(30))]
     rows = [(number, chance.choice([1, 1, 2, 3, None]), chance.choice(moments)) for number in range(200)]
-    events = [(chance.choice([1, 1, 1, 2, None]), chance.choice(moments), chance.choice([None, 1, 2])) for _ in range(40)]
+    events = [tuple(map(chance.choice, ([1, 1, 1, 2, None], moments, [None, 1, 2]))) for _ in range(40)]
     joined = as_of_join(
         frame(spark, "number long, key long, asked timestamp_ntz", rows),
         frame(spark, "key long, known timestamp_ntz, value long", events),
@@ -128,7 +129,8 @@ def test_as_of_join(spark):
     )
 
     def latest(key, asked):
-        earlier = [(known, value) for k, known, value in events if key and k == key and known and asked and known <= asked]
+        of_key = [(known, value) for other, known, value in events if key and other == key]
+        earlier = [(known, value) for known, value in of_key if known and asked and known <= asked]
         return max(earlier, key=lambda event: (event[0], event[1] or 0), default=(None, None))
 
     assert tuples(joined) == [(number, key, asked, *latest(key, asked)) for number, key, asked in rows]
@@ -148,6 +150,11 @@ def test_trigram_join_misses_no_pair(spark, threshold):
 
     expected = {(town, a, b, similarity(a, b)) for town, a in left for other, b in right if town and town == other}
     joined = trigram_join(
-        frame(spark, "town long, a string", [*left, (1, None)]), frame(spark, "town long, b string", right), "a", "b", ["town"], threshold
+        frame(spark, "town long, a string", [*left, (1, None)]),
+        frame(spark, "town long, b string", right),
+        "a",
+        "b",
+        ["town"],
+        threshold,
     )
     assert tuples(joined) == sorted(pair for pair in expected if pair[-1] >= threshold)

@@ -50,8 +50,10 @@ def test_match_scores_beat_the_edit_distance(warehouse, inputs, exact):
     assert test.index.equals(rows[(rows.truth >= 0) & (rows.meta_osm_id % 5 == 0)].index)
     area = area_under_roc(test.score, test.same_site)
     assert area > area_under_roc(-test.edits, test.same_site)
-    assert warehouse.table("reports", "match_scores_quality").read().first().area_under_roc == pytest.approx(area, abs=0.005)
-    assert_same_rows(match_scores.predict(warehouse, inputs.establishments, inputs.distinct_venues).toArrow(), scored.toArrow())
+    reported = warehouse.table("reports", "match_scores_quality").read().first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.005)
+    by_stored_model = match_scores.predict(warehouse, inputs.establishments, inputs.distinct_venues)
+    assert_same_rows(by_stored_model.toArrow(), scored.toArrow())
 
 
 def test_hygiene_risk_keeps_up_with_the_mean_earlier_grade(warehouse, inputs, exact):
@@ -89,7 +91,9 @@ def test_hygiene_risk_never_sees_the_grade_of_its_day_or_later(warehouse, inputs
 def test_cuisine_tags_keep_up_with_the_first_word_of_the_name(warehouse, inputs, exact):
     tagged = cuisine_tags.train(warehouse, inputs.distinct_venues)
     names = exact(f"""
-        SELECT meta_osm_id, split_part(lower(name), ' ', 1) AS word FROM ({sql.statement("distinct_venues")}) WHERE name <> ''
+        SELECT meta_osm_id, split_part(lower(name), ' ', 1) AS word
+        FROM ({sql.statement("distinct_venues")})
+        WHERE name <> ''
     """)
     rows = tagged.toPandas().merge(names, how="outer")
     train, test = rows[rows.fold == "train"], rows[rows.fold == "test"]

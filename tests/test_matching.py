@@ -26,7 +26,10 @@ def sources(spark):
 
 @pytest.fixture
 def match(sources):
-    return lambda inspections, venues, **rule: matching.matched_restaurants(*sources(inspections, venues), MatchRule(**rule))
+    def build(inspections, venues, **rule):
+        return matching.matched_restaurants(*sources(inspections, venues), MatchRule(**rule))
+
+    return build
 
 
 def history_line(day, grade):
@@ -40,9 +43,11 @@ def test_staging_refuses_a_missing_or_mistyped_column(spark):
 
 
 def test_pairs_reach_thirty_metres(sources):
-    venues = [venue(number, meta_geo_point=wkb(*moved(HERE, metres, 1))) for number, metres in [(1, 29.999), (2, 30.001)]]
+    inside, outside = (wkb(*moved(HERE, metres, bearing=1)) for metres in (29.999, 30.001))
+    venues = [venue(1, meta_geo_point=inside), venue(2, meta_geo_point=outside)]
     pairs = matching.nearby_pairs(*sources([inspection("Chez Maria")], venues * 2))
-    assert tuples(pairs, "meta_osm_id", "distance_name_label", "full_address") == [(1, 1, "1 RUE HAUTE - 75001 VILLE")] * 2
+    found = tuples(pairs, "meta_osm_id", "distance_name_label", "full_address")
+    assert found == [(1, 1, "1 RUE HAUTE - 75001 VILLE")] * 2
 
 
 def test_the_latest_inspection_is_shown_with_the_whole_history(match):
@@ -50,7 +55,11 @@ def test_the_latest_inspection_is_shown_with_the_whole_history(match):
     visits = [inspection(day="2024-02-01", grade=3), repeat, inspection(day=None, grade=None), inspection(grade=2)]
     (row,) = match(visits, [venue()]).collect()
     assert (row.date_inspection, row.app_code_synthese_eval_sanit, row.nb_inspections) == (date(2025, 1, 10), 2, 3)
-    assert row.inspections_dict == [history_line('"2024-02-01"', 3), history_line('"2025-01-10"', 2), history_line("null", "null")]
+    assert row.inspections_dict == [
+        history_line('"2024-02-01"', 3),
+        history_line('"2025-01-10"', 2),
+        history_line("null", "null"),
+    ]
 
 
 def test_rejected_pairs_count_in_the_history_but_are_never_shown(match):
@@ -59,7 +68,8 @@ def test_rejected_pairs_count_in_the_history_but_are_never_shown(match):
 
 
 def test_two_venues_of_one_name_and_point_are_one_match(match):
-    assert tuples(match([inspection()], [venue(None), venue(9), venue(4), venue(4)]), "meta_osm_id", "nb_inspections") == [(4, 4)]
+    matches = match([inspection()], [venue(None), venue(9), venue(4), venue(4)])
+    assert tuples(matches, "meta_osm_id", "nb_inspections") == [(4, 4)]
 
 
 def test_unnamed_rows_match_only_on_request(match):
@@ -82,7 +92,8 @@ def test_every_fetch_multiplies_the_mart_unless_only_the_newest_counts(spark):
     ratings = ("meta_osm_id", "google_rating", "tripadvisor_rating")
     unrated = [(2, None, None), (None, None, None)]
 
-    full = mart.restaurant_mart(matches, staging.stage_google_ratings(google), staging.stage_tripadvisor_ratings(details))
+    staged = staging.stage_google_ratings(google), staging.stage_tripadvisor_ratings(details)
+    full = mart.restaurant_mart(matches, *staged)
     assert tuples(full, *ratings) == [(1, 4.5, 3.0), (1, 4.5, 3.5), (1, None, 3.0), (1, None, 3.5), *unrated]
     assert tuples(mart.mart_with_latest_ratings(matches, google, details), *ratings) == [(1, None, 3.5), *unrated]
 
@@ -106,7 +117,8 @@ def test_quota_candidates(spark, fetches, quota, expected):
 
 def test_distinct_candidates_go_by_the_fuller_log(spark):
     matches = frame(spark, "meta_osm_id long, osm_name string", [(1, "a"), (2, "b"), (2, "B"), (3, "c"), (4, "d")])
-    logs = [frame(spark, schemas.RESPONSE_LOG, [answer(each, {}, "2025-06-02") for each in ids]) for ids in ([1], [2, 8])]
+    fetched = [[answer(venue_id, {}, "2025-06-02") for venue_id in ids] for ids in ([1], [2, 8])]
+    logs = [frame(spark, schemas.RESPONSE_LOG, rows) for rows in fetched]
     assert tuples(candidates.distinct_venue_candidates(matches, logs, RUN_DATE, 4)) == [(2, "B", 1), (3, "c", 2)]
 
 

@@ -44,7 +44,8 @@ def by_text(intervals):
 
 @pytest.mark.parametrize("text", WEEKLY)
 def test_weekly_intervals(by_text, text):
-    assert [(row.weekday, row.opens_minute / 60, row.closes_minute / 60) for row in by_text[text] if row.weekday] == WEEKLY[text]
+    hours = [(row.weekday, row.opens_minute / 60, row.closes_minute / 60) for row in by_text[text] if row.weekday]
+    assert hours == WEEKLY[text]
     assert all(row.weeks is None and row.months is None for row in by_text[text])
 
 

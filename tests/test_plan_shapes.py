@@ -43,7 +43,9 @@ def test_the_latest_export_is_picked_in_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(snapshot_date", plan_of("venue_export_changes"))
 
 
-@pytest.mark.parametrize("name", ["google_places_parsed", "tripadvisor_detail_requests", "google_rating_extraction_audit"])
+@pytest.mark.parametrize(
+    "name", ["google_places_parsed", "tripadvisor_detail_requests", "google_rating_extraction_audit"]
+)
 def test_reading_answers_needs_no_shuffle_and_checks_each_once(plan_of, name):
     plan = plan_of(name)
     assert "Exchange" not in plan

@@ -23,7 +23,8 @@ def test_first_per_key_equals_a_window_for_every_type(spark):
         "real double": [-0.5, 2.0],
         "word string": ["", "Z", "é"],
     }
-    records = [(chance.randrange(150), *(chance.choice([None, *each]) for each in choices.values())) for _ in range(3000)]
+    columns = [range(150), *([None, *values] for values in choices.values())]
+    records = [tuple(map(chance.choice, columns)) for _ in range(3000)]
     rows = frame(spark, ", ".join(["key long", *choices]), records)
     descending = ["flag", "day", "moment", "whole", "real"]
 
@@ -51,7 +52,8 @@ def test_lowest_ranks(spark, max_rank, expected):
 def test_upsert_updates_inserts_and_never_deletes(spark, tiny_slices):
     stored = [("kept", "old"), ("nulled", "old"), (None, "old"), *[("repeated", "old")] * 30]
     offered = [("nulled", None, 0), ("repeated", "new", 0), ("new", "a", 0), ("new", "b", 0), (None, "old", 0)]
-    target, source = frame(spark, "id string, value string", stored), frame(spark, "id string, value string, extra int", offered)
+    target = frame(spark, "id string, value string", stored)
+    source = frame(spark, "id string, value string, extra int", offered)
     assert upsert_conflicts(target, source, "id").isEmpty()
     assert tuples(upsert(target, source, "id")) == [
         ("kept", "old"),

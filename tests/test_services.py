@@ -69,12 +69,14 @@ def test_tripadvisor_details_follow_each_search_and_a_rerun_calls_nothing(spark,
         (1, 200, None),
         (2, 400, None),
     ]
-    assert tuples(warehouse.table("mart", "restaurants").read(), "meta_osm_id", "tripadvisor_rating") == [(1, 4.5), (2, None)]
+    mart = warehouse.table("mart", "restaurants").read()
+    assert tuples(mart, "meta_osm_id", "tripadvisor_rating") == [(1, 4.5), (2, None)]
 
 
 def test_http_failures_become_answers():
     request = Request("https://service.example/")
-    with patch.object(services, "urlopen", side_effect=HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"slow down"))):
+    throttled = HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"slow down"))
+    with patch.object(services, "urlopen", side_effect=throttled):
         assert services.send_over_http(request) == (429, "slow down")
     for failure in (URLError("no route"), TimeoutError()):
         with patch.object(services, "urlopen", side_effect=failure):

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -54,6 +55,13 @@ def test_a_missing_table_is_created_once(spark, table):
         table.append(spark.range(1).toDF("other"))
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, table, tmp_path):
+    table.replace(spark.range(1))
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")
+    files = Warehouse(spark, str(tmp_path / "copy")).table("raw", "numbers").read().inputFiles()
+    assert files and all("/copy/raw/numbers/" in name for name in files)
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "é")

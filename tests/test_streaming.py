@@ -67,7 +67,8 @@ def test_latest_ratings_follow_the_growing_logs(spark, warehouse, folder):
 def run_on_exports_newest_first(warehouse, start, dataset):
     def deliver(_, day):
         path = Path(warehouse.root.path.removeprefix("file:"), "bronze", dataset, f"{day}.parquet")
-        write_parquet(path, warehouse.exports[dataset].schema, [row for row in TABLES[dataset] if row["snapshot_date"] == day])
+        rows = [row for row in TABLES[dataset] if row["snapshot_date"] == day]
+        write_parquet(path, warehouse.exports[dataset].schema, rows)
 
     deliver_and_run(warehouse, start, deliver, sorted({row["snapshot_date"] for row in TABLES[dataset]}, reverse=True))
 
@@ -89,7 +90,8 @@ def test_a_running_stream_is_current_after_each_delivery(spark, warehouse):
     stream = replies.start_call_failures(warehouse, Pace(interval="100 milliseconds"))
     try:
         for call_id in (1, 2):
-            warehouse.landing.publish_rows(f"call-{call_id}", frame(spark, schemas.API_REPLIES, [reply(call_id, "a", 1, {})]))
+            call = frame(spark, schemas.API_REPLIES, [reply(call_id, "google_search", 1, {})])
+            warehouse.landing.publish_rows(f"call-{call_id}", call)
             stream.processAllAvailable()
             assert warehouse.table("live", "call_failures").read().first().calls == call_id
     finally:
