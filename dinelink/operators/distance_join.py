@@ -30,7 +30,7 @@ def distance_join(
     """
     if radius_m < 0:
         raise ValueError("radius_m must not be negative")
-    cell_m = max(CELL_RADII * radius_m, _SMALLEST_CELL_M)
+    cell_m = _cell_size(radius_m)
     reach = _degrees(radius_m + _FLOATING_POINT_SLACK_M)
     first, second = F.col(left_point), F.col(right_point)
 
@@ -46,6 +46,12 @@ def distance_join(
     )
 
 
+def is_crowded(rows: DataFrame, point: str, radius_m: float, max_rows: int) -> bool:
+    """Whether more than `max_rows` of the rows would share one cell in a join with this radius."""
+    cell = grid_cell(F.col(point), _cell_size(radius_m)).alias("cell")
+    return not rows.groupBy(cell).count().where(F.col("cell").isNotNull() & (F.col("count") > max_rows)).isEmpty()
+
+
 def grid_cell(location: Column, cell_m: float) -> Column:
     """The id of the point's cell in a grid of bands `cell_m` high. No cell is more than twice that across."""
     height = _degrees(cell_m)
@@ -70,6 +76,10 @@ def _with_cells_in_reach(rows: DataFrame, location: Column, reach: float, height
     )
 
 
+def _cell_size(radius_m: float) -> float:
+    return max(CELL_RADII * radius_m, _SMALLEST_CELL_M)
+
+
 def _degrees(metres: float) -> float:
     return math.degrees(metres / EARTH_RADIUS_M)
 

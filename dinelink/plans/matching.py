@@ -4,7 +4,7 @@ The two sources share no key. A pair of an inspection and a venue is a candidate
 is accepted if their normalised names are alike or they carry the same siret.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from dinelink.functions.hygiene import GRADE
 from dinelink.functions.text import clean_name, edit_distance, full_address, within_edits
 from dinelink.functions.wkb import point_to_wkb
-from dinelink.operators.distance_join import distance_join
+from dinelink.operators.distance_join import distance_join, is_crowded
 from dinelink.operators.ranking import Desc, first_per_key, sortable_row
+from dinelink.operators.salting import salted_join
+from dinelink.sources.scratch import materialized
 
 # What each source calls a restaurant.
 RESTAURANT_CATEGORY = "Restaurants"
@@ -40,6 +42,9 @@ INSPECTION_SIDE = {
 }
 VENUE_SIDE = {"name": "osm_name", "clean_name": "osm_clean_name", "siret": "osm_siret", "meta_geo_point": "geo_osm"}
 
+# Even a food court puts far fewer venues than this into one cell of the distance join.
+CROWDED_VENUES = 200
+
 _RESTAURANT = ("alimconfiance_name", "geo_osm", "osm_name")
 _LATEST_FIRST = (Desc("date_inspection"), "meta_osm_id", "alimconfiance_siret")
 
@@ -73,13 +78,14 @@ class MatchRule:
 MART_RULE = MatchRule()
 
 
-def restaurant_inspections(staged_inspections: DataFrame) -> DataFrame:
-    """The distinct inspections of restaurants, with a clean name and a full address."""
-    return (
-        staged_inspections.where(F.col("filtre") == RESTAURANT_CATEGORY)
-        .distinct()
-        .withColumns({"clean_name": clean_name("app_libelle_etablissement"), "full_address": _full_address()})
-    )
+def restaurant_inspections(staged_inspections: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """The distinct inspections of restaurants, with a clean name and a full address.
+
+    Where repeats can't change a result, `keep_repeats` saves reading and shuffling all columns to find them.
+    """
+    rows = staged_inspections.where(F.col("filtre") == RESTAURANT_CATEGORY)
+    added = {"clean_name": clean_name("app_libelle_etablissement"), "full_address": _full_address()}
+    return (rows if keep_repeats else rows.distinct()).withColumns(added)
 
 
 def restaurant_venues(staged_venues: DataFrame) -> DataFrame:
@@ -97,9 +103,7 @@ def weighted_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float =
 
     Carries the distance in `metres` and all columns of `inspections`.
     """
-    counted = venues.groupBy(*VENUE_SIDE, "type", "stars", "meta_osm_id").agg(F.count("*").alias("venue_copies"))
-    # Always true. It keeps the count in the branch that looks for crowded cells, so both branches share one shuffle.
-    return _paired(inspections, counted.where(F.col("venue_copies") > 0), radius_m)
+    return _paired(inspections, _counted(venues), radius_m)
 
 
 def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
@@ -107,9 +111,9 @@ def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule =
     return weighted_pairs(inspections, venues, rule.radius_m).where(rule.accepts())
 
 
-def latest_accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
-    """`matched_restaurants` without its last two columns, which lets the join drop rejected pairs at once."""
-    pairs = accepted_pairs(inspections, venues, rule).select(*_RESTAURANT, *_detail_columns())
+def latest_accepted_pairs(accepted: DataFrame) -> DataFrame:
+    """`matched_restaurants` without its last two columns, for which the accepted pairs are enough."""
+    pairs = accepted.select(*_RESTAURANT, *_detail_columns())
     return first_per_key(pairs, _RESTAURANT, _LATEST_FIRST).withColumns(_derived_columns()).select(*PAIR_COLUMNS)
 
 
@@ -120,7 +124,7 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     cover all nearby pairs of the group, accepted or not. The pairs are first counted per date and grade, so a
     group gathers one entry for each of those however many pairs it has.
     """
-    pairs = weighted_pairs(inspections, venues, rule.radius_m)
+    pairs = _pairs_for_history(inspections, venues, rule)
     details = _detail_columns()
     latest_if_accepted = F.when(rule.accepts(), sortable_row(pairs, details, _LATEST_FIRST))
     # Both aggregations sort by their keys, which is far quicker when a number leads than when names do.
@@ -143,14 +147,32 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     )
 
 
-def _paired(inspections: DataFrame, venues: DataFrame, radius_m: float) -> DataFrame:
-    return distance_join(
-        inspections.withColumnsRenamed(INSPECTION_SIDE),
-        venues.withColumnsRenamed(VENUE_SIDE),
-        "geo_alimconfiance",
-        "geo_osm",
-        radius_m,
-    )
+def _pairs_for_history(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
+    """Weighted pairs that include all those of every group with an accepted pair.
+
+    Usually an inspection has a few venues in reach, and taking all its pairs is cheapest. If venues are crowded
+    somewhere, the accepted groups are found first, and their pairs then by a join that has the name in its key.
+    """
+    if not is_crowded(venues, "meta_geo_point", rule.radius_m, CROWDED_VENUES):
+        return weighted_pairs(inspections, venues, rule.radius_m)
+    # Join keys are wrapped in structs, in which a missing name equals a missing name.
+    venue, inspected = F.struct("meta_geo_point", "name"), F.struct("app_libelle_etablissement")
+    source_names = {paired: own for side in (VENUE_SIDE, INSPECTION_SIDE) for own, paired in side.items()}
+    groups = accepted_pairs(inspections, venues, rule).select(*_RESTAURANT).withColumnsRenamed(source_names)
+    groups = materialized(groups.select(venue.alias("venue"), inspected.alias("inspected")).distinct())
+    named_venues = materialized(salted_join(_counted(venues).withColumn("venue", venue), groups, on=["venue"]))
+    return _paired(inspections.withColumn("inspected", inspected), named_venues, rule.radius_m, on=["inspected"])
+
+
+def _counted(venues: DataFrame) -> DataFrame:
+    counted = venues.groupBy(*VENUE_SIDE, "type", "stars", "meta_osm_id").agg(F.count("*").alias("venue_copies"))
+    # Always true. It keeps the count in the branch that looks for hot cells, so both branches share one shuffle.
+    return counted.where(F.col("venue_copies") > 0)
+
+
+def _paired(inspections: DataFrame, venues: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
+    left, right = inspections.withColumnsRenamed(INSPECTION_SIDE), venues.withColumnsRenamed(VENUE_SIDE)
+    return distance_join(left, right, "geo_alimconfiance", "geo_osm", radius_m, on)
 
 
 @cache

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelink.plans import diagnostics, linking, staging
+from dinelink.plans import diagnostics, linking
 from dinelink.plans.matching import weighted_pairs
 from dinelink.queries.inputs import Inputs
 
@@ -39,7 +39,7 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_point_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct inspection point as coordinates, WKT and WKB, with how many businesses share it."""
-    return diagnostics.inspection_points(staging.stage_inspections(Inputs(spark, data_dir).raw("inspections")))
+    return diagnostics.inspection_points(Inputs(spark, data_dir).staged_inspections)
 
 
 def suspect_inspection_points(spark: SparkSession, data_dir: str) -> DataFrame:

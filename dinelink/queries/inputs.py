@@ -43,9 +43,13 @@ class Inputs:
     def logs(self) -> dict[Endpoint, DataFrame]:
         return {endpoint: self.raw(endpoint.log) for endpoint in ENDPOINTS}
 
+    @cached_property
+    def staged_inspections(self) -> DataFrame:
+        return staging.stage_inspections(self.raw("inspections"))
+
     @cached_property
     def inspections(self) -> DataFrame:
-        return matching.restaurant_inspections(staging.stage_inspections(self.raw("inspections")))
+        return matching.restaurant_inspections(self.staged_inspections)
 
     @cached_property
     def venues(self) -> DataFrame:
@@ -67,14 +71,20 @@ class Inputs:
     def establishments(self) -> DataFrame:
         return directory.establishment_status(self.inspections)
 
+    @cached_property
+    def accepted_pairs(self) -> DataFrame:
+        """With repeated inspections still in them, so only for uses that don't count pairs."""
+        inspections = matching.restaurant_inspections(self.staged_inspections, keep_repeats=True)
+        return matching.accepted_pairs(inspections, self.venues)
+
     @cached_property
     def links(self) -> DataFrame:
         """Written down, since all that builds on the links reads them more than once."""
-        return materialized(linking.establishment_venue_links(matching.accepted_pairs(self.inspections, self.venues)))
+        return materialized(linking.establishment_venue_links(self.accepted_pairs))
 
     @cached_property
     def matches(self) -> DataFrame:
-        return matching.latest_accepted_pairs(self.inspections, self.venues)
+        return matching.latest_accepted_pairs(self.accepted_pairs)
 
     def matches_with_history(self, rule: MatchRule = MART_RULE) -> DataFrame:
         return matching.matched_restaurants(self.inspections, self.venues, rule)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dinelink.functions.hygiene import GRADE
 from dinelink.learning import cuisine_tags, hygiene_risk
 from dinelink.plans import directory, hygiene, mart, opening_hours, ratings
-from dinelink.plans.matching import accepted_pairs
 from dinelink.queries.inputs import DEFAULT_RUN_DATE, Inputs
 from dinelink.sources.scratch import materialized
 
@@ -52,7 +51,7 @@ def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_at_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matched inspection with the Google rating that was known before it took place."""
     inputs = Inputs(spark, data_dir)
-    return ratings.rating_at_inspection(accepted_pairs(inputs.inspections, inputs.venues), inputs.google_ratings)
+    return ratings.rating_at_inspection(inputs.accepted_pairs, inputs.google_ratings)
 
 
 def ratings_by_hygiene_grade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dinelink import schemas
 from dinelink.functions.hygiene import GRADE, is_poor
 from dinelink.jobs.build import build_staging
 from dinelink.operators.ranking import Desc
-from dinelink.plans.matching import accepted_pairs, restaurant_inspections, restaurant_venues
+from dinelink.plans.matching import INSPECTION_SIDE, accepted_pairs, restaurant_inspections, restaurant_venues
 from dinelink.plans.staging import stage_inspections
 from dinelink.sources.sinks import KeyedTable, append_new
 from dinelink.sources.warehouse import Warehouse
@@ -48,14 +48,15 @@ def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
 
     def raise_alerts(poor_inspections: DataFrame, _: int) -> None:
         (venues,) = build_staging(warehouse, "venues")
-        pairs = accepted_pairs(restaurant_inspections(poor_inspections), restaurant_venues(venues.read()))
+        pairs = accepted_pairs(poor_inspections, restaurant_venues(venues.read()))
         found = pairs.where(F.col("meta_osm_id").isNotNull()).select(
             "meta_osm_id", F.col("alimconfiance_siret").alias("siret"), "date_inspection", F.col(GRADE).alias("grade")
         )
         append_new(alerts, found, found.columns)
 
-    poor = stage_inspections(exports.where(is_poor(F.col(GRADE))))
-    return start_stream(warehouse, "hygiene_alerts", poor, raise_alerts, pace, cache=False)
+    poor = restaurant_inspections(stage_inspections(exports.where(is_poor(F.col(GRADE)))), keep_repeats=True)
+    needed = poor.select(*INSPECTION_SIDE, "date_inspection", GRADE)
+    return start_stream(warehouse, "hygiene_alerts", needed, raise_alerts, pace)
 
 
 def _stored_venues(warehouse: Warehouse) -> KeyedTable:

@@ -7,7 +7,8 @@ import pytest
 from dinelink import schemas
 from dinelink.plans import candidates, mart, matching, staging
 from dinelink.plans.matching import MatchRule
-from tests.support.comparing import tuples
+from tests.support.awkward_tables import awkward_tables
+from tests.support.comparing import assert_same_rows, tuples
 from tests.support.rows import HERE, OTHER_SIRET, SIRET, answer, frame, inspection, moved, venue, wkb
 
 RUN_DATE = date(2025, 6, 16)
@@ -85,6 +86,14 @@ def test_short_names_match_by_chance_unless_that_is_ruled_out(match):
     assert tuples(match(inspections, venues, min_name_length=4), "meta_osm_id") == [(2,)]
 
 
+@pytest.mark.parametrize("rule", [{}, {"keep_unnamed": True}])
+def test_crowded_venues_give_the_same_matches(match, monkeypatch, rule):
+    tables = awkward_tables(seed=5)
+    usual = match(tables["inspections"], tables["venues"], **rule).toArrow()
+    monkeypatch.setattr(matching, "CROWDED_VENUES", 3)
+    assert_same_rows(match(tables["inspections"], tables["venues"], **rule).toArrow(), usual)
+
+
 def test_every_fetch_multiplies_the_mart_unless_only_the_newest_counts(spark):
     matches = frame(spark, "meta_osm_id long", [(1,), (2,), (None,)])
     google = frame(spark, schemas.RESPONSE_LOG, [answer(1, {"rating": 4.5}, "2025-04-01"), answer(1, {})])
