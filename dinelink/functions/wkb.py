@@ -20,18 +20,30 @@ _SIGN_BIT = -(2**63)
 
 def point_from_wkb(wkb: Column) -> Column:
     """The point in `wkb`, in either byte order; null for other bytes and for coordinates off the globe."""
-    header, body = F.substring(wkb, 1, 5), F.substring(wkb, 6, 16)
-    whole = F.length(wkb) == _POINT_BYTES
-
-    def coordinate(start: int) -> Column:
-        stored = F.substring(body, start, 8)
-        return _double_from_bytes(
-            F.when(whole & (header == _LITTLE_ENDIAN_HEADER), _reversed_bytes(stored)).when(
-                whole & (header == _BIG_ENDIAN_HEADER), stored
-            )
+    return point(*map(double_from_bits, coordinate_bits(wkb)))
+
+
+def coordinate_bits(wkb: Column) -> tuple[Column, Column]:
+    """The 64 bits of x and of y as integers; null unless `wkb` is a whole point."""
+    header = F.when(F.length(wkb) == _POINT_BYTES, F.substring(wkb, 1, 5))
+
+    def bits_at(position: int) -> Column:
+        stored = F.substring(wkb, position, 8)
+        big_endian = F.when(header == _BIG_ENDIAN_HEADER, stored).when(
+            header == _LITTLE_ENDIAN_HEADER, _reversed_bytes(stored)
         )
+        return F.conv(F.hex(big_endian), 16, -10).cast("long")
 
-    return point(coordinate(1), coordinate(9))
+    return bits_at(6), bits_at(14)
+
+
+def double_from_bits(bits: Column) -> Column:
+    """The double with this bit pattern. NaN comes out as infinity."""
+    magnitude = bits.bitwiseAND(~_SIGN_BIT)
+    exponent = F.greatest(F.shiftright(magnitude, _FRACTION_BITS), F.lit(1))
+    significand = magnitude - F.shiftleft(exponent - 1, _FRACTION_BITS)
+    # Adding zero turns -0.0 into 0.0, so that equal coordinates always have equal bytes.
+    return F.signum(bits) * significand * F.pow(2.0, exponent - (_EXPONENT_BIAS + _FRACTION_BITS)) + 0.0
 
 
 def point_to_wkb(location: Column) -> Column:
@@ -44,15 +56,6 @@ def _reversed_bytes(data: Column) -> Column:
     return F.encode(F.reverse(F.decode(data, "ISO-8859-1")), "ISO-8859-1")
 
 
-def _double_from_bytes(big_endian: Column) -> Column:
-    bits = F.conv(F.hex(big_endian), 16, -10).cast("long")
-    magnitude = bits.bitwiseAND(~_SIGN_BIT)
-    exponent = F.greatest(F.shiftright(magnitude, _FRACTION_BITS), F.lit(1))
-    significand = magnitude - F.shiftleft(exponent - 1, _FRACTION_BITS)
-    # Adding zero turns -0.0 into 0.0, so that equal coordinates always have equal bytes.
-    return F.signum(bits) * significand * F.pow(2.0, exponent - (_EXPONENT_BIAS + _FRACTION_BITS)) + 0.0
-
-
 def _double_to_hex(value: Column) -> Column:
     size = F.abs(value)
     nearest_power = F.rint(F.log2(size))

@@ -22,6 +22,7 @@ MIN_INPUT_BYTES = "spark.dinelink.salting.minInputBytes"
 _DEFAULTS = {ROWS_PER_SLICE: 50_000, MIN_INPUT_BYTES: 8 * 1024 * 1024}
 
 MAX_SLICES = 2048
+_SMALL_JOIN_TASKS = 8
 
 # The list of hot keys is broadcast, so its length is bounded. Cooler keys are joined without being split.
 MAX_HOT_KEYS = 50_000
@@ -36,7 +37,7 @@ def salted_join(left: DataFrame, *others: DataFrame, on: Sequence[str], how: str
         raise ValueError(f"unsupported join type: {how}")
     sides = [left, *others]
     if _too_small_to_split(sides):
-        return reduce(lambda joined, other: joined.join(other, list(on), how), sides)
+        return _small_join(left, others, on, how)
     slice_columns = [f"_slice_{number}" for number in range(len(sides))]
     hot_keys = _hot_keys(sides, on)
 
@@ -76,6 +77,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, groups, keys, "left")
 
 
+def _small_join(left: DataFrame, others: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
+    """Spark will broadcast one side. Few rows can still give many pairs, so whichever it streams is spread out."""
+    joined = left.repartition(_SMALL_JOIN_TASKS)
+    for other in others:
+        joined = joined.join(other.repartition(_SMALL_JOIN_TASKS) if how == "inner" else other, list(on), how)
+    return joined
+
+
 def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """The hashes of the keys that give the most joined rows, each with its number of slices on every side.
 

@@ -14,7 +14,7 @@ GOOGLE_CANDIDATE_COLUMNS = """
     osm_name geo_osm alimconfiance_name geo_alimconfiance meta_osm_id adresse_2_ua code_postal com_name
 """.split()
 
-_GOOGLE_SEARCH_PARTS = ("osm_name", "adresse_2_ua", "code_postal", "com_name")
+GOOGLE_SEARCH_PARTS = ("osm_name", "adresse_2_ua", "code_postal", "com_name")
 
 
 def fetched_this_month(log: DataFrame, run_date: date) -> DataFrame:
@@ -81,12 +81,12 @@ def refetch_schedule(matches: DataFrame, log: DataFrame, quota: int) -> DataFram
 
 def google_search_text() -> Column:
     """What Google is asked for a match or a candidate."""
-    return search_text(*_GOOGLE_SEARCH_PARTS)
+    return search_text(*GOOGLE_SEARCH_PARTS)
 
 
 def google_search_requests(matches: DataFrame) -> DataFrame:
     """The distinct Google searches for the matches, as sent and without the gaps of missing parts."""
-    clean_query = clean_search_text(*_GOOGLE_SEARCH_PARTS)
+    clean_query = clean_search_text(*GOOGLE_SEARCH_PARTS)
     return matches.select(
         "meta_osm_id", google_search_text().alias("text_query"), clean_query.alias("clean_query")
     ).distinct()

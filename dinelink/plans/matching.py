@@ -46,7 +46,7 @@ VENUE_SIDE = {"name": "osm_name", "clean_name": "osm_clean_name", "siret": "osm_
 CROWDED_VENUES = 200
 
 _RESTAURANT = ("alimconfiance_name", "geo_osm", "osm_name")
-_LATEST_FIRST = (Desc("date_inspection"), "meta_osm_id", "alimconfiance_siret")
+_LATEST_FIRST = [Desc("date_inspection")]
 
 
 @dataclass(frozen=True)
@@ -111,10 +111,14 @@ def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule =
     return weighted_pairs(inspections, venues, rule.radius_m).where(rule.accepts())
 
 
-def latest_accepted_pairs(accepted: DataFrame) -> DataFrame:
-    """`matched_restaurants` without its last two columns, for which the accepted pairs are enough."""
-    pairs = accepted.select(*_RESTAURANT, *_detail_columns())
-    return first_per_key(pairs, _RESTAURANT, _LATEST_FIRST).withColumns(_derived_columns()).select(*PAIR_COLUMNS)
+def latest_accepted_pairs(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some source `columns` of `matched_restaurants`, for which the accepted pairs are enough.
+
+    Ties are broken only as far as it takes to settle those columns, so the others are not even read.
+    """
+    details = _detail_columns()
+    needed = max((details.index(name) for name in columns if name in details), default=0) + 1
+    return first_per_key(accepted.select(*_RESTAURANT, *details[:needed]), _RESTAURANT, _LATEST_FIRST).select(*columns)
 
 
 def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
@@ -187,7 +191,9 @@ def _derived_columns() -> Mapping[str, Column]:
 
 
 def _detail_columns() -> list[str]:
-    return [name for name in PAIR_COLUMNS if name not in _RESTAURANT and name not in _derived_columns()]
+    """The source columns that can differ between the pairs of a group, in the order in which they rank them."""
+    ranked = dict.fromkeys(["date_inspection", "meta_osm_id", "alimconfiance_siret", *PAIR_COLUMNS])
+    return [name for name in ranked if name not in _RESTAURANT and name not in _derived_columns()]
 
 
 def _full_address() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinelink.functions.hygiene import BEST_GRADE, GRADE, WORST_GRADE
 from dinelink.functions.text import trimmed
+from dinelink.functions.wkb import point_from_wkb
 from dinelink.operators.expectations import Between, Length, MinRows, PointType, Rule, ValueRule, check
 from dinelink.plans.staging import staged_inspection_values, staged_venue_values
 
@@ -31,8 +32,10 @@ def staging_quality_report(staged_inspections: DataFrame, staged_venues: DataFra
 
 def failing_values(raw_inspections: DataFrame, raw_venues: DataFrame) -> DataFrame:
     """The raw values that break a rule, or that staging can't read and silently turns into null, with counts."""
-    inspections = _findings(raw_inspections, staged_inspection_values(), INSPECTION_RULES, ["geores"])
-    venues = _findings(raw_venues, staged_venue_values(), VENUE_RULES, ["meta_geo_point", "stars", "meta_osm_id"])
+    inspection_values = {**staged_inspection_values(), "geores": point_from_wkb(F.col("geores"))}
+    venue_values = {**staged_venue_values(), "meta_geo_point": point_from_wkb(F.col("meta_geo_point"))}
+    inspections = _findings(raw_inspections, inspection_values, INSPECTION_RULES, ["geores"])
+    venues = _findings(raw_venues, venue_values, VENUE_RULES, ["meta_geo_point", "stars", "meta_osm_id"])
     return (
         inspections.withColumn("table_name", F.lit("stage_inspections"))
         .union(venues.withColumn("table_name", F.lit("stage_venues")))

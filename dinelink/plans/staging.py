@@ -1,6 +1,6 @@
 """Staging: raw rows one for one, with trimmed text, real numbers and dates, and decoded points."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from dinelink import schemas
 from dinelink.functions import ratings
+from dinelink.functions.geo import point
 from dinelink.functions.hygiene import GRADE
 from dinelink.functions.numbers import double_or_null, long_or_null
 from dinelink.functions.text import trimmed
-from dinelink.functions.wkb import point_from_wkb
+from dinelink.functions.wkb import coordinate_bits, double_from_bits
 from dinelink.operators.projection import computed_once
 
 # The venue columns that staging keeps.
@@ -23,21 +24,21 @@ STAGED_VENUE_COLUMNS = """
 
 @cache
 def staged_inspection_values() -> Mapping[str, Column]:
-    """How each staged inspection column follows from the raw one."""
+    """How each staged inspection column follows from the raw one; the point is still to be decoded."""
     return {name: trimmed(name) for name in schemas.INSPECTIONS.names} | {
         "date_inspection": F.col("date_inspection").cast("date"),
         GRADE: F.col(GRADE).cast("long"),
-        "geores": point_from_wkb(F.col("geores")),
+        "geores": F.col("geores"),
     }
 
 
 @cache
 def staged_venue_values() -> Mapping[str, Column]:
-    """How each staged venue column follows from the raw one."""
+    """How each staged venue column follows from the raw one; the point is still to be decoded."""
     return {name: trimmed(name) for name in STAGED_VENUE_COLUMNS} | {
         "capacity": F.col("capacity"),
         "stars": double_or_null("stars"),
-        "meta_geo_point": point_from_wkb(F.col("meta_geo_point")),
+        "meta_geo_point": F.col("meta_geo_point"),
         "meta_osm_id": long_or_null("meta_osm_id"),
     }
 
@@ -45,7 +46,7 @@ def staged_venue_values() -> Mapping[str, Column]:
 def stage_inspections(raw: DataFrame) -> DataFrame:
     """Hygiene inspections with trimmed text, the calendar date of the visit and a point or null."""
     values = [value.alias(name) for name, value in staged_inspection_values().items()]
-    return computed_once(schemas.checked(raw, schemas.INSPECTIONS).select(*values), "geores")
+    return _with_decoded_point(schemas.checked(raw, schemas.INSPECTIONS).select(*values), "geores")
 
 
 def stage_venues(raw: DataFrame, *raw_columns: str) -> DataFrame:
@@ -54,7 +55,7 @@ def stage_venues(raw: DataFrame, *raw_columns: str) -> DataFrame:
     `raw_columns` names further columns of `raw` to carry along unchanged.
     """
     values = [value.alias(name) for name, value in staged_venue_values().items()]
-    return computed_once(schemas.checked(raw, schemas.VENUES).select(*values, *raw_columns), "meta_geo_point")
+    return _with_decoded_point(schemas.checked(raw, schemas.VENUES).select(*values, *raw_columns), "meta_geo_point")
 
 
 def stage_google_ratings(log: DataFrame) -> DataFrame:
@@ -76,3 +77,21 @@ def stage_tripadvisor_ratings(log: DataFrame) -> DataFrame:
         ratings.tripadvisor_rating("response").alias("tripadvisor_rating"),
         ratings.tripadvisor_review_count("response").alias("tripadvisor_nb_rating"),
     )
+
+
+def _with_decoded_point(rows: DataFrame, column: str) -> DataFrame:
+    """`point_from_wkb` at one step per projection; as a single expression it would make up most of every plan."""
+    for step in _decoding_steps(column):
+        rows = rows.withColumns(step)
+    return computed_once(rows.drop("_lon", "_lat"), column)
+
+
+@cache
+def _decoding_steps(column: str) -> Sequence[dict[str, Column]]:
+    lon_bits, lat_bits = coordinate_bits(F.col(column))
+    lon, lat = F.col("_lon"), F.col("_lat")
+    return (
+        {"_lon": lon_bits, "_lat": lat_bits},
+        {"_lon": double_from_bits(lon), "_lat": double_from_bits(lat)},
+        {column: point(lon, lat)},
+    )

@@ -36,23 +36,24 @@ def distinct_venue_candidates(
     """The Tripadvisor quota spent on distinct venues, going by whichever of its two logs has less left."""
     inputs = Inputs(spark, data_dir)
     both_logs = [inputs.raw("tripadvisor_searches"), inputs.raw("tripadvisor_details")]
-    return candidates.distinct_venue_candidates(inputs.matches, both_logs, run_date, quota)
+    return candidates.distinct_venue_candidates(inputs.matches("meta_osm_id", "osm_name"), both_logs, run_date, quota)
 
 
 def refetch_schedule(spark: SparkSession, data_dir: str, quota: int = GOOGLE_SEARCH.monthly_quota) -> DataFrame:
     """The coming monthly Google runs planned so that every matched venue gets its turn, stalest first."""
     inputs = Inputs(spark, data_dir)
-    return candidates.refetch_schedule(inputs.matches, inputs.raw("google_responses"), quota)
+    return candidates.refetch_schedule(inputs.matches("meta_osm_id"), inputs.raw("google_responses"), quota)
 
 
 def google_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Google search text of every matched restaurant."""
-    return candidates.google_search_requests(Inputs(spark, data_dir).matches)
+    matches = Inputs(spark, data_dir).matches("meta_osm_id", *candidates.GOOGLE_SEARCH_PARTS)
+    return candidates.google_search_requests(matches)
 
 
 def tripadvisor_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL query of the Tripadvisor location search of every matched restaurant."""
-    return candidates.tripadvisor_search_requests(Inputs(spark, data_dir).matches)
+    return candidates.tripadvisor_search_requests(Inputs(spark, data_dir).matches("meta_osm_id", "osm_name", "geo_osm"))
 
 
 def tripadvisor_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +106,5 @@ def tripadvisor_misfiled_details(spark: SparkSession, data_dir: str) -> DataFram
 
 def _narrow_mart(inputs: Inputs) -> DataFrame:
     """The rows of the mart, with no more of the matches written down than candidates show."""
-    matches = materialized(inputs.matches.select(*candidates.GOOGLE_CANDIDATE_COLUMNS))
+    matches = materialized(inputs.matches(*candidates.GOOGLE_CANDIDATE_COLUMNS))
     return restaurant_mart(matches, inputs.google_ratings, inputs.tripadvisor_ratings)

@@ -49,4 +49,5 @@ def venue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_matched_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants that stay in the mart although the map no longer has them."""
     inputs = Inputs(spark, data_dir)
-    return exports.vanished_matched_venues(inputs.matches, inputs.raw("venue_exports"))
+    matches = inputs.matches("meta_osm_id", "date_inspection")
+    return exports.vanished_matched_venues(matches, inputs.raw("venue_exports"))

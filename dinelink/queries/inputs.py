@@ -82,9 +82,9 @@ class Inputs:
         """Written down, since all that builds on the links reads them more than once."""
         return materialized(linking.establishment_venue_links(self.accepted_pairs))
 
-    @cached_property
-    def matches(self) -> DataFrame:
-        return matching.latest_accepted_pairs(self.accepted_pairs)
+    def matches(self, *columns: str) -> DataFrame:
+        """Just these columns of the matched restaurants."""
+        return matching.latest_accepted_pairs(self.accepted_pairs, columns)
 
     def matches_with_history(self, rule: MatchRule = MART_RULE) -> DataFrame:
         return matching.matched_restaurants(self.inspections, self.venues, rule)

@@ -34,7 +34,7 @@ def hygiene_by_brand_and_cuisine(spark: SparkSession, data_dir: str) -> DataFram
 
 def hygiene_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched restaurants and their grades per map tile, at three zoom levels."""
-    return hygiene.hygiene_map_tiles(Inputs(spark, data_dir).matches)
+    return hygiene.hygiene_map_tiles(Inputs(spark, data_dir).matches("geo_osm", GRADE))
 
 
 def approx_establishment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def rating_at_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_by_hygiene_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public ratings compared across hygiene grades, for both services."""
     inputs = Inputs(spark, data_dir)
-    grades = materialized(inputs.matches.select("meta_osm_id", GRADE))
+    grades = materialized(inputs.matches("meta_osm_id", GRADE))
     logs = inputs.raw("google_responses"), inputs.raw("tripadvisor_details")
     return ratings.ratings_by_hygiene_grade(mart.mart_with_latest_ratings(grades, *logs))
 
@@ -65,7 +65,8 @@ def ratings_by_hygiene_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_restaurants_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each town's ten best rated restaurants among those with the top hygiene grade."""
     inputs = Inputs(spark, data_dir)
-    return ratings.best_restaurants_per_town(inputs.matches, inputs.raw("google_responses"))
+    matches = inputs.matches("meta_osm_id", "osm_name", "date_inspection", GRADE, "dep_name", "com_name")
+    return ratings.best_restaurants_per_town(matches, inputs.raw("google_responses"))
 
 
 def venue_opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def mart_with_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeated fetches multiply each venue's rows in the mart, and with them the quota it uses."""
     inputs = Inputs(spark, data_dir)
-    return mart.mart_fan_out(inputs.matches, inputs.raw("google_responses"), inputs.raw("tripadvisor_details"))
+    logs = inputs.raw("google_responses"), inputs.raw("tripadvisor_details")
+    return mart.mart_fan_out(inputs.matches("meta_osm_id"), *logs)
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
