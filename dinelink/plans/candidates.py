@@ -16,6 +16,9 @@ GOOGLE_CANDIDATE_COLUMNS = """
 
 GOOGLE_SEARCH_PARTS = ("osm_name", "adresse_2_ua", "code_postal", "com_name")
 
+# There are never more ranked venues than the quota; up to this many are broadcast, so the mart is not shuffled.
+_MAX_BROADCAST_RANKS = 1_000_000
+
 
 def fetched_this_month(log: DataFrame, run_date: date) -> DataFrame:
     """The distinct venues with a logged answer from the first day of the month of `run_date` on."""
@@ -35,6 +38,8 @@ def quota_candidates(mart: DataFrame, log: DataFrame, run_date: date, quota: int
     if used:
         waiting = waiting.where(F.col("meta_osm_id").isNotNull()).join(fetched, "meta_osm_id", "left_anti")
     ranks = lowest_ranks(waiting, "meta_osm_id", max(quota - used, 0), "ranking").toDF("ranked_id", "ranking")
+    if quota <= _MAX_BROADCAST_RANKS:
+        ranks = F.broadcast(ranks)
     return mart.join(ranks, F.col("meta_osm_id").eqNullSafe(F.col("ranked_id"))).drop("ranked_id")
 
 

@@ -15,7 +15,10 @@ _VERSIONED_COLUMNS = ("name", "type", "siret", "meta_geo_point")
 
 
 def export_catalog(exports: DataFrame, dataset: str, min_rows: int) -> DataFrame:
-    """One row per export of a dataset, with its size, its growth, and whether it is the latest and big enough."""
+    """One row per export of a dataset, with its size, its growth, and whether it is the latest and big enough.
+
+    The window runs over the totals, of which there is at most one per day.
+    """
     days = Window.orderBy("snapshot_date")
     return (
         exports.groupBy(*exports.columns)

@@ -47,13 +47,17 @@ class Inputs:
     def staged_inspections(self) -> DataFrame:
         return staging.stage_inspections(self.raw("inspections"))
 
+    @cached_property
+    def staged_venues(self) -> DataFrame:
+        return staging.stage_venues(self.raw("venues"))
+
     @cached_property
     def inspections(self) -> DataFrame:
         return matching.restaurant_inspections(self.staged_inspections)
 
     @cached_property
     def venues(self) -> DataFrame:
-        return matching.restaurant_venues(staging.stage_venues(self.raw("venues")))
+        return matching.restaurant_venues(self.staged_venues)
 
     @cached_property
     def google_ratings(self) -> DataFrame:

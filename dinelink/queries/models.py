@@ -84,9 +84,9 @@ def mart_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outcome of the seven quality rules on staged inspections and venues."""
-    warehouse = Inputs(spark, data_dir).warehouse("inspections", "venues")
-    build.check_quality(warehouse)
-    return warehouse.table("reports", "staging_quality").read()
+    inputs = Inputs(spark, data_dir)
+    report = quality.staging_quality_report(inputs.staged_inspections, inputs.staged_venues)
+    return inputs.stored("reports", "staging_quality", report)
 
 
 def quality_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,19 @@ from dinelink.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. Without an `interval`, such as '1 minute', it works off what has landed and then stops."""
+    """How a stream runs. Without an `interval`, such as '1 minute', it works off what has landed and then stops.
+
+    A batch takes `files_per_batch` files at most, or if that is not set, `bytes_per_batch`.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 256 * 2**30
 
     def source_options(self) -> dict[str, str]:
-        return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": str(self.files_per_batch)}
+        return {"maxBytesPerTrigger": str(self.bytes_per_batch)}
 
 
 CATCH_UP = Pace()
