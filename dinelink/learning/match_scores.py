@@ -34,7 +34,14 @@ def _examples(establishments: DataFrame, venues: DataFrame) -> DataFrame:
     businesses = materialized(establishment_side(establishments).dropna(subset="name"))
     mapped = materialized(venue_side(venues).dropna(subset="venue_name"))
     same_site = F.when(is_valid_siret(F.col("venue_siret")), F.col("siret") == F.col("venue_siret"))
-    return distance_join(businesses, mapped, "point", "venue_point", RADIUS_M).select(
+    pairs = distance_join(
+        businesses.withColumn("trigrams", trigrams("clean_name")),
+        mapped.withColumn("venue_trigrams", trigrams("venue_clean_name")),
+        "point",
+        "venue_point",
+        RADIUS_M,
+    )
+    return pairs.select(
         "siret",
         "meta_osm_id",
         venue_fold(same_site).alias("fold"),
@@ -48,7 +55,7 @@ def _features() -> dict[str, Column]:
     filed, signed = F.col("clean_name"), F.col("venue_clean_name")
     edits = edit_distance(filed, signed)
     shorter, longer = F.least(F.length(filed), F.length(signed)), F.greatest(F.length(filed), F.length(signed))
-    shared_trigrams = F.size(F.array_intersect(trigrams(filed), trigrams(signed)))
+    shared_trigrams = F.size(F.array_intersect("trigrams", "venue_trigrams"))
     return {
         "log_metres": F.log1p("metres"),
         "share_of_radius": F.col("metres") / RADIUS_M,

@@ -6,18 +6,32 @@ Columns wrap at the date line and thin out towards the poles, so neither needs s
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.functions.geo import EARTH_RADIUS_M, metres_between
 from dinelink.operators.salting import salted_join
+from dinelink.sources.scratch import materialized
 
 # Cells four radii wide copy a right row 2.25 times on average; smaller cells copy more, larger ones compare more.
 CELL_RADII = 4
 _SMALLEST_CELL_M = 0.1
 _FLOATING_POINT_SLACK_M = 1e-4
 
+# At most this many crowded cells are set apart, as they and their few neighbours are broadcast.
+_MAX_CROWDED_CELLS = 50_000
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """The right rows inside and outside the crowded cells, and all left rows that may be in reach of those inside."""
+
+    inside: DataFrame
+    outside: DataFrame
+    left_nearby: DataFrame
+
 
 def distance_join(
     left: DataFrame, right: DataFrame, left_point: str, right_point: str, radius_m: float, on: Sequence[str] = ()
@@ -31,7 +45,7 @@ def distance_join(
     if radius_m < 0:
         raise ValueError("radius_m must not be negative")
     cell_m = _cell_size(radius_m)
-    reach = _degrees(radius_m + _FLOATING_POINT_SLACK_M)
+    reach = _reach(radius_m)
     first, second = F.col(left_point), F.col(right_point)
 
     own_cell = F.when(first.isNotNull(), F.array(grid_cell(first, cell_m)))
@@ -46,10 +60,24 @@ def distance_join(
     )
 
 
-def is_crowded(rows: DataFrame, point: str, radius_m: float, max_rows: int) -> bool:
-    """Whether more than `max_rows` of the rows would share one cell in a join with this radius."""
-    cell = grid_cell(F.col(point), _cell_size(radius_m)).alias("cell")
-    return not rows.groupBy(cell).count().where(F.col("cell").isNotNull() & (F.col("count") > max_rows)).isEmpty()
+def find_crowds(
+    left: DataFrame, right: DataFrame, left_point: str, right_point: str, radius_m: float, max_rows: int
+) -> Crowds | None:
+    """Set apart the cells of a `distance_join` that hold more than `max_rows` right rows; None if there are none."""
+    cell_m = _cell_size(radius_m)
+
+    def where_cell(rows: DataFrame, point: str, how: str, cells: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(cells), grid_cell(F.col(point), cell_m) == F.col("_cell"), how)
+
+    sizes = right.groupBy(grid_cell(F.col(right_point), cell_m).alias("_cell")).count().dropna()
+    overfull = sizes.where(F.col("count") > max_rows)
+    if overfull.isEmpty():
+        return None
+    cells = materialized(overfull.orderBy(F.desc("count"), "_cell").limit(_MAX_CROWDED_CELLS).select("_cell"))
+    inside = materialized(where_cell(right, right_point, "left_semi", cells))
+    in_reach = _with_cells_in_reach(inside, F.col(right_point), _reach(radius_m), _degrees(cell_m))
+    nearby = materialized(where_cell(left, left_point, "left_semi", in_reach.select("_cell").distinct()))
+    return Crowds(inside, where_cell(right, right_point, "left_anti", cells), nearby)
 
 
 def grid_cell(location: Column, cell_m: float) -> Column:
@@ -80,6 +108,10 @@ def _cell_size(radius_m: float) -> float:
     return max(CELL_RADII * radius_m, _SMALLEST_CELL_M)
 
 
+def _reach(radius_m: float) -> float:
+    return _degrees(radius_m + _FLOATING_POINT_SLACK_M)
+
+
 def _degrees(metres: float) -> float:
     return math.degrees(metres / EARTH_RADIUS_M)
 

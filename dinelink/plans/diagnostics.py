@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinelink import schemas
 from dinelink.functions.geo import metres_between, point, point_to_wkt
 from dinelink.functions.hygiene import GRADE, is_valid_siret
 from dinelink.functions.text import non_empty, within_edits
@@ -27,24 +28,32 @@ def unmatched_inspections(inspections: DataFrame, venues: DataFrame, rule: Match
         .otherwise("no_agreement")
     )
     shown = ["app_libelle_etablissement", "siret", "date_inspection", GRADE, "full_address", "com_code"]
-    return _with_outcome(inspections, venues, rule).where(~F.col("matched")).select(*shown, reason.alias("reason"))
+    # The hash keeps apart inspections that differ only in other columns, so that no task has many copies to make.
+    told_apart = inspections.withColumn("row_hash", F.xxhash64(*schemas.INSPECTIONS.names))
+    return (
+        _outcomes(told_apart, venues, rule, [*shown, "row_hash"])
+        .where(~F.col("matched"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "inspection_rows")))
+        .select(*shown, reason.alias("reason"))
+    )
 
 
 def match_coverage_by_area(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
     """How many inspections have a point, a venue nearby and a match, per department, per region and in all."""
     level = F.when(F.grouping("reg_code") == 1, "all").when(F.grouping("dep_code") == 1, "region")
     stages = {
-        "inspection_rows": F.count("matched"),
-        "located": F.count("geores"),
-        "near_venue": F.count_if("near_venue"),
-        "matched_rows": F.count_if("matched"),
+        "inspection_rows": F.lit(True),
+        "located": F.col("geores").isNotNull(),
+        "near_venue": F.col("near_venue"),
+        "matched_rows": F.col("matched"),
     }
+    counts = [F.sum(F.when(gets_here, F.col("inspection_rows")).otherwise(0)) for gets_here in stages.values()]
     # Spark's rollup of no rows lacks even the total, so a row that counts for nothing is always put in.
-    nothing = single_row(inspections.sparkSession, matched=None)
+    nothing = single_row(inspections.sparkSession, inspection_rows=0)
     return (
-        stacked([_with_outcome(inspections, venues, rule), nothing])
+        stacked([_outcomes(inspections, venues, rule, ["reg_code", "dep_code"]), nothing])
         .rollup("reg_code", "dep_code")
-        .agg(level.otherwise("department").alias("area_level"), *(count.alias(name) for name, count in stages.items()))
+        .agg(level.otherwise("department").alias("area_level"), *(n.alias(name) for n, name in zip(counts, stages)))
         .where((F.col("inspection_rows") > 0) | (F.col("area_level") == "all"))
         .select("area_level", "reg_code", "dep_code", *stages)
         .withColumn("match_rate", F.try_divide("matched_rows", "inspection_rows"))
@@ -203,12 +212,20 @@ def suspect_points(
     )
 
 
-def _with_outcome(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
-    """Each of the distinct `inspections` with whether it is `near_venue` and whether it is `matched`."""
-    own_columns = [F.col(INSPECTION_SIDE.get(name, name)).alias(name) for name in inspections.columns]
-    paired = weighted_pairs(inspections, venues, rule.radius_m).select(*own_columns, rule.accepts().alias("accepted"))
+def _outcomes(inspections: DataFrame, venues: DataFrame, rule: MatchRule, columns: Sequence[str]) -> DataFrame:
+    """The number of `inspection_rows` per name, siret, point and `columns`, and if they are near a venue and matched.
+
+    Each inspection is counted once on its own, without a verdict, and is joined by the verdicts on its pairs.
+    """
+    keys = list(dict.fromkeys([*INSPECTION_SIDE, *columns]))
+    own_names = [F.col(INSPECTION_SIDE.get(name, name)).alias(name) for name in keys]
+    verdicts = weighted_pairs(inspections, venues, rule.radius_m).select(*own_names, rule.accepts().alias("accepted"))
     return (
-        stacked([paired, inspections])
-        .groupBy(*inspections.columns)
-        .agg((F.count("accepted") > 0).alias("near_venue"), (F.count_if("accepted") > 0).alias("matched"))
+        stacked([verdicts, inspections.select(*keys)])
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.isnull("accepted")).alias("inspection_rows"),
+            (F.count("accepted") > 0).alias("near_venue"),
+            (F.count_if("accepted") > 0).alias("matched"),
+        )
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dinelink.functions.hygiene import GRADE
 from dinelink.functions.text import clean_name, edit_distance, full_address, within_edits
 from dinelink.functions.wkb import point_to_wkb
-from dinelink.operators.distance_join import distance_join, is_crowded
+from dinelink.operators.distance_join import distance_join, find_crowds
 from dinelink.operators.ranking import Desc, first_per_key, sortable_row
 from dinelink.operators.salting import salted_join
 from dinelink.sources.scratch import materialized
@@ -154,11 +154,18 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
 def _pairs_for_history(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
     """Weighted pairs that include all those of every group with an accepted pair.
 
-    Usually an inspection has a few venues in reach, and taking all its pairs is cheapest. If venues are crowded
-    somewhere, the accepted groups are found first, and their pairs then by a join that has the name in its key.
+    Usually an inspection has a few venues in reach, and taking all its pairs is cheapest. Where venues are
+    crowded, nearly all of those would be shuffled for nothing.
     """
-    if not is_crowded(venues, "meta_geo_point", rule.radius_m, CROWDED_VENUES):
+    crowds = find_crowds(inspections, venues, "geores", "meta_geo_point", rule.radius_m, CROWDED_VENUES)
+    if crowds is None:
         return weighted_pairs(inspections, venues, rule.radius_m)
+    usual = weighted_pairs(inspections, crowds.outside, rule.radius_m)
+    return usual.union(_pairs_of_accepted_groups(crowds.left_nearby, crowds.inside, rule).select(*usual.columns))
+
+
+def _pairs_of_accepted_groups(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
+    """Find the groups with an accepted pair, then all their pairs by a join that has the name in its key."""
     # Join keys are wrapped in structs, in which a missing name equals a missing name.
     venue, inspected = F.struct("meta_geo_point", "name"), F.struct("app_libelle_etablissement")
     source_names = {paired: own for side in (VENUE_SIDE, INSPECTION_SIDE) for own, paired in side.items()}

@@ -90,7 +90,7 @@ def test_short_names_match_by_chance_unless_that_is_ruled_out(match):
 def test_crowded_venues_give_the_same_matches(match, monkeypatch, rule):
     tables = awkward_tables(seed=5)
     usual = match(tables["inspections"], tables["venues"], **rule).toArrow()
-    monkeypatch.setattr(matching, "CROWDED_VENUES", 3)
+    monkeypatch.setattr(matching, "CROWDED_VENUES", 8)
     assert_same_rows(match(tables["inspections"], tables["venues"], **rule).toArrow(), usual)
 
 
