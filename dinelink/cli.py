@@ -36,8 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dinelink").setLevel(logging.INFO)
     outcome = options.run(Warehouse(build_session(), options.root, options.landing), options)
-    failed_rules = isinstance(outcome, list) and bool(outcome)
-    return int(failed_rules or outcome is loads.MergeOutcome.REFUSED)
+    if isinstance(outcome, build.Findings):
+        return 1 if outcome.problems else 0
+    return 1 if outcome is loads.MergeOutcome.REFUSED else 0
 
 
 def _parser() -> ArgumentParser:

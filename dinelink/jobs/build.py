@@ -7,6 +7,7 @@ being matched again.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,16 +31,23 @@ STAGING_MODELS = {
 }
 
 
-def build_models(warehouse: Warehouse, force: bool = False, gate: bool = False) -> list[str]:
-    """Bring staging, `mart/matches`, `mart/restaurants` and the quality report up to date; return the failed rules.
+@dataclass(frozen=True)
+class Findings:
+    """What a job found wrong without being stopped by it: failed quality rules, or a refused export."""
+
+    problems: list[str]
+
+
+def build_models(warehouse: Warehouse, force: bool = False, gate: bool = False) -> Findings:
+    """Bring staging, `mart/matches`, `mart/restaurants` and the quality report up to date.
 
     Failed rules leave the built tables in place. With `gate`, the rules run first and a failure keeps the old mart.
     `force` stages everything anew, as is needed after the models themselves have changed.
     """
     create_warehouse(warehouse)
     _, _, google, tripadvisor = build_staging(warehouse, *STAGING_MODELS, force=force)
-    if gate and (failed := check_quality(warehouse)):
-        return failed
+    if gate and (findings := check_quality(warehouse)).problems:
+        return findings
 
     def build_mart() -> None:
         inputs = [build_matches(warehouse), google, tripadvisor]
@@ -59,7 +67,7 @@ def build_staging(warehouse: Warehouse, *names: str, force: bool = False) -> lis
     return tables
 
 
-def check_quality(warehouse: Warehouse) -> list[str]:
+def check_quality(warehouse: Warehouse) -> Findings:
     """Store the outcome of every quality rule in `reports/staging_quality`, and describe those that failed."""
     staged = build_staging(warehouse, "inspections", "venues")
     report = refresh(warehouse.table("reports", "staging_quality"), staged, quality.staging_quality_report)
@@ -67,7 +75,7 @@ def check_quality(warehouse: Warehouse) -> list[str]:
     failed = sorted(f"{rule.table_name}: {rule.rule_name} ({rule.failing} failing)" for rule in one_row_per_rule)
     for description in failed:
         logger.warning("quality rule failed on %s", description)
-    return failed
+    return Findings(failed)
 
 
 def expose_intermediate_views(warehouse: Warehouse) -> None:

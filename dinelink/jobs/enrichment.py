@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_DETAILS, TRIPADVISOR_SEARCH, Endpoint
 from dinelink.functions.requests import location_search_query
-from dinelink.jobs.build import build_models
+from dinelink.jobs.build import Findings, build_models
 from dinelink.jobs.logs import append_calls, appended_by, call_range, log_table, store_documents
 from dinelink.operators.ranking import first_per_key
 from dinelink.plans.candidates import google_candidates, google_search_text, tripadvisor_candidates
@@ -28,8 +28,8 @@ CALLS_PER_PORTION = 500
 
 def enrich_with_google(
     warehouse: Warehouse, run_date: date, quota: int = GOOGLE_SEARCH.monthly_quota, client: ServiceClient | None = None
-) -> list[str]:
-    """Extend the Google log with the answers for this run's candidates. Returns the failed quality rules."""
+) -> Findings:
+    """Extend the Google log with the answers for this run's candidates."""
 
     def choose(mart: DataFrame, log: DataFrame) -> DataFrame:
         return google_candidates(mart, log, run_date, quota).withColumn("question", google_search_text())
@@ -49,8 +49,8 @@ def enrich_with_tripadvisor(
     run_date: date,
     quota: int = TRIPADVISOR_SEARCH.monthly_quota,
     client: ServiceClient | None = None,
-) -> list[str]:
-    """Extend both Tripadvisor logs with the answers for this run's candidates. Returns the failed quality rules.
+) -> Findings:
+    """Extend both Tripadvisor logs with the answers for this run's candidates.
 
     Details are taken only for the first hit of a search that this run appended, so that a failed search can't
     leave a venue with the rating of another.

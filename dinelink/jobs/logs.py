@@ -12,7 +12,7 @@ from dinelink.endpoints import ENDPOINTS, Endpoint
 from dinelink.operators.salting import lookup_join
 from dinelink.plans.logs import labelled_logs, newest_answers, refusal_reason
 from dinelink.session import side_by_side
-from dinelink.sources.documents import write_documents
+from dinelink.sources.documents import read_documents, write_documents
 from dinelink.sources.scratch import materialized
 from dinelink.sources.sinks import append_new, value_range
 from dinelink.sources.table import Table
@@ -69,8 +69,8 @@ def appended_by(warehouse: Warehouse, endpoint: Endpoint, run: str) -> DataFrame
     return log_table(warehouse, endpoint).read().where(F.col("appended_by") == run)
 
 
-def store_documents(warehouse: Warehouse, endpoints: Sequence[Endpoint] = ENDPOINTS, run: str | None = None) -> int:
-    """Write the newest answer of every venue, or of those that `run` fetched, as its document. Returns how many."""
+def store_documents(warehouse: Warehouse, endpoints: Sequence[Endpoint] = ENDPOINTS, run: str | None = None) -> None:
+    """Write the newest answer of every venue, or of those that `run` fetched, as its document."""
 
     def newest(endpoint: Endpoint) -> DataFrame:
         log = log_table(warehouse, endpoint).read()
@@ -79,4 +79,10 @@ def store_documents(warehouse: Warehouse, endpoints: Sequence[Endpoint] = ENDPOI
             log = lookup_join(log, fetched, ["meta_osm_id"], "left_semi")
         return newest_answers(log)
 
-    return write_documents(warehouse.documents, labelled_logs({endpoint: newest(endpoint) for endpoint in endpoints}))
+    names = write_documents(warehouse.documents, labelled_logs({endpoint: newest(endpoint) for endpoint in endpoints}))
+    append_new(warehouse.table("raw", "document_names"), names, ["name"])
+
+
+def stored_documents(warehouse: Warehouse) -> DataFrame:
+    """All documents that `store_documents` has written, read back from their files."""
+    return read_documents(warehouse.documents, warehouse.table("raw", "document_names").read())

@@ -1,38 +1,38 @@
-"""The jobs that a scheduler starts. Each can be run again after a stop, and returns the failed quality rules."""
+"""The jobs that a scheduler starts. Each can be run again after a stop."""
 
 import logging
 from datetime import date, datetime, timezone
 from functools import partial
 
-from dinelink.jobs.build import build_models, check_quality
+from dinelink.jobs.build import Findings, build_models, check_quality
 from dinelink.jobs.enrichment import enrich_with_google, enrich_with_tripadvisor
-from dinelink.jobs.loads import create_warehouse, load_inspections, merge_venues
+from dinelink.jobs.loads import MergeOutcome, create_warehouse, load_inspections, merge_venues
 from dinelink.session import side_by_side
 from dinelink.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def first_build(warehouse: Warehouse) -> list[str]:
+def first_build(warehouse: Warehouse) -> Findings:
     """Set up a warehouse that holds only exports: load the newest of each kind and build a mart without ratings."""
     create_warehouse(warehouse)
     side_by_side(warehouse.spark, partial(load_inspections, warehouse), partial(merge_venues, warehouse))
     return build_models(warehouse)
 
 
-def daily_refresh(warehouse: Warehouse, day: date | None = None) -> list[str]:
+def daily_refresh(warehouse: Warehouse, day: date | None = None) -> Findings:
     """Load a hygiene export and, if that succeeded, rebuild the models."""
     load_inspections(warehouse, day)
     return build_models(warehouse)
 
 
-def weekly_refresh(warehouse: Warehouse, day: date | None = None) -> list[str]:
+def weekly_refresh(warehouse: Warehouse, day: date | None = None) -> Findings:
     """Merge a venue export and rebuild the models, from the unchanged venues if the merge is refused."""
-    merge_venues(warehouse, day)
-    return build_models(warehouse)
+    refusal = ["the venue export was refused"] if merge_venues(warehouse, day) is MergeOutcome.REFUSED else []
+    return Findings(refusal + build_models(warehouse).problems)
 
 
-def full_cycle(warehouse: Warehouse, run_date: date) -> list[str]:
+def full_cycle(warehouse: Warehouse, run_date: date) -> Findings:
     """Both loads, the build and both enrichment jobs, each on what the earlier ones left.
 
     Every finished job is recorded under `runs/`, and a restart for the same date goes on after the last of them.

@@ -9,7 +9,6 @@ from dinelink.endpoints import ENDPOINTS, GOOGLE_SEARCH, TRIPADVISOR_DETAILS, TR
 from dinelink.jobs import build, enrichment, loads, logs, refresh
 from dinelink.queries.inputs import DEFAULT_RUN_DATE, MART_INPUTS, Inputs
 from dinelink.session import side_by_side
-from dinelink.sources.documents import read_documents
 
 _EXPORTS = ("inspection_exports", "venue_exports")
 _LOGS = [endpoint.log for endpoint in ENDPOINTS]
@@ -76,7 +75,7 @@ def response_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest answer per endpoint and venue, written as one JSON file each and read back."""
     warehouse = Inputs(spark, data_dir).warehouse(*_LOGS)
     logs.store_documents(warehouse)
-    return read_documents(warehouse.documents)
+    return logs.stored_documents(warehouse)
 
 
 def google_enrichment_run(

@@ -1,4 +1,8 @@
-"""Answers as JSON files, `<folder>/<endpoint>/<venue id>.json`, for tools that look up one venue at a time."""
+"""Answers as JSON files named `<endpoint>/<venue id>.json`, for tools that look up one venue at a time.
+
+Executors write and read the files in parallel. Listing a folder can't be shared out, so the writer returns the
+names it wrote, and the reader can work from those.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -10,15 +14,18 @@ from pyspark.sql import functions as F
 
 from dinelink.session import ship_with_tasks
 from dinelink.sources.files import Folder
+from dinelink.sources.scratch import materialized
 
 ship_with_tasks(__name__)
 
+_DOCUMENTS_PER_BATCH = 500
+
 
-def write_documents(folder: Folder, answers: DataFrame) -> int:
-    """Write each `response` to the file of its `endpoint` and `meta_osm_id`, and return how many were written.
+def write_documents(folder: Folder, answers: DataFrame) -> DataFrame:
+    """Write each `response` to the file of its `endpoint` and `meta_osm_id`, and return the `name` of each file.
 
-    `answers` must have one row per file. Executors write in parallel and move each finished file into place, so a
-    task that is run again leaves the same files and a reader never meets half a document.
+    `answers` must have one row per file. A finished file is moved into place, so a task that is run again leaves
+    the same files and a reader never meets half a document.
     """
     uri = folder.path
 
@@ -27,28 +34,45 @@ def write_documents(folder: Folder, answers: DataFrame) -> int:
         for batch in batches:
             for endpoint in batch["endpoint"].unique().to_pylist():
                 file_system.create_dir(f"{root}/{endpoint}")
-            for endpoint, venue_id, response in zip(*(column.to_pylist() for column in batch.columns)):
-                draft = f"{root}/{endpoint}/_draft-{uuid.uuid4().hex}"
+            for row in batch.to_pylist():
+                draft = f"{root}/{row['endpoint']}/_draft-{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
-                    stream.write(response.encode())
-                file_system.move(draft, f"{root}/{endpoint}/{venue_id}.json")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = answers.select("endpoint", "meta_osm_id", "response").mapInArrow(write_partition, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
-
-
-def read_documents(folder: Folder) -> DataFrame:
-    """One row per document: `endpoint` from its folder, `meta_osm_id` from its name, and its whole text."""
-    endpoints = [folder.path_of(name) for name in folder.names("*")]
-    if not endpoints:
-        return folder.spark.createDataFrame([], "endpoint string, meta_osm_id long, response string")
-    files = folder.spark.read.load(endpoints, "binaryFile", pathGlobFilter="*.json")
-    steps = F.split("path", "/")
-    return files.select(
-        F.element_at(steps, -2).alias("endpoint"),
-        F.substring_index(F.element_at(steps, -1), ".json", 1).try_cast("long").alias("meta_osm_id"),
-        F.col("content").cast("string").alias("response"),
+                    stream.write(row["response"].encode())
+                file_system.move(draft, f"{root}/{row['name']}")
+            yield batch.select(["name"])
+
+    name = F.format_string("%s/%s.json", "endpoint", "meta_osm_id").alias("name")
+    return materialized(answers.select(name, "endpoint", "response").mapInArrow(write_partition, "name string"))
+
+
+def list_documents(folder: Folder) -> DataFrame:
+    """The `name` of each non-empty document, for a folder of which no index has been kept."""
+    files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.select(F.substring_index("path", "/", -2).alias("name"))
+
+
+def read_documents(folder: Folder, names: DataFrame) -> DataFrame:
+    """The whole text of each named document, with `endpoint` taken from its folder and `meta_osm_id` from its file."""
+    uri = folder.path
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _file_system_of(uri)
+
+        def text_of(name: str) -> str:
+            with file_system.open_input_stream(f"{root}/{name}") as stream:
+                return stream.read().decode()
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
+                some = batch.slice(start, _DOCUMENTS_PER_BATCH)
+                yield some.append_column("response", pa.array(map(text_of, some["name"].to_pylist())))
+
+    # Names are tiny beside their files, so their own size is no guide to the number of tasks.
+    spread = names.select("name").repartition(folder.spark.sparkContext.defaultParallelism, "name")
+    return spread.mapInArrow(read_partition, "name string, response string").select(
+        F.substring_index("name", "/", 1).alias("endpoint"),
+        F.regexp_extract("name", r"/(-?[0-9]+)\.json$", 1).try_cast("long").alias("meta_osm_id"),
+        "response",
     )
 
 

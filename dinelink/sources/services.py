@@ -75,12 +75,14 @@ class ServiceClient:
         """
         name, first_lane = endpoint.name, ENDPOINTS.index(endpoint) * MAX_CONNECTIONS
         request_for, asks_for_location = _REQUEST_BUILDERS[endpoint], endpoint == TRIPADVISOR_DETAILS
-        arrow_schema = to_arrow_schema(schemas.API_REPLIES)
+        arrow_schema, api_key, send = to_arrow_schema(schemas.API_REPLIES), self.api_key, self.send
+        backoffs = [0, *(self.first_retry_seconds * 2**retry for retry in range(self.attempts - 1))]
+        pauses = [self.connections / self.calls_per_second + backoff for backoff in backoffs]
 
         def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lane, called_at = first_lane + TaskContext.get().partitionId(), 0
             for row in (row for batch in batches for row in batch.to_pylist()):
-                for status, body in self._answers_to(request_for(row["question"], self.api_key)):
+                for status, body in _answers_to(request_for(row["question"], api_key), send, pauses):
                     called_at = max(time.time_ns() // 1000, called_at + 1)
                     reply = {
                         "call_id": called_at << _LANE_BITS | lane,
@@ -96,14 +98,14 @@ class ServiceClient:
         lanes = questions.select("meta_osm_id", "question").repartition(self.connections, "meta_osm_id")
         return lanes.mapInArrow(call_partition, schemas.API_REPLIES)
 
-    def _answers_to(self, request: Request) -> Iterator[Answer]:
-        for attempt in range(self.attempts):
-            backoff = self.first_retry_seconds * 2 ** (attempt - 1) if attempt else 0
-            time.sleep(self.connections / self.calls_per_second + backoff)
-            status, body = self.send(request)
-            yield status, body
-            if status is not None and status != 429 and status < 500:
-                return
+
+def _answers_to(request: Request, send: Callable[[Request], Answer], pauses: list[float]) -> Iterator[Answer]:
+    for seconds in pauses:
+        time.sleep(seconds)
+        status, body = send(request)
+        yield status, body
+        if status is not None and status != 429 and status < 500:
+            return
 
 
 def _google_search(text: str, api_key: str) -> Request:

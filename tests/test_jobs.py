@@ -13,7 +13,6 @@ from dinelink.jobs import build, enrichment, history, loads, logs, refresh
 from dinelink.jobs.loads import MergeOutcome
 from dinelink.queries import sql
 from dinelink.queries.inputs import Inputs
-from dinelink.sources.documents import read_documents
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparing import assert_same_rows, duckdb_over, tuples
 from tests.support.rows import answer, frame, inspection, reply, venue, wkb, write_tables
@@ -70,7 +69,7 @@ def test_a_missing_broken_or_stopped_load_leaves_the_old_inspections(spark, stoc
 def test_an_export_that_repeats_a_stored_id_is_refused_and_reported(spark, stocked):
     warehouse = stocked(inspections=[inspection()], venues=[venue(1)])
     warehouse.venue_exports.land(RUN_DATE, frame(spark, schemas.VENUES, [venue(1, "Renamed")] * 2 + [venue(2)]))
-    refresh.weekly_refresh(warehouse)
+    assert "the venue export was refused" in refresh.weekly_refresh(warehouse).problems
     assert loads.merge_venues(warehouse) is MergeOutcome.REFUSED
     assert tuples(warehouse.table("mart", "restaurants").read(), "meta_osm_id", "osm_name") == [(1, "Chez Marie")]
     assert tuples(warehouse.table("reports", "refused_merges").read()) == [("1", 2, RUN_DATE)]
@@ -90,7 +89,7 @@ def test_catching_up_records_each_date_and_merges_none_twice(spark, awkward):
 def test_a_build_redoes_only_what_has_changed_and_a_stop_keeps_the_old_mart(spark, stocked):
     warehouse = stocked(**restaurants(1))
     mart = warehouse.table("mart", "restaurants")
-    failed_rules = build.build_models(warehouse)
+    failed_rules = build.build_models(warehouse).problems
     assert failed_rules == ["stage_inspections: min_rows (1 failing)", "stage_venues: min_rows (1 failing)"]
     assert spark.table("intermediate_nearby_pairs").count() == 1
 
@@ -99,7 +98,7 @@ def test_a_build_redoes_only_what_has_changed_and_a_stop_keeps_the_old_mart(spar
     with stopped_before_commit_of(mart.path), pytest.raises(Stopped):
         build.build_models(warehouse)
     assert tuples(mart.read(), "google_rating") == [(None,)]
-    assert build.build_models(warehouse, gate=True)
+    assert build.build_models(warehouse, gate=True).problems
     assert tuples(mart.read(), "google_rating") == [(None,)]
 
     build.build_models(warehouse)
@@ -159,7 +158,7 @@ def test_a_restarted_enrichment_keeps_its_candidates(stocked):
     candidates = warehouse.table("mart", "google_candidates").read()
     assert tuples(candidates, "meta_osm_id", "question") == [(1, "Chez Marie 1 RUE HAUTE 75001 Ville")] * 2
     assert tuples(logs.read_logs(warehouse, [GOOGLE_SEARCH]), "meta_osm_id") == [(1,)] * 3
-    assert tuples(read_documents(warehouse.documents)) == [("google_search", 1, '{"rating": 1}')]
+    assert tuples(logs.stored_documents(warehouse)) == [("google_search", 1, '{"rating": 1}')]
     assert (1, 1.0) in tuples(warehouse.table("mart", "restaurants").read(), "meta_osm_id", "google_rating")
 
 

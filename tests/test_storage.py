@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dinelink import schemas
 from dinelink.operators.ranking import Desc
-from dinelink.sources.documents import read_documents, write_documents
+from dinelink.sources.documents import list_documents, read_documents, write_documents
 from dinelink.sources.files import Folder
 from dinelink.sources.scratch import materialized, scratch_path
 from dinelink.sources.sinks import KeyedTable, append_new
@@ -106,11 +106,11 @@ def test_exports_are_kept_by_date_as_files_or_folders(spark, tmp_path):
 def test_documents_come_back_character_for_character(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "with space"))
     schema = "endpoint string, meta_osm_id long, response string"
-    assert read_documents(folder).isEmpty()
-    documents = [("a", -1, "\N{ZERO WIDTH NO-BREAK SPACE}{}\r\n"), ("a", 2**62, "寿司" * 50_000), ("b", -1, "old")]
-    assert write_documents(folder, frame(spark, schema, documents)) == 3
+    documents = [("a", -1, "\N{ZERO WIDTH NO-BREAK SPACE}{}\r\n"), ("a", 2**62, "寿司" * 50_000)]
+    names = write_documents(folder, frame(spark, schema, [*documents, ("b", -1, "old"), ("c", 0, "")]))
     write_documents(folder, frame(spark, schema, [("b", -1, "new")]))
-    assert tuples(read_documents(folder)) == [*documents[:2], ("b", -1, "new")]
+    assert tuples(read_documents(folder, names)) == [*documents, ("b", -1, "new"), ("c", 0, "")]
+    assert tuples(read_documents(folder, list_documents(folder))) == [*documents, ("b", -1, "new")]
     assert [path.name for path in (tmp_path / "with space" / "b").iterdir()] == ["-1.json"]
 
 
