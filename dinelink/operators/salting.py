@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinelink.sources.sizes import input_bytes, will_be_broadcast
+
 # Session settings: about how many joined rows one slice should give, and the size of the input files below which
 # counting keys costs more than any skew could.
 ROWS_PER_SLICE = "spark.dinelink.salting.rowsPerSlice"
@@ -63,7 +65,7 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     counted = rows if key_source is None else key_source
-    if _too_small_to_split([counted]):
+    if _too_small_to_split([counted]) or (_too_small_to_split([table]) and will_be_broadcast(table)):
         return rows.join(table, list(on), how)
     hot_keys = _hot_keys([counted], on)
     split = _sliced(rows, 0, on, hot_keys, ["_slice"])
@@ -131,13 +133,7 @@ def _sliced(
 
 
 def _too_small_to_split(sides: Sequence[DataFrame]) -> bool:
-    return sum(map(_input_bytes, sides)) < _setting(sides[0], MIN_INPUT_BYTES)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files that `rows` are computed from. Spark reports a source of unknown size as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(number).computeStats().sizeInBytes())) for number in range(sources.size()))
+    return sum(map(input_bytes, sides)) < _setting(sides[0], MIN_INPUT_BYTES)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -2,6 +2,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from dinelink.sources.documents import list_documents, read_documents, write_doc
 from dinelink.sources.files import Folder
 from dinelink.sources.scratch import materialized, scratch_path
 from dinelink.sources.sinks import KeyedTable, append_new
+from dinelink.sources.sizes import input_bytes, will_be_broadcast
 from dinelink.sources.warehouse import Warehouse
 from tests.support.comparing import tuples
 from tests.support.rows import frame, inspection, write_parquet
+from tests.support.sessions import session_settings
 from tests.support.stops import Stopped, stopped_before_commit_of
 
 
@@ -129,6 +132,15 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch_path(session_like("yarn"), "x")
 
 
+def test_sizes_come_from_the_files(spark):
+    rows = materialized(spark.range(1000))
+    on_disk = sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
+    assert input_bytes(rows.union(rows).distinct()) == 2 * on_disk
+    assert will_be_broadcast(rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(on_disk - 1)}):
+        assert not will_be_broadcast(rows)
+
+
 def test_materialized_rows_are_computed_once(spark):
     rows = materialized(spark.range(3).select(F.current_timestamp().alias("now")))
     assert tuples(rows) == tuples(rows)
