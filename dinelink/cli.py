@@ -3,8 +3,8 @@
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
@@ -50,7 +50,8 @@ def _parser() -> ArgumentParser:
     output = {"--output": {"help": "new Parquet folder for the result (default: show its first rows)"}}
 
     def command(name: str, purpose: str, run: Callable[[Warehouse, Namespace], Any], *arguments: dict) -> None:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        summary = purpose.partition("\n")[0]
+        subparser = commands.add_parser(name, help=summary, description=purpose, formatter_class=RawTextHelpFormatter)
         subparser.add_argument("root", help="root folder of the warehouse")
         subparser.add_argument("--landing", help="folder of landed service calls (default: under the root)")
         for flag, settings in (item for group in arguments for item in group.items()):
@@ -123,14 +124,14 @@ def _parser() -> ArgumentParser:
     )
     command(
         "stream",
-        "run a stream",
+        _with_choices("run a stream", STREAMS),
         _stream,
         {"name": {"choices": list(STREAMS)}, "--files-per-batch": {"type": int}},
         {"--interval": {"help": "keep running with this pause, such as '1 minute' (default: catch up and stop)"}},
     )
     command(
         "train",
-        "learn and store a model",
+        _with_choices("learn and store a model", training.MODELS),
         lambda warehouse, options: training.train_model(warehouse, options.model, options.test_from),
         {"model": {"choices": list(training.MODELS)}},
         {"--test-from": {"type": date.fromisoformat, "default": today - timedelta(days=180)}},
@@ -144,9 +145,9 @@ def _parser() -> ArgumentParser:
     )
     command(
         "query",
-        "run a ready-made query on a warehouse or on a plain folder of tables",
+        _with_choices("run a ready-made query on a warehouse or on a plain folder of tables", all_queries()),
         _query,
-        {"name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"}},
+        {"name": {"choices": sorted(all_queries()), "metavar": "name"}},
         run_date,
         output,
     )
@@ -160,6 +161,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _with_choices(purpose: str, choices: Mapping[str, object]) -> str:
+    explained = [f"  {name}: {inspect.getdoc(choice).splitlines()[0]}" for name, choice in choices.items()]
+    return "\n".join([purpose, "", *explained])
+
+
 def _land(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.exports[options.dataset].land(options.date, warehouse.spark.read.parquet(options.path))
 

@@ -120,10 +120,10 @@ def update_matches(warehouse: Warehouse) -> DataFrame:
             for numbers in (old.notes["built_from"], built_from)
         )
         found = incremental.match_changes(old_matches, *before, *after)
-        changes.append(found.withColumn("update_number", F.lit(changes.current().number + 1)), last_step=step)
+        changes.append(found.withColumn("update_number", F.lit(changes.current().number + 1)), {"last_step": step})
 
     latest = changes.read().where(F.col("update_number") == changes.current().number).drop("update_number")
-    matches.replace(apply_changes(old_matches, latest, matching.MATCH_KEY), built_from=built_from)
+    matches.replace(apply_changes(old_matches, latest, matching.MATCH_KEY), {"built_from": built_from}, base=old)
     return latest
 
 
@@ -133,17 +133,18 @@ def refresh(table: Table, inputs: Sequence[Table], model: Callable[..., DataFram
     built_from = [version.number for version in versions]
     if force or table.current().notes.get("built_from") != built_from:
         rows = model(*(source.read(version) for source, version in zip(inputs, versions)))
-        table.replace(rows, built_from=built_from)
+        table.replace(rows, {"built_from": built_from})
         logger.info("built %s", table.path)
     return table
 
 
 def _stage(table: Table, raw: Table, model: Callable[[DataFrame], DataFrame], force: bool) -> None:
     """Like `refresh`, but of a raw table that has only grown, as a log does, just the new rows are staged."""
-    current, built_from = raw.current(), table.current().notes.get("built_from")
+    current, staged = raw.current(), table.current()
+    built_from = staged.notes.get("built_from")
     added = current.appended_since(raw.version(*built_from)) if built_from and not force else None
     if added and added.paths:
-        table.append(model(raw.read(added)), built_from=[current.number])
+        table.append(model(raw.read(added)), {"built_from": [current.number]}, base=staged)
         logger.info("extended %s", table.path)
     else:
         refresh(table, [raw], model, force)

@@ -88,7 +88,7 @@ def _candidates_of_run(
     if table.current().notes.get("run") != run:
         build_models(warehouse)
         mart = warehouse.table("mart", "restaurants").read()
-        table.replace(choose(mart, log_table(warehouse, endpoint).read()), run=run)
+        table.replace(choose(mart, log_table(warehouse, endpoint).read()), {"run": run})
     return table.read()
 
 

@@ -16,11 +16,12 @@ def archive_inspections(warehouse: Warehouse, *days: date) -> Table:
     table = warehouse.table("history", "inspections")
     table.create_if_missing(schemas.INSPECTION_ARCHIVE)
     for day in days or warehouse.inspection_exports.dates():
-        taken = table.current().notes.get("exports", [])
+        current = table.current()
+        taken = current.notes.get("exports", [])
         if day.isoformat() not in taken:
             taken = sorted([*taken, day.isoformat()])
-            export = warehouse.inspection_exports.read(day)
-            table.replace(archived(table.read(), export, day, date.fromisoformat(taken[-1])), exports=taken)
+            export, latest_day = warehouse.inspection_exports.read(day), date.fromisoformat(taken[-1])
+            table.replace(archived(table.read(current), export, day, latest_day), {"exports": taken}, base=current)
     return table
 
 

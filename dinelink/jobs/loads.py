@@ -13,6 +13,7 @@ from dinelink.jobs.logs import STORED_LOG, log_table
 from dinelink.operators.merging import upsert, upsert_conflicts
 from dinelink.sources.files import Folder
 from dinelink.sources.sinks import append_new
+from dinelink.sources.table import Notes
 from dinelink.sources.warehouse import MODEL_LAYERS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ RAW_TABLES = {
 }
 
 
-class MergeOutcome(str, Enum):
+class MergeOutcome(Enum):
     APPLIED = "applied"
     REFUSED = "refused"
 
@@ -57,7 +58,7 @@ def load_inspections(warehouse: Warehouse, day: date | None = None) -> None:
     export = warehouse.inspection_exports.read(day)
     table = warehouse.table("raw", "inspections")
     if table.current().notes.get("export") != day.isoformat():
-        table.replace(export.select(*schemas.INSPECTIONS.names), export=day.isoformat())
+        table.replace(export.select(*schemas.INSPECTIONS.names), {"export": day.isoformat()})
         logger.info("loaded the inspection export of %s", day)
 
 
@@ -68,23 +69,27 @@ def merge_venues(warehouse: Warehouse, day: date | None = None) -> MergeOutcome:
     outcome is stored together with the table, so no export is merged twice, which would repeat its rows without id.
     """
     day = day or warehouse.venue_exports.latest_date()
+    export = warehouse.venue_exports.read(day)
     table = warehouse.table("raw", "venues")
-    outcomes = table.current().notes.get("exports", {})
+    table.create_if_missing(export.select(*schemas.VENUES.names).schema)
+    current = table.current()
+    outcomes = current.notes.get("exports", {})
     if day.isoformat() in outcomes:
         return MergeOutcome(outcomes[day.isoformat()])
 
-    export = warehouse.venue_exports.read(day)
-    table.create_if_missing(export.select(*schemas.VENUES.names).schema)
-    stored = table.read()
+    def noting(outcome: MergeOutcome) -> Notes:
+        return {"exports": outcomes | {day.isoformat(): outcome.value}}
+
+    stored = table.read(current)
     conflicts = upsert_conflicts(stored, export, "meta_osm_id")
     if conflicts.isEmpty():
-        table.replace(upsert(stored, export, "meta_osm_id"), exports=outcomes | {day.isoformat(): MergeOutcome.APPLIED})
+        table.replace(upsert(stored, export, "meta_osm_id"), noting(MergeOutcome.APPLIED), base=current)
         logger.info("merged the venue export of %s", day)
         return MergeOutcome.APPLIED
 
     report = warehouse.table("reports", "refused_merges")
     append_new(report, conflicts.withColumn("snapshot_date", F.lit(day)), ["snapshot_date", "meta_osm_id"])
-    table.annotate(exports=outcomes | {day.isoformat(): MergeOutcome.REFUSED})
+    table.annotate(noting(MergeOutcome.REFUSED), base=current)
     logger.warning("refused the venue export of %s: it repeats stored ids, see %s", day, report.path)
     return MergeOutcome.REFUSED
 

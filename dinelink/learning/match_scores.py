@@ -9,7 +9,7 @@ from dinelink.learning.folds import venue_fold
 from dinelink.learning.logistic import LogisticModel, train_and_score
 from dinelink.operators.distance_join import distance_join
 from dinelink.plans.directory import establishment_side, venue_side
-from dinelink.sources.scratch import materialized
+from dinelink.sources.scratch import all_materialized
 from dinelink.sources.warehouse import Warehouse
 
 MODEL = "match_scores"
@@ -31,8 +31,9 @@ def predict(warehouse: Warehouse, establishments: DataFrame, venues: DataFrame)
 
 
 def _examples(establishments: DataFrame, venues: DataFrame) -> DataFrame:
-    businesses = materialized(establishment_side(establishments).dropna(subset="name"))
-    mapped = materialized(venue_side(venues).dropna(subset="venue_name"))
+    businesses, mapped = all_materialized(
+        establishment_side(establishments).dropna(subset="name"), venue_side(venues).dropna(subset="venue_name")
+    )
     same_site = F.when(is_valid_siret(F.col("venue_siret")), F.col("siret") == F.col("venue_siret"))
     pairs = distance_join(
         businesses.withColumn("trigrams", trigrams("clean_name")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dinelink.operators.distance_join import distance_join
 from dinelink.operators.ranking import top_per_key
 from dinelink.operators.salting import lookup_join
-from dinelink.sources.scratch import materialized
+from dinelink.sources.scratch import all_materialized, materialized
 
 # The first search covers this share of the radius, and so the square of it of the area.
 _FIRST_REACH = 1 / 8
@@ -28,9 +28,8 @@ def nearest_neighbours(
     for once, and of the targets at one point only the `k` that can win take part. Points in dense areas find
     their neighbours in a first, narrow search; only the others are compared with everything in the full radius.
     """
-    origins = materialized(origins.where(F.col(origin_point).isNotNull()))
-    targets = targets.where(F.col(target_point).isNotNull())
-    targets = materialized(top_per_key(targets, [target_point], [target_id], k, "_rank").drop("_rank"))
+    contenders = top_per_key(targets.dropna(subset=target_point), [target_point], [target_id], k, "_rank")
+    origins, targets = all_materialized(origins.dropna(subset=origin_point), contenders.drop("_rank"))
     nearest_first = [F.round(F.col("metres") * 1000), target_id]
 
     def search(points: DataFrame, reach_m: float) -> DataFrame:

@@ -16,7 +16,7 @@ from dinelink.operators.ranking import Desc, first_per_key
 from dinelink.operators.salting import lookup_join, salted_join
 from dinelink.plans.directory import establishment_side, location, venue_side
 from dinelink.plans.matching import INSPECTION_SIDE, MART_RULE, MatchRule, weighted_pairs
-from dinelink.sources.scratch import materialized
+from dinelink.sources.scratch import all_materialized, materialized
 
 
 def unmatched_inspections(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
@@ -107,9 +107,9 @@ def match_threshold_sweep(
     One join at the loosest thresholds serves all: pairs are counted per whole metre and number of edits, and those
     few counts are then added to every setting that lets them through.
     """
-    businesses = materialized(establishment_side(establishments).select("siret", "clean_name", "point").dropna())
+    businesses = establishment_side(establishments).select("siret", "clean_name", "point").dropna()
     mapped = venue_side(venues).select("venue_siret", "venue_clean_name", "venue_point")
-    mapped = materialized(mapped.dropna(subset=["venue_clean_name", "venue_point"]))
+    businesses, mapped = all_materialized(businesses, mapped.dropna(subset=["venue_clean_name", "venue_point"]))
     true_pairs = mapped.groupBy(F.col("venue_siret").alias("siret")).count().join(businesses, "siret", "left_semi")
 
     same_siret = F.col("siret") == F.col("venue_siret")
@@ -147,7 +147,7 @@ def geocode_error(inspections: DataFrame, venues: DataFrame, percents: Sequence[
     metres = metres_between(F.col("geores"), F.col("point"))
     percentiles = F.percentile_approx(metres, [percent / 100 for percent in percents], 10_000)
     return (
-        salted_join(materialized(located), materialized(mapped), on=["siret"])
+        salted_join(*all_materialized(located, mapped), on=["siret"])
         .groupBy("reg_code")
         .agg(F.count("*").alias("pairs"), F.map_from_arrays(F.lit(list(percents)), percentiles).alias("percentiles"))
         .select("*", F.explode("percentiles").alias("percent", "metres"))

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from dinelink.operators.distance_join import distance_join
 from dinelink.operators.merging import row_changes
 from dinelink.operators.salting import lookup_join
-from dinelink.plans import matching
-from dinelink.plans.matching import MART_RULE, MATCH_KEY, MatchRule
-from dinelink.sources.scratch import materialized
+from dinelink.plans.matching import (
+    MART_RULE,
+    MATCH_KEY,
+    MatchRule,
+    matched_restaurants,
+    restaurant_inspections,
+    restaurant_venues,
+)
+from dinelink.sources.scratch import all_materialized, materialized
 
 _MATCHED_VENUE_COLUMNS = ("name", "siret", "type", "stars", "meta_osm_id", "meta_geo_point")
 
@@ -27,18 +33,20 @@ def match_changes(
 ) -> DataFrame:
     """The change rows that turn the matches of the old staged tables into those of the new ones."""
     old_venues, venues = (rows.select(*_MATCHED_VENUE_COLUMNS) for rows in (old_venues, venues))
-    inspection_points = materialized(_compared_by_point(old_inspections, inspections, "geores"))
-    venue_points = materialized(_compared_by_point(old_venues, venues, "meta_geo_point"))
+    inspection_points, venue_points = all_materialized(
+        _compared_by_point(old_inspections, inspections, "geores"),
+        _compared_by_point(old_venues, venues, "meta_geo_point"),
+    )
 
     near_a_change = _within_reach(venue_points, inspection_points.where("changed"), rule.radius_m)
     affected = materialized(near_a_change.union(venue_points.where("changed").drop("changed")).distinct())
     needed = materialized(_within_reach(inspection_points, affected, rule.radius_m).distinct())
 
-    rematched = matching.matched_restaurants(
-        matching.restaurant_inspections(materialized(lookup_join(inspections, needed, ["geores"], "left_semi"))),
-        matching.restaurant_venues(materialized(lookup_join(venues, affected, ["meta_geo_point"], "left_semi"))),
-        rule,
+    inspections, venues = all_materialized(
+        lookup_join(inspections, needed, ["geores"], "left_semi"),
+        lookup_join(venues, affected, ["meta_geo_point"], "left_semi"),
     )
+    rematched = matched_restaurants(restaurant_inspections(inspections), restaurant_venues(venues), rule)
     replaced = lookup_join(old_matches, affected.toDF("geo_osm"), ["geo_osm"], "left_semi")
     return row_changes(replaced.select(*old_matches.columns), rematched, MATCH_KEY)
 

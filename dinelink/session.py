@@ -3,16 +3,20 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Cheaper planning: no call site is recorded per column expression, and repeated builds reuse their compiled code.
 PLANNING = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 
 # Applied only where the cluster has made no choice of its own. No result depends on them.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,8 +39,8 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps as concurrent Spark jobs, wait for all of them, and raise the first failure."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps as concurrent Spark jobs. Waits for all of them, even to raise the failure of one."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            outcome.result()
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinelink.session import side_by_side
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path of its own, not yet created, that every executor can reach."""
@@ -24,6 +27,11 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def all_materialized(*frames: DataFrame) -> list[DataFrame]:
+    """Each of several independent results `materialized`, all at the same time."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialized, rows) for rows in frames))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

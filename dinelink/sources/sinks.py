@@ -27,12 +27,15 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str], among: Column
     if current.paths:
         stored = table.read(current)
         rows = without_keys_of(rows, stored if among is None else stored.where(among), keys)
-    table.append(rows)
+    table.append(rows, base=current)
 
 
 def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
     """Put `rows` in the place of those that meet `condition`. Rewrites the table, so it suits small summaries."""
-    table.replace(table.read().where(~condition.eqNullSafe(True)).unionByName(rows) if table.exists() else rows)
+    current = table.current()
+    if current.paths:
+        rows = table.read(current).where(~condition.eqNullSafe(True)).unionByName(rows)
+    table.replace(rows, base=current)
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         current = self.table.current()
         if len(current.paths) < self.max_parts:
-            self.table.append(first_per_key(rows, self.keys, self.order))
+            self.table.append(first_per_key(rows, self.keys, self.order), base=current)
         else:
-            self.table.replace(first_per_key(self.table.read(current).unionByName(rows), self.keys, self.order))
+            everything = self.table.read(current).unionByName(rows)
+            self.table.replace(first_per_key(everything, self.keys, self.order), base=current)
 
     def read(self) -> DataFrame:
         current = self.table.current()

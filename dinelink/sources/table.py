@@ -2,8 +2,8 @@
 
 Spark's own overwrite removes the old files before the new ones exist, and can't read a table while replacing it.
 Here every write goes to a new folder under `data/`, and then a small numbered file under `versions/` lists the
-folders that make up the table. A job that stops before that file appears has changed nothing. Each table has one
-writer at a time.
+folders that make up the table. A job that stops before that file appears has changed nothing. A writer that finds
+its number taken by another fails with `FileExistsError`, and can simply be run again.
 """
 
 import json
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from dinelink.sources.files import Folder
 
+Notes = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -26,7 +28,7 @@ class Version:
     number: int = 0
     paths: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
-    notes: dict[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
     def appended_since(self, earlier: "Version") -> "Version | None":
         """The part of this version that was added to `earlier`; None if that was replaced instead."""
@@ -68,33 +70,33 @@ class Table:
         """Start the table empty, or with the rows of existing Parquet `paths`, which are used where they lie."""
         current = self.current()
         if current.number == 0:
-            self._commit(current, list(paths), schema.jsonValue(), {})
+            self._commit(current, list(paths), schema.jsonValue(), None)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make `rows` the whole content. They may be computed from the table itself."""
-        current = self.current()
-        self._commit(current, [self._written(rows)], rows.schema.jsonValue(), notes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None, base: Version | None = None) -> None:
+        """Make `rows` the whole content. If they were computed from a version of the table, name it as `base`."""
+        base = base or self.current()
+        self._commit(base, [self._written(rows)], rows.schema.jsonValue(), notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None, base: Version | None = None) -> None:
         """Add `rows`, which must have the table's columns, without touching the stored ones.
 
         Adding nothing makes no new version, so what was built from the table stays up to date.
         """
-        current = self.current()
-        if current.schema and rows.dtypes != (stored := self.read(Version(schema=current.schema)).dtypes):
+        base = base or self.current()
+        if base.schema and rows.dtypes != (stored := self.read(Version(schema=base.schema)).dtypes):
             raise ValueError(f"{self.path} has the columns {stored}, not {rows.dtypes}")
-        written = Version(paths=[self._written(rows)], schema=current.schema or rows.schema.jsonValue())
+        written = Version(paths=[self._written(rows)], schema=base.schema or rows.schema.jsonValue())
         added = [] if self.read(written).isEmpty() else written.paths
-        if added or notes or not current.schema:
-            self._commit(current, current.paths + added, written.schema, notes)
+        if added or notes or not base.schema:
+            self._commit(base, base.paths + added, written.schema, notes)
 
-    def annotate(self, **notes: Any) -> None:
+    def annotate(self, notes: Notes, base: Version | None = None) -> None:
         """Change notes and leave the rows as they are."""
-        current = self.current()
-        self._commit(current, current.paths, current.schema, notes)
+        base = base or self.current()
+        self._commit(base, base.paths, base.schema, notes)
 
     def superseded_paths(self) -> list[str]:
-        """The data folders that the current version doesn't use, for a retention policy to remove."""
+        """The data folders that the current version doesn't use; they may be removed once all jobs have finished."""
         used = set(self.current().paths)
         return [path for path in map(self.data.path_of, self.data.names("*")) if path not in used]
 
@@ -103,10 +105,10 @@ class Table:
         rows.write.parquet(path)
         return path
 
-    def _commit(self, base: Version, paths: list[str], schema: dict[str, Any] | None, notes: dict[str, Any]) -> None:
+    def _commit(self, base: Version, paths: list[str], schema: dict[str, Any] | None, notes: Notes | None) -> None:
         """Own folders are listed by bare name, so that a warehouse can be moved or copied."""
         listed = [path.removeprefix(self.data.path_of("")) for path in paths]
-        version = Version(base.number + 1, listed, schema, {**base.notes, **notes})
+        version = Version(base.number + 1, listed, schema, base.notes | (notes or {}))
         self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 

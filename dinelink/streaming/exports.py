@@ -6,17 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dinelink import schemas
 from dinelink.functions.hygiene import GRADE, is_poor
-from dinelink.jobs.build import build_staging
 from dinelink.operators.ranking import Desc
 from dinelink.plans.matching import INSPECTION_SIDE, accepted_pairs, restaurant_inspections, restaurant_venues
-from dinelink.plans.staging import stage_inspections
+from dinelink.plans.staging import stage_inspections, stage_venues
 from dinelink.sources.sinks import KeyedTable, append_new
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming.runner import CATCH_UP, Pace, start_stream
 
 
 def start_venue_state(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep what `venue_state` returns up to date as exports arrive, in any order.
+    """Keep every venue's current row, which `venue_state` reads, up to date as exports arrive in any order.
 
     Rows without an id are set aside in `reports/venues_without_id`.
     """
@@ -27,7 +26,7 @@ def start_venue_state(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQ
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state.upsert(batch.where(F.col("meta_osm_id").isNotNull()))
         if set_aside.current().notes.get("batch_id") != batch_id:
-            set_aside.append(batch.where(F.col("meta_osm_id").isNull()), batch_id=batch_id)
+            set_aside.append(batch.where(F.col("meta_osm_id").isNull()), {"batch_id": batch_id})
 
     return start_stream(warehouse, "venue_state", exports, upsert, pace, cache=False)
 
@@ -47,8 +46,8 @@ def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
     exports = warehouse.inspection_exports.read_stream(**pace.source_options())
 
     def raise_alerts(poor_inspections: DataFrame, _: int) -> None:
-        (venues,) = build_staging(warehouse, "venues")
-        pairs = accepted_pairs(poor_inspections, restaurant_venues(venues.read()))
+        venues = restaurant_venues(stage_venues(warehouse.table("raw", "venues").read()))
+        pairs = accepted_pairs(poor_inspections, venues)
         found = pairs.where(F.col("meta_osm_id").isNotNull()).select(
             "meta_osm_id", F.col("alimconfiance_siret").alias("siret"), "date_inspection", F.col(GRADE).alias("grade")
         )

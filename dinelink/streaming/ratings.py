@@ -18,7 +18,7 @@ from dinelink.streaming.runner import CATCH_UP, Pace, start_stream
 
 
 def start_latest_ratings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep what `latest_ratings` returns up to date as the logs grow.
+    """Keep every venue's current ratings, which `latest_ratings` reads, up to date as the logs grow.
 
     The state store holds the newest answer per service and venue, and passes on only the venues that a batch has
     touched. Reading a log row twice therefore changes nothing.

@@ -121,8 +121,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     odd_ids = [None, None, "way/3", " 4 ", "+5", "6.0", "-7", "9" * 20]
     venues = [any_venue(venue_id) for venue_id in [*_VENUE_IDS, *odd_ids]]
 
+    # Whatever the seed, this venue gets a new poor grade in each export and is second in its Google answer.
+    plain_venue = venue(100, "Chez Marie")
+    plain_place = {"location": {"latitude": HERE[1], "longitude": HERE[0]}, "displayName": {"text": "Chez Marie"}}
+
     def inspection_export(day: int) -> list[dict]:
         rows = chance.sample(inspections, 160) + [any_inspection() for _ in range(5)]
+        rows.append(inspection("CHEZ MARIE", f"2025-06-{day}", 4))
         return [row | {"snapshot_date": date(2025, 6, day)} for row in rows]
 
     def venue_export(day: int, repeated_id: int) -> list[dict]:
@@ -133,10 +138,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "inspections": inspections,
         "inspection_exports": inspection_export(12) + inspection_export(15) + inspection_export(16),
-        "venues": with_repeats(venues + [any_venue(pick([1, 1, 1, 2, 3])) for _ in range(15)]),
+        "venues": with_repeats(venues + [any_venue(pick([1, 1, 1, 2, 3])) for _ in range(15)]) + [plain_venue],
         # The second export repeats an id that the first has stored by then, so catching up refuses it.
         "venue_exports": venue_export(2, 8) + venue_export(9, 8) + venue_export(16, 99),
-        "google_responses": log("google_search"),
+        "google_responses": log("google_search") + [answer(100, {"places": [{"rating": 1}, plain_place]})],
         "tripadvisor_searches": log("tripadvisor_search"),
         "tripadvisor_details": log("tripadvisor_details"),
         "api_replies": with_repeats([call(call_id) for call_id in range(260)]),

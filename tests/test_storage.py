@@ -27,7 +27,7 @@ def table(warehouse):
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, table):
-    table.replace(spark.range(3), source="first")
+    table.replace(spark.range(3), {"source": "first"})
     before = table.read()
     table.replace(before.select((F.col("id") * 10).alias("id")))
     table.append(spark.range(1))
@@ -46,6 +46,15 @@ def test_a_failed_or_stopped_write_changes_nothing(spark, table):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+def test_a_write_based_on_an_outdated_version_is_refused(spark, table):
+    table.replace(spark.range(1))
+    outdated = table.current()
+    table.append(spark.range(1, 2))
+    with pytest.raises(FileExistsError):
+        table.replace(table.read(outdated), base=outdated)
+    assert tuples(table.read()) == [(0,), (1,)]
+
+
 def test_a_missing_table_is_created_once(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
