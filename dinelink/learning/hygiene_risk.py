@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinelink.functions.hygiene import is_poor
 from dinelink.learning.logistic import LogisticModel, train_and_score
-from dinelink.operators.projection import stacked
+from dinelink.operators.frames import stacked
 from dinelink.plans.hygiene import graded_visits
 from dinelink.sources.warehouse import Warehouse
 

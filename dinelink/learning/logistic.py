@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.operators.projection import single_row
+from dinelink.operators.frames import single_row
 from dinelink.sources.scratch import materialized
 from dinelink.sources.table import Table
 from dinelink.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinelink.functions.times import time_bucket
-from dinelink.operators.projection import stacked
+from dinelink.operators.frames import stacked
 from dinelink.operators.ranking import Desc, Order, sortable_row
 from dinelink.sources.scratch import materialized
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.operators.components import connected_components
-from dinelink.operators.projection import stacked
+from dinelink.operators.frames import stacked
 from dinelink.operators.salting import lookup_join, with_group_totals
 from dinelink.session import ship_with_tasks
 from dinelink.sources.scratch import materialized

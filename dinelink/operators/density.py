@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.operators.components import connected_components
-from dinelink.operators.distance_join import distance_join, grid_cell
+from dinelink.operators.distance_join import grid_cell
+from dinelink.operators.range_sum import weights_in_reach
 from dinelink.operators.salting import lookup_join, with_group_totals
 from dinelink.sources.scratch import materialized
 
@@ -18,25 +19,24 @@ def density_clusters(rows: DataFrame, row_id: str, point: str, radius_m: float,
     Core rows within `radius_m` of each other form a cluster, named by their smallest `row_id`. Any other row joins
     the smallest cluster with a core row in reach, or none.
 
-    Rows at one point are handled together, and pairs are aggregated where they are found. The graph is built on
+    Rows at one point are handled together, and neighbours are counted but never listed. The graph is built on
     small patches of the map instead of on points, so it has a bounded number of edges per patch however dense
     the points are.
     """
     rows = materialized(rows.where(F.col(point).isNotNull()))
-    spots = rows.groupBy(F.col(point).alias("spot")).agg(F.count("*").alias("rows"), F.min(row_id).alias("first_id"))
-    others = spots.select(F.col("spot").alias("other"), "rows")
+    spots = rows.groupBy(F.col(point).alias("spot")).agg(F.min(row_id).alias("first_id"))
+    weights = rows.groupBy(F.col(point).alias("target")).agg(F.count("*").alias("weight"))
     spots = materialized(
-        distance_join(spots.drop("rows"), others, "spot", "other", radius_m)
-        .groupBy("spot", "first_id")
-        .agg(F.sum("rows").alias("neighbours"))
+        weights_in_reach(spots, weights, "spot", radius_m)
+        .withColumnRenamed("weight", "neighbours")
         .withColumn("is_core", F.col("neighbours") >= min_neighbours)
         .withColumn("patch", grid_cell(F.col("spot"), radius_m / _PATCHES_PER_RADIUS))
     )
 
     cores = spots.where("is_core")
-    core_patches = cores.select(F.col("spot").alias("core"), F.col("patch").alias("node"))
-    in_reach = distance_join(spots, core_patches, "spot", "core", radius_m)
-    in_reach = materialized(in_reach.select("spot", "is_core", "patch", "node").distinct())
+    core_patches = cores.select(F.col("spot").alias("target"), F.col("patch").alias("node"), F.lit(1).alias("weight"))
+    in_reach = weights_in_reach(spots.select("spot", "is_core", "patch"), core_patches, "spot", radius_m, ["node"])
+    in_reach = materialized(in_reach.drop("weight"))
 
     components = connected_components(in_reach.where("is_core").select("patch", "node").distinct(), "patch", "node")
     first_ids = cores.groupBy(F.col("patch").alias("node")).agg(F.min("first_id").alias("first_id"))

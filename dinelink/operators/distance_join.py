@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.functions.geo import EARTH_RADIUS_M, metres_between
+from dinelink.operators.frames import has_group_over
 from dinelink.operators.salting import salted_join
 from dinelink.sources.scratch import materialized
 
@@ -69,10 +70,10 @@ def find_crowds(
     def where_cell(rows: DataFrame, point: str, how: str, cells: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(cells), grid_cell(F.col(point), cell_m) == F.col("_cell"), how)
 
-    sizes = right.groupBy(grid_cell(F.col(right_point), cell_m).alias("_cell")).count().dropna()
-    overfull = sizes.where(F.col("count") > max_rows)
-    if overfull.isEmpty():
+    cell = grid_cell(F.col(right_point), cell_m)
+    if not has_group_over(right, cell, max_rows):
         return None
+    overfull = right.groupBy(cell.alias("_cell")).count().dropna().where(F.col("count") > max_rows)
     cells = materialized(overfull.orderBy(F.desc("count"), "_cell").limit(_MAX_CROWDED_CELLS).select("_cell"))
     inside = materialized(where_cell(right, right_point, "left_semi", cells))
     in_reach = _with_cells_in_reach(inside, F.col(right_point), _reach(radius_m), _degrees(cell_m))

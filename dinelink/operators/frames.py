@@ -1,4 +1,4 @@
-"""Small helpers for shaping rows."""
+"""Small helpers that the other operators and the models share."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -22,6 +22,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def has_group_over(rows: DataFrame, key: Column, max_rows: int) -> bool:
+    """Whether more than `max_rows` of the rows share a non-null value of `key`."""
+    return not rows.groupBy(key.alias("key")).count().dropna().where(F.col("count") > max_rows).isEmpty()
+
+
 def single_row(spark: SparkSession, **values: Column | str | float | None) -> DataFrame:
     """A DataFrame of one row with these values."""
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

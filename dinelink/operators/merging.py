@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.operators.projection import same_key
+from dinelink.operators.frames import same_key
 from dinelink.operators.salting import lookup_join, salted_join
 
 

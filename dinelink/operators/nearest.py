@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.operators.distance_join import distance_join
+from dinelink.operators.distance_join import distance_join, grid_cell
+from dinelink.operators.frames import has_group_over, stacked
 from dinelink.operators.ranking import top_per_key
 from dinelink.operators.salting import lookup_join
 from dinelink.sources.scratch import all_materialized, materialized
 
-# The first search covers this share of the radius, and so the square of it of the area.
-_FIRST_REACH = 1 / 8
+# The first search is so narrow that no square as wide as its radius holds more targets than this.
+TARGETS_PER_SQUARE = 50
+
+_GROWTH_PER_SEARCH = 8
+_NARROWEST_SEARCH_M = 0.01
 _MILLIMETRE = 0.001
 
 
@@ -25,8 +29,8 @@ def nearest_neighbours(
     """Each origin with its `k` nearest targets within `radius_m`, their `metres` and their `neighbour_rank`.
 
     Distances are compared to the millimetre, then the smaller `target_id` wins. Origins at one point are searched
-    for once, and of the targets at one point only the `k` that can win take part. Points in dense areas find
-    their neighbours in a first, narrow search; only the others are compared with everything in the full radius.
+    for once, and of the targets at one point only the `k` that can win take part. The search widens step by step
+    and a point leaves it as soon as it has its neighbours, so those in a crowd never meet the whole crowd.
     """
     contenders = top_per_key(targets.dropna(subset=target_point), [target_point], [target_id], k, "_rank")
     origins, targets = all_materialized(origins.dropna(subset=origin_point), contenders.drop("_rank"))
@@ -36,12 +40,21 @@ def nearest_neighbours(
         pairs = distance_join(points, targets, origin_point, target_point, reach_m)
         return top_per_key(pairs, [origin_point], nearest_first, k, "neighbour_rank")
 
-    points = origins.select(origin_point).distinct()
-    narrow_m = radius_m * _FIRST_REACH
-    close = materialized(search(points, narrow_m))
-    clear_of_the_edge = F.col("metres") < narrow_m - 2 * _MILLIMETRE
-    settled = close.where((F.col("neighbour_rank") == k) & clear_of_the_edge).select(origin_point)
-    found = close.join(settled, origin_point, "left_semi").unionByName(
-        search(points.join(settled, origin_point, "left_anti"), radius_m)
-    )
-    return lookup_join(origins, found, [origin_point])
+    unsettled, found = origins.select(origin_point).distinct(), []
+    for reach_m in _narrower_searches(targets, target_point, radius_m):
+        close = materialized(search(unsettled, reach_m))
+        clear_of_the_edge = F.col("metres") < reach_m - 2 * _MILLIMETRE
+        settled = close.where((F.col("neighbour_rank") == k) & clear_of_the_edge).select(origin_point)
+        found.append(close.join(settled, origin_point, "left_semi"))
+        unsettled = unsettled.join(settled, origin_point, "left_anti")
+    return lookup_join(origins, stacked([*found, search(unsettled, radius_m)]), [origin_point])
+
+
+def _narrower_searches(targets: DataFrame, target_point: str, radius_m: float) -> list[float]:
+    """The radii to try before the full one, ascending; none if the targets are sparse everywhere."""
+    radii = [radius_m]
+    while radii[0] / _GROWTH_PER_SEARCH >= _NARROWEST_SEARCH_M:
+        if not has_group_over(targets, grid_cell(F.col(target_point), radii[0]), TARGETS_PER_SQUARE):
+            break
+        radii.insert(0, radii[0] / _GROWTH_PER_SEARCH)
+    return radii[:-1]

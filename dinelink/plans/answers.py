@@ -10,7 +10,7 @@ from dinelink.functions.geo import metres_between, point
 from dinelink.functions.numbers import double_or_null, long_or_null
 from dinelink.functions.text import clean_name, edit_distance, within_edits
 from dinelink.operators.as_of_join import as_of_join
-from dinelink.operators.projection import computed_once
+from dinelink.operators.frames import computed_once
 from dinelink.operators.ranking import first_per_key
 from dinelink.plans.directory import location
 from dinelink.plans.logs import detail_requests, newest_answers

@@ -11,7 +11,7 @@ from dinelink.functions.hygiene import GRADE, is_valid_siret
 from dinelink.functions.text import non_empty, within_edits
 from dinelink.functions.wkb import point_to_wkb
 from dinelink.operators.distance_join import distance_join
-from dinelink.operators.projection import computed_once, single_row, stacked
+from dinelink.operators.frames import computed_once, single_row, stacked
 from dinelink.operators.ranking import Desc, first_per_key
 from dinelink.operators.salting import lookup_join, salted_join
 from dinelink.plans.directory import establishment_side, location, venue_side

@@ -9,7 +9,7 @@ from dinelink import schemas
 from dinelink.endpoints import ENDPOINT_NAMES, Endpoint, quota_left
 from dinelink.functions.answers import first_location_id, is_json_object
 from dinelink.functions.times import month_start
-from dinelink.operators.projection import computed_once, stacked
+from dinelink.operators.frames import computed_once, stacked
 from dinelink.operators.salting import lookup_join
 
 

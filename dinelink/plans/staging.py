@@ -13,7 +13,7 @@ from dinelink.functions.hygiene import GRADE
 from dinelink.functions.numbers import double_or_null, long_or_null
 from dinelink.functions.text import trimmed
 from dinelink.functions.wkb import coordinate_bits, double_from_bits
-from dinelink.operators.projection import computed_once
+from dinelink.operators.frames import computed_once
 
 # The venue columns that staging keeps.
 STAGED_VENUE_COLUMNS = """

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dinelink import schemas
 from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_DETAILS, Endpoint
 from dinelink.jobs.logs import log_table
-from dinelink.operators.projection import stacked
+from dinelink.operators.frames import stacked
 from dinelink.operators.ranking import Desc
 from dinelink.plans.logs import newest_answers
 from dinelink.plans.ratings import service_ratings

@@ -11,7 +11,7 @@ from dinelink.functions.answers import first_location_id
 from dinelink.functions.ratings import tripadvisor_rating
 from dinelink.functions.times import month_start, time_bucket
 from dinelink.jobs.logs import ingest_replies
-from dinelink.operators.projection import computed_once
+from dinelink.operators.frames import computed_once
 from dinelink.operators.salting import salted_join
 from dinelink.plans.logs import refusal_reason
 from dinelink.sources.sinks import append_new, replace_where, value_range

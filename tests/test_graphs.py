@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from dinelink.operators import range_sum
 from dinelink.operators.assignment import greedy_matching
 from dinelink.operators.components import connected_components
 from dinelink.operators.density import density_clusters
@@ -66,7 +67,9 @@ def test_greedy_matching_of_a_long_chain_a_tied_block_and_noise(spark, links_per
     assert tuples(taken) == greedy(links)
 
 
-def test_density_clusters(spark):
+@pytest.mark.parametrize("points_per_box", [500, 20])
+def test_density_clusters(spark, monkeypatch, points_per_box):
+    monkeypatch.setattr(range_sum, "POINTS_PER_BOX", points_per_box)
     chance = random.Random(3)
     centres = [HERE, (0.0, 90.0), (180.0, 10.0)]
     street = [moved((5.0, 45.0), 22 * step, 1.0) for step in range(60)]

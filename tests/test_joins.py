@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from dinelink.operators import range_sum
 from dinelink.operators.as_of_join import as_of_join
 from dinelink.operators.distance_join import distance_join, grid_cell
 from dinelink.operators.nearest import nearest_neighbours
@@ -94,10 +95,32 @@ def test_no_cell_is_more_than_twice_its_height_across(spark):
         assert max(metres_apart(p, q) for p in members for q in members) <= 40
 
 
-def test_nearest_neighbours(spark):
+def test_weights_in_reach_of_crowds_of_every_density(spark, monkeypatch):
+    monkeypatch.setattr(range_sum, "POINTS_PER_BOX", 12)
+    chance = random.Random(7)
+    origins = scattered(chance, 150, 90)
+    points = scattered(chance, 500, 60) + scattered(chance, 200, 4) + scattered(chance, 60, 400)
+    targets = [(target, chance.randrange(1, 9), chance.randrange(2)) for target in points]
+    summed = range_sum.weights_in_reach(
+        frame(spark, f"origin long, p {POINT}", enumerate([*origins, None])),
+        frame(spark, f"target {POINT}, weight long, kind long", [*targets, (None, 1, 0)]),
+        "p",
+        50,
+        by=["kind"],
+    )
+    expected = Counter()
+    for origin, p in enumerate(origins):
+        for target, weight, kind in targets:
+            if metres_apart(p, target) <= 50:
+                expected[origin, kind] += weight
+    assert tuples(summed, "origin", "kind", "weight") == sorted((*key, weight) for key, weight in expected.items())
+
+
+@pytest.mark.parametrize("crowd", [0, 900])
+def test_nearest_neighbours(spark, crowd):
     chance = random.Random(4)
-    origins = scattered(chance, 120, 900)
-    targets = scattered(chance, 40, 900) + scattered(chance, 30, 60)
+    origins = scattered(chance, 120, 900) + scattered(chance, 40, 9)
+    targets = scattered(chance, 40, 900) + scattered(chance, 30, 60) + scattered(chance, crowd, 5)
     found = nearest_neighbours(
         frame(spark, f"origin long, p {POINT}", enumerate([*origins, None])),
         frame(spark, f"target long, q {POINT}", enumerate([*targets, None])),
