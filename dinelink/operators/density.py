@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.operators.components import connected_components
-from dinelink.operators.distance_join import grid_cell
+from dinelink.operators.distance_join import patch_of
 from dinelink.operators.range_sum import weights_in_reach
 from dinelink.operators.salting import lookup_join, with_group_totals
 from dinelink.sources.scratch import materialized
 
-# In a grid this much finer than the radius, all points of one cell are within the radius of each other.
-_PATCHES_PER_RADIUS = 2.5
-
 
 def density_clusters(rows: DataFrame, row_id: str, point: str, radius_m: float, min_neighbours: int) -> DataFrame:
     """Each row that has a point, with its number of `neighbours` (itself included), `is_core` and `cluster`.
@@ -30,7 +27,7 @@ def density_clusters(rows: DataFrame, row_id: str, point: str, radius_m: float,
         weights_in_reach(spots, weights, "spot", radius_m)
         .withColumnRenamed("weight", "neighbours")
         .withColumn("is_core", F.col("neighbours") >= min_neighbours)
-        .withColumn("patch", grid_cell(F.col("spot"), radius_m / _PATCHES_PER_RADIUS))
+        .withColumn("patch", patch_of(F.col("spot"), radius_m))
     )
 
     cores = spots.where("is_core")

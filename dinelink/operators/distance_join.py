@@ -19,6 +19,7 @@ from dinelink.sources.scratch import materialized
 # Cells four radii wide copy a right row 2.25 times on average; smaller cells copy more, larger ones compare more.
 CELL_RADII = 4
 _SMALLEST_CELL_M = 0.1
+_PATCHES_PER_RADIUS = 2.5
 _FLOATING_POINT_SLACK_M = 1e-4
 
 # At most this many crowded cells are set apart, as they and their few neighbours are broadcast.
@@ -89,6 +90,11 @@ def grid_cell(location: Column, cell_m: float) -> Column:
     return _cell_id(band, _column(location["lon"], columns), columns)
 
 
+def patch_of(location: Column, radius_m: float) -> Column:
+    """The point's cell in a grid so fine that all points of a cell are within `radius_m` of each other."""
+    return grid_cell(location, radius_m / _PATCHES_PER_RADIUS)
+
+
 def _with_cells_in_reach(rows: DataFrame, location: Column, reach: float, height: float) -> DataFrame:
     lon, lat = location["lon"], location["lat"]
     band, columns, lon_reach = F.col("_band"), F.col("_columns"), F.col("_lon_reach")

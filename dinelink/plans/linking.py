@@ -9,7 +9,7 @@ from dinelink.functions.text import edit_distance, non_empty
 from dinelink.operators.assignment import greedy_matching
 from dinelink.operators.components import connected_components
 from dinelink.operators.density import density_clusters
-from dinelink.operators.distance_join import distance_join
+from dinelink.operators.distance_join import distance_join, patch_of
 from dinelink.operators.nearest import nearest_neighbours
 from dinelink.operators.ranking import Desc, first_per_key
 from dinelink.operators.salting import lookup_join, with_group_totals
@@ -65,12 +65,7 @@ def duplicate_venue_pairs(venues: DataFrame, radius_m: float = MART_RULE.radius_
 
     The shared value is part of the join key, so neighbours that have nothing in common are never compared.
     """
-    traits = F.array(non_empty("clean_name"), non_empty("siret"))
-    keyed = (
-        materialized(venues.select("meta_osm_id", location().alias("point"), traits.alias("traits")))
-        .select("*", F.posexplode("traits").alias("trait", "value"))
-        .where(F.col("value").isNotNull())
-    )
+    keyed = _by_trait(venues)
     first, second = (
         keyed.toDF(f"{side}_id", f"{side}_point", f"{side}_traits", "trait", "value") for side in ("first", "second")
     )
@@ -83,14 +78,14 @@ def duplicate_venue_pairs(venues: DataFrame, radius_m: float = MART_RULE.radius_
     )
 
 
-def establishment_clusters(links: DataFrame, duplicates: DataFrame) -> DataFrame:
+def establishment_clusters(links: DataFrame, venues: DataFrame, radius_m: float = MART_RULE.radius_m) -> DataFrame:
     """Every linked siret and venue with the cluster that chains of links and duplicate pairs put it in."""
 
     def node(node_type: str, column: str) -> Column:
         return F.concat(F.lit(f"{node_type}:"), F.col(column).cast("string")).alias(column)
 
     ties = links.select(node("venue", "meta_osm_id"), node("siret", "siret")).union(
-        duplicates.select(node("venue", "first_id"), node("venue", "second_id"))
+        _duplicate_ties(venues, radius_m).select(node("venue", "first_id"), node("venue", "second_id"))
     )
     members = connected_components(ties, "meta_osm_id", "siret").select(
         F.substring_index("node", ":", 1).alias("node_type"),
@@ -156,5 +151,28 @@ def dining_districts(venues: DataFrame, radius_m: float = 50.0, min_neighbours:
     return clustered.select("meta_osm_id", "neighbours", "is_core", F.col("cluster").alias("district_id"))
 
 
+def _by_trait(venues: DataFrame) -> DataFrame:
+    """Each located venue once for its clean name (`trait` 0) and once for its siret (`trait` 1), where it has them."""
+    traits = F.array(non_empty("clean_name"), non_empty("siret"))
+    located = materialized(venues.select("meta_osm_id", location().alias("point"), traits.alias("traits")).dropna())
+    return located.select("*", F.posexplode("traits").alias("trait", "value")).where(F.col("value").isNotNull())
+
+
+def _duplicate_ties(venues: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of ids that connect the same venues as `duplicate_venue_pairs` does, but only a few per venue.
+
+    Venues that share a trait within one patch are all duplicates of each other, so each is tied to just their
+    leader, and neighbouring patches are tied by their leaders.
+    """
+    patched = _by_trait(venues).withColumn("patch", patch_of(F.col("point"), radius_m))
+    led = with_group_totals(patched, ["trait", "value", "patch"], leader=F.min("meta_osm_id"))
+    led = materialized(led.drop("traits", "patch"))
+    spots = led.select("leader", "point", "trait", "value").distinct()
+    first, second = (spots.toDF(f"{side}_id", f"{side}_point", "trait", "value") for side in ("first", "second"))
+    neighbours = distance_join(first, second, "first_point", "second_point", radius_m, on=["trait", "value"])
+    ties = neighbours.select("first_id", "second_id").union(led.select("leader", "meta_osm_id"))
+    return ties.where(F.col("first_id") < F.col("second_id")).distinct()
+
+
 def _name_distance() -> Column:
     return edit_distance("clean_name", "venue_clean_name").alias("name_distance")

@@ -41,7 +41,7 @@ def duplicate_venue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def establishment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sirets and venue ids in groups that are tied together by any chain of links and duplicates."""
     inputs = Inputs(spark, data_dir)
-    return linking.establishment_clusters(inputs.links, linking.duplicate_venue_pairs(inputs.distinct_venues))
+    return linking.establishment_clusters(inputs.links, inputs.distinct_venues)
 
 
 def nearest_venues(spark: SparkSession, data_dir: str) -> DataFrame:
