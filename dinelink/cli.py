@@ -95,6 +95,7 @@ def _parser() -> ArgumentParser:
         ("store-documents", "write each venue's newest answers as JSON files", logs.store_documents),
         ("archive-inspections", "take new inspection exports into the archive", history.archive_inspections),
         ("venue-history", "rebuild the version history of the venues", history.store_venue_history),
+        ("compact", "merge the small folders that appends have left; the next build restages them", _compact),
         ("superseded", "list the data folders that no current table uses", _list_superseded),
     ]:
         command(name, purpose, lambda warehouse, _, job=job: job(warehouse))
@@ -174,6 +175,11 @@ def _ingest_landed(warehouse: Warehouse) -> None:
     logs.ingest_replies(warehouse, warehouse.landed_replies())
 
 
+def _compact(warehouse: Warehouse) -> None:
+    for table in warehouse.tables().values():
+        table.compact(min_folders=2)
+
+
 def _list_superseded(warehouse: Warehouse) -> None:
     for table in warehouse.tables().values():
         for path in table.superseded_paths():

@@ -114,15 +114,18 @@ def update_matches(warehouse: Warehouse) -> DataFrame:
         return old_matches.select(F.lit("update").alias("change_type"), "*").limit(0)
 
     step = {"applies_to": old.number, "built_from": built_from}
-    if changes.current().notes.get("last_step") != step:
+    published = changes.current().notes
+    number = published.get("updates", 0)
+    if published.get("last_step") != step:
         before, after = (
-            [table.read(table.version(number)) for table, number in zip(staged, numbers)]
-            for numbers in (old.notes["built_from"], built_from)
+            [table.read(table.version(version)) for table, version in zip(staged, versions)]
+            for versions in (old.notes["built_from"], built_from)
         )
         found = incremental.match_changes(old_matches, *before, *after)
-        changes.append(found.withColumn("update_number", F.lit(changes.current().number + 1)), {"last_step": step})
+        number += 1
+        changes.append(found.withColumn("update_number", F.lit(number)), {"last_step": step, "updates": number})
 
-    latest = changes.read().where(F.col("update_number") == changes.current().number).drop("update_number")
+    latest = changes.read().where(F.col("update_number") == number).drop("update_number")
     matches.replace(apply_changes(old_matches, latest, matching.MATCH_KEY), {"built_from": built_from}, base=old)
     return latest
 

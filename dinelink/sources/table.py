@@ -90,6 +90,15 @@ class Table:
         if added or notes or not base.schema:
             self._commit(base, base.paths + added, written.schema, notes)
 
+    def compact(self, min_folders: int = 64) -> None:
+        """Rewrite the folders appended since the last compaction as one, if there are at least `min_folders`."""
+        base = self.current()
+        last_compacted = base.notes.get("compacted")
+        settled = 1 + next((n for n, path in enumerate(base.paths) if path.endswith(f"/{last_compacted}")), 0)
+        if len(base.paths) - settled >= min_folders:
+            merged = self._written(self.read(replace(base, paths=base.paths[settled:])))
+            self._commit(base, [*base.paths[:settled], merged], base.schema, {"compacted": merged.rpartition("/")[2]})
+
     def annotate(self, notes: Notes, base: Version | None = None) -> None:
         """Change notes and leave the rows as they are."""
         base = base or self.current()

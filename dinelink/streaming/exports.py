@@ -28,7 +28,7 @@ def start_venue_state(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQ
         if set_aside.current().notes.get("batch_id") != batch_id:
             set_aside.append(batch.where(F.col("meta_osm_id").isNull()), {"batch_id": batch_id})
 
-    return start_stream(warehouse, "venue_state", exports, upsert, pace, cache=False)
+    return start_stream(warehouse, "venue_state", exports, upsert, pace, growing=[set_aside], cache=False)
 
 
 def venue_state(warehouse: Warehouse) -> DataFrame:
@@ -55,7 +55,7 @@ def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
 
     poor = restaurant_inspections(stage_inspections(exports.where(is_poor(F.col(GRADE)))), keep_repeats=True)
     needed = poor.select(*INSPECTION_SIDE, "date_inspection", GRADE)
-    return start_stream(warehouse, "hygiene_alerts", needed, raise_alerts, pace)
+    return start_stream(warehouse, "hygiene_alerts", needed, raise_alerts, pace, growing=[alerts])
 
 
 def _stored_venues(warehouse: Warehouse) -> KeyedTable:

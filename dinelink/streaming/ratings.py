@@ -32,7 +32,8 @@ def start_latest_ratings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
         ratings = service_ratings(google, tripadvisor).withColumn("batch_id", F.lit(batch_id).cast("long"))
         _stored_ratings(warehouse).upsert(ratings)
 
-    return start_stream(warehouse, "latest_ratings", newest_answers(answers, "endpoint"), upsert, pace, "update")
+    newest_so_far = newest_answers(answers, "endpoint")
+    return start_stream(warehouse, "latest_ratings", newest_so_far, upsert, pace, output_mode="update")
 
 
 def latest_ratings(warehouse: Warehouse) -> DataFrame:

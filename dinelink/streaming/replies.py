@@ -38,7 +38,7 @@ def start_call_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
         append_new(seen, batch, ["call_id"], touched)
         replace_where(windows, touched, failure_windows(seen.read().where(touched)))
 
-    return start_stream(warehouse, "call_failures", calls, count_again, pace)
+    return start_stream(warehouse, "call_failures", calls, count_again, pace, growing=[seen])
 
 
 def start_quota_usage(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -54,7 +54,7 @@ def start_quota_usage(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQ
         append_new(fetches, batch, batch.columns, touched)
         replace_where(usage, touched, daily_quota_usage(fetches.read().where(touched)))
 
-    return start_stream(warehouse, "quota_usage", calls, count_again, pace)
+    return start_stream(warehouse, "quota_usage", calls, count_again, pace, growing=[fetches])
 
 
 def start_search_details_pairs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -78,7 +78,7 @@ def start_search_details_pairs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> S
         append_new(pairs, found, ["search_call_id", "details_call_id"], in_reach)
 
     located = computed_once(calls, "location_id").where(F.col("location_id").isNotNull())
-    return start_stream(warehouse, "search_details_pairs", located, pair_up, pace)
+    return start_stream(warehouse, "search_details_pairs", located, pair_up, pace, growing=[seen, pairs])
 
 
 def failure_windows(calls: DataFrame) -> DataFrame:

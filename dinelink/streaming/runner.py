@@ -5,12 +5,13 @@ therefore kept in tables, of which a batch reads only the days it touches, and n
 Every batch can be applied twice without harm, which is what Spark does after a stop.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dinelink.sources.table import Table
 from dinelink.sources.warehouse import Warehouse
 
 
@@ -40,26 +41,29 @@ def start_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     pace: Pace,
+    growing: Sequence[Table] = (),
     output_mode: str = "append",
     cache: bool = True,
 ) -> StreamingQuery:
     """Hand each batch of `rows` to `write_batch`, going on from the checkpoint of the stream called `name`.
 
+    The `growing` tables gain a folder with every batch, and are compacted from time to time.
     `cache` keeps a batch while it is written, which pays unless reading its files again is all it would save.
     """
 
-    def write_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
         try:
-            write_batch(batch, batch_id)
+            write_batch(batch.persist() if cache else batch, batch_id)
         finally:
             batch.unpersist()
+        for table in growing:
+            table.compact()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.root.path_of(f"checkpoints/{name}"))
         .trigger(**trigger)
-        .foreachBatch(write_cached if cache else write_batch)
+        .foreachBatch(write_and_tidy)
         .start()
     )

@@ -55,6 +55,17 @@ def test_a_write_based_on_an_outdated_version_is_refused(spark, table):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+def test_compaction_rewrites_only_what_was_appended_since_the_last_one(spark, table):
+    kept_paths = []
+    for number in range(6):
+        table.append(spark.range(number, number + 1))
+        table.compact(min_folders=2)
+        kept_paths.append(table.current().paths)
+    assert [len(paths) for paths in kept_paths] == [1, 2, 2, 3, 3, 4]
+    assert kept_paths[-1][:2] == kept_paths[2]
+    assert tuples(table.read()) == [(number,) for number in range(6)]
+
+
 def test_a_missing_table_is_created_once(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
