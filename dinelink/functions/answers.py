@@ -30,8 +30,13 @@ def is_json_object(text: Column | str) -> Column:
 
 def google_places(response: Column | str) -> Column:
     """All places of a Google answer, in document order."""
-    document = F.from_json(response, f"struct<places: array<{_GOOGLE_PLACE}>>", _STRICT)
-    return F.when(is_json_object(response), document["places"])
+
+    def places_as(element_type: str) -> Column:
+        return F.from_json(response, f"struct<places: array<{element_type}>>", _STRICT)["places"]
+
+    # One element that is no object makes the whole list unreadable; then each element is read on its own.
+    one_by_one = F.transform(places_as("string"), lambda place: F.from_json(place, _GOOGLE_PLACE, _STRICT))
+    return F.when(is_json_object(response), F.coalesce(places_as(_GOOGLE_PLACE), one_by_one))
 
 
 def first_google_place(response: Column | str) -> Column:

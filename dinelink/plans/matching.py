@@ -6,7 +6,6 @@ is accepted if their normalised names are alike or they carry the same siret.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from dinelink.functions.wkb import point_to_wkb
 from dinelink.operators.distance_join import distance_join, find_crowds
 from dinelink.operators.ranking import Desc, first_per_key, sortable_row
 from dinelink.operators.salting import salted_join
+from dinelink.session import built_once
 from dinelink.sources.scratch import materialized
 
 # What each source calls a restaurant.
@@ -186,7 +186,7 @@ def _paired(inspections: DataFrame, venues: DataFrame, radius_m: float, on: Sequ
     return distance_join(left, right, "geo_alimconfiance", "geo_osm", radius_m, on)
 
 
-@cache
+@built_once
 def _derived_columns() -> Mapping[str, Column]:
     """Published columns that follow from the others. They are added last, to keep them out of the shuffles."""
     return {

@@ -1,7 +1,6 @@
 """Staging: raw rows one for one, with trimmed text, real numbers and dates, and decoded points."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from dinelink.functions.numbers import double_or_null, long_or_null
 from dinelink.functions.text import trimmed
 from dinelink.functions.wkb import coordinate_bits, double_from_bits
 from dinelink.operators.frames import computed_once
+from dinelink.session import built_once
 
 # The venue columns that staging keeps.
 STAGED_VENUE_COLUMNS = """
@@ -22,7 +22,7 @@ STAGED_VENUE_COLUMNS = """
 """.split()
 
 
-@cache
+@built_once
 def staged_inspection_values() -> Mapping[str, Column]:
     """How each staged inspection column follows from the raw one; the point is still to be decoded."""
     return {name: trimmed(name) for name in schemas.INSPECTIONS.names} | {
@@ -32,7 +32,7 @@ def staged_inspection_values() -> Mapping[str, Column]:
     }
 
 
-@cache
+@built_once
 def staged_venue_values() -> Mapping[str, Column]:
     """How each staged venue column follows from the raw one; the point is still to be decoded."""
     return {name: trimmed(name) for name in STAGED_VENUE_COLUMNS} | {
@@ -86,7 +86,7 @@ def _with_decoded_point(rows: DataFrame, column: str) -> DataFrame:
     return computed_once(rows.drop("_lon", "_lat"), column)
 
 
-@cache
+@built_once
 def _decoding_steps(column: str) -> Sequence[dict[str, Column]]:
     lon_bits, lat_bits = coordinate_bits(F.col(column))
     lon, lat = F.col("_lon"), F.col("_lat")

@@ -3,9 +3,10 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -34,6 +35,17 @@ def build_session(app_name: str = "dinelink", settings: Mapping[str, str] | None
     return spark
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Cache a function that builds large column expressions, which live in the JVM, for as long as Spark runs."""
+    cached = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def for_running_context(*arguments: object) -> Result:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return for_running_context
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

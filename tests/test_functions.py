@@ -181,6 +181,12 @@ def test_only_one_whole_object_is_well_formed(assert_maps):
     assert_maps(answers.is_json_object, dict.fromkeys(malformed, False) | dict.fromkeys(well_formed, True))
 
 
+def test_a_stray_element_costs_no_other_place(assert_maps):
+    expected = {'{"places": [{"rating": 4}, 7, null, {"rating": "x"}, {"rating": 1.5}]}': [4.0, None, None, None, 1.5]}
+    without_places = dict.fromkeys(["{}", '{"places": {"rating": 4}}', '{"places": [{"rating": 4}]} x'])
+    assert_maps(lambda value: answers.google_places(value)["rating"], expected | without_places)
+
+
 def test_only_the_first_hit_gives_a_location(assert_maps):
     without = ['{"data": [{}, {"location_id": "2"}]}', '{"data": [{"location_id": null}]}']
     without += ['{"Data": [{"location_id": "1"}]}']
