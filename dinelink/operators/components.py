@@ -48,6 +48,18 @@ def connected_components(
     return labels
 
 
+def smallest_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: for each node from 0 up, the smallest that it is connected to. `ends` has a column per edge."""
+    parent = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parent
+
+
 def _local_roots(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     node_type = edges.schema["node"].dataType.simpleString()
 
@@ -74,12 +86,4 @@ def _roots_of(edges: pd.DataFrame) -> pd.DataFrame:
     ends, nodes = pd.factorize(np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()]))
     by_hash = np.argsort(pd.util.hash_array(nodes))
     nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-
-    parent = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pd.DataFrame({"node": nodes, "root": nodes[parent]})
+    return pd.DataFrame({"node": nodes, "root": nodes[smallest_connected(len(nodes), ends)]})

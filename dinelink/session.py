@@ -7,7 +7,7 @@ from functools import cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext, cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -51,6 +51,12 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Given to `repartition`, it keeps adaptive execution from merging
+    partitions that are small in bytes but costly to process."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs. Waits for all of them, even to raise the failure of one."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
