@@ -34,12 +34,13 @@ def connected_components(
     while True:
         local_roots = materialized(_local_roots(edges, edges_per_chunk))
         roots = local_roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last_root"))
+        roots = materialized(roots)
         passes.append(roots.select("node", "component"))
-        disputed = local_roots.join(roots.where(F.col("component") != F.col("last_root")), "node")
-        ties = disputed.where(F.col("root") != F.col("component")).select("component", "root").distinct()
-        edges = materialized(ties.toDF("node", "other"))
-        if edges.isEmpty():
+        disputed = roots.where(F.col("component") != F.col("last_root"))
+        if disputed.isEmpty():
             break
+        claims = lookup_join(local_roots, disputed, ["node"]).where(F.col("root") != F.col("component"))
+        edges = claims.select("component", "root").distinct().toDF("node", "other")
 
     labels = passes.pop()
     for earlier in reversed(passes):

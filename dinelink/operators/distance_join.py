@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.functions.geo import EARTH_RADIUS_M, metres_between
-from dinelink.operators.frames import has_group_over
-from dinelink.operators.salting import salted_join
+from dinelink.operators.salting import KeyCounts, lookup_join
 from dinelink.sources.scratch import materialized
 
 # Cells four radii wide copy a right row 2.25 times on average; smaller cells copy more, larger ones compare more.
@@ -22,9 +21,6 @@ _SMALLEST_CELL_M = 0.1
 _PATCHES_PER_RADIUS = 2.5
 _FLOATING_POINT_SLACK_M = 1e-4
 
-# At most this many crowded cells are set apart, as they and their few neighbours are broadcast.
-_MAX_CROWDED_CELLS = 50_000
-
 
 @dataclass(frozen=True)
 class Crowds:
@@ -44,42 +40,69 @@ def distance_join(
     exactly once; pass the smaller table as `right`. Crowded cells are split over many tasks. Rows without a point
     pair with nothing. Apart from `on`, the two sides must not share column names.
     """
-    if radius_m < 0:
-        raise ValueError("radius_m must not be negative")
-    cell_m = _cell_size(radius_m)
-    reach = _reach(radius_m)
-    first, second = F.col(left_point), F.col(right_point)
-
-    own_cell = F.when(first.isNotNull(), F.array(grid_cell(first, cell_m)))
-    placed = left.withColumn("_cell", F.explode(own_cell))
-    copied = _with_cells_in_reach(right, second, reach, _degrees(cell_m))
-    return (
-        salted_join(placed, copied, on=["_cell", *on])
-        .where(F.abs(first["lat"] - second["lat"]) <= reach)
-        .withColumn("metres", metres_between(first, second))
-        .where(F.col("metres") <= radius_m)
-        .drop("_cell")
-    )
-
-
-def find_crowds(
-    left: DataFrame, right: DataFrame, left_point: str, right_point: str, radius_m: float, max_rows: int
-) -> Crowds | None:
-    """Set apart the cells of a `distance_join` that hold more than `max_rows` right rows; None if there are none."""
-    cell_m = _cell_size(radius_m)
-
-    def where_cell(rows: DataFrame, point: str, how: str, cells: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(cells), grid_cell(F.col(point), cell_m) == F.col("_cell"), how)
-
-    cell = grid_cell(F.col(right_point), cell_m)
-    if not has_group_over(right, cell, max_rows):
-        return None
-    overfull = right.groupBy(cell.alias("_cell")).count().dropna().where(F.col("count") > max_rows)
-    cells = materialized(overfull.orderBy(F.desc("count"), "_cell").limit(_MAX_CROWDED_CELLS).select("_cell"))
-    inside = materialized(where_cell(right, right_point, "left_semi", cells))
-    in_reach = _with_cells_in_reach(inside, F.col(right_point), _reach(radius_m), _degrees(cell_m))
-    nearby = materialized(where_cell(left, left_point, "left_semi", in_reach.select("_cell").distinct()))
-    return Crowds(inside, where_cell(right, right_point, "left_anti", cells), nearby)
+    return GridJoin(left, right, left_point, right_point, radius_m, on).pairs()
+
+
+class GridJoin:
+    """The two sides of a `distance_join` on its grid. One count of the cells serves both `pairs` and `crowds`."""
+
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        left_point: str,
+        right_point: str,
+        radius_m: float,
+        on: Sequence[str] = (),
+    ):
+        if radius_m < 0:
+            raise ValueError("radius_m must not be negative")
+        self._left, self._right, self._radius_m = left, right, radius_m
+        self._left_point, self._right_point = left_point, right_point
+
+        own_cell = F.when(F.col(left_point).isNotNull(), F.array(join_cell(F.col(left_point), radius_m)))
+        copied = _with_cells_in_reach(right, F.col(right_point), _reach(radius_m), _degrees(_cell_size(radius_m)))
+        self._cells = KeyCounts([left.withColumn("_cell", F.explode(own_cell)), copied], ["_cell", *on])
+
+    def pairs(self) -> DataFrame:
+        first, second = F.col(self._left_point), F.col(self._right_point)
+        return (
+            self._cells.join()
+            .where(F.abs(first["lat"] - second["lat"]) <= _reach(self._radius_m))
+            .withColumn("metres", metres_between(first, second))
+            .where(F.col("metres") <= self._radius_m)
+            .drop("_cell")
+        )
+
+    def crowds(self, max_rows: int) -> Crowds | None:
+        """Set apart the cells that hold more than `max_rows` right rows. None if no cell does, or gives many pairs."""
+        if not self._cells.has_hot_keys:
+            return None
+        left, right = (
+            rows.withColumn("_home", join_cell(F.col(point), self._radius_m))
+            for rows, point in ((self._left, self._left_point), (self._right, self._right_point))
+        )
+        cells = materialized(right.groupBy("_home").count().dropna().where(F.col("count") > max_rows).select("_home"))
+        if cells.isEmpty():
+            return None
+        inside = materialized(lookup_join(right, cells, ["_home"], "left_semi").drop("_home"))
+        outside = lookup_join(right, cells, ["_home"], "left_anti").drop("_home")
+        nearby = rows_near(left, "_home", inside, self._right_point, self._radius_m)
+        return Crowds(inside, outside, materialized(nearby.drop("_home")))
+
+
+def join_cell(location: Column, radius_m: float) -> Column:
+    """The point's cell in a join at this radius. A table that is joined often can store it, for `rows_near`."""
+    return grid_cell(location, _cell_size(radius_m))
+
+
+def rows_near(rows: DataFrame, cell: str, others: DataFrame, other_point: str, radius_m: float) -> DataFrame:
+    """The `rows` whose `join_cell`, in the column `cell`, is in reach of one of `others`.
+
+    If the others are few, the rows are filtered without being shuffled.
+    """
+    reached = _with_cells_in_reach(others, F.col(other_point), _reach(radius_m), _degrees(_cell_size(radius_m)))
+    return lookup_join(rows, materialized(reached.select("_cell").distinct().toDF(cell)), [cell], "left_semi")
 
 
 def grid_cell(location: Column, cell_m: float) -> Column:

@@ -1,9 +1,10 @@
 """The k nearest neighbours within a radius."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinelink.operators.distance_join import distance_join, grid_cell
+from dinelink.operators.boxes import descend
+from dinelink.operators.distance_join import GridJoin, distance_join, grid_cell
 from dinelink.operators.frames import has_group_over, stacked
 from dinelink.operators.ranking import top_per_key
 from dinelink.operators.salting import lookup_join
@@ -12,6 +13,9 @@ from dinelink.sources.scratch import all_materialized, materialized
 # The first search is so narrow that no square as wide as its radius holds more targets than this.
 TARGETS_PER_SQUARE = 50
 
+# A wider search goes through boxes where one of its cells holds more targets than this.
+TARGETS_PER_CELL = 2000
+
 _GROWTH_PER_SEARCH = 8
 _NARROWEST_SEARCH_M = 0.01
 _MILLIMETRE = 0.001
@@ -30,14 +34,15 @@ def nearest_neighbours(
 
     Distances are compared to the millimetre, then the smaller `target_id` wins. Origins at one point are searched
     for once, and of the targets at one point only the `k` that can win take part. The search widens step by step
-    and a point leaves it as soon as it has its neighbours, so those in a crowd never meet the whole crowd.
+    and a point leaves it as soon as it has its neighbours, so those in a crowd never meet the whole crowd. Those
+    beside a crowd meet only the boxes of it that may hold one of their nearest.
     """
     contenders = top_per_key(targets.dropna(subset=target_point), [target_point], [target_id], k, "_rank")
     origins, targets = all_materialized(origins.dropna(subset=origin_point), contenders.drop("_rank"))
     nearest_first = [F.round(F.col("metres") * 1000), target_id]
 
     def search(points: DataFrame, reach_m: float) -> DataFrame:
-        pairs = distance_join(points, targets, origin_point, target_point, reach_m)
+        pairs = _contending_pairs(points, targets, origin_point, target_point, k, reach_m)
         return top_per_key(pairs, [origin_point], nearest_first, k, "neighbour_rank")
 
     unsettled, found = origins.select(origin_point).distinct(), []
@@ -46,8 +51,33 @@ def nearest_neighbours(
         clear_of_the_edge = F.col("metres") < reach_m - 2 * _MILLIMETRE
         settled = close.where((F.col("neighbour_rank") == k) & clear_of_the_edge).select(origin_point)
         found.append(close.join(settled, origin_point, "left_semi"))
-        unsettled = unsettled.join(settled, origin_point, "left_anti")
-    return lookup_join(origins, stacked([*found, search(unsettled, radius_m)]), [origin_point])
+        unsettled = materialized(unsettled.join(settled, origin_point, "left_anti"))
+        if unsettled.isEmpty():
+            break
+    else:
+        found.append(search(unsettled, radius_m))
+    return lookup_join(origins, stacked(found), [origin_point])
+
+
+def _contending_pairs(
+    points: DataFrame, targets: DataFrame, origin_point: str, target_point: str, k: int, reach_m: float
+) -> DataFrame:
+    """Pairs within `reach_m`, among them those of each point with its `k` nearest targets and all that tie."""
+    grid = GridJoin(points, targets, origin_point, target_point, reach_m)
+    crowds = grid.crowds(TARGETS_PER_CELL)
+    if crowds is None:
+        return grid.pairs()
+
+    def may_hold_a_winner(pairs: DataFrame) -> DataFrame:
+        """A box is out if all its points are further off than all those of a box with at least `k`."""
+        beaten_from = F.min(F.when(F.col("weight") >= k, F.col("furthest"))).over(Window.partitionBy(origin_point))
+        judged = pairs.withColumn("beaten", (F.col("nearest") > beaten_from + _MILLIMETRE).eqNullSafe(True))
+        return materialized(judged.where(~F.col("beaten")).select(origin_point, "box"))
+
+    sparse = distance_join(points, crowds.outside, origin_point, target_point, reach_m)
+    crowd = crowds.inside.select(target_point, F.lit(1), F.struct("*")).toDF("target", "weight", "row")
+    dense = descend(crowds.left_nearby, crowd, origin_point, reach_m, TARGETS_PER_SQUARE, may_hold_a_winner)
+    return sparse if dense is None else sparse.unionByName(dense.select(origin_point, "row.*", "metres"))
 
 
 def _narrower_searches(targets: DataFrame, target_point: str, radius_m: float) -> list[float]:

@@ -4,74 +4,46 @@ A crowd is summarised in boxes. A box that lies wholly inside a circle counts at
 dropped. Only the boxes on the circle's edge are opened, into smaller boxes and at last into points.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.functions.geo import EARTH_RADIUS_M, metres_between, point
-from dinelink.operators.distance_join import distance_join, find_crowds
-from dinelink.operators.frames import has_group_over, stacked
-from dinelink.operators.salting import salted_join
+from dinelink.operators.boxes import descend
+from dinelink.operators.distance_join import GridJoin, distance_join
+from dinelink.operators.frames import stacked
 from dinelink.sources.scratch import materialized
 
 # Up to this many points, comparing with each is cheaper than another level of boxes.
 POINTS_PER_BOX = 500
 
-# Boxes are a power of two in size, so that the smaller ones nest exactly. The finest are millimetres wide.
-_SPLITS_PER_LEVEL = 4
-_MAX_BOXES_PER_DEGREE = 2**26
-_FLOATING_POINT_SLACK_M = 1e-6
-
 
 def weights_in_reach(
-    origins: DataFrame, targets: DataFrame, origin_point: str, radius_m: float, by: Sequence[str] = ()
+    origins: DataFrame,
+    targets: DataFrame,
+    origin_point: str,
+    radius_m: float,
+    by: Sequence[str] = (),
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """For each of the distinct `origins` and each value of `by`, the `weight` of all targets within `radius_m`.
 
-    Targets have the columns `target` (a point), `weight` and `by`. An origin without a target in reach has no row.
+    Targets have the columns `target` (a point), `weight` and `by`, and count only for origins that agree with them
+    in the columns `on`. An origin without a target in reach has no row.
     """
-    crowds = find_crowds(origins, targets, origin_point, "target", radius_m, POINTS_PER_BOX)
-    parts = [distance_join(origins, crowds.outside if crowds else targets, origin_point, "target", radius_m)]
-    if crowds:
-        parts += _by_boxes(crowds.left_nearby, crowds.inside, origin_point, radius_m, by)
-    keys = [*origins.columns, *by]
-    return stacked(part.select(*keys, "weight") for part in parts).groupBy(*keys).agg(F.sum("weight").alias("weight"))
-
-
-def _by_boxes(
-    origins: DataFrame, targets: DataFrame, origin_point: str, radius_m: float, by: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Partial sums, one DataFrame per level of boxes and a last one for single points."""
-    metres, spread = metres_between(F.col(origin_point), F.col("target")), F.col("spread")
-    per_degree = 2.0 ** math.ceil(math.log2(2 / math.degrees(radius_m / EARTH_RADIUS_M)))
-    pairs = distance_join(origins, _boxes(targets, per_degree, by), origin_point, "target", 1.5 * radius_m)
-    while True:
-        on_the_edge = F.when(metres + spread > radius_m, F.col("box")).alias("parent")
-        sums = pairs.where(metres - spread <= radius_m).groupBy(*origins.columns, *by, on_the_edge)
-        sums = materialized(sums.agg(F.sum("weight").alias("weight")))
-        yield sums.where(F.col("parent").isNull())
-
-        to_open = sums.where(F.col("parent").isNotNull()).drop("weight")
-        contents = targets.withColumn("parent", _box_of(per_degree))
-        if per_degree > _MAX_BOXES_PER_DEGREE or not has_group_over(contents, F.col("parent"), POINTS_PER_BOX):
-            yield salted_join(to_open, contents, on=["parent", *by]).where(metres <= radius_m)
-            return
-        per_degree *= _SPLITS_PER_LEVEL
-        pairs = salted_join(to_open, _boxes(contents, per_degree, ["parent", *by]), on=["parent", *by])
-
-
-def _boxes(targets: DataFrame, per_degree: float, by: Sequence[str]) -> DataFrame:
-    """Per `box`: its `weight`, its middle as `target`, and a `spread` that none of its points is further off than."""
-    lon, lat = F.col("target.lon"), F.col("target.lat")
-    half_diagonal = F.hypot(F.max(lon) - F.min(lon), F.max(lat) - F.min(lat)) / 2
-    return targets.groupBy(*by, _box_of(per_degree).alias("box")).agg(
-        F.sum("weight").alias("weight"),
-        point((F.min(lon) + F.max(lon)) / 2, (F.min(lat) + F.max(lat)) / 2).alias("target"),
-        (F.radians(half_diagonal) * EARTH_RADIUS_M + _FLOATING_POINT_SLACK_M).alias("spread"),
-    )
-
-
-def _box_of(per_degree: float) -> Column:
-    return F.struct(*(F.floor(F.col("target")[axis] * per_degree).alias(axis) for axis in ("lon", "lat")))
+    keys, parts = [*origins.columns, *by], []
+
+    def on_the_edge(pairs: DataFrame) -> DataFrame:
+        open_box = F.when(F.col("furthest") > radius_m, F.col("box")).alias("box")
+        sums = materialized(pairs.groupBy(*keys, open_box).agg(F.sum("weight").alias("weight")))
+        parts.append(sums.where(F.col("box").isNull()))
+        return sums.where(F.col("box").isNotNull()).drop("weight")
+
+    grid = GridJoin(origins, targets, origin_point, "target", radius_m, on)
+    if crowds := grid.crowds(POINTS_PER_BOX):
+        parts.append(distance_join(origins, crowds.outside, origin_point, "target", radius_m, on))
+        last = descend(crowds.left_nearby, crowds.inside, origin_point, radius_m, POINTS_PER_BOX, on_the_edge, on, by)
+    else:
+        last = grid.pairs()
+    weights = stacked(part.select(*keys, "weight") for part in [*parts, last] if part is not None)
+    return weights.groupBy(*keys).agg(F.sum("weight").alias("weight"))

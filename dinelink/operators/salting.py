@@ -1,11 +1,12 @@
 """Equi-joins that split hot keys over many tasks.
 
 Spark's adaptive skew handling passes over the right side of an outer join, over a side that was just aggregated
-on the key, and over keys that are few in bytes but many in pairs. These joins count the keys first instead.
+on the key, and over keys that are few in bytes but many in pairs. These joins count the keys first instead, and go
+by the rows that a key will give, whatever the size or the layout of the input.
 
-The rows of a hot key are cut into slices on each side where it is hot. Every row keeps its own slice number and
-is copied to each slice number of the other sides, so that any combination of rows meets exactly once. Other keys
-have one slice and cost no copies.
+The rows of a hot key are dealt into slices on each side where it is hot. Every row keeps its own slice number and
+is copied to each slice number of the other sides, so that any combination of rows meets exactly once. The other
+keys are joined plainly.
 """
 
 import math
@@ -15,43 +16,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.sources.sizes import input_bytes, will_be_broadcast
+from dinelink.operators.frames import stacked
+from dinelink.session import shuffle_tasks
+from dinelink.sources.scratch import materialized
+from dinelink.sources.sizes import will_be_broadcast
 
-# Session settings: about how many joined rows one slice should give, and the size of the input files below which
-# counting keys costs more than any skew could.
+# A session setting: about how many joined rows one slice should give.
 ROWS_PER_SLICE = "spark.dinelink.salting.rowsPerSlice"
-MIN_INPUT_BYTES = "spark.dinelink.salting.minInputBytes"
-_DEFAULTS = {ROWS_PER_SLICE: 50_000, MIN_INPUT_BYTES: 8 * 1024 * 1024}
+_DEFAULT_ROWS_PER_SLICE = 50_000
 
-MAX_SLICES = 2048
-_SMALL_JOIN_TASKS = 8
+# So many hot keys, those with the most rows, are broadcast. Any others are told apart by a shuffled join, which
+# they can't skew, as each has less than this fraction of the rows.
+BROADCAST_HOT_KEYS = 50_000
 
-# The list of hot keys is broadcast, so its length is bounded. Cooler keys are joined without being split.
-MAX_HOT_KEYS = 50_000
+# Slices are hashed to tasks. This many per task fill them evenly; more would only add copies.
+_SLICES_PER_TASK = 8
 
 
 def salted_join(left: DataFrame, *others: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `left` with each of `others` ('inner' or 'left'), where a key may be hot on any side.
-
-    Each side is shuffled once, however many there are.
-    """
+    """Join `left` with each of `others` ('inner' or 'left'), where a key may be hot on any side."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
-    sides = [left, *others]
-    if _too_small_to_split(sides):
-        return _small_join(left, others, on, how)
-    slice_columns = [f"_slice_{number}" for number in range(len(sides))]
-    hot_keys = _hot_keys(sides, on)
-
-    joined = _sliced(left, 0, on, hot_keys, slice_columns)
-    for number, other in enumerate(others, start=1):
-        sliced = _sliced(other, number, on, hot_keys, slice_columns).drop("_slices")
-        joined = joined.join(sliced.withColumn("_found", F.lit(True)), [*on, *slice_columns], how)
-        if how == "left":
-            # A key that was split on this side has partners there, so an empty slice is not a miss.
-            joined = joined.where(F.col("_found").isNotNull() | (F.col("_slices")[number] == 1))
-        joined = joined.drop("_found")
-    return joined.drop("_slices", *slice_columns)
+    return KeyCounts([left, *others], on).join(how)
 
 
 def lookup_join(
@@ -64,13 +50,17 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    counted = rows if key_source is None else key_source
-    if _too_small_to_split([counted]) or (_too_small_to_split([table]) and will_be_broadcast(table)):
+    if will_be_broadcast(table):
         return rows.join(table, list(on), how)
-    hot_keys = _hot_keys([counted], on)
-    split = _sliced(rows, 0, on, hot_keys, ["_slice"])
-    copied = _sliced(table, None, on, hot_keys, ["_slice"]).drop("_slices")
-    return split.join(copied, [*on, "_slice"], how).drop("_slices", "_slice")
+    counts = KeyCounts([rows if key_source is None else key_source], on)
+    if not counts.has_hot_keys:
+        return rows.join(table, list(on), how)
+
+    cold_rows, hot_rows = counts.split(rows, own_side=0)
+    _, hot_table = counts.split(table, own_side=None)
+    hot = hot_rows.join(hot_table.drop("_slices"), counts.sliced_key, how)
+    cold = cold_rows.join(table, list(on), how)
+    return cold.union(hot.select(*cold.columns))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -79,62 +69,87 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, groups, keys, "left")
 
 
-def _small_join(left: DataFrame, others: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
-    """Spark will broadcast one side. Few rows can still give many pairs, so whichever it streams is spread out."""
-    joined = left.repartition(_SMALL_JOIN_TASKS)
-    for other in others:
-        joined = joined.join(other.repartition(_SMALL_JOIN_TASKS) if how == "inner" else other, list(on), how)
-    return joined
-
-
-def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that give the most joined rows, each with its number of slices on every side.
-
-    The larger side is cut first, and a side is never cut finer than the square root of a slice, which keeps the
-    copies few. Null keys have no partners, so they count only on the left, where an outer join keeps them.
-    """
-    rows_per_slice = _setting(sides[0], ROWS_PER_SLICE)
-    keys = [
-        side.select(F.xxhash64(*on).alias("_key_hash"), F.lit(number).alias("side"))
-        for number, side in enumerate([sides[0], *(side.dropna(subset=list(on)) for side in sides[1:])])
-    ]
-    sizes = [F.greatest(F.count_if(F.col("side") == number), F.lit(1.0)) for number in range(len(sides))]
-    joined_rows = math.prod(sizes)
-    slices = [F.least(joined_rows / rows_per_slice, size / rows_per_slice**0.5, F.lit(MAX_SLICES)) for size in sizes]
-    return (
-        reduce(DataFrame.union, keys)
-        .groupBy("_key_hash")
-        .agg(F.array(*map(F.ceil, slices)).cast("array<int>").alias("_slices"), joined_rows.alias("joined_rows"))
-        .where(F.col("joined_rows") > rows_per_slice)
-        .orderBy(F.desc("joined_rows"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .drop("joined_rows")
-    )
-
-
-def _sliced(
-    rows: DataFrame, own_side: int | None, on: Sequence[str], hot_keys: DataFrame, slice_columns: Sequence[str]
-) -> DataFrame:
-    """Give each row a slice on its own side and copy it to every slice of the other sides.
-
-    The slice follows from the input partition. That spreads even identical rows, and unlike a random number it
-    comes out the same when a lost task is computed again.
-    """
-    unsplit = F.array_repeat(F.lit(1), len(slice_columns))
-    rows = rows.join(F.broadcast(hot_keys), F.xxhash64(*on) == F.col("_key_hash"), "left")
-    rows = rows.withColumn("_slices", F.coalesce("_slices", unsplit)).drop("_key_hash")
-    for number, name in enumerate(slice_columns):
-        count = F.col("_slices")[number]
-        if number == own_side:
-            rows = rows.withColumn(name, F.pmod(F.spark_partition_id(), count))
-        else:
-            rows = rows.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
-    return rows
-
-
-def _too_small_to_split(sides: Sequence[DataFrame]) -> bool:
-    return sum(map(input_bytes, sides)) < _setting(sides[0], MIN_INPUT_BYTES)
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+class KeyCounts:
+    """The hot keys among the sides of a join. Making one runs a job that reads only the keys."""
+
+    def __init__(self, sides: Sequence[DataFrame], on: Sequence[str]):
+        self._sides, self._on = sides, list(on)
+        self._tasks = shuffle_tasks(sides[0])
+        self._slice_columns = [f"_slice_{number}" for number in range(len(sides))]
+        self.sliced_key = [*on, *self._slice_columns]
+
+        hot_keys = self._hot_keys()
+        hottest = hot_keys.orderBy(F.desc("rows"), "_key_hash").limit(BROADCAST_HOT_KEYS).drop("rows").toArrow()
+        self.has_hot_keys = hottest.num_rows > 0
+        self._most_slices = [max(of_side) for of_side in zip(*hottest["_slices"].to_pylist())]
+        self._lists = [F.broadcast(sides[0].sparkSession.createDataFrame(hottest))] if self.has_hot_keys else []
+        if hottest.num_rows == BROADCAST_HOT_KEYS:
+            self._lists.append(materialized(hot_keys.drop("rows")))
+            most = [F.max(F.col("_slices")[number]) for number in range(len(sides))]
+            self._most_slices = list(self._lists[-1].agg(*most).first())
+
+    def join(self, how: str = "inner") -> DataFrame:
+        """The first side joined with each of the others.
+
+        A few bytes can give many pairs, so the number of tasks is fixed rather than left to adaptive execution.
+        """
+        if not self.has_hot_keys:
+            return self._join_cold(self._sides, how)
+        cold_sides, (hot, *others) = zip(*(self.split(side, number) for number, side in enumerate(self._sides)))
+        for number, other in enumerate(others, start=1):
+            hot = hot.join(other.drop("_slices").withColumn("_found", F.lit(True)), self.sliced_key, how)
+            if how == "left":
+                # A key that was split on this side has partners there, so an empty slice is not a miss.
+                hot = hot.where(F.col("_found").isNotNull() | (F.col("_slices")[number] == 1))
+            hot = hot.drop("_found")
+        cold = self._join_cold(cold_sides, how)
+        return cold.union(hot.select(*cold.columns))
+
+    def split(self, rows: DataFrame, own_side: int | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of cold keys, and those of hot keys with a slice of their own side and every slice of the others.
+
+        Hot rows are dealt out in turn. That spreads even identical rows from one file, and Spark sorts them before
+        dealing, so unlike a random number the slice comes out the same when a lost task is computed again.
+        """
+        listed, parts = F.xxhash64(*self._on) == F.col("_key_hash"), []
+        for keys in self._lists:
+            parts.append(rows.join(keys, listed).drop("_key_hash"))
+            rows = rows.join(keys, listed, "left_anti")
+
+        hot = stacked(parts)
+        if own_side is not None:
+            hands = self._most_slices[own_side]
+            own_slice = F.pmod(F.spark_partition_id(), F.col("_slices")[own_side])
+            hot = (hot.repartition(hands) if hands > 1 else hot).withColumn(self._slice_columns[own_side], own_slice)
+        for number, name in enumerate(self._slice_columns):
+            if number != own_side:
+                hot = hot.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("_slices")[number] - 1)))
+        return rows, hot.repartition(self._tasks, *self.sliced_key)
+
+    def _join_cold(self, sides: Sequence[DataFrame], how: str) -> DataFrame:
+        spread = [side.repartition(self._tasks, *self._on) for side in sides]
+        return reduce(lambda joined, other: joined.join(other, self._on, how), spread)
+
+    def _hot_keys(self) -> DataFrame:
+        """The hashes of the keys that give more joined rows than a slice should, with their slices on every side.
+
+        A side is never cut finer than the square root of a slice, which keeps the copies few. Null keys have no
+        partners, so they count only on the left, where an outer join keeps them.
+        """
+        first, *others = self._sides
+        rows_per_slice = int(first.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+        keys = [
+            side.select(F.xxhash64(*self._on).alias("_key_hash"), F.lit(number).alias("side"))
+            for number, side in enumerate([first, *(other.dropna(subset=self._on) for other in others)])
+        ]
+        sizes = [F.greatest(F.count_if(F.col("side") == number), F.lit(1.0)) for number in range(len(keys))]
+        joined_rows, useful = math.prod(sizes), F.lit(self._tasks * _SLICES_PER_TASK)
+        slices = [F.ceil(F.least(joined_rows / rows_per_slice, size / rows_per_slice**0.5, useful)) for size in sizes]
+        return (
+            reduce(DataFrame.union, keys)
+            .groupBy("_key_hash")
+            .agg(F.array(*slices).cast("array<int>").alias("_slices"), joined_rows.alias("pairs"), F.count("*"))
+            .where(F.col("pairs") > rows_per_slice)
+            .drop("pairs")
+            .toDF("_key_hash", "_slices", "rows")
+        )

@@ -215,16 +215,18 @@ def suspect_points(
 def _outcomes(inspections: DataFrame, venues: DataFrame, rule: MatchRule, columns: Sequence[str]) -> DataFrame:
     """The number of `inspection_rows` per name, siret, point and `columns`, and if they are near a venue and matched.
 
-    Each inspection is counted once on its own, without a verdict, and is joined by the verdicts on its pairs.
+    Inspections that agree in all of those are paired as one. Their count stands in a row without a verdict, which
+    is joined by the verdicts on their pairs.
     """
     keys = list(dict.fromkeys([*INSPECTION_SIDE, *columns]))
     own_names = [F.col(INSPECTION_SIDE.get(name, name)).alias(name) for name in keys]
-    verdicts = weighted_pairs(inspections, venues, rule.radius_m).select(*own_names, rule.accepts().alias("accepted"))
+    counted = materialized(inspections.groupBy(*keys).agg(F.count("*").alias("inspection_rows")))
+    verdicts = weighted_pairs(counted, venues, rule.radius_m).select(*own_names, rule.accepts().alias("accepted"))
     return (
-        stacked([verdicts, inspections.select(*keys)])
+        stacked([verdicts, counted])
         .groupBy(*keys)
         .agg(
-            F.count_if(F.isnull("accepted")).alias("inspection_rows"),
+            F.sum("inspection_rows").alias("inspection_rows"),
             (F.count("accepted") > 0).alias("near_venue"),
             (F.count_if("accepted") > 0).alias("matched"),
         )

@@ -7,8 +7,8 @@ the matches to work out again are those at a changed venue point, or at one in r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.operators.distance_join import distance_join
 from dinelink.operators.merging import row_changes
+from dinelink.operators.range_sum import weights_in_reach
 from dinelink.operators.salting import lookup_join
 from dinelink.plans.matching import (
     MART_RULE,
@@ -40,7 +40,7 @@ def match_changes(
 
     near_a_change = _within_reach(venue_points, inspection_points.where("changed"), rule.radius_m)
     affected = materialized(near_a_change.union(venue_points.where("changed").drop("changed")).distinct())
-    needed = materialized(_within_reach(inspection_points, affected, rule.radius_m).distinct())
+    needed = materialized(_within_reach(inspection_points, affected, rule.radius_m))
 
     inspections, venues = all_materialized(
         lookup_join(inspections, needed, ["geores"], "left_semi"),
@@ -60,6 +60,7 @@ def _compared_by_point(old: DataFrame, new: DataFrame, point: str) -> DataFrame:
 
 
 def _within_reach(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
-    """The `points` that lie within `radius_m` of one of `others`, with repeats. Both have the point first."""
-    point, other = points.columns[0], others.columns[0]
-    return distance_join(points.select(point), others.select(other), point, other, radius_m).select(point)
+    """Those of the distinct `points` that lie within `radius_m` of one of `others`. Both have the point first."""
+    point = points.columns[0]
+    targets = others.select(others.columns[0], F.lit(1)).toDF("target", "weight")
+    return weights_in_reach(points.select(point), targets, point, radius_m).select(point)

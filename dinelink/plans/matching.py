@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dinelink.functions.hygiene import GRADE
 from dinelink.functions.text import clean_name, edit_distance, full_address, within_edits
 from dinelink.functions.wkb import point_to_wkb
-from dinelink.operators.distance_join import distance_join, find_crowds
+from dinelink.operators.distance_join import GridJoin
 from dinelink.operators.ranking import Desc, first_per_key, sortable_row
 from dinelink.operators.salting import salted_join
 from dinelink.session import built_once
@@ -41,6 +41,7 @@ INSPECTION_SIDE = {
     "geores": "geo_alimconfiance",
 }
 VENUE_SIDE = {"name": "osm_name", "clean_name": "osm_clean_name", "siret": "osm_siret", "meta_geo_point": "geo_osm"}
+PAIRED_VENUE_COLUMNS = (*VENUE_SIDE, "type", "stars", "meta_osm_id")
 
 # Even a food court puts far fewer venues than this into one cell of the distance join.
 CROWDED_VENUES = 200
@@ -78,24 +79,36 @@ class MatchRule:
 MART_RULE = MatchRule()
 
 
+def inspection_model() -> tuple[Column, dict[str, Column]]:
+    """Which staged inspections are those of restaurants, and the columns that are added to them."""
+    added = {"clean_name": clean_name("app_libelle_etablissement"), "full_address": _full_address()}
+    return F.col("filtre") == RESTAURANT_CATEGORY, added
+
+
+def venue_model() -> tuple[Column, dict[str, Column]]:
+    """Which staged venues are restaurants, and the columns that are added to them."""
+    return F.col("type").isin(*RESTAURANT_TYPES), {"clean_name": clean_name("name")}
+
+
 def restaurant_inspections(staged_inspections: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """The distinct inspections of restaurants, with a clean name and a full address.
 
     Where repeats can't change a result, `keep_repeats` saves reading and shuffling all columns to find them.
     """
-    rows = staged_inspections.where(F.col("filtre") == RESTAURANT_CATEGORY)
-    added = {"clean_name": clean_name("app_libelle_etablissement"), "full_address": _full_address()}
+    is_restaurant, added = inspection_model()
+    rows = staged_inspections.where(is_restaurant)
     return (rows if keep_repeats else rows.distinct()).withColumns(added)
 
 
 def restaurant_venues(staged_venues: DataFrame) -> DataFrame:
     """The restaurants and fast food venues, repeats included, with a clean name."""
-    return staged_venues.where(F.col("type").isin(*RESTAURANT_TYPES)).withColumn("clean_name", clean_name("name"))
+    is_restaurant, added = venue_model()
+    return staged_venues.where(is_restaurant).withColumns(added)
 
 
 def nearby_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float = MART_RULE.radius_m) -> DataFrame:
     """Every restaurant inspection with every restaurant venue within `radius_m`, whatever their names."""
-    return _paired(inspections, venues, radius_m).withColumns(_derived_columns()).select(*PAIR_COLUMNS)
+    return _paired(inspections, venues, radius_m).withColumns(derived_columns()).select(*PAIR_COLUMNS)
 
 
 def weighted_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float = MART_RULE.radius_m) -> DataFrame:
@@ -146,7 +159,7 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     return (
         groups.where(F.col("latest").isNotNull())
         .select(*_RESTAURANT, *(f"latest.{name}" for name in details), "nb_inspections", "visits")
-        .withColumns({**_derived_columns(), "inspections_dict": history})
+        .withColumns({**derived_columns(), "inspections_dict": history})
         .select(*MATCH_COLUMNS)
     )
 
@@ -157,37 +170,47 @@ def _pairs_for_history(inspections: DataFrame, venues: DataFrame, rule: MatchRul
     Usually an inspection has a few venues in reach, and taking all its pairs is cheapest. Where venues are
     crowded, nearly all of those would be shuffled for nothing.
     """
-    crowds = find_crowds(inspections, venues, "geores", "meta_geo_point", rule.radius_m, CROWDED_VENUES)
+    left, right = _sides(inspections, _counted(venues))
+    grid = _on_grid(left, right, rule.radius_m)
+    crowds = grid.crowds(CROWDED_VENUES)
     if crowds is None:
-        return weighted_pairs(inspections, venues, rule.radius_m)
-    usual = weighted_pairs(inspections, crowds.outside, rule.radius_m)
+        return grid.pairs()
+    usual = _on_grid(left, crowds.outside, rule.radius_m).pairs()
     return usual.union(_pairs_of_accepted_groups(crowds.left_nearby, crowds.inside, rule).select(*usual.columns))
 
 
-def _pairs_of_accepted_groups(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
-    """Find the groups with an accepted pair, then all their pairs by a join that has the name in its key."""
+def _pairs_of_accepted_groups(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+    """Find the groups with an accepted pair, then all their pairs by a join that has the name in its key.
+
+    The verdict depends only on name, siret and point, so the inspections that share those are judged as one.
+    """
     # Join keys are wrapped in structs, in which a missing name equals a missing name.
-    venue, inspected = F.struct("meta_geo_point", "name"), F.struct("app_libelle_etablissement")
-    source_names = {paired: own for side in (VENUE_SIDE, INSPECTION_SIDE) for own, paired in side.items()}
-    groups = accepted_pairs(inspections, venues, rule).select(*_RESTAURANT).withColumnsRenamed(source_names)
-    groups = materialized(groups.select(venue.alias("venue"), inspected.alias("inspected")).distinct())
-    named_venues = materialized(salted_join(_counted(venues).withColumn("venue", venue), groups, on=["venue"]))
-    return _paired(inspections.withColumn("inspected", inspected), named_venues, rule.radius_m, on=["inspected"])
+    venue, inspected = F.struct("geo_osm", "osm_name"), F.struct("alimconfiance_name")
+    judged = (left.select(*INSPECTION_SIDE.values()).distinct(), right.select(*VENUE_SIDE.values()).distinct())
+    accepted = _on_grid(*judged, rule.radius_m).pairs().where(rule.accepts())
+    groups = materialized(accepted.select(venue.alias("venue"), inspected.alias("inspected")).distinct())
+    named_venues = materialized(salted_join(right.withColumn("venue", venue), groups, on=["venue"]))
+    return _on_grid(left.withColumn("inspected", inspected), named_venues, rule.radius_m, ["inspected"]).pairs()
 
 
 def _counted(venues: DataFrame) -> DataFrame:
-    counted = venues.groupBy(*VENUE_SIDE, "type", "stars", "meta_osm_id").agg(F.count("*").alias("venue_copies"))
-    # Always true. It keeps the count in the branch that looks for hot cells, so both branches share one shuffle.
-    return counted.where(F.col("venue_copies") > 0)
+    return venues.groupBy(*PAIRED_VENUE_COLUMNS).agg(F.count("*").alias("venue_copies"))
+
+
+def _paired(inspections: DataFrame, venues: DataFrame, radius_m: float) -> DataFrame:
+    return _on_grid(*_sides(inspections, venues), radius_m).pairs()
+
+
+def _sides(inspections: DataFrame, venues: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return inspections.withColumnsRenamed(INSPECTION_SIDE), venues.withColumnsRenamed(VENUE_SIDE)
 
 
-def _paired(inspections: DataFrame, venues: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
-    left, right = inspections.withColumnsRenamed(INSPECTION_SIDE), venues.withColumnsRenamed(VENUE_SIDE)
-    return distance_join(left, right, "geo_alimconfiance", "geo_osm", radius_m, on)
+def _on_grid(left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = ()) -> GridJoin:
+    return GridJoin(left, right, "geo_alimconfiance", "geo_osm", radius_m, on)
 
 
 @built_once
-def _derived_columns() -> Mapping[str, Column]:
+def derived_columns() -> Mapping[str, Column]:
     """Published columns that follow from the others. They are added last, to keep them out of the shuffles."""
     return {
         "geopandas_osm": point_to_wkb(F.col("geo_osm")),
@@ -200,7 +223,7 @@ def _derived_columns() -> Mapping[str, Column]:
 def _detail_columns() -> list[str]:
     """The source columns that can differ between the pairs of a group, in the order in which they rank them."""
     ranked = dict.fromkeys(["date_inspection", "meta_osm_id", "alimconfiance_siret", *PAIR_COLUMNS])
-    return [name for name in ranked if name not in _RESTAURANT and name not in _derived_columns()]
+    return [name for name in ranked if name not in _RESTAURANT and name not in derived_columns()]
 
 
 def _full_address() -> Column:

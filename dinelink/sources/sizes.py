@@ -3,12 +3,6 @@
 from pyspark.sql import DataFrame
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that `rows` are computed from. Spark reports a source of unknown size as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(number).computeStats().sizeInBytes())) for number in range(sources.size()))
-
-
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's broadcast threshold, so that a join with them shuffles nothing."""
     execution = rows._jdf.queryExecution()

@@ -47,5 +47,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Makes the joins treat a handful of rows as they would treat millions."""
-    with session_settings(spark, {salting.MIN_INPUT_BYTES: "0", salting.ROWS_PER_SLICE: "9"}):
+    with session_settings(spark, {salting.ROWS_PER_SLICE: "9"}):
         yield

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from dinelink.operators import range_sum
+from dinelink.operators import nearest, range_sum, salting
 from dinelink.operators.as_of_join import as_of_join
 from dinelink.operators.distance_join import distance_join, grid_cell
 from dinelink.operators.nearest import nearest_neighbours
@@ -16,6 +16,7 @@ from dinelink.operators.ranking import Desc
 from dinelink.operators.salting import lookup_join, salted_join, with_group_totals
 from dinelink.operators.trigram_join import trigram_join
 from tests.support.comparing import tuples
+from tests.support.plans import rows_per_task
 from tests.support.rows import HERE, frame, metres_apart, moved
 from tests.support.sessions import session_settings
 
@@ -23,6 +24,13 @@ POINT = "struct<lon: double, lat: double>"
 DIFFICULT_PLACES = [HERE, (0.0, 90.0), (77.0, -89.9995), (180.0, -16.8), (-180.0, 89.999), (0.0, 0.0)]
 
 
+@pytest.fixture
+def small_slices(spark):
+    """Makes a few hundred points count as a crowd."""
+    with session_settings(spark, {salting.ROWS_PER_SLICE: "400"}):
+        yield
+
+
 def keyed(spark, name, keys):
     """Rows with these keys, many of them identical."""
     return frame(spark, f"key long, {name} long", [(key, number % 2) for number, key in enumerate(keys)])
@@ -48,7 +56,19 @@ def test_salted_join_equals_a_plain_join(spark, tiny_slices, how):
 def test_lookup_join_equals_a_plain_join(spark, tiny_slices, how):
     rows = keyed(spark, "a", [1, 2, None] * 40 + [3, 4])
     table = keyed(spark, "b", [1, 1, 3, 5, None])
-    assert tuples(lookup_join(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
+    expected = tuples(rows.join(table, "key", how))
+    assert tuples(lookup_join(rows, table, ["key"], how)) == expected
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert tuples(lookup_join(rows, table, ["key"], how)) == expected
+
+
+def test_hot_keys_beyond_the_broadcast_ones_are_split_too(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(salting, "BROADCAST_HOT_KEYS", 1)
+    left = keyed(spark, "a", [1] * 900 + [2] * 300 + [3]).coalesce(1)
+    right = keyed(spark, "b", [1, 3] + [2] * 30).coalesce(1)
+    joined = salted_join(left, right, on=["key"])
+    assert tuples(joined) == tuples(left.join(right, "key"))
+    assert max(rows_per_task(joined)) < 9000 / 3
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, tiny_slices):
@@ -95,7 +115,7 @@ def test_no_cell_is_more_than_twice_its_height_across(spark):
         assert max(metres_apart(p, q) for p in members for q in members) <= 40
 
 
-def test_weights_in_reach_of_crowds_of_every_density(spark, monkeypatch):
+def test_weights_in_reach_of_crowds_of_every_density(spark, small_slices, monkeypatch):
     monkeypatch.setattr(range_sum, "POINTS_PER_BOX", 12)
     chance = random.Random(7)
     origins = scattered(chance, 150, 90)
@@ -116,8 +136,9 @@ def test_weights_in_reach_of_crowds_of_every_density(spark, monkeypatch):
     assert tuples(summed, "origin", "kind", "weight") == sorted((*key, weight) for key, weight in expected.items())
 
 
-@pytest.mark.parametrize("crowd", [0, 900])
-def test_nearest_neighbours(spark, crowd):
+@pytest.mark.parametrize("crowd, targets_per_cell", [(0, 2000), (900, 2000), (900, 100)])
+def test_nearest_neighbours(spark, small_slices, monkeypatch, crowd, targets_per_cell):
+    monkeypatch.setattr(nearest, "TARGETS_PER_CELL", targets_per_cell)
     chance = random.Random(4)
     origins = scattered(chance, 120, 900) + scattered(chance, 40, 9)
     targets = scattered(chance, 40, 900) + scattered(chance, 30, 60) + scattered(chance, crowd, 5)

@@ -24,7 +24,7 @@ def folder(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory
     if request.param != "awkward":
         yield request.getfixturevalue("test_data") / request.param
         return
-    with session_settings(spark, {salting.MIN_INPUT_BYTES: "0", salting.ROWS_PER_SLICE: "25"}):
+    with session_settings(spark, {salting.ROWS_PER_SLICE: "25"}):
         yield Path(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)))
 
 
