@@ -16,7 +16,7 @@ from dinelink.functions.requests import location_search_query
 from dinelink.jobs.build import Findings, build_models
 from dinelink.jobs.logs import append_calls, appended_by, call_range, log_table, store_documents
 from dinelink.operators.ranking import first_per_key
-from dinelink.plans.candidates import google_candidates, google_search_text, tripadvisor_candidates
+from dinelink.plans.candidates import MartParts, google_candidates, google_search_text, tripadvisor_candidates
 from dinelink.plans.logs import detail_requests, details_following, usable_calls
 from dinelink.sources.scratch import materialized
 from dinelink.sources.services import ServiceClient
@@ -31,7 +31,7 @@ def enrich_with_google(
 ) -> Findings:
     """Extend the Google log with the answers for this run's candidates."""
 
-    def choose(mart: DataFrame, log: DataFrame) -> DataFrame:
+    def choose(mart: MartParts, log: DataFrame) -> DataFrame:
         return google_candidates(mart, log, run_date, quota).withColumn("question", google_search_text())
 
     run = f"google-{run_date}"
@@ -56,7 +56,7 @@ def enrich_with_tripadvisor(
     leave a venue with the rating of another.
     """
 
-    def choose(mart: DataFrame, log: DataFrame) -> DataFrame:
+    def choose(mart: MartParts, log: DataFrame) -> DataFrame:
         question = location_search_query("osm_name", F.col("latitude"), F.col("longitude"))
         return tripadvisor_candidates(mart, log, run_date, quota).withColumn("question", question)
 
@@ -81,13 +81,14 @@ def enrich_with_tripadvisor(
 
 
 def _candidates_of_run(
-    warehouse: Warehouse, name: str, run: str, endpoint: Endpoint, choose: Callable[[DataFrame, DataFrame], DataFrame]
+    warehouse: Warehouse, name: str, run: str, endpoint: Endpoint, choose: Callable[[MartParts, DataFrame], DataFrame]
 ) -> DataFrame:
     """Choose candidates once per run. A restart must not choose again, as its own answers would change the choice."""
     table = warehouse.table("mart", name)
     if table.current().notes.get("run") != run:
         build_models(warehouse)
-        mart = warehouse.table("mart", "restaurants").read()
+        parts = [("mart", "matches"), ("staging", "google_ratings"), ("staging", "tripadvisor_ratings")]
+        mart = MartParts(*(warehouse.table(*part).read() for part in parts))
         table.replace(choose(mart, log_table(warehouse, endpoint).read()), {"run": run})
     return table.read()
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_SEARCH
 from dinelink.functions.requests import clean_search_text, location_search_query, rounded_coordinate, search_text
 from dinelink.operators.ranking import lowest_ranks, numbered
+from dinelink.operators.salting import salted_join
+from dinelink.plans.mart import mart_sizes
+from dinelink.sources.scratch import materialized
 
 GOOGLE_CANDIDATE_COLUMNS = """
     osm_name geo_osm alimconfiance_name geo_alimconfiance meta_osm_id adresse_2_ua code_postal com_name
@@ -16,42 +20,57 @@ GOOGLE_CANDIDATE_COLUMNS = """
 
 GOOGLE_SEARCH_PARTS = ("osm_name", "adresse_2_ua", "code_postal", "com_name")
 
-# There are never more ranked venues than the quota; up to this many are broadcast, so the mart is not shuffled.
+# There are never more ranked venues than the quota; up to this many are broadcast, so no other table is shuffled.
 _MAX_BROADCAST_RANKS = 1_000_000
 
 
+class MartParts(NamedTuple):
+    """What the mart is multiplied out from. Of the two logs, or their staged forms, only the venue ids are read."""
+
+    matches: DataFrame
+    google_log: DataFrame
+    details_log: DataFrame
+
+
 def fetched_this_month(log: DataFrame, run_date: date) -> DataFrame:
     """The distinct venues with a logged answer from the first day of the month of `run_date` on."""
     recent = log.where(F.col("created_at").cast("date") >= run_date.replace(day=1))
     return recent.select("meta_osm_id").distinct()
 
 
-def quota_candidates(mart: DataFrame, log: DataFrame, run_date: date, quota: int) -> DataFrame:
+def quota_candidates(mart: MartParts, log: DataFrame, run_date: date, quota: int) -> DataFrame:
     """The mart rows of venues not yet fetched this month whose `ranking` by id fits into the remaining quota.
 
     Every mart row uses quota, and all rows of the last venue come along even beyond it. Rows without an id can't
     be told from fetched ones, so they count only while nothing has been fetched.
+
+    Venues are ranked on their counted mart rows, and only the rows of the chosen ones are made, without ratings.
     """
     fetched = fetched_this_month(log, run_date)
     used = fetched.count()
-    waiting = mart.groupBy("meta_osm_id").count()
+    waiting = mart_sizes(*mart).select("meta_osm_id", F.col("mart_rows").alias("count"))
     if used:
         waiting = waiting.where(F.col("meta_osm_id").isNotNull()).join(fetched, "meta_osm_id", "left_anti")
-    ranks = lowest_ranks(waiting, "meta_osm_id", max(quota - used, 0), "ranking").toDF("ranked_id", "ranking")
+    ranks = lowest_ranks(waiting, "meta_osm_id", max(quota - used, 0), "ranking")
+    ranks = materialized(ranks.toDF("ranked_id", "ranking"))
     if quota <= _MAX_BROADCAST_RANKS:
         ranks = F.broadcast(ranks)
-    return mart.join(ranks, F.col("meta_osm_id").eqNullSafe(F.col("ranked_id"))).drop("ranked_id")
+
+    is_chosen = F.col("meta_osm_id").eqNullSafe(F.col("ranked_id"))
+    answers = [rows.select("meta_osm_id").join(ranks, is_chosen, "left_semi") for rows in mart[1:]]
+    rows = salted_join(mart.matches.join(ranks, is_chosen), *answers, on=["meta_osm_id"], how="left")
+    return rows.select(*mart.matches.columns, "ranking")
 
 
 def google_candidates(
-    mart: DataFrame, google_log: DataFrame, run_date: date, quota: int = GOOGLE_SEARCH.monthly_quota
+    mart: MartParts, google_log: DataFrame, run_date: date, quota: int = GOOGLE_SEARCH.monthly_quota
 ) -> DataFrame:
     """The mart rows to look up next on Google."""
-    return quota_candidates(mart.select(*GOOGLE_CANDIDATE_COLUMNS), google_log, run_date, quota)
+    return quota_candidates(mart, google_log, run_date, quota).select(*GOOGLE_CANDIDATE_COLUMNS, "ranking")
 
 
 def tripadvisor_candidates(
-    mart: DataFrame, search_log: DataFrame, run_date: date, quota: int = TRIPADVISOR_SEARCH.monthly_quota
+    mart: MartParts, search_log: DataFrame, run_date: date, quota: int = TRIPADVISOR_SEARCH.monthly_quota
 ) -> DataFrame:
     """The mart rows to look up next on Tripadvisor, with the coordinates as they are sent."""
     return quota_candidates(mart, search_log, run_date, quota).select(

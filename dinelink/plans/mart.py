@@ -34,18 +34,23 @@ def mart_with_latest_ratings(matches: DataFrame, google_log: DataFrame, details_
     return lookup_join(matches, ratings, ["meta_osm_id"], "left").select(*matches.columns, *RATING_COLUMNS)
 
 
-def mart_fan_out(matches: DataFrame, google_log: DataFrame, details_log: DataFrame) -> DataFrame:
-    """How many mart rows each venue has and why, worked out from counts without building those rows."""
+def mart_sizes(matches: DataFrame, google_log: DataFrame, details_log: DataFrame) -> DataFrame:
+    """How many `mart_rows` each venue has and why, worked out from counts without building those rows."""
 
     def rows_per_venue(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("meta_osm_id").agg(F.count("*").alias(name))
 
     mart_rows = F.col("matches") * F.greatest("google_rows", F.lit(1)) * F.greatest("tripadvisor_rows", F.lit(1))
-    counts = materialized(
+    return (
         rows_per_venue(matches, "matches")
         .join(rows_per_venue(google_log, "google_rows"), "meta_osm_id", "left")
         .join(rows_per_venue(details_log, "tripadvisor_rows"), "meta_osm_id", "left")
         .fillna(0, ["google_rows", "tripadvisor_rows"])
         .withColumn("mart_rows", mart_rows)
     )
+
+
+def mart_fan_out(matches: DataFrame, google_log: DataFrame, details_log: DataFrame) -> DataFrame:
+    """The `mart_sizes`, each with its share of the whole mart."""
+    counts = materialized(mart_sizes(matches, google_log, details_log))
     return counts.withColumn("mart_share", F.col("mart_rows") / counts.agg(F.sum("mart_rows")).scalar())

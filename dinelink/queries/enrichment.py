@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_SEARCH
 from dinelink.plans import answers, candidates, logs
-from dinelink.plans.mart import restaurant_mart
 from dinelink.queries.inputs import DEFAULT_RUN_DATE, Inputs
 from dinelink.sources.scratch import materialized
 
@@ -16,7 +15,7 @@ def google_candidates(
 ) -> DataFrame:
     """The table of mart rows to look up next on Google, lowest ids first, under the monthly quota."""
     inputs = Inputs(spark, data_dir)
-    chosen = candidates.google_candidates(_narrow_mart(inputs), inputs.raw("google_responses"), run_date, quota)
+    chosen = candidates.google_candidates(_mart_parts(inputs), inputs.raw("google_responses"), run_date, quota)
     return inputs.stored("mart", "google_candidates", chosen)
 
 
@@ -26,7 +25,7 @@ def tripadvisor_candidates(
     """The table of mart rows to look up next on Tripadvisor, lowest ids first, under the monthly quota."""
     inputs = Inputs(spark, data_dir)
     searches = inputs.raw("tripadvisor_searches")
-    chosen = candidates.tripadvisor_candidates(_narrow_mart(inputs), searches, run_date, quota)
+    chosen = candidates.tripadvisor_candidates(_mart_parts(inputs), searches, run_date, quota)
     return inputs.stored("mart", "tripadvisor_candidates", chosen)
 
 
@@ -104,7 +103,7 @@ def tripadvisor_misfiled_details(spark: SparkSession, data_dir: str) -> DataFram
     return answers.misfiled_details(inputs.raw("tripadvisor_searches"), inputs.raw("tripadvisor_details"))
 
 
-def _narrow_mart(inputs: Inputs) -> DataFrame:
-    """The rows of the mart, with no more of the matches written down than candidates show."""
+def _mart_parts(inputs: Inputs) -> candidates.MartParts:
+    """With no more of the matches written down than candidates show."""
     matches = materialized(inputs.matches(*candidates.GOOGLE_CANDIDATE_COLUMNS))
-    return restaurant_mart(matches, inputs.google_ratings, inputs.tripadvisor_ratings)
+    return candidates.MartParts(matches, inputs.raw("google_responses"), inputs.raw("tripadvisor_details"))
