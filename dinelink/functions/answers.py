@@ -7,7 +7,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _GOOGLE_PLACE = """struct<
     types: array<string>, formattedAddress: string, location: struct<latitude: double, longitude: double>,
-    rating: double, regularOpeningHours: struct<periods: array<struct<open: struct<day: int>>>>,
+    rating: double, regularOpeningHours: struct<periods: array<string>>,
     businessStatus: string, priceLevel: string, userRatingCount: bigint, displayName: struct<text: string>
 >"""
 
@@ -21,11 +21,17 @@ def is_json_object(text: Column | str) -> Column:
     """Whether `text` is exactly one well-formed JSON object; false for null.
 
     Spark's parsers ignore whatever follows the first value. So the text is parsed as the first element of a list,
-    and passes only if the parser then arrives at the marker that was put second.
+    and passes only if the parser then arrives at the marker that was put second. The marker is a digest of the
+    text, which no text can hold.
     """
-    marked = F.concat(F.lit("["), text, F.lit(', {"_end_of_text": true}]'))
-    expected = F.array(*(F.struct(F.lit(flag).cast("boolean").alias("_end_of_text")) for flag in (None, True)))
-    return F.from_json(marked, "array<struct<_end_of_text: boolean>>", _STRICT).eqNullSafe(expected)
+    marker = F.md5(text)
+    marked = F.concat(F.lit("["), text, F.lit(', {"_end_of_text": "'), marker, F.lit('"}]'))
+
+    def is_as_expected(element: Column, place: Column) -> Column:
+        return F.when(place == 0, element.isNotNull()).otherwise(element["_end_of_text"] == marker)
+
+    elements = F.from_json(marked, "array<struct<_end_of_text: string>>", _STRICT)
+    return F.transform(elements, is_as_expected).eqNullSafe(F.lit([True, True]))
 
 
 def google_places(response: Column | str) -> Column:

@@ -71,6 +71,12 @@ def within_edits(first: Column | str, second: Column | str, max_edits: int) -> C
     return F.levenshtein(first, second, max_edits) >= 0
 
 
+def numbers_differ(first: Column | str, second: Column | str) -> Column:
+    """Whether both names have digits, and not the same ones, as the stalls of a market do; never null."""
+    first_digits, second_digits = (non_empty(F.regexp_replace(name, "[^0-9]+", "")) for name in (first, second))
+    return (first_digits != second_digits).eqNullSafe(True)
+
+
 def trigrams(text: Column | str) -> Column:
     """The distinct 3-character substrings of `text`."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))

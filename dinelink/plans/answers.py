@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dinelink.functions import answers, ratings
 from dinelink.functions.geo import metres_between, point
 from dinelink.functions.numbers import double_or_null, long_or_null
-from dinelink.functions.text import clean_name, edit_distance, within_edits
+from dinelink.functions.text import clean_name, edit_distance, numbers_differ
 from dinelink.operators.as_of_join import as_of_join
 from dinelink.operators.frames import computed_once
 from dinelink.operators.ranking import first_per_key
@@ -17,6 +17,8 @@ from dinelink.plans.logs import detail_requests, newest_answers
 from dinelink.plans.matching import MART_RULE, MatchRule
 from dinelink.sources.scratch import materialized
 
+CHARACTERS_PER_EDIT = 5
+
 
 def google_places(google_log: DataFrame) -> DataFrame:
     """One row per place of every logged Google answer, with values from that place alone."""
@@ -94,18 +96,27 @@ def place_verification(venues: DataFrame, google_log: DataFrame, rule: MatchRule
 
 
 def verified_google_ratings(venues: DataFrame, google_log: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
-    """For each distinct venue, the first place of its newest answer that agrees with it in position and name."""
+    """For each distinct venue, the place of its newest answer that agrees with it best: in name, then in position.
+
+    A name may differ by one edit per `CHARACTERS_PER_EDIT`, so short names must be equal. An empty clean name agrees
+    with nothing, and neither do names with different numbers.
+    """
     asked = venues.select("meta_osm_id", "clean_name", location().alias("point"))
-    same_place = (F.col("metres") <= rule.radius_m) & within_edits("clean_name", "place_name", rule.max_edits)
+    shorter = F.least(F.length("clean_name"), F.length("place_name"))
+    allowed_edits = F.least(F.floor(shorter / CHARACTERS_PER_EDIT), F.lit(rule.max_edits))
+    same_name = (shorter > 0) & (F.col("name_distance") <= allowed_edits) & ~numbers_differ("clean_name", "place_name")
     shown = ["created_at", "place_index", "display_name", "rating", "rating_count", "business_status", "metres"]
     agreeing = (
         google_places(newest_answers(google_log))
         .withColumn("place_name", clean_name("display_name"))
         .join(asked, "meta_osm_id")
         .withColumn("metres", metres_between(F.col("point"), location()))
-        .where(same_place)
+        .withColumn("name_distance", edit_distance("clean_name", "place_name"))
+        .where((F.col("metres") <= rule.radius_m) & same_name)
+        .select("meta_osm_id", *shown, "name_distance", F.round(F.col("metres") * 100).alias("centimetres"))
     )
-    return first_per_key(agreeing.select("meta_osm_id", *shown), ["meta_osm_id"], ["place_index"])
+    best = first_per_key(agreeing, ["meta_osm_id"], ["name_distance", "centimetres", "place_index"])
+    return best.select("meta_osm_id", *shown)
 
 
 def misfiled_details(

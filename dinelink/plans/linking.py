@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from dinelink.functions.geo import metres_between
 from dinelink.functions.hygiene import is_valid_siret
-from dinelink.functions.text import edit_distance, non_empty
+from dinelink.functions.text import edit_distance, non_empty, numbers_differ
 from dinelink.operators.assignment import greedy_matching
 from dinelink.operators.components import connected_components
 from dinelink.operators.density import density_clusters
 from dinelink.operators.distance_join import distance_join, patch_of
 from dinelink.operators.nearest import nearest_neighbours
+from dinelink.operators.range_sum import weights_in_reach
 from dinelink.operators.ranking import Desc, first_per_key
 from dinelink.operators.salting import lookup_join, with_group_totals
 from dinelink.operators.trigram_join import trigram_join
@@ -50,14 +51,19 @@ def one_to_one_matches(links: DataFrame) -> DataFrame:
 def ownership_changes(links: DataFrame, establishments: DataFrame) -> DataFrame:
     """Each business that was last inspected at a venue before the venue's current business was first inspected.
 
-    The current business is the linked one with the latest inspection.
+    A business counts only at the venue it is linked to best: by its siret, then by name, then by distance. The
+    current one is that with the latest inspection. Names with different numbers are neighbours, not successors.
     """
-    dated = establishments.where(F.col("last_date").isNotNull()).select("siret", "first_date", "last_date", "grade")
-    tenures = materialized(lookup_join(links.select("siret", "meta_osm_id"), dated, ["siret"]))
+    evidence = links.withColumn("centimetres", F.round(F.col("metres") * 100)).drop("metres")
+    homes = first_per_key(evidence, ["siret"], [Desc("same_siret"), "name_distance", "centimetres", "meta_osm_id"])
+    dated = establishments.select("siret", "first_date", "last_date", "grade", "clean_name").dropna(subset="last_date")
+    tenures = materialized(homes.select("siret", "meta_osm_id").join(dated, "siret"))
+
     current = first_per_key(tenures, ["meta_osm_id"], [Desc("last_date")]).drop("last_date")
-    former = [F.col(name).alias(f"former_{name}") for name in ("siret", "last_date", "grade")]
-    successions = lookup_join(tenures.select("meta_osm_id", *former), current, ["meta_osm_id"])
-    return successions.where(F.col("former_last_date") < F.col("first_date"))
+    former = [F.col(name).alias(f"former_{name}") for name in ("siret", "last_date", "grade", "clean_name")]
+    succeeded = (F.col("former_last_date") < F.col("first_date")) & ~numbers_differ("former_clean_name", "clean_name")
+    successions = lookup_join(tenures.select("meta_osm_id", *former), current, ["meta_osm_id"]).where(succeeded)
+    return successions.drop("former_clean_name", "clean_name")
 
 
 def duplicate_venue_pairs(venues: DataFrame, radius_m: float = MART_RULE.radius_m) -> DataFrame:
@@ -162,16 +168,16 @@ def _duplicate_ties(venues: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of ids that connect the same venues as `duplicate_venue_pairs` does, but only a few per venue.
 
     Venues that share a trait within one patch are all duplicates of each other, so each is tied to just their
-    leader, and neighbouring patches are tied by their leaders.
+    leader, and neighbouring patches are tied by their leaders. Which patches a point reaches is decided by boxes.
     """
     patched = _by_trait(venues).withColumn("patch", patch_of(F.col("point"), radius_m))
     led = with_group_totals(patched, ["trait", "value", "patch"], leader=F.min("meta_osm_id"))
     led = materialized(led.drop("traits", "patch"))
-    spots = led.select("leader", "point", "trait", "value").distinct()
-    first, second = (spots.toDF(f"{side}_id", f"{side}_point", "trait", "value") for side in ("first", "second"))
-    neighbours = distance_join(first, second, "first_point", "second_point", radius_m, on=["trait", "value"])
-    ties = neighbours.select("first_id", "second_id").union(led.select("leader", "meta_osm_id"))
-    return ties.where(F.col("first_id") < F.col("second_id")).distinct()
+    spots = materialized(led.select("leader", "point", "trait", "value").distinct())
+    targets = spots.toDF("other_leader", "target", "trait", "value").withColumn("weight", F.lit(1))
+    neighbours = weights_in_reach(spots, targets, "point", radius_m, by=["other_leader"], on=["trait", "value"])
+    ties = neighbours.select("leader", "other_leader").union(led.select("leader", "meta_osm_id"))
+    return ties.toDF("first_id", "second_id").where(F.col("first_id") < F.col("second_id")).distinct()
 
 
 def _name_distance() -> Column:

@@ -1,13 +1,17 @@
-WITH tenures AS (FROM $establishment_venue_links JOIN $establishment_status USING (siret))
+WITH homes AS (
+    SELECT DISTINCT ON (siret) siret, meta_osm_id
+    FROM $establishment_venue_links
+    ORDER BY same_siret DESC, name_distance, round(metres * 100), meta_osm_id
+),
+tenures AS (FROM homes JOIN $establishment_status USING (siret))
 SELECT
     meta_osm_id,
-    former.siret AS former_siret,
-    former.last_date AS former_last_date,
-    former.grade AS former_grade,
-    latest.siret,
-    latest.first_date,
-    latest.grade
-FROM tenures former
-JOIN (SELECT DISTINCT ON (meta_osm_id) * FROM tenures ORDER BY last_date DESC NULLS LAST, siret) latest
-    USING (meta_osm_id)
-WHERE former.last_date < latest.first_date
+    a.siret AS former_siret,
+    a.last_date AS former_last_date,
+    a.grade AS former_grade,
+    b.siret,
+    b.first_date,
+    b.grade
+FROM tenures a
+JOIN (SELECT DISTINCT ON (meta_osm_id) * FROM tenures ORDER BY last_date DESC NULLS LAST, siret) b USING (meta_osm_id)
+WHERE a.last_date < b.first_date AND NOT $numbers_differ
