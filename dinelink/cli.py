@@ -10,15 +10,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_SEARCH
-from dinelink.jobs import build, enrichment, history, loads, logs, refresh, training
+from dinelink.endpoints import ENDPOINT_NAMES, ENDPOINTS, GOOGLE_SEARCH, TRIPADVISOR_SEARCH
+from dinelink.jobs import backfill, build, catalog, enrichment, history, loads, logs, recovery, refresh, training
 from dinelink.queries import all_queries
 from dinelink.session import build_session
+from dinelink.sources.files import Folder
 from dinelink.sources.services import ServiceClient
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming import exports, ratings, replies
 from dinelink.streaming.runner import Pace
-from dinelink.views import expose_warehouse, publish_to_catalog
+from dinelink.views import expose_warehouse
 
 STREAMS = {
     "reply_ingest": replies.start_reply_ingest,
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dinelink").setLevel(logging.INFO)
-    outcome = options.run(Warehouse(build_session(), options.root, options.landing), options)
+    outcome = options.run(Warehouse(build_session(), options.root, options.landing, options.prefix), options)
     if isinstance(outcome, build.Findings):
         return 1 if outcome.problems else 0
     return 1 if outcome is loads.MergeOutcome.REFUSED else 0
@@ -54,6 +55,7 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=purpose, formatter_class=RawTextHelpFormatter)
         subparser.add_argument("root", help="root folder of the warehouse")
         subparser.add_argument("--landing", help="folder of landed service calls (default: under the root)")
+        subparser.add_argument("--prefix", default="", help="put before each layer to name its schema in the catalog")
         for flag, settings in (item for group in arguments for item in group.items()):
             subparser.add_argument(flag, **settings)
         subparser.set_defaults(run=run)
@@ -95,7 +97,8 @@ def _parser() -> ArgumentParser:
         ("store-documents", "write each venue's newest answers as JSON files", logs.store_documents),
         ("archive-inspections", "take new inspection exports into the archive", history.archive_inspections),
         ("venue-history", "rebuild the version history of the venues", history.store_venue_history),
-        ("compact", "merge the small folders that appends have left; the next build restages them", _compact),
+        ("compact", "merge the small folders that appends have left", _compact),
+        ("publish", "point the catalog at the current tables, as every build does", catalog.update_catalog),
         ("superseded", "list the data folders that no current table uses", _list_superseded),
     ]:
         command(name, purpose, lambda warehouse, _, job=job: job(warehouse))
@@ -153,10 +156,18 @@ def _parser() -> ArgumentParser:
         output,
     )
     command(
-        "publish",
-        "point the catalog views <layer>.<table> at the current staging, mart and report tables",
-        lambda warehouse, options: publish_to_catalog(warehouse, options.prefix),
-        {"--prefix": {"default": "", "help": "put before each layer to name its database"}},
+        "backfill",
+        "store the mart as it stood on each export date",
+        lambda warehouse, options: backfill.backfill_mart(warehouse, options.first, options.last, options.again),
+        {"first": {"type": date.fromisoformat}, "last": {"type": date.fromisoformat}},
+        {"--again": {"action": "store_true", "help": "also replace the dates that are stored already"}},
+    )
+    command(
+        "recover",
+        "restore to a log the answers in a folder of <venue id>.json files that it lacks",
+        _recover,
+        {"endpoint": {"choices": ENDPOINT_NAMES}, "folder": {}},
+        output,
     )
     command("sql", "run SQL on the views <layer>_<table>", _sql, {"statement": {}}, output)
     return parser
@@ -175,6 +186,11 @@ def _ingest_landed(warehouse: Warehouse) -> None:
     logs.ingest_replies(warehouse, warehouse.landed_replies())
 
 
+def _recover(warehouse: Warehouse, options: Namespace) -> None:
+    endpoint = ENDPOINTS[ENDPOINT_NAMES.index(options.endpoint)]
+    _deliver(recovery.recover_documents(warehouse, {endpoint: Folder(warehouse.spark, options.folder)}), options)
+
+
 def _compact(warehouse: Warehouse) -> None:
     for table in warehouse.tables().values():
         table.compact(min_folders=2)
@@ -198,8 +214,9 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
 
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     query = all_queries()[options.name]
-    calendar = {"run_date": options.run_date} if "run_date" in inspect.signature(query).parameters else {}
-    _deliver(query(warehouse.spark, options.root, **calendar), options)
+    offered = {"run_date": options.run_date, "catalog_prefix": f"{options.prefix}trial_"}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    _deliver(query(warehouse.spark, options.root, **taken), options)
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinelink.jobs.catalog import expose_intermediate_views, update_catalog
 from dinelink.jobs.loads import create_warehouse
 from dinelink.operators.merging import apply_changes
 from dinelink.plans import incremental, mart, matching, quality, staging
@@ -39,22 +40,24 @@ class Findings:
 
 
 def build_models(warehouse: Warehouse, force: bool = False, gate: bool = False) -> Findings:
-    """Bring staging, `mart/matches`, `mart/restaurants` and the quality report up to date.
+    """Bring staging, `mart/matches`, `mart/restaurants`, the quality report and the catalog up to date.
 
     Failed rules leave the built tables in place. With `gate`, the rules run first and a failure keeps the old mart.
     `force` stages everything anew, as is needed after the models themselves have changed.
     """
     create_warehouse(warehouse)
     _, _, google, tripadvisor = build_staging(warehouse, *STAGING_MODELS, force=force)
-    if gate and (findings := check_quality(warehouse)).problems:
-        return findings
 
     def build_mart() -> None:
         inputs = [build_matches(warehouse), google, tripadvisor]
         refresh(warehouse.table("mart", "restaurants"), inputs, mart.restaurant_mart)
 
-    side_by_side(warehouse.spark, build_mart, partial(expose_intermediate_views, warehouse))
-    return check_quality(warehouse)
+    steps = [partial(check_quality, warehouse), partial(expose_intermediate_views, warehouse)]
+    if not (gate and check_quality(warehouse).problems):
+        steps.append(build_mart)
+    findings, *_ = side_by_side(warehouse.spark, *steps)
+    update_catalog(warehouse)
+    return findings
 
 
 def build_staging(warehouse: Warehouse, *names: str, force: bool = False) -> list[Table]:
@@ -78,18 +81,9 @@ def check_quality(warehouse: Warehouse) -> Findings:
     return Findings(failed)
 
 
-def expose_intermediate_views(warehouse: Warehouse) -> None:
-    """Make the models between staging and mart available to SQL in this session."""
-    inspections = matching.restaurant_inspections(warehouse.table("staging", "inspections").read())
-    venues = matching.restaurant_venues(warehouse.table("staging", "venues").read())
-    warehouse.expose("intermediate", "restaurant_inspections", inspections)
-    warehouse.expose("intermediate", "restaurant_venues", venues)
-    warehouse.expose("intermediate", "nearby_pairs", matching.nearby_pairs(inspections, venues))
-
-
 def build_matches(warehouse: Warehouse) -> Table:
     """Bring `mart/matches` up to date by matching everything."""
-    return refresh(warehouse.table("mart", "matches"), build_staging(warehouse, "inspections", "venues"), _matches_of)
+    return refresh(warehouse.table("mart", "matches"), build_staging(warehouse, "inspections", "venues"), matches_of)
 
 
 def build_latest_ratings(warehouse: Warehouse) -> Table:
@@ -145,14 +139,15 @@ def _stage(table: Table, raw: Table, model: Callable[[DataFrame], DataFrame], fo
     """Like `refresh`, but of a raw table that has only grown, as a log does, just the new rows are staged."""
     current, staged = raw.current(), table.current()
     built_from = staged.notes.get("built_from")
-    added = current.appended_since(raw.version(*built_from)) if built_from and not force else None
-    if added and added.paths:
+    added = raw.appended_between(*built_from, current.number) if built_from and not force else None
+    if added and built_from != [current.number]:
         table.append(model(raw.read(added)), {"built_from": [current.number]}, base=staged)
         logger.info("extended %s", table.path)
     else:
         refresh(table, [raw], model, force)
 
 
-def _matches_of(staged_inspections: DataFrame, staged_venues: DataFrame) -> DataFrame:
+def matches_of(staged_inspections: DataFrame, staged_venues: DataFrame) -> DataFrame:
+    """The matched restaurants of two staging tables."""
     inspections = matching.restaurant_inspections(staged_inspections)
     return matching.matched_restaurants(inspections, matching.restaurant_venues(staged_venues))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from enum import Enum
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelink import schemas
@@ -13,7 +14,7 @@ from dinelink.jobs.logs import STORED_LOG, log_table
 from dinelink.operators.merging import upsert, upsert_conflicts
 from dinelink.sources.files import Folder
 from dinelink.sources.sinks import append_new
-from dinelink.sources.table import Notes
+from dinelink.sources.table import Notes, Table
 from dinelink.sources.warehouse import MODEL_LAYERS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,18 +81,24 @@ def merge_venues(warehouse: Warehouse, day: date | None = None) -> MergeOutcome:
     def noting(outcome: MergeOutcome) -> Notes:
         return {"exports": outcomes | {day.isoformat(): outcome.value}}
 
-    stored = table.read(current)
-    conflicts = upsert_conflicts(stored, export, "meta_osm_id")
-    if conflicts.isEmpty():
-        table.replace(upsert(stored, export, "meta_osm_id"), noting(MergeOutcome.APPLIED), base=current)
-        logger.info("merged the venue export of %s", day)
-        return MergeOutcome.APPLIED
+    merged = merged_or_reported(table.read(current), warehouse, day, warehouse.table("reports", "refused_merges"))
+    if merged is None:
+        table.annotate(noting(MergeOutcome.REFUSED), base=current)
+        return MergeOutcome.REFUSED
+    table.replace(merged, noting(MergeOutcome.APPLIED), base=current)
+    logger.info("merged the venue export of %s", day)
+    return MergeOutcome.APPLIED
+
 
-    report = warehouse.table("reports", "refused_merges")
+def merged_or_reported(venues: DataFrame, warehouse: Warehouse, day: date, report: Table) -> DataFrame | None:
+    """`venues` with the export of `day` upserted; or None if it has one of their ids twice, which go to `report`."""
+    export = warehouse.venue_exports.read(day)
+    conflicts = upsert_conflicts(venues, export, "meta_osm_id")
+    if conflicts.isEmpty():
+        return upsert(venues, export, "meta_osm_id")
     append_new(report, conflicts.withColumn("snapshot_date", F.lit(day)), ["snapshot_date", "meta_osm_id"])
-    table.annotate(noting(MergeOutcome.REFUSED), base=current)
     logger.warning("refused the venue export of %s: it repeats stored ids, see %s", day, report.path)
-    return MergeOutcome.REFUSED
+    return None
 
 
 def catch_up_venues(warehouse: Warehouse) -> dict[date, MergeOutcome]:

@@ -1,18 +1,18 @@
 """Keeping the response logs and the document store."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dinelink import schemas
-from dinelink.endpoints import ENDPOINTS, Endpoint
+from dinelink.endpoints import ENDPOINT_NAMES, ENDPOINTS, Endpoint
+from dinelink.operators.frames import stacked
 from dinelink.operators.salting import lookup_join
 from dinelink.plans.logs import labelled_logs, newest_answers, refusal_reason
-from dinelink.session import side_by_side
 from dinelink.sources.documents import read_documents, write_documents
+from dinelink.sources.files import Folder
 from dinelink.sources.scratch import materialized
 from dinelink.sources.sinks import append_new, value_range
 from dinelink.sources.table import Table
@@ -24,6 +24,9 @@ STORED_LOG = StructType(
     [*schemas.RESPONSE_LOG, StructField("call_id", LongType()), StructField("appended_by", StringType())]
 )
 
+_REFUSED = "refused"
+_REFUSED_CALLS = StructType([*schemas.API_REPLIES, StructField("reason", StringType())])
+
 
 def log_table(warehouse: Warehouse, endpoint: Endpoint) -> Table:
     """The log of an endpoint, created empty if it is missing."""
@@ -48,20 +51,41 @@ def append_calls(warehouse: Warehouse, endpoint: Endpoint, calls: DataFrame, run
     append_new(log_table(warehouse, endpoint), rows, ["call_id"], among)
 
 
+def call_destinations(warehouse: Warehouse) -> dict[str, Table]:
+    """The tables that a landed call can end up in: the log of each endpoint, and the refused calls."""
+    refused = warehouse.table("reports", "refused_calls")
+    refused.create_if_missing(_REFUSED_CALLS)
+    return {endpoint.name: log_table(warehouse, endpoint) for endpoint in ENDPOINTS} | {_REFUSED: refused}
+
+
+def judge_new_calls(replies: DataFrame, known_calls: DataFrame) -> DataFrame:
+    """One row per call whose id isn't known, with its `destination` and any `reason` for refusing it.
+
+    The new ids are found first, from ids alone, so that the bodies of old calls are neither read nor parsed.
+    """
+    known_ids = known_calls.select("call_id").where(call_range(replies))
+    new_ids = materialized(replies.select("call_id").distinct().join(known_ids, "call_id", "left_anti"))
+    new = replies.where(call_range(new_ids)).dropDuplicates(["call_id"]).join(new_ids, "call_id", "left_semi")
+    destination = F.when(F.col("reason").isNull(), F.col("endpoint")).otherwise(_REFUSED)
+    return new.withColumn("reason", refusal_reason()).withColumn("destination", destination)
+
+
 def ingest_replies(warehouse: Warehouse, replies: DataFrame) -> None:
     """Append every usable call to its log, and set the others aside in `reports/refused_calls` with a reason.
 
-    Each call is stored once, however often it is delivered and wherever an earlier attempt stopped.
+    Each call is stored once, however often it is delivered and wherever an earlier attempt stopped. The new calls
+    are judged and written in one pass, into a folder per destination, which the tables then take over.
     """
-    judged = replies.withColumn("reason", refusal_reason())
-    usable, refused = judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
-    among = call_range(replies)
-    appends = [
-        partial(append_calls, warehouse, endpoint, usable.where(F.col("endpoint") == endpoint.name), "ingest", among)
-        for endpoint in ENDPOINTS
-    ]
-    set_aside = partial(append_new, warehouse.table("reports", "refused_calls"), refused, ["call_id"], among)
-    side_by_side(warehouse.spark, *appends, set_aside)
+    tables = call_destinations(warehouse)
+    versions = {name: table.current() for name, table in tables.items()}
+    known_calls = stacked(table.read(versions[name]).select("call_id") for name, table in tables.items())
+    judged = judge_new_calls(replies, known_calls).withColumn("appended_by", F.lit("ingest"))
+
+    written = warehouse.folder(f"runs/{Folder.draft_name()}")
+    judged.write.partitionBy("destination").parquet(written.path)
+    for folder_name in written.names("destination=*"):
+        name = folder_name.removeprefix("destination=")
+        tables[name].adopt(written, folder_name, versions[name])
 
 
 def appended_by(warehouse: Warehouse, endpoint: Endpoint, run: str) -> DataFrame:
@@ -79,10 +103,15 @@ def store_documents(warehouse: Warehouse, endpoints: Sequence[Endpoint] = ENDPOI
             log = lookup_join(log, fetched, ["meta_osm_id"], "left_semi")
         return newest_answers(log)
 
-    names = write_documents(warehouse.documents, labelled_logs({endpoint: newest(endpoint) for endpoint in endpoints}))
-    append_new(warehouse.table("raw", "document_names"), names, ["name"])
+    answers = labelled_logs({endpoint: newest(endpoint) for endpoint in endpoints})
+    write_documents(_document_folders(warehouse), answers)
 
 
 def stored_documents(warehouse: Warehouse) -> DataFrame:
-    """All documents that `store_documents` has written, read back from their files."""
-    return read_documents(warehouse.documents, warehouse.table("raw", "document_names").read())
+    """The `endpoint`, `meta_osm_id` and `response` of every file in the document folders, whoever wrote it."""
+    files = read_documents(_document_folders(warehouse))
+    return files.select("endpoint", "meta_osm_id", F.make_valid_utf8(F.col("content").cast("string")).alias("response"))
+
+
+def _document_folders(warehouse: Warehouse) -> dict[str, Folder]:
+    return {name: Folder(warehouse.spark, warehouse.documents.path_of(name)) for name in ENDPOINT_NAMES}

@@ -28,18 +28,19 @@ def daily_refresh(warehouse: Warehouse, day: date | None = None) -> Findings:
 
 def weekly_refresh(warehouse: Warehouse, day: date | None = None) -> Findings:
     """Merge a venue export and rebuild the models, from the unchanged venues if the merge is refused."""
-    refusal = ["the venue export was refused"] if merge_venues(warehouse, day) is MergeOutcome.REFUSED else []
-    return Findings(refusal + build_models(warehouse).problems)
+    return Findings(_merge_problems(warehouse, day) + build_models(warehouse).problems)
 
 
-def full_cycle(warehouse: Warehouse, run_date: date) -> Findings:
+def full_cycle(warehouse: Warehouse, run_date: date, exports_until: date | None = None) -> Findings:
     """Both loads, the build and both enrichment jobs, each on what the earlier ones left.
 
+    The loads take the latest exports up to `exports_until`, by default the run date.
     Every finished job is recorded under `runs/`, and a restart for the same date goes on after the last of them.
     """
+    inspection_day, venue_day = (folder.latest_date(exports_until or run_date) for folder in warehouse.exports.values())
     jobs = {
-        "load_inspections": load_inspections,
-        "merge_venues": merge_venues,
+        "load_inspections": partial(load_inspections, day=inspection_day),
+        "merge_venues": partial(merge_venues, day=venue_day),
         "build_models": build_models,
         "enrich_with_google": partial(enrich_with_google, run_date=run_date),
         "enrich_with_tripadvisor": partial(enrich_with_tripadvisor, run_date=run_date),
@@ -51,4 +52,9 @@ def full_cycle(warehouse: Warehouse, run_date: date) -> Findings:
             continue
         job(warehouse)
         finished.publish_text(name, datetime.now(timezone.utc).isoformat())
-    return check_quality(warehouse)
+    return Findings(_merge_problems(warehouse, venue_day) + check_quality(warehouse).problems)
+
+
+def _merge_problems(warehouse: Warehouse, day: date | None) -> list[str]:
+    """Merge an export, or look up how that went if it has been tried before."""
+    return ["the venue export was refused"] if merge_venues(warehouse, day) is MergeOutcome.REFUSED else []

@@ -1,9 +1,11 @@
 """What the dated exports hold, and how they differ from each other and from the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinelink.jobs.history import archive_inspections
-from dinelink.plans import exports
+from dinelink.operators.frames import stacked
+from dinelink.plans import drift, exports
 from dinelink.plans.quality import MIN_INSPECTION_ROWS, MIN_VENUE_ROWS
 from dinelink.queries.inputs import Inputs
 
@@ -18,6 +20,15 @@ def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.union(venues)
 
 
+def export_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every export profiled against the export before, to catch one that empties or flattens."""
+    inputs = Inputs(spark, data_dir)
+    return stacked(
+        drift.column_drift(inputs.raw(dataset)).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset in ("inspection_exports", "venue_exports")
+    )
+
+
 def inspection_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspection rows that each daily export added or removed."""
     return exports.inspection_export_changes(Inputs(spark, data_dir).raw("inspection_exports"))

@@ -93,10 +93,13 @@ class Inputs:
     def matches_with_history(self, rule: MatchRule = MART_RULE) -> DataFrame:
         return matching.matched_restaurants(self.inspections, self.venues, rule)
 
-    def warehouse(self, *names: str, latest_exports_only: bool = False) -> Warehouse:
-        """A new warehouse that starts with the named raw tables and exports, and sees the landed service calls."""
+    def warehouse(self, *names: str, latest_exports_only: bool = False, catalog_prefix: str | None = None) -> Warehouse:
+        """A new warehouse that starts with the named raw tables and exports, and sees the landed service calls.
+
+        It is for a trial, so unless it is given a prefix its builds don't take over the names in the catalog.
+        """
         (landing,) = self._paths("api_replies")
-        warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"), landing)
+        warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"), landing, catalog_prefix)
 
         def take_over(name: str) -> None:
             if name in warehouse.exports:

@@ -6,13 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelink.endpoints import ENDPOINTS, GOOGLE_SEARCH, TRIPADVISOR_DETAILS, TRIPADVISOR_SEARCH
-from dinelink.jobs import build, enrichment, loads, logs, refresh
+from dinelink.jobs import backfill, build, enrichment, loads, logs, refresh
 from dinelink.queries.inputs import DEFAULT_RUN_DATE, MART_INPUTS, Inputs
 from dinelink.session import side_by_side
 
 _EXPORTS = ("inspection_exports", "venue_exports")
 _LOGS = [endpoint.log for endpoint in ENDPOINTS]
 
+# Each model with its layer and its name in the catalog.
+_CATALOG_MODELS = {
+    **{name: ("raw", name) for name in loads.RAW_TABLES},
+    **{f"stage_{name}": ("staging", name) for name in build.STAGING_MODELS},
+    **{name: ("intermediate", name) for name in ("restaurant_inspections", "restaurant_venues", "nearby_pairs")},
+    "restaurant_mart_build": ("mart", "restaurants"),
+}
+
 
 def inspection_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw inspections after the daily load has replaced them with the newest export."""
@@ -99,5 +107,36 @@ def tripadvisor_enrichment_run(
 def full_refresh_cycle(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The mart after both loads, the build and both enrichment jobs."""
     warehouse = Inputs(spark, data_dir).warehouse("inspections", "venues", *_LOGS, *_EXPORTS, latest_exports_only=True)
-    refresh.full_cycle(warehouse, run_date)
+    refresh.full_cycle(warehouse, run_date, exports_until=date.max)
     return warehouse.table("mart", "restaurants").read()
+
+
+def warehouse_layer_catalog(spark: SparkSession, data_dir: str, catalog_prefix: str = "") -> DataFrame:
+    """The rows of every model that a new session counts by name, after a build and after the loads and a rebuild.
+
+    The catalog schemas `<catalog_prefix><layer>` are left pointing at the trial warehouse.
+    """
+    warehouse = Inputs(spark, data_dir).warehouse(
+        *loads.RAW_TABLES, *_EXPORTS, latest_exports_only=True, catalog_prefix=catalog_prefix
+    )
+
+    def build_and_count(build_number: int) -> list[tuple]:
+        build.build_models(warehouse)
+        counts = [
+            f"SELECT {build_number}, '{layer}', '{model}', count(*) FROM `{catalog_prefix}{layer}`.{name}"
+            for model, (layer, name) in _CATALOG_MODELS.items()
+        ]
+        return list(map(tuple, spark.newSession().sql(" UNION ALL ".join(counts)).collect()))
+
+    before = build_and_count(1)
+    ingest = partial(logs.ingest_replies, warehouse, warehouse.landed_replies())
+    side_by_side(spark, partial(loads.load_inspections, warehouse), partial(loads.merge_venues, warehouse), ingest)
+    columns = "build_number int, layer string, model string, row_count long"
+    return spark.createDataFrame(before + build_and_count(2), columns)
+
+
+def mart_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart as it stood on each day that brought an export, replayed from the kept exports."""
+    warehouse = Inputs(spark, data_dir).warehouse(*MART_INPUTS, *_EXPORTS)
+    backfill.backfill_mart(warehouse)
+    return backfill.mart_history(warehouse)

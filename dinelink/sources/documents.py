@@ -1,82 +1,76 @@
-"""Answers as JSON files named `<endpoint>/<venue id>.json`, for tools that look up one venue at a time.
+"""Answers as JSON files named `<venue id>.json` in a folder per endpoint, for tools that look up one venue at a time.
 
-Executors write and read the files in parallel. Listing a folder can't be shared out, so the writer returns the
-names it wrote, and the reader can work from those.
+Executors list, write and read the files. The listing of a folder can't be shared out, so one task streams its names
+to the others, which open the files.
 """
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.session import ship_with_tasks
+from dinelink.session import ship_with_tasks, shuffle_tasks
 from dinelink.sources.files import Folder
-from dinelink.sources.scratch import materialized
+from dinelink.sources.task_files import files_in, opened, published
 
 ship_with_tasks(__name__)
 
 _DOCUMENTS_PER_BATCH = 500
 
 
-def write_documents(folder: Folder, answers: DataFrame) -> DataFrame:
-    """Write each `response` to the file of its `endpoint` and `meta_osm_id`, and return the `name` of each file.
+def write_documents(folders: Mapping[str, Folder], answers: DataFrame) -> None:
+    """Write each `response` to the file of its `meta_osm_id` in the folder of its `endpoint`.
 
     `answers` must have one row per file. A finished file is moved into place, so a task that is run again leaves
     the same files and a reader never meets half a document.
     """
-    uri = folder.path
+    uris = {endpoint: folder.path for endpoint, folder in folders.items()}
+    for folder in folders.values():
+        folder.create_if_missing()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _file_system_of(uri)
         for batch in batches:
-            for endpoint in batch["endpoint"].unique().to_pylist():
-                file_system.create_dir(f"{root}/{endpoint}")
             for row in batch.to_pylist():
-                draft = f"{root}/{row['endpoint']}/_draft-{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(row["response"].encode())
-                file_system.move(draft, f"{root}/{row['name']}")
-            yield batch.select(["name"])
+                with published(f"{uris[row['endpoint']]}/{row['meta_osm_id']}.json") as file:
+                    file.write(row["response"].encode())
+            yield batch.select(["endpoint"])
 
-    name = F.format_string("%s/%s.json", "endpoint", "meta_osm_id").alias("name")
-    return materialized(answers.select(name, "endpoint", "response").mapInArrow(write_partition, "name string"))
+    written = answers.select("endpoint", "meta_osm_id", "response").mapInArrow(write_partition, "endpoint string")
+    written.write.format("noop").mode("append").save()
 
 
-def list_documents(folder: Folder) -> DataFrame:
-    """The `name` of each non-empty document, for a folder of which no index has been kept."""
-    files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(F.substring_index("path", "/", -2).alias("name"))
+def read_documents(folders: Mapping[str, Folder]) -> DataFrame:
+    """Every file in the folder of each `endpoint`, whoever wrote it.
 
+    A row has the `file_name`, the `meta_osm_id` that it spells or null, the time in UTC at which the file was
+    `modified_at`, and its whole `content` as bytes. A missing folder has no files.
+    """
+    uris = {endpoint: folder.path for endpoint, folder in folders.items()}
 
-def read_documents(folder: Folder, names: DataFrame) -> DataFrame:
-    """The whole text of each named document, with `endpoint` taken from its folder and `meta_osm_id` from its file."""
-    uri = folder.path
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _file_system_of(uri)
+    def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for endpoint in (list(uris)[number] for batch in batches for number in batch["id"].to_pylist()):
+            files = files_in(uris[endpoint])
+            while some := list(islice(files, 20 * _DOCUMENTS_PER_BATCH)):
+                names, microseconds = zip(*some)
+                columns = [[endpoint] * len(some), pa.array(names), pa.array(microseconds, pa.timestamp("us"))]
+                yield pa.record_batch(columns, ["endpoint", "file_name", "modified_at"])
 
-        def text_of(name: str) -> str:
-            with file_system.open_input_stream(f"{root}/{name}") as stream:
-                return stream.read().decode()
+    def content_of(row: dict) -> bytes:
+        with opened(f"{uris[row['endpoint']]}/{row['file_name']}") as file:
+            return file.read()
 
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
                 some = batch.slice(start, _DOCUMENTS_PER_BATCH)
-                yield some.append_column("response", pa.array(map(text_of, some["name"].to_pylist())))
+                yield some.append_column("content", pa.array(map(content_of, some.to_pylist()), pa.binary()))
 
+    one_task_each = next(iter(folders.values())).spark.range(len(uris), numPartitions=len(uris))
+    listed = one_task_each.mapInArrow(list_partition, "endpoint string, file_name string, modified_at timestamp_ntz")
     # Names are tiny beside their files, so their own size is no guide to the number of tasks.
-    spread = names.select("name").repartition(folder.spark.sparkContext.defaultParallelism, "name")
-    return spread.mapInArrow(read_partition, "name string, response string").select(
-        F.substring_index("name", "/", 1).alias("endpoint"),
-        F.regexp_extract("name", r"/(-?[0-9]+)\.json$", 1).try_cast("long").alias("meta_osm_id"),
-        "response",
+    read = listed.repartition(shuffle_tasks(listed), "file_name").mapInArrow(
+        read_partition, f"{listed.schema.toDDL()}, content binary"
     )
-
-
-def _file_system_of(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return read.withColumn("meta_osm_id", F.regexp_extract("file_name", r"\A([+-]?[0-9]+)\.json\z", 1).try_cast("long"))

@@ -24,10 +24,10 @@ class ExportFolder:
         """The dates of the kept exports, ascending."""
         return [date.fromisoformat(name.removesuffix(".parquet")) for name in self._folder.names(_DATED_NAME)]
 
-    def latest_date(self) -> date:
-        dates = self.dates()
+    def latest_date(self, until: date = date.max) -> date:
+        dates = [day for day in self.dates() if day <= until]
         if not dates:
-            raise FileNotFoundError(f"no export in {self._folder.path}")
+            raise FileNotFoundError(f"no export up to {until} in {self._folder.path}")
         return dates[-1]
 
     def read(self, day: date) -> DataFrame:

@@ -58,10 +58,12 @@ class Folder:
         rows.write.parquet(self.path_of(draft))
         self.rename(draft, name)
 
-    def rename(self, name: str, new_name: str) -> None:
-        if self.has(new_name):
-            raise FileExistsError(self.path_of(new_name))
-        if not self._file_system.rename(self._entry(name), self._entry(new_name)):
+    def rename(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Give an entry a new name, here or in another folder of the same file system."""
+        into = into or self
+        if into.has(new_name):
+            raise FileExistsError(into.path_of(new_name))
+        if not self._file_system.rename(self._entry(name), into._entry(new_name)):
             raise OSError(f"could not rename {self.path_of(name)} to {new_name}")
 
     @staticmethod

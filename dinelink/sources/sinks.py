@@ -1,6 +1,6 @@
 """Ways of writing to a table that can be repeated without harm, which is what makes restarts safe."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dinelink.operators.merging import without_keys_of
 from dinelink.operators.ranking import Order, first_per_key
-from dinelink.sources.table import Table
+from dinelink.sources.table import Notes, Table
 
 
 def value_range(rows: DataFrame, value: Column | str) -> tuple[Any, Any]:
@@ -30,12 +30,22 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str], among: Column
     table.append(rows, base=current)
 
 
-def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
-    """Put `rows` in the place of those that meet `condition`. Rewrites the table, so it suits small summaries."""
-    current = table.current()
-    if current.paths:
-        rows = table.read(current).where(~condition.eqNullSafe(True)).unionByName(rows)
-    table.replace(rows, base=current)
+def fold_new_rows(
+    summary: Table, source: Table, summarise: Callable[[DataFrame], DataFrame], total: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Bring a small `summary` up to date from just the rows that `source` has gained, counting each exactly once.
+
+    `summarise` turns rows into partial sums, and `total` adds up those and the stored rows, which have their columns.
+    """
+    stored, current = summary.current(), source.current()
+    counted_to = stored.notes.get("counted_to", 0)
+    if counted_to == current.number:
+        return
+    gained = source.appended_between(counted_to, current.number)
+    sums = summarise(source.read(gained or current))
+    if gained:
+        sums = sums.union(summary.read(stored).select(*sums.columns))
+    summary.replace(total(sums), {"counted_to": current.number}, base=stored)
 
 
 @dataclass(frozen=True)
@@ -51,13 +61,13 @@ class KeyedTable:
     order: Order
     max_parts: int = 16
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         current = self.table.current()
         if len(current.paths) < self.max_parts:
-            self.table.append(first_per_key(rows, self.keys, self.order), base=current)
+            self.table.append(first_per_key(rows, self.keys, self.order), notes, base=current)
         else:
             everything = self.table.read(current).unionByName(rows)
-            self.table.replace(first_per_key(everything, self.keys, self.order), base=current)
+            self.table.replace(first_per_key(everything, self.keys, self.order), notes, base=current)
 
     def read(self) -> DataFrame:
         current = self.table.current()

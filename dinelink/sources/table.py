@@ -66,6 +66,28 @@ class Table:
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
+    def appended_between(self, earlier: int, later: int) -> Version | None:
+        """The folders that were appended after one version up to another, also if they have been compacted since.
+
+        None if there was no earlier version, the table was replaced in between, or one of the folders is gone.
+        """
+        if not earlier:
+            return None
+        before, paths = self.version(earlier), []
+        if added := self.version(later).appended_since(before):
+            return added
+        for after in map(self.version, range(earlier + 1, later + 1)):
+            if added := after.appended_since(before):
+                paths += added.paths
+            elif after.notes.get("compacted") == before.notes.get("compacted"):
+                return None
+            before = after
+        return replace(before, paths=paths) if all(self.data.has(path.rpartition("/")[2]) for path in paths) else None
+
+    def commit_stream(self, **options: str) -> DataFrame:
+        """The `number` of each version, as it is committed."""
+        return self.spark.readStream.schema("number long").options(**options).json(self._versions.path)
+
     def create_if_missing(self, schema: StructType, paths: Sequence[str] = ()) -> None:
         """Start the table empty, or with the rows of existing Parquet `paths`, which are used where they lie."""
         current = self.current()
@@ -90,6 +112,13 @@ class Table:
         if added or notes or not base.schema:
             self._commit(base, base.paths + added, written.schema, notes)
 
+    def adopt(self, folder: Folder, name: str, base: Version) -> None:
+        """Append Parquet files that this job has just written to `name` in `folder`, by moving them here."""
+        own_name = uuid.uuid4().hex
+        self.data.create_if_missing()
+        folder.rename(name, own_name, into=self.data)
+        self._commit(base, [*base.paths, self.data.path_of(own_name)], base.schema, None)
+
     def compact(self, min_folders: int = 64) -> None:
         """Rewrite the folders appended since the last compaction as one, if there are at least `min_folders`."""
         base = self.current()

@@ -1,6 +1,7 @@
 """Opening files inside tasks, on a mounted file system or any other that pyarrow reaches."""
 
 import io
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,11 +14,24 @@ from dinelink.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BUFFER_BYTES = 1 << 16
+_DRAFT = "_draft-"
 
 # By scheme and host, since setting up the client of an object store costs far more than a small file.
 _file_systems: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
 
 
+def files_in(uri: str) -> Iterator[tuple[str, int]]:
+    """The name of each finished file in a folder, and when it was modified, in microseconds since the epoch."""
+    file_system, path = _locate(uri)
+    if isinstance(file_system, pyarrow.fs.LocalFileSystem):
+        entries = os.scandir(path) if os.path.isdir(path) else []
+        files = ((entry.name, entry.stat().st_mtime_ns) for entry in entries if entry.is_file())
+    else:
+        entries = file_system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
+        files = ((entry.base_name, entry.mtime_ns) for entry in entries if entry.is_file)
+    return ((name, nanoseconds // 1000) for name, nanoseconds in files if not name.startswith(_DRAFT))
+
+
 def opened(uri: str) -> BinaryIO:
     """A file to read and seek in."""
     file_system, path = _locate(uri)
@@ -32,7 +46,7 @@ def published(uri: str) -> Iterator[BinaryIO]:
     to another machine.
     """
     file_system, path = _locate(uri)
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = f"{path.rpartition('/')[0]}/{_DRAFT}{uuid.uuid4().hex}"
     stream = file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
     try:
         with stream:

@@ -13,13 +13,15 @@ LAYERS = (*MODEL_LAYERS, "history", "live", "learned", "reports")
 
 
 class Warehouse:
-    """Tables lie under `<layer>/<name>`; the intermediate layer has only views, which live in the session.
+    """Tables lie under `<layer>/<name>`; the intermediate layer has only views.
 
-    `landing` names the folder in which service calls arrive, if that is not the one under the root.
+    `landing` names the folder in which service calls arrive, if that is not the one under the root. Every
+    build keeps the catalog schemas `<catalog_prefix><layer>` current; with None, the catalog is left alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, landing: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, landing: str | None = None, catalog_prefix: str | None = ""):
         self.spark = spark
+        self.catalog_prefix = catalog_prefix
         self.root = Folder(spark, root)
         self.inspection_exports = ExportFolder(
             spark, self.root.path_of("bronze/inspection_exports"), schemas.INSPECTIONS

@@ -6,8 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dinelink import schemas
 from dinelink.functions.hygiene import GRADE, is_poor
+from dinelink.jobs.build import refresh
+from dinelink.operators.distance_join import join_cell, rows_near
 from dinelink.operators.ranking import Desc
-from dinelink.plans.matching import INSPECTION_SIDE, accepted_pairs, restaurant_inspections, restaurant_venues
+from dinelink.plans.matching import (
+    INSPECTION_SIDE,
+    MART_RULE,
+    PAIRED_VENUE_COLUMNS,
+    accepted_pairs,
+    restaurant_inspections,
+    restaurant_venues,
+)
 from dinelink.plans.staging import stage_inspections, stage_venues
 from dinelink.sources.sinks import KeyedTable, append_new
 from dinelink.sources.warehouse import Warehouse
@@ -39,14 +48,16 @@ def venue_state(warehouse: Warehouse) -> DataFrame:
 def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append to `live/hygiene_alerts` when an export first brings a poor inspection of a mapped restaurant.
 
-    Each batch is matched against the raw venues as they are at that time.
+    Each batch is matched against the raw venues as they are at that time. Those are staged and put on the grid once
+    per version, and a batch takes only the cells around its own inspections.
     """
     alerts = warehouse.table("live", "hygiene_alerts")
     alerts.create_if_missing(schemas.HYGIENE_ALERTS)
     exports = warehouse.inspection_exports.read_stream(**pace.source_options())
 
     def raise_alerts(poor_inspections: DataFrame, _: int) -> None:
-        venues = restaurant_venues(stage_venues(warehouse.table("raw", "venues").read()))
+        gridded = refresh(warehouse.table("live", "gridded_venues"), [warehouse.table("raw", "venues")], _gridded)
+        venues = rows_near(gridded.read(), "cell", poor_inspections, "geores", MART_RULE.radius_m)
         pairs = accepted_pairs(poor_inspections, venues)
         found = pairs.where(F.col("meta_osm_id").isNotNull()).select(
             "meta_osm_id", F.col("alimconfiance_siret").alias("siret"), "date_inspection", F.col(GRADE).alias("grade")
@@ -58,6 +69,12 @@ def start_hygiene_alerts(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streami
     return start_stream(warehouse, "hygiene_alerts", needed, raise_alerts, pace, growing=[alerts])
 
 
+def _gridded(raw_venues: DataFrame) -> DataFrame:
+    venues = restaurant_venues(stage_venues(raw_venues)).select(*PAIRED_VENUE_COLUMNS)
+    placed = venues.withColumn("cell", join_cell(F.col("meta_geo_point"), MART_RULE.radius_m))
+    return placed.dropna(subset=["meta_osm_id", "meta_geo_point"])
+
+
 def _stored_venues(warehouse: Warehouse) -> KeyedTable:
     table = warehouse.table("live", "venue_updates")
     return KeyedTable(table, ["meta_osm_id"], [Desc("snapshot_date"), Desc("meta_last_update")])

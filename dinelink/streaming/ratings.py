@@ -5,52 +5,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dinelink import schemas
-from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_DETAILS, Endpoint
+from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_DETAILS
+from dinelink.functions import ratings
+from dinelink.functions.numbers import number_or_fail
 from dinelink.jobs.logs import log_table
 from dinelink.operators.frames import stacked
 from dinelink.operators.ranking import Desc
+from dinelink.operators.salting import lookup_join
 from dinelink.plans.logs import newest_answers
-from dinelink.plans.ratings import service_ratings
-from dinelink.plans.staging import stage_google_ratings, stage_tripadvisor_ratings
-from dinelink.sources.sinks import KeyedTable
+from dinelink.sources.sinks import KeyedTable, value_range
+from dinelink.sources.table import Table
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming.runner import CATCH_UP, Pace, start_stream
 
+# For each service: the endpoint whose log has its ratings, and the patterns of the rating and the review count.
+_SERVICES = {
+    "google": (GOOGLE_SEARCH, ratings.GOOGLE_RATING, ratings.GOOGLE_RATING_COUNT),
+    "tripadvisor": (TRIPADVISOR_DETAILS, ratings.TRIPADVISOR_RATING, ratings.TRIPADVISOR_REVIEW_COUNT),
+}
+
 
 def start_latest_ratings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep every venue's current ratings, which `latest_ratings` reads, up to date as the logs grow.
 
-    The state store holds the newest answer per service and venue, and passes on only the venues that a batch has
-    touched. Reading a log row twice therefore changes nothing.
+    The stream follows the commits of the logs, so it never sees the files of an append that was stopped; `pace`
+    counts those commits. Only the time and the matched texts of an answer are stored.
     """
-    answers = stacked(_log_stream(warehouse, endpoint, pace) for endpoint in (GOOGLE_SEARCH, TRIPADVISOR_DETAILS))
+    logs = {service: log_table(warehouse, endpoint) for service, (endpoint, *_) in _SERVICES.items()}
+    stored = _stored_ratings(warehouse)
 
-    def upsert(newest: DataFrame, batch_id: int) -> None:
-        from_google = F.col("endpoint") == GOOGLE_SEARCH.name
-        google = stage_google_ratings(newest.where(from_google))
-        tripadvisor = stage_tripadvisor_ratings(newest.where(~from_google))
-        ratings = service_ratings(google, tripadvisor).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _stored_ratings(warehouse).upsert(ratings)
+    def upsert(commits: DataFrame, _: int) -> None:
+        read_to = stored.table.current().notes.get("read_to", dict.fromkeys(logs, 0))
+        latest = commits.groupBy("service").agg(F.max("number")).collect()
+        due = {service: number for service, number in latest if number > read_to[service]}
+        if due:
+            updates = (_updates(service, logs[service], read_to[service], number) for service, number in due.items())
+            stored.upsert(stacked(updates), {"read_to": read_to | due})
 
-    newest_so_far = newest_answers(answers, "endpoint")
-    return start_stream(warehouse, "latest_ratings", newest_so_far, upsert, pace, output_mode="update")
+    commits = stacked(
+        log.commit_stream(**pace.source_options()).withColumn("service", F.lit(service))
+        for service, log in logs.items()
+    )
+    return start_stream(warehouse, "latest_ratings", commits, upsert, pace, cache=False)
 
 
 def latest_ratings(warehouse: Warehouse) -> DataFrame:
-    """Per service and venue, the rating and review count of the newest answer, null where that has none."""
-    return _stored_ratings(warehouse).read().drop("batch_id")
+    """Per service and venue, the rating and review count of the newest answer, null where that has none.
+
+    They become numbers only here, so an unreadable one in a superseded answer never fails anything.
+    """
+    numbers = {"rating": number_or_fail(F.col("rating"), "double"), "reviews": number_or_fail(F.col("reviews"), "long")}
+    return _stored_ratings(warehouse).read().drop("log_version").withColumns(numbers)
 
 
 def _stored_ratings(warehouse: Warehouse) -> KeyedTable:
     table = warehouse.table("live", "rating_updates")
-    return KeyedTable(table, ["service", "meta_osm_id"], [Desc("created_at"), Desc("batch_id")])
+    return KeyedTable(table, ["service", "meta_osm_id"], [Desc("created_at"), Desc("log_version")])
 
 
-def _log_stream(warehouse: Warehouse, endpoint: Endpoint, pace: Pace) -> DataFrame:
-    """The files that a log was imported from, and all that are written for it."""
-    log = log_table(warehouse, endpoint)
-    log.data.create_if_missing()
-    imported = [path for path in log.version(1).paths if not path.startswith(log.data.path)]
-    reader = warehouse.spark.readStream.schema(schemas.RESPONSE_LOG).options(**pace.source_options())
-    rows = stacked(reader.parquet(path, recursiveFileLookup=True) for path in [log.data.path, *imported])
-    return rows.withColumn("endpoint", F.lit(endpoint.name))
+def _updates(service: str, log: Table, read_to: int, number: int) -> DataFrame:
+    """The newest answer of each venue that a log has gained between two of its versions.
+
+    A tie in time goes by the whole text. So earlier answers for the same venue and moment are read again, and the
+    row from the later version of the log then stands for all of them.
+    """
+    gained = log.appended_between(read_to, number)
+    answers = log.read(gained or log.version(number)).select(*schemas.RESPONSE_LOG.names)
+    if gained and read_to:
+        moment = ["meta_osm_id", "created_at"]
+        earlier = log.read(log.version(number)).where(F.col("created_at").between(*value_range(answers, "created_at")))
+        answers = lookup_join(earlier, answers.select(*moment).distinct(), moment, "left_semi")
+
+    _, rating, reviews = _SERVICES[service]
+    return newest_answers(answers).select(
+        F.lit(service).alias("service"),
+        "meta_osm_id",
+        "created_at",
+        F.regexp_extract("response", rating, 1).alias("rating"),
+        F.regexp_extract("response", reviews, 1).alias("reviews"),
+        F.lit(number).cast("long").alias("log_version"),
+    )

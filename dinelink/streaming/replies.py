@@ -2,19 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dinelink.endpoints import ENDPOINT_NAMES, TRIPADVISOR_DETAILS, TRIPADVISOR_SEARCH, quota_left
 from dinelink.functions.answers import first_location_id
-from dinelink.functions.ratings import tripadvisor_rating
+from dinelink.functions.numbers import number_or_fail
+from dinelink.functions.ratings import TRIPADVISOR_RATING
 from dinelink.functions.times import month_start, time_bucket
-from dinelink.jobs.logs import ingest_replies
+from dinelink.jobs.logs import call_destinations, call_range, ingest_replies
 from dinelink.operators.frames import computed_once
 from dinelink.operators.salting import salted_join
 from dinelink.plans.logs import refusal_reason
-from dinelink.sources.sinks import append_new, replace_where, value_range
+from dinelink.sources.sinks import append_new, fold_new_rows, value_range
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -25,7 +27,12 @@ MAX_DETAILS_DELAY = timedelta(minutes=10)
 def start_reply_ingest(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each usable call to its response log exactly once, and set the others aside with a reason."""
     replies = warehouse.landing_stream(**pace.source_options())
-    return start_stream(warehouse, "reply_ingest", replies, lambda batch, _: ingest_replies(warehouse, batch), pace)
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        ingest_replies(warehouse, batch)
+
+    growing = list(call_destinations(warehouse).values())
+    return start_stream(warehouse, "reply_ingest", replies, ingest, pace, growing, cache=False)
 
 
 def start_call_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -33,28 +40,29 @@ def start_call_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
     seen, windows = warehouse.table("live", "call_outcomes"), warehouse.table("live", "call_failures")
     calls = _dated_calls(warehouse, pace).select("call_id", "endpoint", "status_code", "created_at", "call_date")
 
-    def count_again(batch: DataFrame, _: int) -> None:
-        touched = F.col("call_date").between(*value_range(batch, "call_date"))
-        append_new(seen, batch, ["call_id"], touched)
-        replace_where(windows, touched, failure_windows(seen.read().where(touched)))
+    def count_new_calls(batch: DataFrame, _: int) -> None:
+        append_new(seen, batch, ["call_id"], call_range(batch))
+        fold_new_rows(windows, seen, _call_counts, _failure_windows)
 
-    return start_stream(warehouse, "call_failures", calls, count_again, pace, growing=[seen])
+    return start_stream(warehouse, "call_failures", calls, count_new_calls, pace, growing=[seen])
 
 
 def start_quota_usage(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `live/quota_usage`: how each endpoint's monthly quota runs down from day to day."""
-    fetches, usage = warehouse.table("live", "daily_fetches"), warehouse.table("live", "quota_usage")
+    """Keep `live/quota_usage`: how each endpoint's monthly quota runs down from day to day.
+
+    A venue is booked on the day of its first fetch in a month. An earlier fetch that arrives late moves the booking.
+    """
+    bookings, usage = warehouse.table("live", "quota_bookings"), warehouse.table("live", "quota_usage")
+    bookings.create_if_missing(StructType.fromDDL("endpoint string, meta_osm_id long, call_date date, new_venues int"))
     uses_quota = (F.col("status_code") == 200) & F.col("endpoint").isin(ENDPOINT_NAMES)
     calls = _dated_calls(warehouse, pace).where(uses_quota).select("endpoint", "meta_osm_id", "call_date").dropna()
 
-    def count_again(batch: DataFrame, _: int) -> None:
-        month = month_start(F.col("call_date"))
-        first_month, last_month = map(F.lit, value_range(batch, month))
-        touched = F.col("call_date").between(first_month, F.last_day(last_month))
-        append_new(fetches, batch, batch.columns, touched)
-        replace_where(usage, touched, daily_quota_usage(fetches.read().where(touched)))
+    def book_new_venues(batch: DataFrame, _: int) -> None:
+        current = bookings.current()
+        bookings.append(_booking_changes(batch, bookings.read(current)), base=current)
+        fold_new_rows(usage, bookings, lambda rows: rows.drop("meta_osm_id"), _daily_quota_usage)
 
-    return start_stream(warehouse, "quota_usage", calls, count_again, pace, growing=[fetches])
+    return start_stream(warehouse, "quota_usage", calls, book_new_venues, pace, growing=[bookings])
 
 
 def start_search_details_pairs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -62,10 +70,12 @@ def start_search_details_pairs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> S
     seen, pairs = warehouse.table("live", "tripadvisor_calls"), warehouse.table("live", "search_details_pairs")
     is_search = F.col("endpoint") == TRIPADVISOR_SEARCH.name
     location_id = F.when(is_search, first_location_id("response")).otherwise(F.col("location_id"))
+    # The rating stays text until its call has a partner, so that an unreadable one of a lone call fails nothing.
+    rating = F.when(~is_search, F.regexp_extract("response", TRIPADVISOR_RATING, 1))
     calls = (
         _dated_calls(warehouse, pace)
         .where((is_search | (F.col("endpoint") == TRIPADVISOR_DETAILS.name)) & refusal_reason().isNull())
-        .withColumns({"location_id": location_id, "rating": F.when(~is_search, tripadvisor_rating("response"))})
+        .withColumns({"location_id": location_id, "rating": rating})
         .withColumn("is_search", is_search)
         .select("call_id", "is_search", "meta_osm_id", "location_id", "created_at", "call_date", "rating")
     )
@@ -81,30 +91,57 @@ def start_search_details_pairs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> S
     return start_stream(warehouse, "search_details_pairs", located, pair_up, pace, growing=[seen, pairs])
 
 
-def failure_windows(calls: DataFrame) -> DataFrame:
-    """Distinct `calls` counted per endpoint and window. A timeout counts as a failure."""
+def _call_counts(calls: DataFrame) -> DataFrame:
+    """What each call adds to its window. A timeout counts as a failure."""
+    return calls.select(
+        "endpoint",
+        "call_date",
+        F.window("created_at", FAILURE_WINDOW)["start"].alias("window_start"),
+        F.lit(1).alias("calls"),
+        (~F.col("status_code").eqNullSafe(200)).cast("int").alias("failed"),
+        F.col("status_code").eqNullSafe(429).cast("int").alias("throttled"),
+    )
+
+
+def _failure_windows(counts: DataFrame) -> DataFrame:
     return (
-        calls.groupBy("endpoint", "call_date", F.window("created_at", FAILURE_WINDOW)["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(~F.col("status_code").eqNullSafe(200)).alias("failed"),
-            F.count_if(F.col("status_code") == 429).alias("throttled"),
-        )
+        counts.groupBy("endpoint", "call_date", "window_start")
+        .agg(*(F.sum(name).alias(name) for name in ("calls", "failed", "throttled")))
         .withColumn("failure_rate", F.col("failed") / F.col("calls"))
     )
 
 
-def daily_quota_usage(fetches: DataFrame) -> DataFrame:
+def _booking_changes(fetches: DataFrame, bookings: DataFrame) -> DataFrame:
+    """+1 for each fetch that is now its venue's first of the month, and -1 for the booking that it displaces."""
+    month, venue = month_start(F.col("call_date")), F.col("meta_osm_id")
+    first_month, last_month, *venues = fetches.agg(F.min(month), F.max(month), F.min(venue), F.max(venue)).first()
+    in_range = F.col("call_date").between(F.lit(first_month), F.last_day(F.lit(last_month))) & venue.between(*venues)
+
+    def first_days(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("endpoint", "meta_osm_id", month.alias("month")).agg(F.min("call_date").alias(name))
+
+    def booking(day: str, change: int) -> Column:
+        return F.struct(F.col(day).alias("call_date"), F.lit(change).alias("new_venues"))
+
+    fetched = first_days(fetches, "fetched_on")
+    touched = bookings.where(in_range).join(fetched, ["endpoint", "meta_osm_id"], "left_semi")
+    return (
+        fetched.join(first_days(touched, "booked_on"), ["endpoint", "meta_osm_id", "month"], "left")
+        .where(F.col("booked_on").isNull() | (F.col("fetched_on") < F.col("booked_on")))
+        .select("endpoint", "meta_osm_id", F.inline(F.array(booking("fetched_on", 1), booking("booked_on", -1))))
+        .where(F.col("call_date").isNotNull())
+    )
+
+
+def _daily_quota_usage(bookings: DataFrame) -> DataFrame:
     """Per endpoint and day: the venues fetched for the first time that month, their running sum, and what is left."""
-    days_so_far = Window.partitionBy("endpoint", "month").orderBy("call_date")
+    days_so_far = Window.partitionBy("endpoint", month_start(F.col("call_date"))).orderBy("call_date")
     return (
-        fetches.groupBy("endpoint", month_start(F.col("call_date")).alias("month"), "meta_osm_id")
-        .agg(F.min("call_date").alias("call_date"))
-        .groupBy("endpoint", "month", "call_date")
-        .agg(F.count("*").alias("new_venues"))
+        bookings.groupBy("endpoint", "call_date")
+        .agg(F.sum("new_venues").alias("new_venues"))
+        .where(F.col("new_venues") > 0)
         .withColumn("month_venues", F.sum("new_venues").over(days_so_far))
         .withColumn("remaining", quota_left(F.col("endpoint"), F.col("month_venues")))
-        .drop("month")
     )
 
 
@@ -132,7 +169,7 @@ def _pairs_with(arrived: DataFrame, seen: DataFrame) -> DataFrame:
             *venue,
             search["created_at"].alias("searched_at"),
             details["created_at"].alias("detailed_at"),
-            details["rating"].alias("rating"),
+            number_or_fail(details["rating"], "double").alias("rating"),
             details["call_date"].alias("call_date"),
         )
     )

@@ -1,8 +1,8 @@
 """Starting a stream that writes to a warehouse.
 
 No row here is ever too late, so there are no watermarks to expire state. What has to be remembered per call is
-therefore kept in tables, of which a batch reads only the days it touches, and not in an ever growing state store.
-Every batch can be applied twice without harm, which is what Spark does after a stop.
+therefore kept in tables, of which a batch reads only the ids or days it touches, and not in an ever growing state
+store. Every batch can be applied twice without harm, which is what Spark does after a stop.
 """
 
 from collections.abc import Callable, Sequence
@@ -42,7 +42,6 @@ def start_stream(
     write_batch: Callable[[DataFrame, int], None],
     pace: Pace,
     growing: Sequence[Table] = (),
-    output_mode: str = "append",
     cache: bool = True,
 ) -> StreamingQuery:
     """Hand each batch of `rows` to `write_batch`, going on from the checkpoint of the stream called `name`.
@@ -61,8 +60,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.root.path_of(f"checkpoints/{name}"))
+        rows.writeStream.option("checkpointLocation", warehouse.root.path_of(f"checkpoints/{name}"))
         .trigger(**trigger)
         .foreachBatch(write_and_tidy)
         .start()

@@ -1,12 +1,10 @@
-"""A warehouse as SQL views."""
+"""A warehouse as SQL views of one session."""
 
-from dinelink.jobs.build import expose_intermediate_views
+from dinelink.jobs.catalog import expose_intermediate_views
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming.exports import venue_state
 from dinelink.streaming.ratings import latest_ratings
 
-PUBLISHED_LAYERS = ("staging", "mart", "history", "reports")
-
 
 def expose_warehouse(warehouse: Warehouse) -> None:
     """Register everything that the warehouse holds as a view `<layer>_<name>` of this session."""
@@ -19,17 +17,3 @@ def expose_warehouse(warehouse: Warehouse) -> None:
         warehouse.expose("live", "venue_state", venue_state(warehouse))
     if ("live", "rating_updates") in tables:
         warehouse.expose("live", "latest_ratings", latest_ratings(warehouse))
-
-
-def publish_to_catalog(warehouse: Warehouse, prefix: str = "") -> None:
-    """Point the catalog views `<prefix><layer>.<name>` at the current versions, for tools without this package."""
-    for (layer, name), table in warehouse.tables().items():
-        parts = [f"SELECT * FROM parquet.{_quoted(path)}" for path in table.current().paths]
-        if layer in PUBLISHED_LAYERS and parts:
-            database = _quoted(prefix + layer)
-            warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{_quoted(name)} AS {' UNION ALL '.join(parts)}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -15,6 +15,7 @@ from dinelink.queries import sql
 from dinelink.queries.inputs import Inputs
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparing import assert_same_rows, duckdb_over, tuples
+from tests.support.plans import plan_text
 from tests.support.rows import answer, frame, inspection, reply, venue, wkb, write_tables
 from tests.support.stops import Stopped, run_with_a_stop_after_each_table, stopped_before_commit_of
 
@@ -149,6 +150,30 @@ def test_each_call_is_logged_or_set_aside_once(spark, warehouse):
     assert tuples(set_aside, "call_id", "reason") == list(enumerate(refused, 3))
 
 
+def test_only_new_calls_are_judged_and_each_by_one_check(spark):
+    replies = frame(spark, schemas.API_REPLIES, [reply(number, "google_search", 7, {}) for number in (1, 2, 2, 3)])
+    judged = logs.judge_new_calls(replies, frame(spark, "call_id long", [(1,), (3,), (None,)]))
+    assert plan_text(judged).count("from_json") == 1
+    assert tuples(judged, "call_id", "destination") == [(2, "google_search")]
+
+
+def test_the_document_store_shows_files_that_another_tool_added(stocked):
+    warehouse = stocked(google_responses=[answer(1, {})])
+    logs.store_documents(warehouse)
+    Path(warehouse.documents.path.removeprefix("file:"), "google_search", "2.json").write_text("[]")
+    assert tuples(logs.stored_documents(warehouse)) == [("google_search", 1, "{}"), ("google_search", 2, "[]")]
+
+
+def test_the_cycle_loads_the_exports_of_its_date_and_reports_a_refused_merge(spark, stocked):
+    warehouse = stocked(venues=[venue(1)])
+    for day, name, copies in [(date(2025, 6, 9), "THEN", 2), (RUN_DATE, "LATER", 1)]:
+        warehouse.inspection_exports.land(day, frame(spark, schemas.INSPECTIONS, [inspection(name)]))
+        warehouse.venue_exports.land(day, frame(spark, schemas.VENUES, [venue(1, name)] * copies))
+    for _ in range(2):
+        assert "the venue export was refused" in refresh.full_cycle(warehouse, date(2025, 6, 10)).problems
+    assert tuples(warehouse.table("raw", "inspections").read(), "app_libelle_etablissement") == [("THEN",)]
+
+
 def test_a_restarted_enrichment_keeps_its_candidates(stocked):
     calls = [reply(number, "google_search", number, {"rating": number}) for number in (1, 2, 3)]
     # Two old answers give venue 1 two mart rows, which use up the quota. Choosing again would reach venue 2.

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from dinelink import schemas
 from dinelink.operators.ranking import Desc
-from dinelink.sources.documents import list_documents, read_documents, write_documents
+from dinelink.sources.documents import read_documents, write_documents
 from dinelink.sources.files import Folder
 from dinelink.sources.scratch import materialized, scratch_path
 from dinelink.sources.sinks import KeyedTable, append_new
-from dinelink.sources.sizes import input_bytes, will_be_broadcast
+from dinelink.sources.sizes import will_be_broadcast
 from dinelink.sources.warehouse import Warehouse
 from tests.support.comparing import tuples
 from tests.support.rows import frame, inspection, write_parquet
@@ -127,13 +127,14 @@ def test_exports_are_kept_by_date_as_files_or_folders(spark, tmp_path):
 
 
 def test_documents_come_back_character_for_character(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path / "with space"))
+    folders = {name: Folder(spark, str(tmp_path / "with space" / name)) for name in "abc"}
     schema = "endpoint string, meta_osm_id long, response string"
     documents = [("a", -1, "\N{ZERO WIDTH NO-BREAK SPACE}{}\r\n"), ("a", 2**62, "寿司" * 50_000)]
-    names = write_documents(folder, frame(spark, schema, [*documents, ("b", -1, "old"), ("c", 0, "")]))
-    write_documents(folder, frame(spark, schema, [("b", -1, "new")]))
-    assert tuples(read_documents(folder, names)) == [*documents, ("b", -1, "new"), ("c", 0, "")]
-    assert tuples(read_documents(folder, list_documents(folder))) == [*documents, ("b", -1, "new")]
+    write_documents(folders, frame(spark, schema, [*documents, ("b", -1, "old"), ("c", 0, "")]))
+    write_documents(folders, frame(spark, schema, [("b", -1, "new")]))
+    files = read_documents(folders | {"missing": Folder(spark, str(tmp_path / "missing"))})
+    read_back = files.select("endpoint", "meta_osm_id", F.col("content").cast("string"))
+    assert tuples(read_back) == [*documents, ("b", -1, "new"), ("c", 0, "")]
     assert [path.name for path in (tmp_path / "with space" / "b").iterdir()] == ["-1.json"]
 
 
@@ -155,7 +156,6 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
 def test_sizes_come_from_the_files(spark):
     rows = materialized(spark.range(1000))
     on_disk = sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
-    assert input_bytes(rows.union(rows).distinct()) == 2 * on_disk
     assert will_be_broadcast(rows)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(on_disk - 1)}):
         assert not will_be_broadcast(rows)

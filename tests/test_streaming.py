@@ -1,20 +1,24 @@
 """The streams give the stated result whatever the order of arrival, the batches and the stops."""
 
 import random
+from datetime import date
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from dinelink import schemas
 from dinelink.endpoints import GOOGLE_SEARCH, TRIPADVISOR_DETAILS
-from dinelink.jobs import loads, logs
+from dinelink.jobs import build, loads, logs
 from dinelink.queries import sql
+from dinelink.sources.table import Table
 from dinelink.streaming import exports, ratings, replies
 from dinelink.streaming.runner import Pace
 from tests.support.awkward_tables import awkward_tables
-from tests.support.comparing import assert_same_rows, duckdb_over
-from tests.support.rows import frame, reply, write_parquet, write_tables
-from tests.support.stops import run_with_a_stop_after_each_table
+from tests.support.comparing import assert_same_rows, duckdb_over, tuples
+from tests.support.rows import answer, frame, reply, write_parquet, write_tables
+from tests.support.stops import Stopped, run_with_a_stop_after_each_table, stopped_before_commit_of
 
 TABLES = awkward_tables(seed=3)
 
@@ -64,6 +68,88 @@ def test_latest_ratings_follow_the_growing_logs(spark, warehouse, folder):
     assert_as_stated(ratings.latest_ratings(warehouse), folder, "stream_latest_ratings")
 
 
+def log(warehouse, endpoint, *answers):
+    logs.log_table(warehouse, endpoint).append(frame(warehouse.spark, logs.STORED_LOG, answers).coalesce(1))
+
+
+def current_ratings(warehouse):
+    ratings.start_latest_ratings(warehouse).awaitTermination()
+    return tuples(ratings.latest_ratings(warehouse), "service", "rating")
+
+
+def land(warehouse, *calls):
+    warehouse.landing.publish_rows(f"call-{calls[0]['call_id']}", frame(warehouse.spark, schemas.API_REPLIES, calls))
+
+
+def test_a_batch_may_come_from_one_log_alone_and_may_follow_a_failed_one(warehouse):
+    assert current_ratings(warehouse) == []
+    log(warehouse, GOOGLE_SEARCH, answer(1, {"rating": 4.0}))
+    assert current_ratings(warehouse) == [("google", 4.0)]
+    log(warehouse, TRIPADVISOR_DETAILS, answer(1, {"rating": "3.5"}))
+    with stopped_before_commit_of(warehouse.table("live", "rating_updates").path):
+        with pytest.raises(StreamingQueryException):
+            current_ratings(warehouse)
+    assert current_ratings(warehouse) == [("google", 4.0), ("tripadvisor", 3.5)]
+
+
+def test_an_append_that_was_stopped_before_its_commit_gives_no_rating(warehouse):
+    log(warehouse, GOOGLE_SEARCH, answer(1, {"rating": 4.0}))
+    with stopped_before_commit_of(logs.log_table(warehouse, GOOGLE_SEARCH).path), pytest.raises(Stopped):
+        log(warehouse, GOOGLE_SEARCH, answer(1, {"rating": 1.0}, "2025-06-01T08:00"))
+    assert current_ratings(warehouse) == [("google", 4.0)]
+
+
+def test_a_superseded_unreadable_rating_fails_nothing_and_ties_span_batches(warehouse):
+    # The first rating is corrupted on purpose.
+    for text, at in [("4.0.1", "2025-05-01"), ("2.0", "2025-05-02"), ("3.0", "2025-05-02"), ("1.0", "2025-05-02")]:
+        log(warehouse, GOOGLE_SEARCH, answer(1, f'{{"rating": {text}}}', at))
+        ratings.start_latest_ratings(warehouse).awaitTermination()
+    assert current_ratings(warehouse) == [("google", 3.0)]
+
+
+def test_an_unreadable_rating_of_a_call_without_a_partner_fails_nothing(warehouse):
+    search = reply(1, "tripadvisor_search", 1, {"data": [{"location_id": "a"}]})
+    paired = reply(2, "tripadvisor_details", 1, {"rating": "4.5"}, location_id="a")
+    # Corrupted on purpose.
+    land(warehouse, search, paired, reply(3, "tripadvisor_details", 2, {"rating": "4.5.1"}, location_id="b"))
+    replies.start_search_details_pairs(warehouse).awaitTermination()
+    assert tuples(warehouse.table("live", "search_details_pairs").read(), "details_call_id", "rating") == [(2, 4.5)]
+
+
+def test_a_late_call_is_all_that_is_counted_for_its_window(warehouse, monkeypatch):
+    land(warehouse, *(reply(day, "google_search", 1, {}, f"2025-06-{day}T08:00") for day in range(10, 15)))
+    replies.start_call_failures(warehouse).awaitTermination()
+
+    counted, count = [], replies._call_counts
+    monkeypatch.setattr(replies, "_call_counts", lambda calls: counted.append(tuples(calls, "call_id")) or count(calls))
+    late = reply(1, "google_search", 1, None, "2025-06-10T08:14", status_code=429)
+    land(warehouse, late, reply(14, "google_search", 1, {}, "2025-06-14T08:00"))
+    replies.start_call_failures(warehouse).awaitTermination()
+    assert counted == [[(1,)]]
+    assert tuples(warehouse.table("live", "call_failures").read(), "calls", "throttled") == [(1, 0)] * 4 + [(2, 1)]
+
+
+def test_a_late_earlier_fetch_moves_a_venue_to_its_day(warehouse):
+    for call_id, day in enumerate(["2025-06-10", "2025-06-03", "2025-06-07", "2025-05-31"]):
+        land(warehouse, reply(call_id, "google_search", 1, {}, day))
+        replies.start_quota_usage(warehouse).awaitTermination()
+    usage = tuples(warehouse.table("live", "quota_usage").read(), "call_date", "new_venues", "remaining")
+    assert usage == [(date(2025, 5, 31), 1, 4999), (date(2025, 6, 3), 1, 4999)]
+
+
+def test_the_ingest_stream_compacts_its_logs_and_old_rows_are_not_staged_again(warehouse, monkeypatch):
+    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, min_folders=3))
+    staged_paths = []
+    for call_id in range(3):
+        land(warehouse, reply(call_id, "google_search", call_id, {"rating": call_id}))
+        replies.start_reply_ingest(warehouse).awaitTermination()
+        (staged,) = build.build_staging(warehouse, "google_ratings")
+        staged_paths.append(staged.current().paths[-1])
+    assert len(logs.log_table(warehouse, GOOGLE_SEARCH).current().paths) == 1
+    assert staged.current().paths == staged_paths
+    assert tuples(staged.read(), "google_rating") == [(0.0,), (1.0,), (2.0,)]
+
+
 def run_on_exports_newest_first(warehouse, start, dataset):
     def deliver(_, day):
         path = Path(warehouse.root.path.removeprefix("file:"), "bronze", dataset, f"{day}.parquet")
@@ -84,6 +170,7 @@ def test_each_alert_is_raised_once(warehouse, folder):
     loads.import_table(warehouse, "venues", [str(folder / "venues.parquet")])
     run_on_exports_newest_first(warehouse, exports.start_hygiene_alerts, "inspection_exports")
     assert_as_stated(warehouse.table("live", "hygiene_alerts").read(), folder, "stream_hygiene_alerts")
+    assert warehouse.table("live", "gridded_venues").current().number == 1
 
 
 def test_a_running_stream_is_current_after_each_delivery(spark, warehouse):
