@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelink import schemas
 from dinelink.functions.geo import metres_between, point, point_to_wkt
 from dinelink.functions.hygiene import GRADE, is_valid_siret
 from dinelink.functions.text import non_empty, within_edits
@@ -15,7 +14,7 @@ from dinelink.operators.frames import computed_once, single_row, stacked
 from dinelink.operators.ranking import Desc, first_per_key
 from dinelink.operators.salting import lookup_join, salted_join
 from dinelink.plans.directory import establishment_side, location, venue_side
-from dinelink.plans.matching import INSPECTION_SIDE, MART_RULE, MatchRule, weighted_pairs
+from dinelink.plans.matching import INSPECTION_SIDE, MART_RULE, MatchRule, distinct_pairs
 from dinelink.sources.scratch import all_materialized, materialized
 
 
@@ -28,14 +27,8 @@ def unmatched_inspections(inspections: DataFrame, venues: DataFrame, rule: Match
         .otherwise("no_agreement")
     )
     shown = ["app_libelle_etablissement", "siret", "date_inspection", GRADE, "full_address", "com_code"]
-    # The hash keeps apart inspections that differ only in other columns, so that no task has many copies to make.
-    told_apart = inspections.withColumn("row_hash", F.xxhash64(*schemas.INSPECTIONS.names))
-    return (
-        _outcomes(told_apart, venues, rule, [*shown, "row_hash"])
-        .where(~F.col("matched"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "inspection_rows")))
-        .select(*shown, reason.alias("reason"))
-    )
+    unmatched = _with_outcomes(inspections, venues, rule, shown).where(~F.col("matched"))
+    return unmatched.select(*shown, reason.alias("reason"))
 
 
 def match_coverage_by_area(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
@@ -50,8 +43,9 @@ def match_coverage_by_area(inspections: DataFrame, venues: DataFrame, rule: Matc
     counts = [F.sum(F.when(gets_here, F.col("inspection_rows")).otherwise(0)) for gets_here in stages.values()]
     # Spark's rollup of no rows lacks even the total, so a row that counts for nothing is always put in.
     nothing = single_row(inspections.sparkSession, inspection_rows=0)
+    judged = _with_outcomes(inspections, venues, rule, ["reg_code", "dep_code"])
     return (
-        stacked([_outcomes(inspections, venues, rule, ["reg_code", "dep_code"]), nothing])
+        stacked([judged.withColumn("inspection_rows", F.lit(1)), nothing])
         .rollup("reg_code", "dep_code")
         .agg(level.otherwise("department").alias("area_level"), *(n.alias(name) for n, name in zip(counts, stages)))
         .where((F.col("inspection_rows") > 0) | (F.col("area_level") == "all"))
@@ -61,9 +55,9 @@ def match_coverage_by_area(inspections: DataFrame, venues: DataFrame, rule: Matc
 
 
 def uninspected_venues(directory: DataFrame, pairs: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
-    """The distinct venues that are in none of the accepted weighted `pairs`, with their number of rejected ones."""
+    """The distinct venues that are in none of the accepted distinct `pairs`, with their number of rejected ones."""
     per_venue = pairs.groupBy("meta_osm_id").agg(
-        F.bool_or(rule.accepts()).alias("inspected"), F.sum("venue_copies").alias("rejected_pairs")
+        F.bool_or(rule.accepts()).alias("inspected"), F.sum("pairs").alias("rejected_pairs")
     )
     return (
         directory.join(per_venue, "meta_osm_id", "left")
@@ -74,7 +68,7 @@ def uninspected_venues(directory: DataFrame, pairs: DataFrame, rule: MatchRule =
 
 
 def match_rule_breakdown(pairs: DataFrame) -> DataFrame:
-    """The weighted `pairs` counted by what their names say and what their sirets say."""
+    """The distinct `pairs` counted by what their names say and what their sirets say."""
     clean_names = ("osm_clean_name", "alimconfiance_clean_name")
     name_evidence = (
         F.when(F.col("osm_name").isNull() | F.col("alimconfiance_name").isNull(), "missing")
@@ -89,8 +83,8 @@ def match_rule_breakdown(pairs: DataFrame) -> DataFrame:
     return (
         pairs.groupBy(name_evidence.alias("name_evidence"), siret_evidence.alias("siret_evidence"))
         .agg(
-            F.sum("venue_copies").alias("pairs"),
-            (F.sum(F.col("metres") * F.col("venue_copies")) / F.sum("venue_copies")).alias("mean_metres"),
+            F.sum("pairs").alias("pairs"),
+            (F.sum(F.col("metres") * F.col("pairs")) / F.sum("pairs")).alias("mean_metres"),
         )
         .withColumn("accepted", F.col("name_evidence").isin("short", "equal", "close") | saved_by_siret)
     )
@@ -212,22 +206,15 @@ def suspect_points(
     )
 
 
-def _outcomes(inspections: DataFrame, venues: DataFrame, rule: MatchRule, columns: Sequence[str]) -> DataFrame:
-    """The number of `inspection_rows` per name, siret, point and `columns`, and if they are near a venue and matched.
-
-    Inspections that agree in all of those are paired as one. Their count stands in a row without a verdict, which
-    is joined by the verdicts on their pairs.
-    """
-    keys = list(dict.fromkeys([*INSPECTION_SIDE, *columns]))
-    own_names = [F.col(INSPECTION_SIDE.get(name, name)).alias(name) for name in keys]
-    counted = materialized(inspections.groupBy(*keys).agg(F.count("*").alias("inspection_rows")))
-    verdicts = weighted_pairs(counted, venues, rule.radius_m).select(*own_names, rule.accepts().alias("accepted"))
-    return (
-        stacked([verdicts, counted])
-        .groupBy(*keys)
-        .agg(
-            F.sum("inspection_rows").alias("inspection_rows"),
-            (F.count("accepted") > 0).alias("near_venue"),
-            (F.count_if("accepted") > 0).alias("matched"),
-        )
+def _with_outcomes(inspections: DataFrame, venues: DataFrame, rule: MatchRule, columns: Sequence[str]) -> DataFrame:
+    """The name, siret, point and `columns` of each inspection, and whether it is `near_venue` and `matched`."""
+    rows = materialized(inspections.select(*dict.fromkeys([*INSPECTION_SIDE, *columns])))
+    # The join key is a struct, in which a missing name or siret equals a missing one.
+    judged_as = F.struct(*(F.col(paired).alias(own) for own, paired in INSPECTION_SIDE.items()))
+    verdicts = (
+        distinct_pairs(rows, venues, rule.radius_m)
+        .groupBy(judged_as.alias("judged_as"))
+        .agg(F.bool_or(rule.accepts()).alias("accepted"))
     )
+    judged = lookup_join(rows.withColumn("judged_as", F.struct(*INSPECTION_SIDE)), verdicts, ["judged_as"], "left")
+    return judged.withColumns({"near_venue": F.isnotnull("accepted"), "matched": F.col("accepted").eqNullSafe(True)})

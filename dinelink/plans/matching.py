@@ -119,6 +119,16 @@ def weighted_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float =
     return _paired(inspections, _counted(venues), radius_m)
 
 
+def distinct_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float = MART_RULE.radius_m) -> DataFrame:
+    """The weighted pairs for judging, each with the number of nearby `pairs` that it stands for.
+
+    A verdict depends only on name, siret and point, so inspections that share those are paired as one.
+    """
+    alike = materialized(inspections.groupBy(*INSPECTION_SIDE).agg(F.count("*").alias("inspection_copies")))
+    pairs = F.col("inspection_copies") * F.col("venue_copies")
+    return weighted_pairs(alike, venues, radius_m).withColumn("pairs", pairs)
+
+
 def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
     """The weighted pairs that `rule` accepts."""
     return weighted_pairs(inspections, venues, rule.radius_m).where(rule.accepts())

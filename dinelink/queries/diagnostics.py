@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelink.plans import diagnostics, linking
-from dinelink.plans.matching import weighted_pairs
+from dinelink.plans.matching import distinct_pairs
 from dinelink.queries.inputs import Inputs
 
 
@@ -16,7 +16,7 @@ def unmatched_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 def uninspected_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped restaurants for which no hygiene inspection was found."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.uninspected_venues(inputs.distinct_venues, weighted_pairs(inputs.inspections, inputs.venues))
+    return diagnostics.uninspected_venues(inputs.distinct_venues, distinct_pairs(inputs.inspections, inputs.venues))
 
 
 def match_coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def match_coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which part of the match rule accepts the nearby pairs, and how often name and siret disagree."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.match_rule_breakdown(weighted_pairs(inputs.inspections, inputs.venues))
+    return diagnostics.match_rule_breakdown(distinct_pairs(inputs.inspections, inputs.venues))
 
 
 def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Results that are small although a naive way to them would pass through billions of pairs."""
+"""Hot keys and crowds under the default settings: work is spread, and small results don't cost billions of pairs."""
+
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from dinelink import schemas
 from dinelink.operators.density import density_clusters
 from dinelink.operators.nearest import nearest_neighbours
+from dinelink.plans import candidates, incremental, matching, staging
 from dinelink.plans.linking import establishment_clusters
+from dinelink.plans.mart import restaurant_mart
+from dinelink.queries import diagnostics, models
+from dinelink.queries.inputs import Inputs
 from tests.support.comparing import tuples
-from tests.support.rows import HERE, SIRET, frame
+from tests.support.plans import rows_per_task
+from tests.support.rows import HERE, SIRET, answer, frame, inspection, venue, write_tables
 
 CROWD = 60_000
 
@@ -19,9 +27,57 @@ def crowd(spark):
     return spark.range(CROWD).select("id", F.struct(lon.alias("lon"), lat.alias("lat")).alias("point"))
 
 
-def test_a_venue_mapped_very_many_times_is_one_cluster(spark):
-    alike = {"clean_name": "chezmarie", "siret": SIRET, "lon": HERE[0], "lat": HERE[1]}
-    venues = spark.range(CROWD).toDF("meta_osm_id").withColumns({name: F.lit(value) for name, value in alike.items()})
+def test_no_task_makes_a_third_of_the_pairs_of_a_hot_point_that_lies_in_one_file(spark, tmp_path):
+    tables = {"inspections": [inspection(f"STALL {n}") for n in range(2000)], "venues": [venue()] * 2000}
+    per_task = rows_per_task(models.nearby_pairs(spark, write_tables(tmp_path, tables)))
+    assert sum(per_task) == 4_000_000 > 3 * max(per_task)
+
+
+def test_no_task_makes_a_third_of_the_mart_rows_of_a_hot_id_that_lies_in_one_file(spark, tmp_path):
+    logs = dict.fromkeys(["google_responses", "tripadvisor_details"], [answer(1, {})] * 3000)
+    inputs = Inputs(spark, write_tables(tmp_path, {"inspections": [inspection()], "venues": [venue(1)], **logs}))
+    mart = restaurant_mart(inputs.matches("meta_osm_id"), inputs.google_ratings, inputs.tripadvisor_ratings)
+    per_task = rows_per_task(mart)
+    assert sum(per_task) == 9_000_000 > 3 * max(per_task)
+
+
+def test_a_much_fetched_venue_outside_the_quota_is_only_counted(spark):
+    log = spark.range(100_004).select(F.when(F.col("id") < 4, 1).otherwise(3).cast("long").alias("meta_osm_id"))
+    mart = candidates.MartParts(spark.range(5).toDF("meta_osm_id"), log, log)
+    chosen = candidates.quota_candidates(mart, frame(spark, schemas.RESPONSE_LOG, []), date(2025, 6, 16), quota=18)
+    assert tuples(chosen) == [(0, 1), *[(1, 2)] * 16, (2, 18)]
+
+
+def test_inspections_that_differ_only_in_their_details_are_judged_once(spark, tmp_path):
+    visits = [inspection(agrement=str(number)) for number in range(CROWD)]
+    stalls = [venue(number, f"Stall of a crowded market {number}") for number in range(2, CROWD)]
+    folder = write_tables(tmp_path, {"inspections": visits, "venues": [venue(1), *stalls]})
+    assert tuples(models.matched_restaurants(spark, folder), "meta_osm_id", "nb_inspections") == [(1, CROWD)]
+    assert diagnostics.unmatched_inspections(spark, folder).isEmpty()
+
+
+def test_changes_all_over_a_crowd_reach_the_one_restaurant_in_it(spark, crowd):
+    def staged(stage, schema, point, restaurant, other):
+        """One restaurant, and another kind of business at every point of the crowd."""
+        template = stage(frame(spark, schema, [other]))
+        values = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(template.first(), template.dtypes)]
+        others = crowd.select(*values, "point").withColumn(point, F.col("point")).drop("point")
+        return others.union(stage(frame(spark, schema, [restaurant])))
+
+    butcher, bar = inspection(filtre="Boucherie", geores=None), venue(type="bar", meta_geo_point=None)
+    inspections = staged(staging.stage_inspections, schemas.INSPECTIONS, "geores", inspection(), butcher)
+    venues = staged(staging.stage_venues, schemas.VENUES, "meta_geo_point", venue(7), bar)
+    before = inspections.limit(0)
+    old = matching.matched_restaurants(matching.restaurant_inspections(before), matching.restaurant_venues(venues))
+    changes = incremental.match_changes(old, before, venues, inspections, venues)
+    assert tuples(changes, "change_type", "meta_osm_id") == [("insert", 7)]
+
+
+@pytest.mark.parametrize("on_one_point", [True, False])
+def test_a_venue_mapped_very_many_times_is_one_cluster(spark, crowd, on_one_point):
+    alike = {"clean_name": "chezmarie", "siret": SIRET} | ({"lon": HERE[0], "lat": HERE[1]} if on_one_point else {})
+    venues = crowd.select(F.col("id").alias("meta_osm_id"), "point.*")
+    venues = venues.withColumns({name: F.lit(value) for name, value in alike.items()})
     clusters = establishment_clusters(frame(spark, "siret string, meta_osm_id long", [(SIRET, 77)]), venues)
     sizes = clusters.groupBy("cluster_id", "cluster_sirets", "cluster_venues").count()
     assert tuples(sizes) == [(0, 1, CROWD, CROWD + 1)]
@@ -36,3 +92,9 @@ def test_in_a_crowd_the_nearest_neighbours_are_centimetres_away(crowd):
     found = nearest_neighbours(crowd, crowd.toDF("other", "spot"), "point", "spot", "other", k=3, radius_m=500)
     itself = F.count_if((F.col("neighbour_rank") == 1) & (F.col("id") == F.col("other")))
     assert tuple(found.agg(F.count("*"), itself, F.max("metres") < 0.03).first()) == (3 * CROWD, CROWD, True)
+
+
+def test_a_crowd_finds_its_nearest_neighbours_on_the_edge_of_the_crowd_beside_it(crowd):
+    further_east = crowd.select("id", F.col("point").withField("lon", F.col("point.lon") + 3e-4)).toDF("other", "spot")
+    found = nearest_neighbours(crowd, further_east, "point", "spot", "other", k=3, radius_m=500)
+    assert tuple(found.agg(F.count("*"), F.count_if(F.col("other") % 250 == 0)).first()) == (3 * CROWD, 3 * CROWD)
