@@ -39,7 +39,7 @@ def computed_by_slices(
         compute = None
         for batch in batches:
             compute = compute or prepare()
-            yield pa.concat_arrays([compute(part) for part in slices(batch, slice_bytes)])
+            yield from map(compute, slices(batch, slice_bytes))
 
     return by_slices(column)
 

@@ -2,13 +2,14 @@
 
 The parts of a pre-token form a linked list. Every pair of neighbours that is a token waits in the bucket of its
 rank, and a three-level bitmap over the buckets finds the lowest rank in three find-first-set steps. No step scans
-the pre-token, so a run of a million letters costs about as much per byte as a word does.
+the pre-token, so a run of a million letters costs about as much per byte as a word does. Pre-tokens never affect
+each other, so many share one queue, and a rank is looked for once for all of them.
 
 Both operators work row by row without a shuffle.
 """
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from itertools import accumulate, chain, filterfalse, pairwise
 from struct import pack
 
 import numpy as np
@@ -16,13 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dinelink.llm.batches import computed_by_slices, offsets_of
+from dinelink.llm.batches import computed_by_slices, offsets_of, slices
 from dinelink.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
-# A task remembers the ids of this many pre-tokens of up to this length.
-_REMEMBERED_PRE_TOKENS = 500_000
-_REMEMBERED_LENGTH = 64
+# A task remembers the ids of pre-tokens until they add up to this many bytes, and then starts afresh.
+_REMEMBERED_BYTES = 6 << 20
 
 
 def encode(
@@ -44,8 +45,14 @@ def decode(docs: DataFrame, ranks_path: str | None = None, token_ids: str = "tok
     They are bytes because a cut list of ids may end inside a character. No ids give no bytes. A null list, or one
     that holds a null or an unknown id, gives null.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    return docs.withColumn("decoded", computed_by_slices(token_ids, "binary", lambda: Decoder(ranks.value).decode_all))
+    by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    tokens = docs.sparkSession.sparkContext.broadcast(pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary()))
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_decoded(tokens.value, some) for some in slices(lists)])
+
+    return docs.withColumn("decoded", decoded(token_ids))
 
 
 class RankQueue:
@@ -56,68 +63,87 @@ class RankQueue:
         self._leaves = [0] * (rank_count // 64 + 1)
         self._branches = [0] * (rank_count // 4096 + 1)
         self._root = 0
+        self._lowest_rank = rank_count
 
     def push(self, rank: int, position: int) -> None:
-        heappush(self._buckets[rank], position)
-        leaf = rank >> 6
-        if not self._leaves[leaf]:
-            self._branches[leaf >> 6] |= 1 << (leaf & 63)
-            self._root |= 1 << (leaf >> 6)
-        self._leaves[leaf] |= 1 << (rank & 63)
+        bucket = self._buckets[rank]
+        if not bucket:
+            self._flip(rank)
+            self._lowest_rank = min(self._lowest_rank, rank)
+        bucket.append(position)
 
     def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out (rank, position), lowest first, until nothing is left. Pushing meanwhile is allowed."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while root := self._root:
-            branch = (root & -root).bit_length() - 1
-            branch_bits = branches[branch]
-            leaf = branch * 64 + (branch_bits & -branch_bits).bit_length() - 1
-            leaf_bits = leaves[leaf]
-            rank = leaf * 64 + (leaf_bits & -leaf_bits).bit_length() - 1
-
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                leaves[leaf] = leaf_bits & (leaf_bits - 1)
-                if not leaves[leaf]:
-                    branches[branch] = branch_bits & (branch_bits - 1)
-                    if not branches[branch]:
-                        self._root = root & (root - 1)
-            yield rank, position
-
-
-class Encoder(dict):
-    """Encodes texts inside one task. As a dictionary it gives a pre-token's packed ids, merging it on first sight."""
+        """Take out (rank, position), lowest first, until nothing is left. Other ranks may be pushed meanwhile."""
+        while self._root:
+            branch = _first_set(self._root)
+            leaf = branch * 64 + _first_set(self._branches[branch])
+            rank = self._lowest_rank = leaf * 64 + _first_set(self._leaves[leaf])
+            bucket = self._buckets[rank]
+            bucket.sort(reverse=True)
+            while bucket and rank == self._lowest_rank:
+                yield rank, bucket.pop()
+            if not bucket:
+                self._flip(rank)
+
+    def _flip(self, rank: int) -> None:
+        """Flip a bucket's bit, and the bit above each word that thereby becomes or stops being zero."""
+        place = rank
+        for words in (self._leaves, self._branches):
+            bit, place = 1 << (place & 63), place >> 6
+            words[place] ^= bit
+            if words[place] & ~bit:
+                return
+        self._root ^= 1 << place
+
+
+class Encoder:
+    """Encodes texts inside one task."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str):
-        super().__init__()
         self._ranks = ranks
         self._split = regex.compile(split_pattern).findall
         self._queue = RankQueue(max(ranks.values()) + 1)
+        self._packed_ids: dict[str, bytes] = {}
+        self._remembered_bytes = 0
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
-        encoded = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            self._packed_ids, self._remembered_bytes = {}, 0
+        split = list(map(self._split, texts.to_pylist()))
+        new = list(set(filterfalse(self._packed_ids.__contains__, chain.from_iterable(split))))
+        pieces = list(map(str.encode, new))
+        self._packed_ids.update(zip(new, self._merged(pieces)))
+        self._remembered_bytes += sum(map(len, pieces))
+
+        encoded = [b"".join(map(self._packed_ids.__getitem__, pre_tokens)) for pre_tokens in split]
         offsets = offsets_of(np.array([len(ids) // 4 for ids in encoded]))
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
 
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = pre_token.encode()
-        ids = [self._ranks[piece]] if piece in self._ranks else self._merged(piece)
-        packed_ids = pack(f"<{len(ids)}i", *ids)
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_PRE_TOKENS:
-                self.clear()
-            self[pre_token] = packed_ids
-        return packed_ids
-
-    def _merged(self, piece: bytes) -> list[int]:
-        """Merge the leftmost pair of the lowest rank until no pair is a token.
-
-        A part is known by the position of its first byte. `pair_rank` has the rank of each part joined with the
-        next; a queue entry that differs from it is stale.
+    def _merged(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each piece. One that is a token itself is taken whole, whatever the merges would give."""
+        data, bounds = b"".join(pieces), [0, *accumulate(map(len, pieces))]
+        after, rank_of = self._part_ends(data, bounds), self._ranks.get
+        for piece, (start, end) in zip(pieces, pairwise(bounds)):
+            if piece in self._ranks:
+                after[start] = end
+            ids = []
+            while start < end:
+                ids.append(rank_of(data[start : after[start]]))
+                start = after[start]
+            yield pack(f"<{len(ids)}i", *ids)
+
+    def _part_ends(self, data: bytes, bounds: list[int]) -> list[int]:
+        """Merge the leftmost pair of the lowest rank, never across `bounds`, until no pair is a token.
+
+        A part is known by the position of its first byte, and the result says where each ends. `pair_rank` has the
+        rank of each part joined with the next; a queue entry that differs from it is stale.
         """
-        rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
-        after, before = list(range(1, size + 1)), list(range(-1, size))
-        pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
+        rank_of, push = self._ranks.get, self._queue.push
+        before = list(range(-1, len(data) + 1))
+        after, is_bound = before[2:], bytearray(len(data) + 1)
+        for bound in bounds:
+            is_bound[bound] = True
+        pair_rank = [None if is_bound[end] else rank_of(data[end - 1 : end + 1]) for end in after]
         for start, rank in enumerate(pair_rank):
             if rank is not None:
                 push(rank, start)
@@ -129,31 +155,23 @@ class Encoder(dict):
             end = after[start] = after[absorbed]
             before[end] = start
             pair_rank[absorbed] = None
-            rank = pair_rank[start] = rank_of(piece[start : after[end]]) if end < size else None
+            rank = pair_rank[start] = None if is_bound[end] else rank_of(data[start : after[end]])
             if rank is not None:
                 push(rank, start)
-            if start:
+            if not is_bound[start]:
                 previous = before[start]
-                rank = pair_rank[previous] = rank_of(piece[previous:end])
+                rank = pair_rank[previous] = rank_of(data[previous:end])
                 if rank is not None:
                     push(rank, previous)
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : after[start]]))
-            start = after[start]
-        return ids
+        return after
 
 
-class Decoder:
-    """Decodes lists of ids inside one task."""
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1
 
-    def __init__(self, ranks: dict[bytes, int]):
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-    def decode_all(self, lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+def _decoded(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")

@@ -17,7 +17,6 @@ from dinelink.llm import (
     secret_scan,
     warc,
 )
-from dinelink.llm.batches import computed_by_slices
 from dinelink.sources.files import Folder
 from dinelink.sources.scratch import scratch_path
 
@@ -33,13 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
 
+    @F.arrow_udf("string")
     def sha256_of_ids(lists: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
     return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        computed_by_slices("token_ids", "string", lambda: sha256_of_ids).alias("ids_sha256"),
+        sha256_of_ids("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
