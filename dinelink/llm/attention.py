@@ -17,6 +17,9 @@ from dinelink.llm.batches import offsets_of, ranges, run_sums
 _WINDOWS_PER_BATCH = 128
 _MAX_ATTENTION_SCORE = 30
 
+# Taken off an attention score for each token of distance, so that a new model starts out looking at the last few.
+RECENCY_SLOPE = 0.25
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -82,7 +85,8 @@ class AttentionModel:
         self._parts = shape.parts(self.weights)
         self._end = len(token_counts) - 1
         self._overlap = shape.window - shape.stride
-        self._causal_mask = np.tri(shape.stride, shape.window, self._overlap, weights.dtype)
+        distances = np.subtract.outer(np.arange(self._overlap, shape.window), np.arange(shape.window))
+        self._causal_mask = ((distances >= 0) * np.exp(-RECENCY_SLOPE * np.abs(distances))).astype(weights.dtype)
         self._ones = np.ones(shape.window, weights.dtype)
 
         share = (token_counts + 1) / (token_counts + 1).sum()
@@ -150,10 +154,10 @@ class AttentionModel:
         d_scores -= np.einsum("wtd,wtd->wt", d_context, context.reshape(queries.shape))[..., None]
         d_scores *= attention
         d_queries = (d_scores @ embedded).reshape(-1, width)
-        by["query_key"][:] = embedded[:, self._overlap :].reshape(-1, width).T @ d_queries
+        by["query_key"][:] = embedded[:, self._overlap :].reshape(-1, width).T @ d_queries / width
 
         d_embedded = attention.mT @ d_context + d_scores.mT @ queries
-        d_embedded[:, self._overlap :] += (d_sum + d_queries @ parts["query_key"].T).reshape(queries.shape)
+        d_embedded[:, self._overlap :] += (d_sum + d_queries @ (parts["query_key"].T / width)).reshape(queries.shape)
         by["position"][:] = d_embedded.sum(axis=0)
         for column, values in enumerate(d_embedded.reshape(-1, width).T):
             by["token"][:, column] = np.bincount(rows.ravel(), values, self.shape.embeddings)
@@ -171,7 +175,8 @@ class AttentionModel:
         embedded = parts["token"].take(rows, axis=0)
         embedded += parts["position"]
         predicting = embedded[:, self._overlap :].reshape(-1, width)
-        queries = (predicting @ parts["query_key"]).reshape(len(rows), -1, width)
+        # Without the scaling, attention locks onto a few tokens before it has learned which ones matter.
+        queries = (predicting @ (parts["query_key"] / width)).reshape(len(rows), -1, width)
 
         attention = queries @ embedded.mT
         np.exp(attention.clip(-_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention), out=attention)

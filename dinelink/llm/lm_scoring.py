@@ -94,7 +94,7 @@ class Subwords:
 def _encode_words(encoding: tiktoken.Encoding, separator: int, id_type: str, texts: pa.Array) -> pa.Array:
     """Each distinct word is tokenized once, all in one call, with a token between them that no word can hold."""
     words = split_words(pc.ascii_lower(texts))
-    listed = "".join([f" {word}\n" for word in words.distinct.to_pylist()])
+    listed = "".join(pc.binary_join_element_wise(" ", words.distinct, "\n", "").to_numpy(zero_copy_only=False))
     ids = encoding.encode_to_numpy(listed, allowed_special="all")
     ends = np.flatnonzero(ids == separator)
     lengths = (np.diff(ends, prepend=-1) - 1)[words.codes]

@@ -40,7 +40,8 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     A text with fewer words, or none, has one shingle of all it has.
     """
     words = split_words(pc.utf8_lower(texts))
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)
+    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     starts = offsets_of(words.counts + shingle_words)
     padded = np.zeros(starts[-1] + shingle_words, np.uint64)
     padded[ranges(starts[:-1], words.counts)] = word_hashes[words.codes]
