@@ -32,8 +32,8 @@ class Shape:
     embeddings: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("the stride must be between 1 and the window")
+        if not 0 < self.stride <= self.window or self.width % 2:
+            raise ValueError("the stride must be between 1 and the window, and the width even")
 
     def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Named views of a flat vector of weights."""
@@ -68,9 +68,14 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """All by window and token. `attention` is not divided by its row sums, of which `scale` has the inverses."""
+
     embedded: np.ndarray
+    keys: np.ndarray
+    predicting: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
     class_odds: np.ndarray
@@ -87,7 +92,9 @@ class AttentionModel:
         self._overlap = shape.window - shape.stride
         distances = np.subtract.outer(np.arange(self._overlap, shape.window), np.arange(shape.window))
         self._causal_mask = ((distances >= 0) * np.exp(-RECENCY_SLOPE * np.abs(distances))).astype(weights.dtype)
-        self._ones = np.ones(shape.window, weights.dtype)
+        self._gradient = np.zeros_like(weights)
+        self._gradient_parts = shape.parts(self._gradient)
+        self._token_cells = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
 
         share = (token_counts + 1) / (token_counts + 1).sum()
         by_frequency = np.argsort(-share, kind="stable")
@@ -96,8 +103,8 @@ class AttentionModel:
         self._embedding_of = np.where(rank < half, rank, half + rank % half)
         self._class_of = ((np.cumsum(share[by_frequency])[rank] - share) * shape.classes).astype(np.intp)
         class_share = np.bincount(self._class_of, share, shape.classes)
-        self._class_share = class_share.astype(weights.dtype)
-        self._log_share = np.log10(share)
+        self._class_share = np.tile(class_share.astype(weights.dtype), (shape.stride, 1))
+        self._log_share_of_class = np.log10(share / class_share[self._class_of])
 
     def log10_probabilities(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Of each text, whose `counts` tokens lie end to end in `tokens`, followed by the end token."""
@@ -135,59 +142,94 @@ class AttentionModel:
             yield Windows(read[:, :-1], read[:, lead:], np.arange(stride) < remaining[batch, None])
 
     def gradient(self, windows: Windows) -> np.ndarray:
-        """Of the mean negative natural log probability of the counted tokens, by the flat weights."""
-        parts, width = self._parts, self.shape.width
-        rows = self._embedding_of[windows.inputs]
-        embedded, queries, attention, context, hidden, class_odds = self._forward(rows)
-        gradient = np.empty_like(self.weights)
-        by = self.shape.parts(gradient)
-
-        weight = (windows.counted.ravel() / np.count_nonzero(windows.counted)).astype(gradient.dtype)
-        d_logits = class_odds * np.outer(weight / (class_odds @ self._class_share), self._class_share)
-        d_logits.ravel()[self._target_cells(windows)] -= weight
-        by["output"][:] = hidden.T @ d_logits
-        d_sum = (d_logits @ parts["output"].T) * (1 - hidden * hidden)
-        by["value"][:] = context.T @ d_sum
+        """Of the mean negative natural log probability of the counted tokens, by the flat weights.
 
-        d_context = (d_sum @ parts["value"].T).reshape(queries.shape)
-        d_scores = d_context @ embedded.mT
-        d_scores -= np.einsum("wtd,wtd->wt", d_context, context.reshape(queries.shape))[..., None]
+        The next call overwrites it.
+        """
+        parts, by, width = self._parts, self._gradient_parts, self.shape.width
+        rows = self._embedding_of.take(windows.inputs)
+        embedded, keys, predicting, queries, attention, scale, context, hidden, d_logits = self._forward(rows)
+
+        weight = windows.counted.astype(hidden.dtype) / int(np.count_nonzero(windows.counted))
+        d_logits *= weight[..., None] / _row_sums(d_logits)
+        d_logits.ravel()[self._target_cells(windows)] -= weight
+        by["output"][:] = _outer_sum(hidden, d_logits)
+        d_sum = _times(d_logits, parts["output"].T)
+        d_sum *= 1 - np.square(hidden, out=hidden)
+        by["value"][:] = _outer_sum(context, d_sum)
+
+        d_context = _times(d_sum, parts["value"].T)
+        d_context *= scale
+        d_scores = d_context @ keys
+        d_scores -= _row_sums(np.multiply(context, d_context, out=context))
         d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(-1, width)
-        by["query_key"][:] = embedded[:, self._overlap :].reshape(-1, width).T @ d_queries / width
+        d_queries = d_scores @ embedded
+        by["query_key"][:] = _outer_sum(predicting, d_queries) / width
 
-        d_embedded = attention.mT @ d_context + d_scores.mT @ queries
-        d_embedded[:, self._overlap :] += (d_sum + d_queries @ (parts["query_key"].T / width)).reshape(queries.shape)
+        d_embedded = attention.mT @ d_context
+        d_embedded += d_scores.mT @ queries
+        d_sum += _times(d_queries, parts["query_key"].T / width)
+        d_embedded[:, self._overlap :] += d_sum
         by["position"][:] = d_embedded.sum(axis=0)
-        for column, values in enumerate(d_embedded.reshape(-1, width).T):
-            by["token"][:, column] = np.bincount(rows.ravel(), values, self.shape.embeddings)
-        return gradient
+        by["token"][:] = 0
+        np.add.at(_in_pairs(by["token"]), self._token_cells.take(rows, axis=0).ravel(), _in_pairs(d_embedded))
+        return self._gradient
 
     def _log10_probabilities(self, windows: Windows) -> np.ndarray:
-        class_odds = self._forward(self._embedding_of[windows.inputs]).class_odds
-        lift = class_odds.ravel()[self._target_cells(windows)] / (class_odds @ self._class_share)
-        per_token = np.log10(lift).reshape(windows.targets.shape) + self._log_share[windows.targets]
+        class_odds = self._forward(self._embedding_of.take(windows.inputs)).class_odds
+        of_class = class_odds.take(self._target_cells(windows)) / _row_sums(class_odds)[..., 0]
+        per_token = np.log10(of_class) + self._log_share_of_class.take(windows.targets)
         return (per_token * windows.counted).sum(axis=1)
 
     def _forward(self, rows: np.ndarray) -> _Activations:
-        """A class's probability is in proportion to its corpus share times its `class_odds`."""
-        parts, width = self._parts, self.shape.width
+        """The logits scale each class's share of the corpus, and its probability is in proportion to the result."""
+        parts = self._parts
         embedded = parts["token"].take(rows, axis=0)
         embedded += parts["position"]
-        predicting = embedded[:, self._overlap :].reshape(-1, width)
+        keys, predicting = embedded.mT.copy(), embedded[:, self._overlap :].copy()
         # Without the scaling, attention locks onto a few tokens before it has learned which ones matter.
-        queries = (predicting @ (parts["query_key"] / width)).reshape(len(rows), -1, width)
+        queries = _times(predicting, parts["query_key"] / self.shape.width)
 
-        attention = queries @ embedded.mT
+        attention = queries @ keys
         np.exp(attention.clip(-_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention), out=attention)
         attention *= self._causal_mask
-        attention /= (attention @ self._ones)[..., None]
+        scale = np.repeat(1 / _row_sums(attention), self.shape.width, axis=2)
+        context = attention @ embedded
+        context *= scale
 
-        context = (attention @ embedded).reshape(-1, width)
-        hidden = np.tanh(predicting + context @ parts["value"])
-        logits = hidden @ parts["output"]
-        return _Activations(embedded, queries, attention, context, hidden, np.exp(logits, out=logits))
+        hidden = _times(context, parts["value"])
+        hidden += predicting
+        logits = _times(np.tanh(hidden, out=hidden), parts["output"])
+        class_odds = np.exp(logits, out=logits)
+        class_odds *= self._class_share
+        return _Activations(embedded, keys, predicting, queries, attention, scale, context, hidden, class_odds)
 
     def _target_cells(self, windows: Windows) -> np.ndarray:
-        """Where each target's class lies in a flattened matrix with one row per target."""
-        return np.arange(windows.targets.size) * self.shape.classes + self._class_of[windows.targets].ravel()
+        """Where each target's class lies in the flattened class odds."""
+        targets = windows.targets
+        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self._class_of.take(targets)
+
+
+def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every token's vector times one matrix."""
+    return (_in_blocks(vectors) @ np.ascontiguousarray(matrix)).reshape(*vectors.shape[:2], -1)
+
+
+def _outer_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The outer products of two vectors per token, summed over all tokens."""
+    return (_in_blocks(first).mT @ _in_blocks(second)).sum(axis=0)
+
+
+def _row_sums(vectors: np.ndarray) -> np.ndarray:
+    """As a product, which is several times faster than numpy's sum along a short axis."""
+    return _times(vectors, np.ones(vectors.shape[2], vectors.dtype))
+
+
+def _in_blocks(vectors: np.ndarray) -> np.ndarray:
+    """A few windows at a time, which are small enough for BLAS to multiply without copying them first."""
+    return vectors.reshape(math.gcd(len(vectors), 16), -1, vectors.shape[2])
+
+
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view as complex numbers, which halves the scattered additions."""
+    return values.ravel().view(np.result_type(values, np.complex64))
