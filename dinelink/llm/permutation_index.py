@@ -13,14 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dinelink.llm.batches import offsets_of, ranges
+from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _VECTORS_PER_STEP = 2048
+SAMPLE_PER_PIVOT = 4
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,11 @@ class PermutationIndex:
         shards = max(math.ceil(self.size / vectors_per_shard), 1)
         blocks = max(math.ceil(asked.count() / queries_per_block), 1)
 
-        def tiled(rows: DataFrame, shard: Column, block: Column):
-            placed = rows.withColumn("shard", shard).withColumn("block", block)
-            tasks = min(shards * blocks, 16 * rows.sparkSession.sparkContext.defaultParallelism)
-            tile = F.col("shard").cast("long") * blocks + F.col("block")
-            return placed.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
+        def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            """Tiles are dealt to the tasks in turn, since hashing so few would leave some tasks with several."""
+            tile = (F.col("shard") * blocks + F.col("block")).cast("int")
+            placed = rows.withColumn("shard", shard).withColumn("block", block).withColumn("tile", tile)
+            return placed.repartitionById(shuffle_tasks(rows), "tile").groupBy("tile")
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not shard.num_rows or not block.num_rows:
@@ -74,8 +76,9 @@ class PermutationIndex:
 
 
 def build_index(vectors: DataFrame, pivots: int = 1024, prefix_length: int = 128, seed: int = 0) -> PermutationIndex:
-    """Index every usable row of `vec_id` and `embedding`. The pivots are a seeded sample of at most `pivots` rows.
+    """Index every usable row of `vec_id` and `embedding`.
 
+    The pivots are picked from a seeded sample of at most `SAMPLE_PER_PIVOT` rows for each, the only rows collected.
     A row takes no part if its id or vector is null, or the vector is zero, has a null or non-finite component, or
     is not of the commonest length. Of rows with one id, the smallest vector counts. Other columns are ignored.
     """
@@ -86,9 +89,10 @@ def build_index(vectors: DataFrame, pivots: int = 1024, prefix_length: int = 128
     sample = (
         usable.where(F.size("embedding") == dimensions)
         .orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding")
-        .limit(pivots)
+        .limit(pivots * SAMPLE_PER_PIVOT)
+        .toArrow()
     )
-    chosen = np.array([row["embedding"] for row in sample.collect()], float).reshape(-1, dimensions)
+    chosen = _spread_out(sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions), pivots)
     prefix_length = min(prefix_length, len(chosen))
     entries = materialized(_entries(vectors, chosen, prefix_length))
     return PermutationIndex(chosen, prefix_length, entries, entries.count())
@@ -106,6 +110,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` distinct vectors, each the furthest from those before it.
+
+    Pivots that crowd together always stand side by side in a permutation, and so say no more than one of them.
+    """
+    sample = sample.astype(float)
+    chosen, gaps = [], np.full(len(sample), np.inf)
+    while len(chosen) < count and gaps.max(initial=0) > 0:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
+    return sample[chosen]
+
+
 def _entries(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
     shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
 
