@@ -8,6 +8,9 @@
 4. The texts that still have a partner are fetched, and their shingle sets compared exactly.
 
 Pairs never become rows. A tile gives one row per text: its number of links, and one text that it is connected to.
+
+A crowd of close copies is not even compared pair by pair. Jaccard distance is a metric, so the texts within half
+the allowed distance of one central text, its core, are all linked to each other, and are just counted.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dinelink.llm.batches import computed_by_slices, groups, offsets_of, ranges, run_starts, run_sums, unpacked
-from dinelink.llm.minhash import VALUE_TYPE, Similarity, promising_pairs
-from dinelink.llm.words import shingle_hashes
-from dinelink.operators.components import connected_components, smallest_connected
-from dinelink.operators.salting import lookup_join
+from dinelink.llm.batches import computed_by_slices, groups, slices
+from dinelink.llm.jaccard_tiles import LINKED, SHORTLISTED, ShingleSets, shortlist, verify
+from dinelink.llm.minhash import VALUE_TYPE, Similarity
+from dinelink.operators.components import connected_components
+from dinelink.operators.salting import lookup_join, with_group_totals
 from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
 
@@ -32,8 +35,8 @@ TEXTS_PER_BLOCK = 512
 _SHINGLES_PER_BLOCK = 500_000
 _TILES_PER_BATCH = 200
 
-_SHORTLISTED = pa.schema({"tile": pa.int64(), "place": pa.int64(), "text_id": pa.int64(), "partners": pa.binary()})
-_LINKED = pa.schema({"text_id": pa.int64(), "root": pa.int64(), "links": pa.int64()})
+# The ids of up to this many wanted texts are broadcast, so that the other documents are not shuffled.
+_BROADCAST_IDS = 2_000_000
 
 
 def similarity_classes(
@@ -68,12 +71,14 @@ def _classified(docs: DataFrame, similarity: Similarity, texts_per_block: int) -
         .withColumn("text_id", F.monotonically_increasing_id())
     )
 
-    prune = partial(_shortlist, similarity, similarity.needed_matches())
-    shortlisted = materialized(_per_tile(_tiles(texts, similarity, texts_per_block), prune, _SHORTLISTED))
-    wanted = texts.join(shortlisted.select("text_id").distinct(), "text_id")
-    fetched = _first_rows(docs, wanted.select("digest", "first_id", "text_id", "copies"))
-    with_texts = shortlisted.join(fetched.select("text_id", "copies", "row.text"), "text_id")
-    linked = materialized(_per_tile(with_texts, partial(_verify, similarity), _LINKED))
+    members = materialized(_in_shared_buckets(texts, similarity))
+    cores = materialized(_cores(docs, texts, members.where(F.col("bucket_size") > texts_per_block), similarity))
+    tiles = _tiles(texts, members.join(cores.drop("copies"), "text_id", "left"), texts_per_block)
+    prune = partial(shortlist, similarity, similarity.needed_matches())
+    shortlisted = materialized(_per_tile(tiles, prune, SHORTLISTED))
+
+    with_texts = shortlisted.join(_fetched(docs, texts, shortlisted.select("text_id").distinct()), "text_id")
+    linked = materialized(_per_tile(with_texts, partial(verify, similarity), LINKED).union(_links_within(cores)))
     return signed.select("doc_id", "digest"), materialized(_with_classes(texts, linked))
 
 
@@ -88,25 +93,89 @@ def _first_rows(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return keyed.join(rows, ["id", "digest"]).dropDuplicates(["id", "digest"])
 
 
-def _tiles(texts: DataFrame, similarity: Similarity, texts_per_block: int) -> DataFrame:
-    """Each text that shares a bucket, once for every tile it is in. `side` tells two blocks apart; 0 for one."""
+def _fetched(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `wanted`, one per `text_id`, with the `text` and its number of `copies`."""
+    named = materialized(wanted.join(texts.select("text_id", "digest", "first_id", "copies"), "text_id"))
+    if named.count() <= _BROADCAST_IDS:
+        ids = F.broadcast(named.select(F.xxhash64("first_id").alias("id_hash")))
+        docs = docs.join(ids, F.xxhash64("doc_id") == F.col("id_hash"), "left_semi")
+    return _first_rows(docs, named).select(*wanted.columns, "copies", "row.text")
+
+
+def _in_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each text and `band` in which it shares its `bucket`, with the `bucket_size`.
+
+    Two near copies share most of their buckets. Of buckets with the same members, only the first has pairs to look at.
+    """
     band_bytes = similarity.band_values * np.dtype(VALUE_TYPE).itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
     members = texts.withColumn("band", band).select("text_id", "shingles", "band", bucket.alias("bucket"))
+    membership = F.bit_xor(F.xxhash64("text_id")).alias("members")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"), membership, F.min("band").alias("band"))
+    shared = buckets.where(F.col("bucket_size") > 1).groupBy("members", "bucket_size")
+    firsts = shared.agg(F.min_by("bucket", "band").alias("bucket")).drop("members")
+    return lookup_join(members, materialized(firsts), ["bucket"])
+
 
-    blocks = F.ceil(F.greatest(F.count("*") / texts_per_block, F.sum("shingles") / _SHINGLES_PER_BLOCK))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("texts"), blocks.alias("blocks"))
-    shared = materialized(sizes.where(F.col("texts") > 1).drop("texts"))
-    in_shared = lookup_join(members.drop("shingles"), shared, ["bucket"])
+def _cores(docs: DataFrame, texts: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded buckets that are close enough to their centre, which names their `core`.
 
-    own, other = F.pmod(F.xxhash64("text_id"), "blocks"), F.col("other_block")
+    The more crowded its buckets, the more central a text is. Its centre is the most central text of any of them.
+    """
+    centrality = crowded.groupBy("text_id").agg(F.sum("bucket_size").alias("centrality"))
+    most_central = F.max(F.struct("centrality", "text_id")).alias("centre")
+    of_bucket = materialized(crowded.join(centrality, "text_id").groupBy("bucket").agg(most_central))
+    if of_bucket.isEmpty():
+        return texts.select("text_id", "copies", F.col("text_id").alias("core")).limit(0)
+    nominated = lookup_join(crowded, of_bucket, ["bucket"]).groupBy("text_id")
+    members = materialized(_fetched(docs, texts, nominated.agg(F.max("centre")["text_id"].alias("core"))))
+    centres = members.select("text_id", "text").toDF("core", "centre").join(members.select("core").distinct(), "core")
+
+    def close_to_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in groups([batch], "core")):
+            to_centre = []
+            for some in slices(rows["text"]):
+                sets = ShingleSets(pa.concat_arrays([some, rows["centre"][:1]]), similarity.shingle_words)
+                to_centre.append(sets.jaccard(len(some), np.arange(len(some))))
+            is_close = np.concatenate(to_centre) > (1 + similarity.threshold) / 2
+            yield rows.select(["text_id", "copies", "core"]).filter(is_close)
+
+    paired = lookup_join(members, materialized(centres), ["core"]).sortWithinPartitions("core")
+    return paired.mapInArrow(close_to_centre, "text_id long, copies long, core long")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Rows like those of `verify`, for the links between the texts of each core."""
+    totals = with_group_totals(cores, ["core"], root=F.min("text_id"), all_copies=F.sum("copies"))
+    return totals.select("text_id", "root", (F.col("all_copies") - F.col("copies")).alias("links"))
+
+
+def _tiles(texts: DataFrame, members: DataFrame, texts_per_block: int) -> DataFrame:
+    """The members of the buckets, once for every tile they are in. `side` tells two blocks apart; 0 for one.
+
+    The largest core of a bucket has blocks of its own, with negative numbers, which meet only the other blocks.
+    """
+    load = F.greatest(F.count("*") / texts_per_block, F.sum("shingles") / _SHINGLES_PER_BLOCK)
+    loads = members.groupBy("bucket", "core").agg(load.alias("load"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    layouts = loads.groupBy("bucket").agg(
+        largest["core"].alias("largest_core"),
+        F.ceil(largest["load"]).alias("core_blocks"),
+        F.ceil(F.sum("load") - F.zeroifnull(largest["load"])).alias("blocks"),
+    )
+
+    in_largest, draw = F.col("core").isNotNull() & (F.col("core") == F.col("largest_core")), F.xxhash64("text_id")
+    own = F.when(in_largest, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "blocks"))
+    first_met, other = F.when(in_largest, 0).otherwise(-F.zeroifnull("core_blocks")), F.col("other_block")
     return (
-        in_shared.join(texts.select("text_id", "signature"), "text_id")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup_join(members, layouts.where(F.col("blocks") > 0), ["bucket"])
+        .join(texts.select("text_id", "signature"), "text_id")
+        .withColumn("other_block", F.explode(F.sequence(first_met, F.col("blocks") - 1)))
         .select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("byte").alias("side"),
+            F.coalesce("core", F.bitwise_not("text_id")).alias("core"),
             *("band", "text_id", "signature"),
         )
     )
@@ -128,52 +197,6 @@ def _per_tile(rows: DataFrame, compute: Callable[[pa.RecordBatch], list | None],
     return in_order.mapInArrow(stream_tiles, from_arrow_schema(schema))
 
 
-def _shortlist(similarity: Similarity, needed_matches: dict[int, int], tile: pa.RecordBatch) -> list | None:
-    """The texts of the tile's promising pairs, each with a bitmap of the places of its later partners."""
-    signatures = unpacked(tile["signature"], VALUE_TYPE)[0].reshape(tile.num_rows, -1)
-    side = tile["side"].to_numpy()
-    own_pairs = np.triu(side[:, None] == -side, 1)
-    bands = signatures.view(f"V{similarity.band_values * signatures.itemsize}")
-    for earlier in bands.T[: tile["band"][0].as_py()]:
-        if not own_pairs.any():
-            return None
-        buckets = np.unique(earlier, return_inverse=True)[1]
-        own_pairs &= buckets[:, None] != buckets
-
-    first, second = promising_pairs(signatures, *np.nonzero(own_pairs), needed_matches)
-    if not len(first):
-        return None
-    partners = np.zeros_like(own_pairs)
-    partners[first, second] = True
-    places = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
-    bitmaps = np.array([bits.tobytes() for bits in np.packbits(partners[places], axis=1)], object)
-    return [tile["tile"].to_numpy()[places], places, tile["text_id"].to_numpy()[places], bitmaps]
-
-
-def _verify(similarity: Similarity, tile: pa.RecordBatch) -> list | None:
-    """The texts with a true link in the tile, each with its root there and the copies of the texts it is linked to."""
-    hashes, counts = shingle_hashes(tile["text"].fill_null(""), similarity.shingle_words)
-    distinct, codes = np.unique(hashes, return_inverse=True)
-    owned = np.sort(np.repeat(np.arange(tile.num_rows), counts) * len(distinct) + codes)
-    owners, shingles = np.divmod(owned[run_starts(owned)], len(distinct))
-    sizes = np.bincount(owners)
-    starts, places = offsets_of(sizes), tile["place"].to_numpy()
-
-    links, marks = [], np.full(len(distinct), -1)
-    for text, bitmap in enumerate(tile["partners"].to_pylist()):
-        partners = np.searchsorted(places, np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))))
-        marks[shingles[starts[text] : starts[text + 1]]] = text
-        shared = run_sums(marks[shingles[ranges(starts[partners], sizes[partners])]] == text, sizes[partners])
-        similar = partners[shared / (sizes[text] + sizes[partners] - shared) >= similarity.threshold]
-        links.append([np.full(len(similar), text), similar])
-
-    ends = np.concatenate(links, axis=1)
-    ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
-    linked_copies = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], tile.num_rows).astype(np.int64)
-    linked = np.flatnonzero(linked_copies)
-    return [ids[linked], ids[smallest_connected(tile.num_rows, ends)[linked]], linked_copies[linked]]
-
-
 def _with_classes(texts: DataFrame, linked: DataFrame) -> DataFrame:
     """The `digest` and `first_id` of each text, with its `class_id`, `n_links`, and whether it `leads_class`."""
     texts = texts.select("text_id", "digest", "first_id", "copies")

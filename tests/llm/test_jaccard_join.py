@@ -63,6 +63,13 @@ def test_links_and_classes_equal_brute_force(spark, tiny_slices, texts_per_block
     assert found == brute_force(texts)
 
 
+def test_a_crowd_of_close_copies_is_counted_and_still_meets_its_fringe(spark):
+    base, crowd = prose("crowd", 150), 30_000
+    texts = [f"{base} {number}" for number in range(crowd)] + [f"{base} {prose(n, n)}" for n in (30, 40)]
+    classes = similarity_classes(documents(spark, enumerate(texts))).groupBy("class_id", "n_links").count()
+    assert tuples(classes) == [(0, crowd, crowd + 1), (crowd + 1, 0, 1)]
+
+
 def test_the_threshold_is_inclusive(spark):
     at, under = prose("at", 104), prose("under", 104)
     texts = [at, " ".join(at.split()[:84]), under, " ".join(under.split()[:83])]
