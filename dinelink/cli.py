@@ -15,6 +15,7 @@ from dinelink.jobs import backfill, build, catalog, enrichment, history, loads,
 from dinelink.queries import all_queries
 from dinelink.session import build_session
 from dinelink.sources.files import Folder
+from dinelink.sources.scratch import scratch_scope
 from dinelink.sources.services import ServiceClient
 from dinelink.sources.warehouse import Warehouse
 from dinelink.streaming import exports, ratings, replies
@@ -36,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dinelink").setLevel(logging.INFO)
-    outcome = options.run(Warehouse(build_session(), options.root, options.landing, options.prefix), options)
+    with scratch_scope(spark := build_session()):
+        outcome = options.run(Warehouse(spark, options.root, options.landing, options.prefix), options)
     if isinstance(outcome, build.Findings):
         return 1 if outcome.problems else 0
     return 1 if outcome is loads.MergeOutcome.REFUSED else 0

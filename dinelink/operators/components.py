@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinelink.operators.salting import lookup_join
+from dinelink.operators.salting import KeyCounts, lookup_join
 from dinelink.session import ship_with_tasks
 from dinelink.sources.scratch import materialized
 
@@ -32,7 +32,7 @@ def connected_components(
     edges = edges.select(first, second).toDF("node", "other")
     passes = []
     while True:
-        local_roots = materialized(_local_roots(edges, edges_per_chunk))
+        local_roots = materialized(_local_roots(materialized(edges), edges_per_chunk))
         roots = local_roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last_root"))
         roots = materialized(roots)
         passes.append(roots.select("node", "component"))
@@ -67,7 +67,16 @@ def _local_roots(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_roots_of, _chunks(batches, edges_per_chunk))
 
-    return edges.hint("rebalance", "node").mapInPandas(merge_locally, f"node {node_type}, root {node_type}")
+    return _by_node(edges).mapInPandas(merge_locally, f"node {node_type}, root {node_type}")
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
+    """The edges of a node in one task, but those of a hub dealt out over many."""
+    degrees = KeyCounts([edges], ["node"])
+    if not degrees.has_hot_keys:
+        return edges.hint("rebalance", "node")
+    of_others, of_hubs = degrees.split(edges, own_side=0)
+    return of_others.hint("rebalance", "node").union(of_hubs.select(*edges.columns))
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:

@@ -52,15 +52,12 @@ def lookup_join(
         raise ValueError(f"unsupported join type: {how}")
     if will_be_broadcast(table):
         return rows.join(table, list(on), how)
-    counts = KeyCounts([rows if key_source is None else key_source], on)
-    if not counts.has_hot_keys:
-        return rows.join(table, list(on), how)
+    return KeyCounts([rows if key_source is None else key_source], on).look_up(rows, table, how)
+
 
-    cold_rows, hot_rows = counts.split(rows, own_side=0)
-    _, hot_table = counts.split(table, own_side=None)
-    hot = hot_rows.join(hot_table.drop("_slices"), counts.sliced_key, how)
-    cold = cold_rows.join(table, list(on), how)
-    return cold.union(hot.select(*cold.columns))
+def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """An inner `lookup_join` that needn't count the `rows`, since each of the `groups` has their number in `size`."""
+    return KeyCounts([groups], on, F.col(size)).look_up(rows, groups, "inner")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -70,15 +67,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 class KeyCounts:
-    """The hot keys among the sides of a join. Making one runs a job that reads only the keys."""
+    """The hot keys among the sides of a join. Making one runs a job that reads only the keys.
+
+    Each row counts for `weight` rows, by default for one.
+    """
 
-    def __init__(self, sides: Sequence[DataFrame], on: Sequence[str]):
+    def __init__(self, sides: Sequence[DataFrame], on: Sequence[str], weight: Column | int = 1):
         self._sides, self._on = sides, list(on)
         self._tasks = shuffle_tasks(sides[0])
         self._slice_columns = [f"_slice_{number}" for number in range(len(sides))]
-        self.sliced_key = [*on, *self._slice_columns]
+        self._sliced_key = [*on, *self._slice_columns]
 
-        hot_keys = self._hot_keys()
+        hot_keys = self._hot_keys(F.lit(weight))
         hottest = hot_keys.orderBy(F.desc("rows"), "_key_hash").limit(BROADCAST_HOT_KEYS).drop("rows").toArrow()
         self.has_hot_keys = hottest.num_rows > 0
         self._most_slices = [max(of_side) for of_side in zip(*hottest["_slices"].to_pylist())]
@@ -97,7 +97,7 @@ class KeyCounts:
             return self._join_cold(self._sides, how)
         cold_sides, (hot, *others) = zip(*(self.split(side, number) for number, side in enumerate(self._sides)))
         for number, other in enumerate(others, start=1):
-            hot = hot.join(other.drop("_slices").withColumn("_found", F.lit(True)), self.sliced_key, how)
+            hot = hot.join(other.drop("_slices").withColumn("_found", F.lit(True)), self._sliced_key, how)
             if how == "left":
                 # A key that was split on this side has partners there, so an empty slice is not a miss.
                 hot = hot.where(F.col("_found").isNotNull() | (F.col("_slices")[number] == 1))
@@ -105,6 +105,16 @@ class KeyCounts:
         cold = self._join_cold(cold_sides, how)
         return cold.union(hot.select(*cold.columns))
 
+    def look_up(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """`rows`, whose keys are spread like those of the only side, joined with a table of few rows per key."""
+        if not self.has_hot_keys:
+            return rows.join(table, self._on, how)
+        cold_rows, hot_rows = self.split(rows, own_side=0)
+        _, hot_table = self.split(table, own_side=None)
+        hot = hot_rows.join(hot_table.drop("_slices"), self._sliced_key, how)
+        cold = cold_rows.join(table, self._on, how)
+        return cold.union(hot.select(*cold.columns))
+
     def split(self, rows: DataFrame, own_side: int | None) -> tuple[DataFrame, DataFrame]:
         """The rows of cold keys, and those of hot keys with a slice of their own side and every slice of the others.
 
@@ -124,13 +134,13 @@ class KeyCounts:
         for number, name in enumerate(self._slice_columns):
             if number != own_side:
                 hot = hot.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("_slices")[number] - 1)))
-        return rows, hot.repartition(self._tasks, *self.sliced_key)
+        return rows, hot.repartition(self._tasks, *self._sliced_key)
 
     def _join_cold(self, sides: Sequence[DataFrame], how: str) -> DataFrame:
         spread = [side.repartition(self._tasks, *self._on) for side in sides]
         return reduce(lambda joined, other: joined.join(other, self._on, how), spread)
 
-    def _hot_keys(self) -> DataFrame:
+    def _hot_keys(self, weight: Column) -> DataFrame:
         """The hashes of the keys that give more joined rows than a slice should, with their slices on every side.
 
         A side is never cut finer than the square root of a slice, which keeps the copies few. Null keys have no
@@ -139,16 +149,17 @@ class KeyCounts:
         first, *others = self._sides
         rows_per_slice = int(first.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
         keys = [
-            side.select(F.xxhash64(*self._on).alias("_key_hash"), F.lit(number).alias("side"))
+            side.select(F.xxhash64(*self._on).alias("_key_hash"), F.lit(number).alias("side"), weight.alias("rows"))
             for number, side in enumerate([first, *(other.dropna(subset=self._on) for other in others)])
         ]
-        sizes = [F.greatest(F.count_if(F.col("side") == number), F.lit(1.0)) for number in range(len(keys))]
+        of_sides = [F.when(F.col("side") == number, F.col("rows")) for number in range(len(keys))]
+        sizes = [F.greatest(F.sum(rows), F.lit(1.0)) for rows in of_sides]
         joined_rows, useful = math.prod(sizes), F.lit(self._tasks * _SLICES_PER_TASK)
         slices = [F.ceil(F.least(joined_rows / rows_per_slice, size / rows_per_slice**0.5, useful)) for size in sizes]
         return (
             reduce(DataFrame.union, keys)
             .groupBy("_key_hash")
-            .agg(F.array(*slices).cast("array<int>").alias("_slices"), joined_rows.alias("pairs"), F.count("*"))
+            .agg(F.array(*slices).cast("array<int>").alias("_slices"), joined_rows.alias("pairs"), F.sum("rows"))
             .where(F.col("pairs") > rows_per_slice)
             .drop("pairs")
             .toDF("_key_hash", "_slices", "rows")

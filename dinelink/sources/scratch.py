@@ -3,16 +3,40 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelink.session import side_by_side
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path of its own, not yet created, that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/dinelink/{label}-{uuid.uuid4().hex}"
+    parent = _scope_folder.get() or f"{_shared_folder(spark).rstrip('/')}/dinelink"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put all scratch data of the work inside into one new folder, and remove that folder at the end.
+
+    The work must store what it wants to keep: DataFrames that were made inside can't be used afterwards.
+    """
+    path = scratch_path(spark, "scope")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(folder)
+    entered = _scope_folder.set(path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(entered)
+        file_system.delete(folder, True)
 
 
 def materialized(rows: DataFrame) -> DataFrame:

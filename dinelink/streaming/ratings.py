@@ -72,8 +72,10 @@ def _updates(service: str, log: Table, read_to: int, number: int) -> DataFrame:
     gained = log.appended_between(read_to, number)
     answers = log.read(gained or log.version(number)).select(*schemas.RESPONSE_LOG.names)
     if gained and read_to:
-        moment = ["meta_osm_id", "created_at"]
-        earlier = log.read(log.version(number)).where(F.col("created_at").between(*value_range(answers, "created_at")))
+        moment, time = ["meta_osm_id", "created_at"], F.col("created_at")
+        # As text, the bounds are not shifted by the session's time zone on their way through Python.
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in value_range(answers, time.cast("string")))
+        earlier = log.read(log.version(number)).where(time.between(first, last))
         answers = lookup_join(earlier, answers.select(*moment).distinct(), moment, "left_semi")
 
     _, rating, reviews = _SERVICES[service]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dinelink.sources.scratch import scratch_scope
 from dinelink.sources.table import Table
 from dinelink.sources.warehouse import Warehouse
 
@@ -52,7 +53,8 @@ def start_stream(
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
         try:
-            write_batch(batch.persist() if cache else batch, batch_id)
+            with scratch_scope(warehouse.spark):
+                write_batch(batch.persist() if cache else batch, batch_id)
         finally:
             batch.unpersist()
         for table in growing:

@@ -11,7 +11,7 @@ from dinelink import schemas
 from dinelink.operators.ranking import Desc
 from dinelink.sources.documents import read_documents, write_documents
 from dinelink.sources.files import Folder
-from dinelink.sources.scratch import materialized, scratch_path
+from dinelink.sources.scratch import all_materialized, materialized, scratch_path, scratch_scope
 from dinelink.sources.sinks import KeyedTable, append_new
 from dinelink.sources.sizes import will_be_broadcast
 from dinelink.sources.warehouse import Warehouse
@@ -153,6 +153,28 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch_path(session_like("yarn"), "x")
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    def files_of(*frames):
+        return [Path(urlparse(name).path) for rows in frames for name in rows.inputFiles()]
+
+    outside = files_of(materialized(spark.range(3)))
+    with scratch_scope(spark):
+        inside = files_of(materialized(spark.range(3)), *all_materialized(spark.range(1), spark.range(2)))
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside) and all(path.exists() for path in outside)
+
+
+def test_appends_can_be_followed_across_a_compaction_but_not_a_replacement(spark, warehouse):
+    table = warehouse.table("raw", "numbers")
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    table.compact(min_folders=2)
+    table.append(spark.range(3, 4))
+    assert tuples(table.read(table.appended_between(1, 5))) == [(1,), (2,), (3,)]
+    table.replace(spark.range(1))
+    assert table.appended_between(1, 6) is None
+
+
 def test_sizes_come_from_the_files(spark):
     rows = materialized(spark.range(1000))
     on_disk = sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())

@@ -140,14 +140,14 @@ def test_a_late_earlier_fetch_moves_a_venue_to_its_day(warehouse):
 def test_the_ingest_stream_compacts_its_logs_and_old_rows_are_not_staged_again(warehouse, monkeypatch):
     monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, min_folders=3))
     staged_paths = []
-    for call_id in range(3):
+    for call_id in range(4):
         land(warehouse, reply(call_id, "google_search", call_id, {"rating": call_id}))
         replies.start_reply_ingest(warehouse).awaitTermination()
         (staged,) = build.build_staging(warehouse, "google_ratings")
         staged_paths.append(staged.current().paths[-1])
-    assert len(logs.log_table(warehouse, GOOGLE_SEARCH).current().paths) == 1
+    assert len(logs.log_table(warehouse, GOOGLE_SEARCH).current().paths) == 2
     assert staged.current().paths == staged_paths
-    assert tuples(staged.read(), "google_rating") == [(0.0,), (1.0,), (2.0,)]
+    assert tuples(staged.read(), "google_rating") == [(0.0,), (1.0,), (2.0,), (3.0,)]
 
 
 def run_on_exports_newest_first(warehouse, start, dataset):
