@@ -5,12 +5,16 @@ the columns they were given. The stages are operators of `dinelink.llm`, whose d
 repeated rows and ties; an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelink.llm import bpe, jaccard_join, language_id, line_dedup, mixing
 from dinelink.llm.queries import MIX_SHARE, MIX_WEIGHTS, read_table
-from dinelink.sources.scratch import materialized
+from dinelink.session import build_session
+from dinelink.sources.scratch import materialized, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args(arguments)
+    with scratch_scope(spark := build_session("corpus-pipeline")):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
