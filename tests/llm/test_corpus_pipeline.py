@@ -33,6 +33,7 @@ def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_runs_agree(spark, test_data):
-    first, second = (tuples(corpus_pipeline.run(spark, str(test_data / "sf0.001"))) for _ in range(2))
-    assert first == second != []
+def test_a_run_from_the_command_line_agrees_with_another(spark, test_data, tmp_path):
+    folder, output = str(test_data / "sf0.001"), str(tmp_path / "tokens")
+    corpus_pipeline.main([folder, output])
+    assert tuples(spark.read.parquet(output)) == tuples(corpus_pipeline.run(spark, folder)) != []
