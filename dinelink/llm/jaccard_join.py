@@ -27,7 +27,7 @@ from dinelink.llm.batches import computed_by_slices, groups, slices
 from dinelink.llm.jaccard_tiles import LINKED, SHORTLISTED, ShingleSets, shortlist, verify
 from dinelink.llm.minhash import VALUE_TYPE, Similarity
 from dinelink.operators.components import connected_components
-from dinelink.operators.salting import lookup_join, with_group_totals
+from dinelink.operators.salting import join_groups, lookup_join, with_group_totals
 from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
 
@@ -73,7 +73,7 @@ def _classified(docs: DataFrame, similarity: Similarity, texts_per_block: int) -
 
     members = materialized(_in_shared_buckets(texts, similarity))
     cores = materialized(_cores(docs, texts, members.where(F.col("bucket_size") > texts_per_block), similarity))
-    tiles = _tiles(texts, members.join(cores.drop("copies"), "text_id", "left"), texts_per_block)
+    tiles = _tiles(texts, materialized(members.join(cores.drop("copies"), "text_id", "left")), texts_per_block)
     prune = partial(shortlist, similarity, similarity.needed_matches())
     shortlisted = materialized(_per_tile(tiles, prune, SHORTLISTED))
 
@@ -115,7 +115,7 @@ def _in_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"), membership, F.min("band").alias("band"))
     shared = buckets.where(F.col("bucket_size") > 1).groupBy("members", "bucket_size")
     firsts = shared.agg(F.min_by("bucket", "band").alias("bucket")).drop("members")
-    return lookup_join(members, materialized(firsts), ["bucket"])
+    return join_groups(members, materialized(firsts), ["bucket"], "bucket_size")
 
 
 def _cores(docs: DataFrame, texts: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
