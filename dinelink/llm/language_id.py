@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -51,32 +52,17 @@ def train(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
 
     Each task sums its own counts first, so a dominant language costs no more than a rare one.
     """
-    labelled = docs.select("text", "lang").dropna()
-    documents = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(documents) > MAX_LANGUAGES:
+    labels = [row["lang"] for row in docs.select("lang").dropna().distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
+    if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    languages = list(documents)
+    counts = _counts(docs.select("text", "lang").dropna(), labels)
+    learned = counts[:, -1] > 0
+    grams, texts = counts[learned, :-1], counts[learned, -1].astype(float)
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(partial(np.zeros, _BUCKETS, np.int64))
-        for batch in batches:
-            for language in batch["lang"].unique().to_pylist():
-                for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language)), _SLICE_BYTES):
-                    counts[language] += np.bincount(_cells(texts) & (_BUCKETS - 1), minlength=_BUCKETS)
-        for language, per_bucket in counts.items():
-            seen = np.flatnonzero(per_bucket)
-            yield pa.record_batch({"cell": languages.index(language) * _BUCKETS + seen, "grams": per_bucket[seen]})
-
-    per_task = labelled.mapInArrow(count_grams, "cell long, grams long")
-    totals = per_task.groupBy(F.col("cell").cast("int")).agg(F.sum("grams").cast("float").alias("grams")).toArrow()
-    counts = np.full((len(languages), _BUCKETS), smoothing, np.float32)
-    counts.ravel()[totals["cell"].to_numpy()] += totals["grams"].to_numpy()
-
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True))
+    log_probabilities = np.log((grams + smoothing) / (grams + smoothing).sum(axis=1, keepdims=True))
     # An n-gram that no language has shown says nothing; smoothing alone would count it for the smallest language.
-    log_probabilities[:, np.bincount(totals["cell"].to_numpy() % _BUCKETS, minlength=_BUCKETS) == 0] = 0
-    priors = np.array(list(documents.values()), float)
-    return LanguageModel(languages, np.log(priors / priors.sum()), log_probabilities)
+    log_probabilities[:, ~grams.any(axis=0)] = 0
+    return LanguageModel(list(compress(labels, learned)), np.log(texts / texts.sum()), log_probabilities)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -84,6 +70,27 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(model.predict("text")["score"] > min_score)
 
 
+def _counts(labelled: DataFrame, labels: list[str]) -> np.ndarray:
+    """A row per label with its number of n-grams in each bucket, followed by its number of texts."""
+    width = _BUCKETS + 1
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = defaultdict(partial(np.zeros, width, np.int64))
+        for batch in batches:
+            for label in batch["lang"].unique().to_pylist():
+                for texts in slices(batch["text"].filter(pc.equal(batch["lang"], label)), _SLICE_BYTES):
+                    rows[label] += np.bincount(_cells(texts) & (_BUCKETS - 1), minlength=width)
+                    rows[label][-1] += len(texts)
+        for label, row in rows.items():
+            yield pa.record_batch({"cell": labels.index(label) * width + np.flatnonzero(row), "count": row[row > 0]})
+
+    per_task = labelled.mapInArrow(count_partition, "cell long, count long")
+    totals = per_task.groupBy(F.col("cell").cast("int")).agg(F.sum("count").cast("float").alias("count")).toArrow()
+    counts = np.zeros((len(labels), width), np.float32)
+    counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+    return counts
+
+
 def _predict(languages: list[str], log_priors: np.ndarray, log_probabilities: np.ndarray, texts: pa.Array) -> pa.Array:
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     has_letter = np.array([match is not None for match in map(regex.compile(_LETTER).search, texts.to_pylist())])
