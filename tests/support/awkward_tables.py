@@ -124,6 +124,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     # Whatever the seed, this venue gets a new poor grade in each export and is second in its Google answer.
     plain_venue = venue(100, "Chez Marie")
     plain_place = {"location": {"latitude": HERE[1], "longitude": HERE[0]}, "displayName": {"text": "Chez Marie"}}
+    # And this one, far from all others, has changed hands.
+    sold_venue = venue(101, "Chez Paul", meta_geo_point=wkb(7, 47))
+    owners = [inspection("CHEZ PAUL", f"2024-0{n}-01", siret=f"9{n:013}", geores=wkb(7, 47)) for n in (1, 2)]
 
     def inspection_export(day: int) -> list[dict]:
         rows = chance.sample(inspections, 160) + [any_inspection() for _ in range(5)]
@@ -136,9 +139,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return [row | {"snapshot_date": date(2025, 6, day), "outdoor_seating": pick([None, "yes"])} for row in rows]
 
     return {
-        "inspections": inspections,
+        "inspections": inspections + owners,
         "inspection_exports": inspection_export(12) + inspection_export(15) + inspection_export(16),
-        "venues": with_repeats(venues + [any_venue(pick([1, 1, 1, 2, 3])) for _ in range(15)]) + [plain_venue],
+        "venues": [
+            *with_repeats(venues + [any_venue(pick([1, 1, 1, 2, 3])) for _ in range(15)]),
+            *(plain_venue, sold_venue),
+        ],
         # The second export repeats an id that the first has stored by then, so catching up refuses it.
         "venue_exports": venue_export(2, 8) + venue_export(9, 8) + venue_export(16, 99),
         "google_responses": log("google_search") + [answer(100, {"places": [{"rating": 1}, plain_place]})],
