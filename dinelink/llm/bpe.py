@@ -5,10 +5,10 @@ rank, and a three-level bitmap over the buckets finds the lowest rank in three f
 the pre-token, so a run of a million letters costs about as much per byte as a word does. Pre-tokens never affect
 each other, so many share one queue, and a rank is looked for once for all of them.
 
-Both operators work row by row without a shuffle.
+The operators work row by row without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain, filterfalse, pairwise
 from struct import pack
 
@@ -17,9 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dinelink.llm.batches import computed_by_slices, offsets_of, slices
+from dinelink.llm.batches import computed_by_slices, offsets_of, packed
 from dinelink.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 # A task remembers the ids of pre-tokens until they add up to this many bytes, and then starts afresh.
@@ -45,14 +44,30 @@ def decode(docs: DataFrame, ranks_path: str | None = None, token_ids: str = "tok
     They are bytes because a cut list of ids may end inside a character. No ids give no bytes. A null list, or one
     that holds a null or an unknown id, gives null.
     """
-    by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    tokens = docs.sparkSession.sparkContext.broadcast(pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary()))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    return docs.withColumn("decoded", computed_by_slices(token_ids, "binary", lambda: Decoder(ranks.value).decode_all))
+
+
+def round_trip(docs: DataFrame, ranks_path: str | None = None, text: str = "text", pack_ids: bool = False) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two.
+
+    With `pack_ids`, the `token_ids` are bytes as a training file holds them: little-endian, 32 bits each.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    names = ["token_ids", "decoded"]
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = Encoder(ranks.value, SPLIT_PATTERN), Decoder(ranks.value)
 
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_decoded(tokens.value, some) for some in slices(lists)])
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode_all(texts)
+            stored = packed(ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()) if pack_ids else ids
+            return pa.StructArray.from_arrays([stored, decoder.decode_all(ids)], names)
 
-    return docs.withColumn("decoded", decoded(token_ids))
+        return there_and_back
+
+    both = computed_by_slices(text, f"token_ids {'binary' if pack_ids else 'array<int>'}, decoded binary", prepare)
+    return docs.withColumns({name: both[name] for name in names})
 
 
 class RankQueue:
@@ -166,12 +181,19 @@ class Encoder:
         return after
 
 
-def _first_set(word: int) -> int:
-    return (word & -word).bit_length() - 1
+class Decoder:
+    """Decodes lists of ids inside one task."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-def _decoded(tokens: pa.Array, lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1

@@ -1,8 +1,5 @@
 """Ready-made queries over a folder with documents.parquet, embeddings.parquet and pages.parquet."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def sha256_of_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), pack_ids=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sha256_of_ids("token_ids").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

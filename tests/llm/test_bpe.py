@@ -15,6 +15,7 @@ from dinelink.llm import bpe, queries
 from dinelink.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.comparing import tuples
+from tests.support.plans import plan_text
 from tests.support.rows import frame
 
 
@@ -53,11 +54,12 @@ def test_a_merge_may_open_one_of_a_lower_rank(seed):
     assert encoded.to_pylist() == list(map(tiktoken_for(ranks), texts))
 
 
-def test_odd_rows_encode_and_decode(spark):
+@pytest.mark.parametrize("there_and_back", [lambda docs: bpe.decode(bpe.encode(docs)), bpe.round_trip])
+def test_odd_rows_encode_and_decode(spark, there_and_back):
     very_long = ["a" * 100_001, prose(1, 30_000).replace(" ", ""), prose(2, 250_000)]
     texts = [None, "", " ", "<|endoftext|>", "it's 寿司 🍣\r\n\0", *very_long]
     rows = [*enumerate(texts), (None, "no id"), (3, texts[3])]
-    result = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, rows))))
+    result = there_and_back(with_clashing_columns(documents(spark, rows)))
     expected = [(number, EXPECTED(text or ""), (text or "").encode(), "own") for number, text in rows]
     assert list(map(tuple, result.select("doc_id", "token_ids", "decoded", "score").collect())) == expected
 
@@ -86,4 +88,6 @@ def test_the_query_digests_ids_and_text(spark, sample_dir):
 
     texts = tuples(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(number, *summary(text or "")) for number, text in texts]
-    assert tuples(queries.token_round_trip(spark, sample_dir)) == expected
+    result = queries.token_round_trip(spark, sample_dir)
+    assert plan_text(result).count("by_slices(") == 1
+    assert tuples(result) == expected
