@@ -42,7 +42,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The token ids of each row, and whether they decode to its text again."""
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long")
-    return bpe.decode(bpe.encode(docs)).select(
+    return bpe.round_trip(docs).select(
         "doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", lossless.alias("lossless")
     )
 
