@@ -24,6 +24,7 @@ _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 
 _SLICE_BYTES = 1 << 17
+_CHARACTERS_PER_STEP = 1 << 18
 _LETTER = r"\p{L}"
 
 
@@ -79,8 +80,9 @@ def _counts(labelled: DataFrame, labels: list[str]) -> np.ndarray:
         for batch in batches:
             for label in batch["lang"].unique().to_pylist():
                 for texts in slices(batch["text"].filter(pc.equal(batch["lang"], label)), _SLICE_BYTES):
-                    rows[label] += np.bincount(_cells(texts) & (_BUCKETS - 1), minlength=width)
                     rows[label][-1] += len(texts)
+                    for cells in _cells(texts):
+                        rows[label] += np.bincount(cells & (_BUCKETS - 1), minlength=width)
         for label, row in rows.items():
             yield pa.record_batch({"cell": labels.index(label) * width + np.flatnonzero(row), "count": row[row > 0]})
 
@@ -95,28 +97,41 @@ def _predict(languages: list[str], log_priors: np.ndarray, log_probabilities: np
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     has_letter = np.array([match is not None for match in map(regex.compile(_LETTER).search, texts.to_pylist())])
     if languages and has_letter.any():
-        # Sorted cells are the sparse matrix of texts by buckets, row after row. No row is empty.
-        cells = np.sort(_cells(texts.filter(has_letter)))
-        firsts = run_starts(cells)
-        cells, counts = cells[firsts], np.diff(firsts, append=len(cells)).astype(np.float32)
-        buckets, row_starts = (cells & (_BUCKETS - 1)).astype(np.intp), run_starts(cells >> _BUCKET_BITS)
-
-        likelihoods = [np.add.reduceat(row[buckets] * counts, row_starts, dtype=float) for row in log_probabilities]
-        joint = np.stack(likelihoods, axis=1) + log_priors
+        joint = _log_likelihoods(log_probabilities, texts.filter(has_letter)) + log_priors
         names[has_letter] = np.array(languages, object)[joint.argmax(axis=1)]
         scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
-def _cells(texts: pa.Array) -> np.ndarray:
-    """One number per n-gram of the lower-cased texts: its text's place in the high bits, its bucket below."""
+def _log_likelihoods(log_probabilities: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Texts by languages: the sparse matrix of n-gram counts, which the sorted cells spell out, times the model."""
+    likelihoods = np.zeros((len(texts), len(log_probabilities)))
+    for cells in map(np.sort, _cells(texts)):
+        firsts = run_starts(cells)
+        counts = np.diff(firsts, append=len(cells)).astype(np.float32)
+        rows, buckets = cells[firsts] >> _BUCKET_BITS, (cells[firsts] & (_BUCKETS - 1)).astype(np.intp)
+        row_starts = run_starts(rows)
+        sums = [np.add.reduceat(language[buckets] * counts, row_starts, dtype=float) for language in log_probabilities]
+        likelihoods[rows[row_starts]] += np.stack(sums, axis=1)
+    return likelihoods
+
+
+def _cells(texts: pa.Array) -> Iterator[np.ndarray]:
+    """One number per n-gram of the lower-cased texts: its text's place in the high bits, its bucket below.
+
+    They come in steps, so that a very long text takes little more memory than its characters do.
+    """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << _BUCKET_BITS, list(map(len, padded)))
-
-    hashes, cells = np.zeros(len(characters) + 1, np.uint32), []
-    for last in range(LONGEST_GRAM):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[last:]) * np.uint32(0x9E3779B1)
-        within_text = rows[: len(hashes)] == rows[last:]
-        cells.append((rows[last:] | (hashes >> (32 - _BUCKET_BITS)))[within_text])
-    return np.concatenate(cells)
+    all_characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    all_rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << _BUCKET_BITS, list(map(len, padded)))
+
+    for start in range(0, len(all_characters), _CHARACTERS_PER_STEP):
+        step = slice(start, start + _CHARACTERS_PER_STEP + LONGEST_GRAM - 1)
+        characters, rows = all_characters[step], all_rows[step]
+        hashes, cells = np.zeros(len(characters) + 1, np.uint32), []
+        for last in range(LONGEST_GRAM):
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[last:]) * np.uint32(0x9E3779B1)
+            within_text = rows[: len(hashes)] == rows[last:]
+            within_text[_CHARACTERS_PER_STEP:] = False
+            cells.append((rows[last:] | (hashes >> (32 - _BUCKET_BITS)))[within_text])
+        yield np.concatenate(cells)

@@ -1,5 +1,8 @@
 """Language identification on made-up languages and on held-out sample documents."""
 
+from itertools import chain
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +40,14 @@ def test_a_very_long_text_is_judged_as_a_whole(spark, model):
     assert predictions(spark, model, [text]) == [("xb", 1.0)]
 
 
+def test_no_n_gram_is_lost_or_repeated_between_steps_or_made_across_texts(monkeypatch):
+    texts = pa.array(["", "a", prose(1, 20), "é🍣"])
+    at_once = sorted(chain.from_iterable(language_id._cells(texts)))
+    assert len(at_once) == sum(max(len(text) + 3 - size, 0) for text in texts.to_pylist() for size in (1, 2, 3, 4))
+    monkeypatch.setattr(language_id, "_CHARACTERS_PER_STEP", 5)
+    assert sorted(chain.from_iterable(language_id._cells(texts))) == at_once
+
+
 def test_the_order_of_letters_counts(spark):
     model = language_id.train(documents(spark, [(1, "abc " * 50, "forwards"), (2, "cba " * 50, "backwards")]))
     assert [lang for lang, _ in predictions(spark, model, ["abc", "cba"])] == ["forwards", "backwards"]
