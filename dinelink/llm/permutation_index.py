@@ -82,6 +82,8 @@ def build_index(vectors: DataFrame, pivots: int = 1024, prefix_length: int = 128
     A row takes no part if its id or vector is null, or the vector is zero, has a null or non-finite component, or
     is not of the commonest length. Of rows with one id, the smallest vector counts. Other columns are ignored.
     """
+    if not 0 < pivots <= np.iinfo(np.int16).max:
+        raise ValueError("the number of pivots must be from 1 to 32767")
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -115,24 +117,28 @@ def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
 
     Pivots that crowd together always stand side by side in a permutation, and so say no more than one of them.
     """
-    sample = sample.astype(float)
-    chosen, gaps = [], np.full(len(sample), np.inf)
-    while len(chosen) < count and gaps.max(initial=0) > 0:
-        chosen.append(gaps.argmax())
-        gaps = np.minimum(gaps, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
-    return sample[chosen]
+    distinct = np.unique(sample, axis=0).astype(float)
+    if len(distinct) <= count:
+        return distinct
+    centred = distinct - distinct.mean(axis=0)
+    squares, squared_gaps, chosen = (centred**2).sum(axis=1), np.full(len(distinct), np.inf), []
+    while len(chosen) < count:
+        chosen.append(furthest := squared_gaps.argmax())
+        squared_gaps = np.minimum(squared_gaps, squares - 2 * (centred @ centred[furthest]) + squares[furthest])
+        squared_gaps[furthest] = -np.inf
+    return distinct[chosen]
 
 
 def _entries(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
     shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<smallint>")
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
         # Measuring from the pivots' centre keeps the precision of vectors that lie far from the origin.
         centre = shared_pivots.value.mean(axis=0)
         centred, points = shared_pivots.value - centre, _matrix(embeddings) - centre
         orders = [
-            np.argsort((centred**2).sum(axis=1) - 2 * some @ centred.T)[:, :prefix_length].astype(np.int32)
+            np.argsort((centred**2).sum(axis=1) - 2 * some @ centred.T)[:, :prefix_length].astype(np.int16)
             for some in np.array_split(points, math.ceil(len(points) / _VECTORS_PER_STEP))
         ]
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * prefix_length, np.concatenate(orders).ravel())
@@ -164,7 +170,7 @@ class _Shard:
 
     def __init__(self, entries: pa.Table, pivot_count: int):
         self._ids, self._vectors, permutations = _columns(entries)
-        self._posted, self._positions = np.divmod(np.argsort(permutations, axis=None), permutations.shape[1])
+        self._posted, self._positions = np.divmod(np.argsort(permutations, None, "stable"), permutations.shape[1])
         self._file_sizes = np.bincount(permutations.ravel(), minlength=pivot_count)
         self._file_starts = offsets_of(self._file_sizes)
 
