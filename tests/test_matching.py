@@ -121,7 +121,8 @@ def test_every_fetch_multiplies_the_mart_unless_only_the_newest_counts(spark):
 def test_quota_candidates(spark, fetches, quota, expected):
     rows = frame(spark, "meta_osm_id long", [(venue_id,) for venue_id in (None, 1, 2, 3, 3, 3, 4)])
     log = frame(spark, schemas.RESPONSE_LOG, [answer(venue_id, {}, at) for venue_id, at in fetches])
-    assert tuples(candidates.quota_candidates(rows, log, RUN_DATE, quota)) == expected
+    unrated = candidates.MartParts(rows, log.limit(0), log.limit(0))
+    assert tuples(candidates.quota_candidates(unrated, log, RUN_DATE, quota)) == expected
 
 
 def test_distinct_candidates_go_by_the_fuller_log(spark):
