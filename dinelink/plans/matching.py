@@ -131,7 +131,7 @@ def distinct_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float =
 
 def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
     """The weighted pairs that `rule` accepts."""
-    return weighted_pairs(inspections, venues, rule.radius_m).where(rule.accepts())
+    return _relevant_pairs(inspections, venues, rule).where(rule.accepts())
 
 
 def latest_accepted_pairs(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -151,7 +151,7 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     cover all nearby pairs of the group, accepted or not. The pairs are first counted per date and grade, so a
     group gathers one entry for each of those however many pairs it has.
     """
-    pairs = _pairs_for_history(inspections, venues, rule)
+    pairs = _relevant_pairs(inspections, venues, rule)
     details = _detail_columns()
     latest_if_accepted = F.when(rule.accepts(), sortable_row(pairs, details, _LATEST_FIRST))
     # Both aggregations sort by their keys, which is far quicker when a number leads than when names do.
@@ -174,7 +174,7 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     )
 
 
-def _pairs_for_history(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
+def _relevant_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
     """Weighted pairs that include all those of every group with an accepted pair.
 
     Usually an inspection has a few venues in reach, and taking all its pairs is cheapest. Where venues are

@@ -11,7 +11,7 @@ from dinelink.operators.nearest import nearest_neighbours
 from dinelink.plans import candidates, incremental, matching, staging
 from dinelink.plans.linking import establishment_clusters
 from dinelink.plans.mart import restaurant_mart
-from dinelink.queries import diagnostics, models
+from dinelink.queries import diagnostics, linking, models
 from dinelink.queries.inputs import Inputs
 from tests.support.comparing import tuples
 from tests.support.plans import rows_per_task
@@ -54,6 +54,7 @@ def test_inspections_that_differ_only_in_their_details_are_judged_once(spark, tm
     folder = write_tables(tmp_path, {"inspections": visits, "venues": [venue(1), *stalls]})
     assert tuples(models.matched_restaurants(spark, folder), "meta_osm_id", "nb_inspections") == [(1, CROWD)]
     assert diagnostics.unmatched_inspections(spark, folder).isEmpty()
+    assert tuples(linking.establishment_venue_links(spark, folder), "siret", "meta_osm_id") == [(SIRET, 1)]
 
 
 def test_changes_all_over_a_crowd_reach_the_one_restaurant_in_it(spark, crowd):
