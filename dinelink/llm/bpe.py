@@ -15,10 +15,10 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from dinelink.llm.batches import computed_by_slices, offsets_of, packed
+from dinelink.llm.pre_tokens import Splitter, splitter_for
 from dinelink.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 # A task remembers the ids of pre-tokens until they add up to this many bytes, and then starts afresh.
@@ -34,7 +34,8 @@ def encode(
     repeated rows pass through as they are.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    ids = computed_by_slices(text, "array<int>", lambda: Encoder(ranks.value, split_pattern).encode_all)
+    splitter = splitter_for(split_pattern)
+    ids = computed_by_slices(text, "array<int>", lambda: Encoder(ranks.value, splitter).encode_all)
     return docs.withColumn("token_ids", ids)
 
 
@@ -54,10 +55,10 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None, text: str = "text
     With `pack_ids`, the `token_ids` are bytes as a training file holds them: little-endian, 32 bits each.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    names = ["token_ids", "decoded"]
+    splitter, names = splitter_for(SPLIT_PATTERN), ["token_ids", "decoded"]
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        encoder, decoder = Encoder(ranks.value, SPLIT_PATTERN), Decoder(ranks.value)
+        encoder, decoder = Encoder(ranks.value, splitter), Decoder(ranks.value)
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = encoder.encode_all(texts)
@@ -114,9 +115,9 @@ class RankQueue:
 class Encoder:
     """Encodes texts inside one task."""
 
-    def __init__(self, ranks: dict[bytes, int], split_pattern: str):
+    def __init__(self, ranks: dict[bytes, int], splitter: Splitter):
         self._ranks = ranks
-        self._split = regex.compile(split_pattern).findall
+        self._splitter = splitter
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._packed_ids: dict[str, bytes] = {}
         self._remembered_bytes = 0
@@ -124,7 +125,7 @@ class Encoder:
     def encode_all(self, texts: pa.Array) -> pa.Array:
         if self._remembered_bytes > _REMEMBERED_BYTES:
             self._packed_ids, self._remembered_bytes = {}, 0
-        split = list(map(self._split, texts.to_pylist()))
+        split = self._splitter.split_all(texts)
         new = list(set(filterfalse(self._packed_ids.__contains__, chain.from_iterable(split))))
         pieces = list(map(str.encode, new))
         self._packed_ids.update(zip(new, self._merged(pieces)))

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dinelink.llm import bpe, queries
+from dinelink.llm.pre_tokens import splitter_for
 from dinelink.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.comparing import tuples
@@ -24,7 +25,7 @@ def tiktoken_for(ranks):
 
 
 RANKS = read_ranks()
-ENCODER, EXPECTED = bpe.Encoder(RANKS, SPLIT_PATTERN), tiktoken_for(RANKS)
+ENCODER, EXPECTED = bpe.Encoder(RANKS, splitter_for()), tiktoken_for(RANKS)
 
 
 def test_the_queue_gives_the_lowest_rank_then_the_leftmost_position():
@@ -38,11 +39,18 @@ def test_the_queue_gives_the_lowest_rank_then_the_leftmost_position():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0'stl1") | st.characters(exclude_categories=["Cs", "Cn"])))
+@given(st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0'stl1") | st.characters(exclude_categories=["Cs"])))
 def test_any_text_gets_the_ids_of_tiktoken(text):
     assert ENCODER.encode_all(pa.array([text])).to_pylist() == [EXPECTED(text)]
 
 
+def test_recent_and_unassigned_characters_are_cut_as_tiktoken_cuts_them(spark):
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(code)}'s 1{chr(code)}" for code in codes[start::100]) for start in range(100)]
+    encoded = bpe.encode(documents(spark, enumerate(texts)))
+    assert [row.token_ids for row in encoded.collect()] == list(map(EXPECTED, texts))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_merge_may_open_one_of_a_lower_rank(seed):
     chance = random.Random(seed)
@@ -50,7 +58,7 @@ def test_a_merge_may_open_one_of_a_lower_rank(seed):
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(longer, 40)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(chance.choices("ab", k=chance.randrange(60))) for _ in range(200)]
-    encoded = bpe.Encoder(ranks, SPLIT_PATTERN).encode_all(pa.array(texts))
+    encoded = bpe.Encoder(ranks, splitter_for()).encode_all(pa.array(texts))
     assert encoded.to_pylist() == list(map(tiktoken_for(ranks), texts))
 
 
