@@ -4,42 +4,55 @@ Vectors that lie close together see a set of pivots in much the same order. A ve
 pivots, in order, and is posted in the inverted file of each with that pivot's position. A search walks the files of
 the query's own nearest pivots, ranks the vectors by Spearman's footrule, and measures the best of them exactly.
 
-The index is cut into shards by a hash of the id, which no cluster of vectors can skew. Each shard meets each block
-of queries in one task, and only k rows per query leave it.
+The vectors with the same first pivot form a cell. The cells are laid end to end, near ones side by side, and cut
+into shards of equal size, so a crowded cell fills several. A query visits only the shards that hold its nearest
+cells. How many cells that takes is measured against an exact search: few where vectors cluster, most where they
+don't. A shard meets a bounded block of its visitors in one task, and only k rows per query leave it.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dinelink.llm.batches import offsets_of, ranges
+from dinelink.llm.pivots import FOUND, Shard, along_a_path, pivot_orders, spread_out
+from dinelink.operators.salting import lookup_join
 from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_VECTORS_PER_STEP = 2048
 SAMPLE_PER_PIVOT = 4
+VECTORS_PER_SHARD = 8192
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """`entries` has `size` rows of `vec_id`, `embedding` and `permutation`, the numbers of its nearest `pivots`."""
+    """`entries` has `vec_id`, `embedding` and `permutation`, the numbers of its nearest `pivots`.
+
+    `cell_sizes` says how many entries begin with each pivot.
+    """
 
     pivots: np.ndarray
     prefix_length: int
     entries: DataFrame
-    size: int
+    cell_sizes: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return int(self.cell_sizes.sum())
 
     def search(
         self,
         queries: DataFrame,
         k: int = 10,
+        probes: int | None = None,
         first_rerank: int = 200,
-        vectors_per_shard: int = 8192,
+        vectors_per_shard: int = VECTORS_PER_SHARD,
         queries_per_block: int = 4096,
     ) -> DataFrame:
         """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -47,33 +60,65 @@ class PermutationIndex:
         The score is the Euclidean distance in double precision; ties go to the smaller id. `queries` are read like
         the vectors of `build_index`, and no query finds the vector with its own id.
 
-        In each shard the `first_rerank` best by footrule are measured, and then twice as many again and again, until
-        a doubling adds nothing to the nearest `k`. A `first_rerank` above the shard size makes the search exact.
+        A query visits the cells of its nearest `probes` pivots, by default the `probes_needed`, and further ones
+        until it has `k` candidates. In each shard the `first_rerank` best by footrule are measured, and then twice
+        as many again and again, until a doubling adds nothing to the nearest `k`.
         """
-        asked = materialized(_entries(queries, self.pivots, self.prefix_length))
-        shards = max(math.ceil(self.size / vectors_per_shard), 1)
-        blocks = max(math.ceil(asked.count() / queries_per_block), 1)
-
-        def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-            """Tiles are dealt to the tasks in turn, since hashing so few would leave some tasks with several."""
-            tile = (F.col("shard") * blocks + F.col("block")).cast("int")
-            placed = rows.withColumn("shard", shard).withColumn("block", block).withColumn("tile", tile)
-            return placed.repartitionById(shuffle_tasks(rows), "tile").groupBy("tile")
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not shard.num_rows or not block.num_rows:
-                return _FOUND.empty_table()
-            return _Shard(shard, pivot_count).search(block, k, max(first_rerank, k))
-
-        pivot_count = len(self.pivots)
-        found = (
-            tiled(self.entries, _one_of(shards), _each_of(blocks))
-            .cogroup(tiled(asked, _each_of(shards), _one_of(blocks)))
-            .applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        )
+        if probes is None:
+            # With a single shard, any number of probes leads to the same search.
+            probes = self.probes_needed(queries, k) if self.size > vectors_per_shard else 1
+        asked = _entries(queries, self.pivots, self.prefix_length)
+        asked = materialized(self._with_shards_to_visit(asked, probes, k, vectors_per_shard))
+        visits = asked.withColumn("shard", F.explode("shards")).drop("shards")
+        stored = self.entries.withColumn("shard", self._own_shard(vectors_per_shard))
+
+        found = _search_shards(stored, visits, queries_per_block, len(self.pivots), k, max(first_rerank, k))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def exact_search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """What `search` gives when every query measures every vector; the yardstick for `recall`."""
+        return self.search(queries, k, probes=len(self.pivots), first_rerank=self.size)
+
+    def probes_needed(self, queries: DataFrame, k: int = 10, coverage: float = 0.98, sample_size: int = 128) -> int:
+        """The fewest nearest cells that hold the share `coverage` of the queries' true `k` neighbours.
+
+        It is measured on a fixed sample of at most `sample_size` queries, against all vectors.
+        """
+        sample = materialized(_distinct(queries, self.pivots).orderBy(F.xxhash64("vec_id")).limit(sample_size))
+        cells = self.entries.select("vec_id", _cell().alias("cell"))
+        neighbours = cells.join(F.broadcast(self.exact_search(sample, k)), "vec_id")
+        wanted = neighbours.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("cell").alias("cells"))
+        measured = sample.join(wanted, "vec_id").toArrow()
+        if not measured.num_rows:
+            return 1
+        orders = chain.from_iterable(pivot_orders(self.pivots, measured["embedding"].combine_chunks()))
+        places = [np.argsort(order)[cells] for order, cells in zip(orders, measured["cells"].to_pylist())]
+        return int(np.quantile(np.concatenate(places), coverage, method="higher")) + 1
+
+    def _own_shard(self, vectors_per_shard: int) -> Column:
+        """An entry's shard. Its place within its cell's stretch is a hash of its id, which no crowd can skew."""
+        bounds = F.from_json(F.lit(str(offsets_of(self.cell_sizes).tolist())), "array<long>")
+        start, end = F.get(bounds, _cell()), F.get(bounds, _cell() + 1)
+        return F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / vectors_per_shard)
+
+    def _with_shards_to_visit(self, queries: DataFrame, probes: int, k: int, vectors_per_shard: int) -> DataFrame:
+        sizes, bounds = self.cell_sizes, offsets_of(self.cell_sizes)
+        first_shards = bounds[:-1] // vectors_per_shard
+        shard_counts = np.where(sizes > 0, (bounds[1:] - 1) // vectors_per_shard - first_shards + 1, 0)
+        pivots = queries.sparkSession.sparkContext.broadcast(self.pivots)
+
+        def shards_along(order: np.ndarray) -> np.ndarray:
+            cells = order[: max(probes, np.searchsorted(np.cumsum(sizes[order]), k, "right") + 1)]
+            return np.unique(ranges(first_shards[cells], shard_counts[cells]))
+
+        @F.arrow_udf("array<long>")
+        def shards(embeddings: pa.Array) -> pa.Array:
+            orders = chain.from_iterable(pivot_orders(pivots.value, embeddings))
+            return pa.array(map(shards_along, orders), pa.list_(pa.int64()))
+
+        return queries.withColumn("shards", shards("embedding"))
+
 
 def build_index(vectors: DataFrame, pivots: int = 1024, prefix_length: int = 128, seed: int = 0) -> PermutationIndex:
     """Index every usable row of `vec_id` and `embedding`.
@@ -84,20 +129,13 @@ def build_index(vectors: DataFrame, pivots: int = 1024, prefix_length: int = 128
     """
     if not 0 < pivots <= np.iinfo(np.int16).max:
         raise ValueError("the number of pivots must be from 1 to 32767")
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimensions = commonest["length"] if commonest else 1
-    sample = (
-        usable.where(F.size("embedding") == dimensions)
-        .orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding")
-        .limit(pivots * SAMPLE_PER_PIVOT)
-        .toArrow()
-    )
-    chosen = _spread_out(sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions), pivots)
+    chosen = along_a_path(spread_out(_sample(vectors, pivots * SAMPLE_PER_PIVOT, seed), pivots))
     prefix_length = min(prefix_length, len(chosen))
     entries = materialized(_entries(vectors, chosen, prefix_length))
-    return PermutationIndex(chosen, prefix_length, entries, entries.count())
+    counted = entries.groupBy(_cell().alias("cell")).count().toArrow()
+    cell_sizes = np.zeros(len(chosen), np.int64)
+    cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return PermutationIndex(chosen, prefix_length, entries, cell_sizes)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -112,21 +150,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` distinct vectors, each the furthest from those before it.
+def _sample(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
+    """At most `count` usable vectors of the commonest length."""
+    usable = _usable(vectors)
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
+    dimensions = commonest["length"] if commonest else 1
+    sample = (
+        usable.where(F.size("embedding") == dimensions)
+        .orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding")
+        .limit(count)
+        .toArrow()
+    )
+    return sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
 
-    Pivots that crowd together always stand side by side in a permutation, and so say no more than one of them.
-    """
-    distinct = np.unique(sample, axis=0).astype(float)
-    if len(distinct) <= count:
-        return distinct
-    centred = distinct - distinct.mean(axis=0)
-    squares, squared_gaps, chosen = (centred**2).sum(axis=1), np.full(len(distinct), np.inf), []
-    while len(chosen) < count:
-        chosen.append(furthest := squared_gaps.argmax())
-        squared_gaps = np.minimum(squared_gaps, squares - 2 * (centred @ centred[furthest]) + squares[furthest])
-        squared_gaps[furthest] = -np.inf
-    return distinct[chosen]
+
+def _distinct(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """One usable vector of the pivots' length per id."""
+    fitting = _usable(vectors).where(F.size("embedding") == pivots.shape[1]).where(F.lit(len(pivots) > 0))
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _entries(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
@@ -134,79 +176,37 @@ def _entries(vectors: DataFrame, pivots: np.ndarray, prefix_length: int) -> Data
 
     @F.arrow_udf("array<smallint>")
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
-        # Measuring from the pivots' centre keeps the precision of vectors that lie far from the origin.
-        centre = shared_pivots.value.mean(axis=0)
-        centred, points = shared_pivots.value - centre, _matrix(embeddings) - centre
-        orders = [
-            np.argsort((centred**2).sum(axis=1) - 2 * some @ centred.T)[:, :prefix_length].astype(np.int16)
-            for some in np.array_split(points, math.ceil(len(points) / _VECTORS_PER_STEP))
-        ]
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * prefix_length, np.concatenate(orders).ravel())
+        prefixes = [some[:, :prefix_length].astype(np.int16) for some in pivot_orders(shared_pivots.value, embeddings)]
+        offsets = np.arange(len(embeddings) + 1) * prefix_length
+        return pa.ListArray.from_arrays(offsets, np.concatenate(prefixes).ravel())
 
-    fitting = _usable(vectors).where(F.size("embedding") == pivots.shape[1]).where(F.lit(len(pivots) > 0))
-    distinct = fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return distinct.withColumn("permutation", nearest_pivots("embedding"))
-
-
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    return _distinct(vectors, pivots).withColumn("permutation", nearest_pivots("embedding"))
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _cell() -> Column:
+    return F.get("permutation", 0).cast("int")
 
 
-def _columns(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors, permutations = (_matrix(entries[name].combine_chunks()) for name in ("embedding", "permutation"))
-    return entries["vec_id"].to_numpy(), vectors.astype(float), permutations
+def _search_shards(
+    stored: DataFrame, visits: DataFrame, queries_per_block: int, pivot_count: int, k: int, first_rerank: int
+) -> DataFrame:
+    """The nearest `k` of the `stored` entries of a `shard`, for each of the `visits` to it."""
+    blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_block).alias("blocks"))
+    tasks = shuffle_tasks(stored)
 
+    def tiled(rows: DataFrame, block: Column) -> GroupedData:
+        """Tiles are dealt to the tasks in turn, since hashing so few would leave some tasks with several."""
+        placed = lookup_join(rows, blocks, ["shard"]).withColumn("block", block)
+        task = ((F.col("shard") * F.col("blocks") + F.col("block")) % tasks).cast("int")
+        dealt = placed.withColumn("task", task).drop("blocks").repartitionById(tasks, "task")
+        return dealt.groupBy("task", "shard", "block")
 
-class _Shard:
-    """The inverted files of some vectors: per pivot, the vectors that have it in their prefix, and where."""
+    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not shard.num_rows or not block.num_rows:
+            return FOUND.empty_table()
+        return Shard(shard, pivot_count).search(block, k, first_rerank)
 
-    def __init__(self, entries: pa.Table, pivot_count: int):
-        self._ids, self._vectors, permutations = _columns(entries)
-        self._posted, self._positions = np.divmod(np.argsort(permutations, None, "stable"), permutations.shape[1])
-        self._file_sizes = np.bincount(permutations.ravel(), minlength=pivot_count)
-        self._file_starts = offsets_of(self._file_sizes)
-
-    def search(self, queries: pa.Table, k: int, first_rerank: int) -> pa.Table:
-        found = []
-        for query_id, vector, permutation in zip(*_columns(queries)):
-            others = np.flatnonzero(self._ids != query_id)
-            ids, distances = self._rerank(others, self._footrules(permutation)[others], vector, k, first_rerank)
-            found.append((np.full(len(ids), query_id), ids, distances))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
-
-    def _footrules(self, permutation: np.ndarray) -> np.ndarray:
-        """The footrule distance to every vector, where a pivot outside a prefix stands just behind its end.
-
-        Prefixes without a common pivot are furthest apart. Each common one takes twice off what the later of its
-        two positions lacks to the end.
-        """
-        length, sizes = len(permutation), self._file_sizes[permutation]
-        postings = ranges(self._file_starts[permutation], sizes)
-        later = np.maximum(self._positions[postings], np.repeat(np.arange(length), sizes))
-        return length * (length + 1) - 2 * np.bincount(self._posted[postings], length - later, len(self._ids))
-
-    def _rerank(
-        self, rows: np.ndarray, footrules: np.ndarray, query: np.ndarray, k: int, depth: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest `k` among the best `rows`. Rows of equal footrule stay together."""
-        order = np.argsort(footrules)
-        rows, footrules = rows[order], footrules[order]
-        ids, distances, done = self._ids[:0], np.empty(0), 0
-        while done < len(rows):
-            end = np.searchsorted(footrules, footrules[min(depth, len(rows)) - 1], "right")
-            held = len(ids)
-            ids = np.append(ids, self._ids[rows[done:end]])
-            distances = np.append(distances, np.linalg.norm(self._vectors[rows[done:end]] - query, axis=1))
-            best = np.lexsort((ids, distances))[:k]
-            ids, distances, done, depth = ids[best], distances[best], end, 2 * end
-            if best.max() < held:
-                break
-        return ids, distances
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one_block = F.pmod(F.xxhash64("vec_id"), "blocks")
+    tiles = tiled(stored, every_block).cogroup(tiled(visits, one_block))
+    return tiles.applyInArrow(search_tile, from_arrow_schema(FOUND))

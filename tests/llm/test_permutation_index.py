@@ -36,6 +36,28 @@ def test_recall_also_when_a_third_of_the_vectors_crowd_together(spark, crowd_noi
     assert recall(found, brute_force(spark, vectors, 100)) >= 0.95
 
 
+def test_clustered_vectors_need_few_cells_and_scattered_ones_many(spark):
+    chance = np.random.default_rng(3)
+    scattered = chance.normal(size=(4000, 32))
+    clustered = 10 * scattered[chance.integers(50, size=4000)] + scattered
+    probes = []
+    for points in (clustered, scattered):
+        vectors = frame(spark, VECTORS, enumerate(points.tolist()))
+        index, asked = build_index(vectors, pivots=256, prefix_length=32), vectors.where("vec_id % 20 = 0")
+        probes.append(index.probes_needed(asked))
+        found = index.search(asked, probes=probes[-1], vectors_per_shard=16)
+        assert recall(found, brute_force(spark, vectors, 20)) >= 0.95
+    assert probes[0] <= 16 and probes[1] >= 64
+
+
+def test_a_query_visits_only_near_cells_but_enough_of_them(spark):
+    vectors = frame(spark, VECTORS, [(number, [float(number**2 + 1)]) for number in range(100)])
+    index, asked = build_index(vectors), vectors.where("vec_id = 0")
+    assert index._with_shards_to_visit(asked, probes=1, k=10, vectors_per_shard=1).first().shards == list(range(11))
+    found = index.search(asked, probes=1, vectors_per_shard=1)
+    assert tuples(found) == tuples(index.exact_search(asked)) == tuples(brute_force(spark, vectors, 100))
+
+
 def test_a_deep_rerank_is_exact_and_ties_go_to_the_smaller_id(spark):
     points = np.random.default_rng(2).integers(1, 4, size=(300, 3)).astype(float)
     vectors = frame(spark, VECTORS, enumerate(points.tolist()))
