@@ -1,4 +1,9 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+Beside the learned languages stands one class for all other text, whose n-grams mostly fall evenly over the buckets.
+A text in an unknown script, or of random characters, fits that class best and so gets a low score; without it, naive
+Bayes would be all but certain of whichever language fits least badly.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,6 +28,9 @@ MAX_LANGUAGES = 256
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 
+# Any text has some n-grams in common with the learned languages: spaces, digits and punctuation.
+_SHARE_IN_COMMON = 0.05
+
 _SLICE_BYTES = 1 << 17
 _CHARACTERS_PER_STEP = 1 << 18
 _LETTER = r"\p{L}"
@@ -30,7 +38,10 @@ _LETTER = r"\p{L}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned `languages` in order, with the natural log of each one's prior and of each bucket's probability."""
+    """The learned `languages` in order, with the natural log of each one's prior and of each bucket's probability.
+
+    Both arrays end with one more entry, for text in none of the languages.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -39,8 +50,9 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """The most probable language of a whole text as `lang_pred`, and its posterior probability as `score`.
 
-        Ties go to the first language. A text that is null or has no letter is `UNDETERMINED` with score 0, and so
-        is every text if no language was learned. Nothing but the text is read, and nothing is shuffled.
+        Ties go to the first language. A text in none of the languages gets the closest, with a score near 0. A text
+        that is null or has no letter is `UNDETERMINED` with score 0, and so is every text if no language was
+        learned. Nothing but the text is read, and nothing is shuffled.
         """
         model = SparkSession.active().sparkContext.broadcast((self.languages, self.log_priors, self.log_probabilities))
         return computed_by_slices(
@@ -60,10 +72,15 @@ def train(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     learned = counts[:, -1] > 0
     grams, texts = counts[learned, :-1], counts[learned, -1].astype(float)
 
-    log_probabilities = np.log((grams + smoothing) / (grams + smoothing).sum(axis=1, keepdims=True))
-    # An n-gram that no language has shown says nothing; smoothing alone would count it for the smallest language.
-    log_probabilities[:, ~grams.any(axis=0)] = 0
-    return LanguageModel(list(compress(labels, learned)), np.log(texts / texts.sum()), log_probabilities)
+    probabilities = (grams + smoothing) / (grams + smoothing).sum(axis=1, keepdims=True)
+    log_probabilities = np.log(probabilities)
+    # An n-gram that no language has shown speaks against all alike; smoothing alone would favour the smallest.
+    log_probabilities[:, ~grams.any(axis=0)] = log_probabilities.min(initial=0)
+
+    pooled = probabilities.sum(axis=0) / max(len(probabilities), 1)
+    other_text = np.log(_SHARE_IN_COMMON * pooled + (1 - _SHARE_IN_COMMON) / _BUCKETS)
+    languages, texts = list(compress(labels, learned)), np.append(texts, 1)
+    return LanguageModel(languages, np.log(texts / texts.sum()), np.vstack([log_probabilities, other_text]))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -98,8 +115,9 @@ def _predict(languages: list[str], log_priors: np.ndarray, log_probabilities: np
     has_letter = np.array([match is not None for match in map(regex.compile(_LETTER).search, texts.to_pylist())])
     if languages and has_letter.any():
         joint = _log_likelihoods(log_probabilities, texts.filter(has_letter)) + log_priors
-        names[has_letter] = np.array(languages, object)[joint.argmax(axis=1)]
-        scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        names[has_letter] = np.array(languages, object)[joint[:, :-1].argmax(axis=1)]
+        scores[has_letter] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
@@ -119,7 +137,8 @@ def _log_likelihoods(log_probabilities: np.ndarray, texts: pa.Array) -> np.ndarr
 def _cells(texts: pa.Array) -> Iterator[np.ndarray]:
     """One number per n-gram of the lower-cased texts: its text's place in the high bits, its bucket below.
 
-    They come in steps, so that a very long text takes little more memory than its characters do.
+    The digits 0 to 9 count as one character, so that a long number doesn't look like a foreign word. The numbers
+    come in steps, so that a very long text takes little more memory than its characters do.
     """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     all_characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
@@ -127,7 +146,8 @@ def _cells(texts: pa.Array) -> Iterator[np.ndarray]:
 
     for start in range(0, len(all_characters), _CHARACTERS_PER_STEP):
         step = slice(start, start + _CHARACTERS_PER_STEP + LONGEST_GRAM - 1)
-        characters, rows = all_characters[step], all_rows[step]
+        characters, rows = all_characters[step].copy(), all_rows[step]
+        characters[(characters >= ord("0")) & (characters <= ord("9"))] = ord("0")
         hashes, cells = np.zeros(len(characters) + 1, np.uint32), []
         for last in range(LONGEST_GRAM):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[last:]) * np.uint32(0x9E3779B1)

@@ -35,6 +35,20 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert predictions(spark, model, [None, "", " \n", "12 ½ 🍣 _"]) == [("und", 0.0)] * 4
 
 
+def test_text_in_none_of_the_languages_scores_low_and_is_rejected(spark, model):
+    foreign, with_loan_word = prose(1, 30, "жзиклмн"), f"{prose('unseen', 30, LETTERS['xa'])} жизнь"
+    (closest, low), (lang, high) = predictions(spark, model, [foreign, with_loan_word])
+    assert closest in LETTERS and low < 0.01
+    assert (lang, high) == ("xa", pytest.approx(1))
+    kept = language_id.keep_identified(documents(spark, enumerate([foreign, with_loan_word])), model)
+    assert tuples(kept, "text") == [(with_loan_word,)]
+
+
+def test_numbers_that_were_never_seen_do_not_make_a_text_foreign(spark):
+    model = language_id.train(documents(spark, [(1, f"{prose(1, 5000)} 12345 " * 20, "xa")]))
+    assert predictions(spark, model, [f"{prose(2, 3)} {7**99}"]) == [("xa", pytest.approx(1))]
+
+
 def test_a_very_long_text_is_judged_as_a_whole(spark, model):
     text = f"{prose(1, 100_000, LETTERS['xa'])} {prose(2, 200_000, LETTERS['xb'])}"
     assert predictions(spark, model, [text]) == [("xb", 1.0)]
