@@ -7,30 +7,12 @@ import pytest
 from dinelink.queries import all_queries, sql
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparing import assert_same_rows, duckdb_over
+from tests.support.losses import before_and_after_a_loss
 from tests.support.rows import write_tables
-from tests.support.sessions import session_settings
-
-MANY_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
-def lose_every_other_map_output(spark) -> int:
-    environment = spark._jsc.sc().env()
-    shuffles, lost = environment.mapOutputTracker().shuffleStatuses().iterator(), 0
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        outputs = shuffle._2()
-        for index in range(shuffle._1() % 2, len(outputs.mapStatuses()), 2):
-            outputs.removeMapOutput(index, environment.blockManager().blockManagerId())
-        lost += outputs.findMissingPartitions().size()
-    return lost
 
 
 @pytest.mark.parametrize("name", ["nearby_pairs", "matched_restaurants"])
 def test_salted_rows_are_neither_lost_nor_repeated(spark, tmp_path, tiny_slices, name):
     folder = write_tables(tmp_path, awkward_tables(seed=6))
-    with session_settings(spark, MANY_SHUFFLES):
-        result = all_queries()[name](spark, folder)
-        result.toArrow()
-        assert lose_every_other_map_output(spark) > 8
-        recomputed = result.toArrow()
+    _, recomputed = before_and_after_a_loss(spark, lambda: all_queries()[name](spark, folder), min_lost=9)
     assert_same_rows(recomputed, duckdb_over(Path(folder)).sql(sql.statement(name)).to_arrow_table())
