@@ -233,3 +233,112 @@ def test_column_drift_compares_with_the_export_just_before(run):
         (1, 1.0, 0, 0, 0, 2, 0.5),
         (0, 0.0, 2, 1, 2, 0, 1.0),
     ]
+
+
+def exported(day, *rows):
+    return [row | {"snapshot_date": date(2025, 6, day)} for row in rows]
+
+
+def test_the_export_catalog_counts_padding_as_a_difference(run):
+    inspections = exported(14, inspection(), inspection(), inspection(" CHEZ MARIE")) + exported(16, inspection(None))
+    assert run("export_catalog", inspection_exports=inspections, venue_exports=exported(2, venue())) == [
+        ("inspection_exports", date(2025, 6, 14), 3, 2, None, False, False),
+        ("inspection_exports", date(2025, 6, 16), 1, 1, -2, True, False),
+        ("venue_exports", date(2025, 6, 2), 1, 1, None, True, False),
+    ]
+
+
+def test_only_a_repeated_id_that_is_stored_blocks_a_merge(run):
+    exports = exported(2, venue(1), venue(1), venue(" 1"), venue(2), venue(2, "Other"), venue(None), venue(None))
+    exports += exported(9, venue(2), venue(2, outdoor_seating="yes"))
+    assert run("venue_merge_conflicts", venues=[venue(1)], venue_exports=exports) == [
+        (date(2025, 6, 2), "1", 2, 1, 1, True),
+        (date(2025, 6, 2), "2", 2, 2, 0, False),
+        (date(2025, 6, 9), "2", 2, 1, 0, False),
+    ]
+
+
+def test_the_archive_keeps_withdrawn_rows_and_counts_exports_rather_than_copies(run):
+    kept, withdrawn = inspection(grade=1), inspection(grade=None)
+    exports = exported(14, kept, kept, withdrawn) + exported(15, withdrawn) + exported(16, kept)
+    columns = ["app_code_synthese_eval_sanit", "first_seen", "last_seen", "exports_seen", "in_latest"]
+    assert run("inspection_archive", *columns, inspection_exports=exports) == [
+        (1, date(2025, 6, 14), date(2025, 6, 16), 2, True),
+        (None, date(2025, 6, 14), date(2025, 6, 15), 2, False),
+    ]
+
+
+def test_fetches_multiply_a_venues_mart_rows(run):
+    google, details = [answer(1, {})] * 2 + [answer(9, {})], [answer(1, {})] * 3 + [answer(2, "")]
+    assert run("mart_fan_out", **restaurants([1, 1, 1]), google_responses=google, tripadvisor_details=details) == [
+        (1, 1, 2, 3, 6, 0.75),
+        (2, 1, 0, 1, 1, 0.125),
+        (3, 1, 0, 0, 1, 0.125),
+    ]
+
+
+def test_duplicates_share_a_name_or_a_siret_that_is_not_empty(run):
+    venues = [
+        venue(1, "Café Léo", siret=SIRET),
+        venue(2, "CAFE LEO!", meta_geo_point=north(29)),
+        venue(3, "Cafe Leo", meta_geo_point=north(60)),
+        venue(4, None, siret=SIRET),
+        venue(5, "寿司", siret=""),
+        venue(6, "拉面", siret=""),
+    ]
+    pairs = run("duplicate_venue_pairs", venues=venues)
+    assert pairs == [(1, 2, True, False, pytest.approx(29)), (1, 4, False, True, 0)]
+
+
+def test_a_shared_siret_is_distant_beyond_the_radius_or_without_a_point(run):
+    venues = [
+        venue(1, siret=SIRET, meta_geo_point=north(29)),
+        venue(2, "Chez Maria", siret=f" {SIRET} ", meta_geo_point=north(31)),
+        venue(3, None, siret=SIRET, meta_geo_point=None, meta_code_com=None),
+        venue(4, siret=OTHER_SIRET, meta_geo_point=north(500)),
+    ]
+    assert run("distant_siret_matches", inspections=[inspection()], venues=venues) == [
+        (SIRET, 2, pytest.approx(31), 1, True),
+        (SIRET, 3, None, None, False),
+    ]
+
+
+def test_a_business_that_loses_its_best_venue_gets_the_next(run):
+    inspections = [inspection(siret=siret(1)), inspection("SARL DUPONT", siret=siret(2), geores=north(20))]
+    venues = [venue(1, siret=siret(2)), venue(2, "Chez Maria", meta_geo_point=north(10)), venue(3, "Chez Marcel")]
+    chosen = run("one_to_one_matches", "siret", "meta_osm_id", "same_siret", inspections=inspections, venues=venues)
+    assert chosen == [(siret(1), 2, False), (siret(2), 1, True)]
+
+
+def test_map_tiles_average_only_valid_grades(run):
+    tiles = run("hygiene_map_tiles", **restaurants([1, 4, 9, None]))
+    assert tiles[0] == (6, 32, 22, 4, 2, 1, 2.5)
+    assert [sum(tile[3] for tile in tiles if tile[0] == zoom) for zoom in (6, 10, 14)] == [4, 4, 4]
+
+
+def test_an_uninspected_venue_counts_the_pairs_it_was_refused(run):
+    inspections = [inspection(), inspection(day="2025-02-01")]
+    venues = [venue(1), venue(2, "Pizza Roma"), venue(3, None), venue(4, meta_geo_point=None)]
+    uninspected = run("uninspected_venues", "meta_osm_id", "rejected_pairs", inspections=inspections, venues=venues)
+    assert uninspected == [(2, 2), (3, 2), (4, 0)]
+
+
+def test_a_siret_saves_a_far_name_but_not_a_missing_one(run):
+    venues = [venue(1), venue(2, "Chez Maria", siret=""), venue(3, "Pizza Roma", siret=SIRET)]
+    venues += [venue(4, "Pizza Roma"), venue(5, "Wok", meta_geo_point=north(10)), venue(6, None, siret=SIRET)]
+    assert run("match_rule_breakdown", inspections=[inspection()], venues=venues) == [
+        ("close", "different", 1, 0, True),
+        ("equal", "missing", 1, 0, True),
+        ("far", "equal", 1, 0, True),
+        ("far", "missing", 2, pytest.approx(5), False),
+        ("missing", "equal", 1, 0, False),
+    ]
+
+
+def test_a_venue_uses_quota_once_a_month_and_midnight_opens_the_month(run):
+    google = [answer(1, {}), answer(1, "", "2025-05-31T23:59:59"), answer(2, {}), answer(1, {}, "2025-06-01T00:00")]
+    assert run("monthly_quota_usage", google_responses=google, tripadvisor_details=[answer(1, {})]) == [
+        ("google_search", date(2025, 5, 1), 3, 2, datetime(2025, 5, 31, 23, 59, 59), 4998),
+        ("google_search", date(2025, 6, 1), 1, 1, datetime(2025, 6, 1), 4999),
+        ("tripadvisor_details", date(2025, 5, 1), 1, 1, datetime(2025, 5, 10, 8), 2374),
+    ]
