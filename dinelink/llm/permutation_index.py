@@ -6,12 +6,13 @@ the query's own nearest pivots, ranks the vectors by Spearman's footrule, and me
 
 The vectors with the same first pivot form a cell. The cells are laid end to end, near ones side by side, and cut
 into shards of equal size, so a crowded cell fills several. A query visits only the shards that hold its nearest
-cells. How many cells that takes is measured against an exact search: few where vectors cluster, most where they
+cells. How many cells that takes is measured against brute force: few where vectors cluster, most where they
 don't. A shard meets a bounded block of its visitors in one task, and only k rows per query leave it.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dinelink.llm.batches import offsets_of, ranges
-from dinelink.llm.pivots import FOUND, Shard, along_a_path, pivot_orders, spread_out
+from dinelink.llm.pivots import FOUND, NEAR_CELLS, Shard, along_a_path, nearest_cells, pivot_orders, spread_out
 from dinelink.operators.salting import lookup_join
 from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
@@ -83,18 +84,20 @@ class PermutationIndex:
     def probes_needed(self, queries: DataFrame, k: int = 10, coverage: float = 0.98, sample_size: int = 128) -> int:
         """The fewest nearest cells that hold the share `coverage` of the queries' true `k` neighbours.
 
-        It is measured on a fixed sample of at most `sample_size` queries, against all vectors.
+        It is measured on a fixed sample of at most `sample_size` queries, which is collected and compared with all
+        vectors where they lie.
         """
-        sample = materialized(_distinct(queries, self.pivots).orderBy(F.xxhash64("vec_id")).limit(sample_size))
-        cells = self.entries.select("vec_id", _cell().alias("cell"))
-        neighbours = cells.join(F.broadcast(self.exact_search(sample, k)), "vec_id")
-        wanted = neighbours.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("cell").alias("cells"))
-        measured = sample.join(wanted, "vec_id").toArrow()
-        if not measured.num_rows:
+        sample = _distinct(queries, self.pivots).orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        if not sample.num_rows or self.size <= k:
             return 1
-        orders = chain.from_iterable(pivot_orders(self.pivots, measured["embedding"].combine_chunks()))
-        places = [np.argsort(order)[cells] for order, cells in zip(orders, measured["cells"].to_pylist())]
-        return int(np.quantile(np.concatenate(places), coverage, method="higher")) + 1
+        cells = self.entries.select("vec_id", "embedding", _cell().alias("cell"))
+        near = cells.mapInArrow(partial(nearest_cells, sample, k), from_arrow_schema(NEAR_CELLS))
+        rank = F.row_number().over(Window.partitionBy("query").orderBy("squared_distance", "cell"))
+        nearest = near.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
+
+        places = np.argsort(np.concatenate([*pivot_orders(self.pivots, sample["embedding"].combine_chunks())]))
+        needed = places[nearest["query"].to_numpy(), nearest["cell"].to_numpy()] + 1
+        return int(np.quantile(needed, coverage, method="higher"))
 
     def _own_shard(self, vectors_per_shard: int) -> Column:
         """An entry's shard. Its place within its cell's stretch is a hash of its id, which no crowd can skew."""
@@ -123,7 +126,7 @@ class PermutationIndex:
 def build_index(vectors: DataFrame, pivots: int = 1024, prefix_length: int = 128, seed: int = 0) -> PermutationIndex:
     """Index every usable row of `vec_id` and `embedding`.
 
-    The pivots are picked from a seeded sample of at most `SAMPLE_PER_PIVOT` rows for each, the only rows collected.
+    The pivots are picked from a seeded sample of at most `SAMPLE_PER_PIVOT` rows for each, which is collected.
     A row takes no part if its id or vector is null, or the vector is zero, has a null or non-finite component, or
     is not of the commonest length. Of rows with one id, the smallest vector counts. Other columns are ignored.
     """

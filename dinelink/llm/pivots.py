@@ -8,6 +8,7 @@ import pyarrow as pa
 from dinelink.llm.batches import offsets_of, ranges
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+NEAR_CELLS = pa.schema({"query": pa.int64(), "cell": pa.int32(), "squared_distance": pa.float64()})
 _DISTANCES_PER_STEP = 1 << 21
 
 
@@ -50,6 +51,21 @@ def pivot_orders(pivots: np.ndarray, embeddings: pa.Array) -> Iterator[np.ndarra
         yield np.argsort(squares - 2 * points[start : start + step] @ centred.T)
 
 
+def nearest_cells(queries: pa.Table, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By brute force, the `cell` of the `k` other vectors of each batch that are nearest to each numbered `query`."""
+    points = _matrix(queries["embedding"].combine_chunks()).astype(float)
+    centre = points.mean(axis=0)
+    points -= centre
+    for batch in batches:
+        vectors = _matrix(batch["embedding"]) - centre
+        squared = (points**2).sum(axis=1, keepdims=True) - 2 * points @ vectors.T + (vectors**2).sum(axis=1)
+        squared[queries["vec_id"].to_numpy()[:, None] == batch["vec_id"].to_numpy()] = np.inf
+        best = np.argpartition(squared, min(k, len(vectors)) - 1)[:, :k]
+        query, place = np.nonzero(np.take_along_axis(squared, best, axis=1) != np.inf)
+        rows = best[query, place]
+        yield pa.record_batch([query, batch["cell"].take(rows), squared[query, rows]], schema=NEAR_CELLS)
+
+
 class Shard:
     """The inverted files of some vectors: per pivot, the vectors that have it in their prefix, and where."""
 
