@@ -28,7 +28,6 @@ from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
 
 SAMPLE_PER_PIVOT = 4
-VECTORS_PER_SHARD = 8192
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,7 @@ class PermutationIndex:
         k: int = 10,
         probes: int | None = None,
         first_rerank: int = 200,
-        vectors_per_shard: int = VECTORS_PER_SHARD,
+        vectors_per_shard: int = 8192,
         queries_per_block: int = 4096,
     ) -> DataFrame:
         """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -65,13 +64,15 @@ class PermutationIndex:
         until it has `k` candidates. In each shard the `first_rerank` best by footrule are measured, and then twice
         as many again and again, until a doubling adds nothing to the nearest `k`.
         """
+        shards = max(math.ceil(self.size / vectors_per_shard), 1)
+        shard_size = max(math.ceil(self.size / shards), 1)
         if probes is None:
             # With a single shard, any number of probes leads to the same search.
-            probes = self.probes_needed(queries, k) if self.size > vectors_per_shard else 1
+            probes = self.probes_needed(queries, k) if shards > 1 else 1
         asked = _entries(queries, self.pivots, self.prefix_length)
-        asked = materialized(self._with_shards_to_visit(asked, probes, k, vectors_per_shard))
+        asked = materialized(self._with_shards_to_visit(asked, probes, k, shard_size))
         visits = asked.withColumn("shard", F.explode("shards")).drop("shards")
-        stored = self.entries.withColumn("shard", self._own_shard(vectors_per_shard))
+        stored = self.entries.withColumn("shard", self._own_shard(shard_size))
 
         found = _search_shards(stored, visits, queries_per_block, len(self.pivots), k, max(first_rerank, k))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
