@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dinelink.functions.text import folded
 from dinelink.operators.salting import lookup_join
+from dinelink.session import shuffle_tasks
 from dinelink.sources.scratch import materialized
 
 WEEKDAYS = "mo tu we th fr sa su".split()
@@ -46,8 +47,18 @@ def opening_intervals(venues: DataFrame) -> DataFrame:
     A venue without any interval keeps one row of nulls; its `unread_rules` tell closed from unreadable.
     """
     venues = materialized(venues.where(F.col("opening_hours") != "").select("meta_osm_id", "opening_hours"))
-    intervals = _intervals_of_texts(venues.select("opening_hours").distinct())
-    return lookup_join(venues, intervals, ["opening_hours"]).drop("opening_hours")
+    # A long text has hundreds of rules and intervals. They go by its digest, so that none of them repeats the text.
+    venues = venues.withColumn("text_key", F.unhex(F.sha2("opening_hours", 256)))
+    texts = venues.select("text_key", "opening_hours").distinct().repartition(shuffle_tasks(venues), "text_key")
+    calendar = {
+        name: F.when(F.col(name) != _full_mask(items), _numbers_in(F.col(name), len(items)))
+        for name, items in (("weeks", WEEKS), ("months", MONTHS))
+    }
+    return (
+        lookup_join(venues.drop("opening_hours"), _intervals_of_texts(texts), ["text_key"])
+        .select("meta_osm_id", F.inline_outer("intervals"), "closed_on_holidays", "unread_rules")
+        .withColumns(calendar)
+    )
 
 
 def open_at(intervals: DataFrame, local_time: datetime, is_holiday: bool = False) -> DataFrame:
@@ -69,9 +80,10 @@ def open_at(intervals: DataFrame, local_time: datetime, is_holiday: bool = False
 
 
 def _intervals_of_texts(texts: DataFrame) -> DataFrame:
+    """One row per `text_key`, with an array of its `intervals` in which weeks and months are still masks."""
     every_week, every_month = _full_mask(WEEKS), _full_mask(MONTHS)
     weeks, months, replaces = F.col("weeks"), F.col("months"), F.col("comma") == ""
-    later_rules = Window.partitionBy("opening_hours", "weekday").orderBy(F.desc("position"))
+    later_rules = Window.partitionBy("text_key", "weekday").orderBy(F.desc("position"))
     later_rules = later_rules.rowsBetween(Window.unboundedPreceding, -1)
 
     def still_held(mask: Column, rule_is_unlimited_otherwise: Column) -> Column:
@@ -85,15 +97,15 @@ def _intervals_of_texts(texts: DataFrame) -> DataFrame:
         .withColumns(
             {"weeks": still_held(weeks, months == every_month), "months": still_held(months, weeks == every_week)}
         )
-        .groupBy("opening_hours")
+        .groupBy("text_key")
         .agg(
             F.array_distinct(F.flatten(F.collect_list(F.when(in_force, _intervals())))).alias("intervals"),
             F.max_by(F.size("spans") == 0, F.when(F.col("names_holidays"), F.col("position"))).alias("holidays_off"),
             F.size(F.collect_set(F.when(F.col("spans").isNull(), F.col("position")))).alias("unread_rules"),
         )
         .select(
-            "opening_hours",
-            F.inline_outer("intervals"),
+            "text_key",
+            "intervals",
             F.col("holidays_off").eqNullSafe(True).alias("closed_on_holidays"),
             "unread_rules",
         )
@@ -111,11 +123,11 @@ def _rules(texts: DataFrame) -> DataFrame:
         .when(times != "", F.split(times, ","))
     )
     return (
-        texts.select("opening_hours", F.posexplode(F.split(text, _RULE_SEPARATOR)).alias("position", "rule"))
+        texts.select("text_key", F.posexplode(F.split(text, _RULE_SEPARATOR)).alias("position", "rule"))
         .where((F.col("rule") != "") | (F.col("position") == 0))
         .withColumns({part: F.regexp_extract("rule", _RULE, group) for group, part in enumerate(_RULE_PARTS, 1)})
         .select(
-            "opening_hours",
+            "text_key",
             "position",
             "comma",
             _mask_of(F.regexp_replace("weeks", r"\b0", ""), WEEKS).alias("weeks"),
@@ -129,15 +141,11 @@ def _rules(texts: DataFrame) -> DataFrame:
 
 def _intervals() -> Column:
     """The intervals that a rule gives on one weekday, with each span cut at midnight."""
-    calendar = [
-        F.when(F.col(name) != _full_mask(items), _numbers_in(F.col(name), len(items))).alias(name)
-        for name, items in (("weeks", WEEKS), ("months", MONTHS))
-    ]
 
     def interval(weekday: Column, opens: Column, closes: Column, after_midnight: bool) -> Column:
         times = [opens.alias("opens_minute"), closes.alias("closes_minute")]
-        fields = F.struct(weekday.alias("weekday"), *times, F.lit(after_midnight).alias("after_midnight"), *calendar)
-        return F.when(opens < closes, fields)
+        fields = [weekday.alias("weekday"), *times, F.lit(after_midnight).alias("after_midnight"), "weeks", "months"]
+        return F.when(opens < closes, F.struct(*fields))
 
     def cut_at_midnight(clock: Column) -> Column:
         opens, closes = clock[0] * 60 + clock[1], clock[2] * 60 + clock[3]

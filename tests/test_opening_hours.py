@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from dinelink.plans.opening_hours import open_at, opening_intervals
 from dinelink.queries.insights import venue_opening_intervals
 from dinelink.sources.scratch import materialized
 from tests.support.comparing import tuples
+from tests.support.plans import plan_text
 from tests.support.rows import frame
 
 # Each text with its weekly intervals as (weekday, hour of opening, hour of closing).
@@ -81,3 +83,18 @@ def test_nearly_all_mapped_hours_are_read(spark, test_data):
     assert (rows.groupby("meta_osm_id").unread_rules.max() == 0).mean() > 0.95
     read = rows.dropna(subset="weekday")
     assert ((0 <= read.opens_minute) & (read.opens_minute < read.closes_minute) & (read.closes_minute <= 1440)).all()
+
+
+def test_a_long_text_is_not_repeated_for_its_rules_and_intervals(spark):
+    text = "; ".join(f"week {week} Mo-Su 12:00-14:00,19:00-22:00" for week in range(1, 54))
+    rows = opening_intervals(frame(spark, "meta_osm_id long, opening_hours string", [(1, text), (2, text)]))
+    plan = plan_text(rows)
+    assert not re.search(r"(Input|Output) .*opening_hours#.*weekday#", plan)
+    assert plan.index("Generate") < plan.index("Join")
+    assert tuples(rows, "meta_osm_id", "weeks", "weekday", "opens_minute") == [
+        (venue_id, [week], weekday, hour * 60)
+        for venue_id in (1, 2)
+        for week in range(1, 54)
+        for weekday in range(1, 8)
+        for hour in (12, 19)
+    ]
