@@ -18,12 +18,16 @@ from dinelink.jobs.loads import merged_or_reported
 from dinelink.jobs.logs import log_table
 from dinelink.plans import staging
 from dinelink.plans.mart import restaurant_mart
+from dinelink.plans.matching import matches_of_editions
 from dinelink.sources.scratch import all_materialized, materialized
 from dinelink.sources.table import Table, Version
 from dinelink.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Consecutive exports have most rows in common, so dates are matched in batches. A stop loses one batch at most.
+DATES_PER_BATCH = 16
+
 
 def backfill_mart(
     warehouse: Warehouse, first: date = date.min, last: date = date.max, again: bool = False
@@ -40,11 +44,13 @@ def backfill_mart(
     venues_after, refused = _replay_venues(warehouse, venue_days)
 
     @cache
-    def matches(inspection_day: date | None, venue_day: date | None) -> DataFrame:
-        exported = inspection_day and warehouse.inspection_exports.read(inspection_day)
-        inspections = exported if inspection_day else _imported(warehouse, "inspections")
-        staged = staging.stage_inspections(inspections), staging.stage_venues(venues_after[venue_day])
-        return materialized(matches_of(*staged))
+    def staged_inspections(day: date | None) -> DataFrame:
+        raw = warehouse.inspection_exports.read(day) if day else _imported(warehouse, "inspections")
+        return staging.stage_inspections(raw)
+
+    @cache
+    def staged_venues(day: date | None) -> DataFrame:
+        return staging.stage_venues(venues_after[day])
 
     @cache
     def ratings() -> list[DataFrame]:
@@ -53,14 +59,22 @@ def backfill_mart(
             staging.stage_google_ratings(_until(google, last)), staging.stage_tripadvisor_ratings(_until(details, last))
         )
 
+    unfinished = []
     for day in sorted(day for day in {*inspection_days, *venue_days} if day >= first):
         loaded = max((each for each in inspection_days if each <= day), default=None)
         merged = [each for each in venue_days if each <= day and each not in refused]
-        table, exports = mart_of_day(warehouse, day), list(map(str, [loaded, *merged]))
-        if again or table.current().notes.get("exports") != exports:
+        exports = list(map(str, [loaded, *merged]))
+        if again or mart_of_day(warehouse, day).current().notes.get("exports") != exports:
+            unfinished.append((day, exports, loaded, max(merged, default=None)))
+
+    for start in range(0, len(unfinished), DATES_PER_BATCH):
+        batch = unfinished[start : start + DATES_PER_BATCH]
+        editions = [(staged_inspections(loaded), staged_venues(merged)) for _, _, loaded, merged in batch]
+        matches = materialized(matches_of_editions(editions))
+        for edition, (day, exports, _, _) in enumerate(batch):
             known = [_until(staged, day) for staged in ratings()]
-            mart = restaurant_mart(matches(loaded, max(merged, default=None)), *known)
-            table.replace(mart.select(F.lit(day).alias("run_date"), "*"), {"exports": exports})
+            mart = restaurant_mart(matches.where(F.getbit("editions", F.lit(edition)) == 1).drop("editions"), *known)
+            mart_of_day(warehouse, day).replace(mart.select(F.lit(day).alias("run_date"), "*"), {"exports": exports})
             logger.info("stored the mart of %s", day)
     return Findings([f"the venue export of {day} was refused" for day in refused])
 

@@ -65,10 +65,16 @@ class GridJoin:
         self._cells = KeyCounts([left.withColumn("_cell", F.explode(own_cell)), copied], ["_cell", *on])
 
     def pairs(self) -> DataFrame:
+        return self._in_reach(self._cells.join())
+
+    def pair_parts(self) -> list[DataFrame]:
+        """The `pairs` in parts: first those of the cells that give few, then those of the hot cells, if any."""
+        return [self._in_reach(part) for part in self._cells.join_parts()]
+
+    def _in_reach(self, candidates: DataFrame) -> DataFrame:
         first, second = F.col(self._left_point), F.col(self._right_point)
         return (
-            self._cells.join()
-            .where(F.abs(first["lat"] - second["lat"]) <= _reach(self._radius_m))
+            candidates.where(F.abs(first["lat"] - second["lat"]) <= _reach(self._radius_m))
             .withColumn("metres", metres_between(first, second))
             .where(F.col("metres") <= self._radius_m)
             .drop("_cell")

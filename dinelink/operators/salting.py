@@ -93,8 +93,12 @@ class KeyCounts:
 
         A few bytes can give many pairs, so the number of tasks is fixed rather than left to adaptive execution.
         """
+        return reduce(DataFrame.union, self.join_parts(how))
+
+    def join_parts(self, how: str = "inner") -> list[DataFrame]:
+        """The `join` in parts: first the keys that give no more rows than a slice, then the hot ones, if any."""
         if not self.has_hot_keys:
-            return self._join_cold(self._sides, how)
+            return [self._join_cold(self._sides, how)]
         cold_sides, (hot, *others) = zip(*(self.split(side, number) for number, side in enumerate(self._sides)))
         for number, other in enumerate(others, start=1):
             hot = hot.join(other.drop("_slices").withColumn("_found", F.lit(True)), self._sliced_key, how)
@@ -103,7 +107,7 @@ class KeyCounts:
                 hot = hot.where(F.col("_found").isNotNull() | (F.col("_slices")[number] == 1))
             hot = hot.drop("_found")
         cold = self._join_cold(cold_sides, how)
-        return cold.union(hot.select(*cold.columns))
+        return [cold, hot.select(*cold.columns)]
 
     def look_up(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """`rows`, whose keys are spread like those of the only side, joined with a table of few rows per key."""

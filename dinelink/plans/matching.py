@@ -14,10 +14,11 @@ from dinelink.functions.hygiene import GRADE
 from dinelink.functions.text import clean_name, edit_distance, full_address, within_edits
 from dinelink.functions.wkb import point_to_wkb
 from dinelink.operators.distance_join import GridJoin
+from dinelink.operators.frames import computed_once, stacked
 from dinelink.operators.ranking import Desc, first_per_key, sortable_row
 from dinelink.operators.salting import salted_join
 from dinelink.session import built_once
-from dinelink.sources.scratch import materialized
+from dinelink.sources.scratch import all_materialized, materialized
 
 # What each source calls a restaurant.
 RESTAURANT_CATEGORY = "Restaurants"
@@ -46,6 +47,9 @@ PAIRED_VENUE_COLUMNS = (*VENUE_SIDE, "type", "stars", "meta_osm_id")
 # Even a food court puts far fewer venues than this into one cell of the distance join.
 CROWDED_VENUES = 200
 
+# A set of editions is a mask in a non-negative 64-bit integer.
+MAX_EDITIONS = 63
+
 _RESTAURANT = ("alimconfiance_name", "geo_osm", "osm_name")
 _LATEST_FIRST = [Desc("date_inspection")]
 
@@ -131,7 +135,7 @@ def distinct_pairs(inspections: DataFrame, venues: DataFrame, radius_m: float =
 
 def accepted_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule = MART_RULE) -> DataFrame:
     """The weighted pairs that `rule` accepts."""
-    return _relevant_pairs(inspections, venues, rule).where(rule.accepts())
+    return stacked(_relevant_pairs(inspections, _counted(venues), rule)).where(rule.accepts())
 
 
 def latest_accepted_pairs(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -148,45 +152,116 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     """One row per inspected name and venue (its name and point) with an accepted pair: the latest such pair.
 
     Ties go to the smallest venue id, then siret, then the other columns. `nb_inspections` and `inspections_dict`
-    cover all nearby pairs of the group, accepted or not. The pairs are first counted per date and grade, so a
-    group gathers one entry for each of those however many pairs it has.
+    cover all nearby pairs of the group, accepted or not.
     """
-    pairs = _relevant_pairs(inspections, venues, rule)
-    details = _detail_columns()
-    latest_if_accepted = F.when(rule.accepts(), sortable_row(pairs, details, _LATEST_FIRST))
-    # Both aggregations sort by their keys, which is far quicker when a number leads than when names do.
-    sort_prefix = F.xxhash64(*_RESTAURANT).alias("sort_prefix")
+    visits = _visits(_relevant_pairs(inspections, _counted(venues), rule), rule)
+    groups = visits.groupBy("sort_prefix", *_RESTAURANT).agg(
+        F.min("latest").alias("latest"), F.collect_list(F.struct("date_inspection", GRADE, "pairs")).alias("visits")
+    )
+    return _published(groups)
 
-    visits = pairs.groupBy(sort_prefix, *_RESTAURANT, "date_inspection", GRADE).agg(
-        F.sum("venue_copies").alias("pairs"), F.min(latest_if_accepted).alias("latest")
+
+def matches_of_editions(staged: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The `matched_restaurants` of several editions, each a pair of staged inspections and staged venues.
+
+    A match has a mask of the `editions` in which it holds, with bit 0 for the first. Rows that editions have in
+    common are cleaned, paired and judged once. A DataFrame that serves several editions is also read only once.
+    """
+    count = len(staged)
+    if not 1 <= count <= MAX_EDITIONS:
+        raise ValueError(f"between 1 and {MAX_EDITIONS} editions can be matched together, not {count}")
+    editions = F.col("editions")
+    parts = [
+        pairs.withColumn("editions", editions.bitwiseAND(F.col("venue_editions"))).where(editions != 0)
+        for pairs in _relevant_pairs(*_restaurants_of_editions(staged), MART_RULE)
+    ]
+    gathered = F.collect_list(F.struct("date_inspection", GRADE, "pairs", "latest", editions)).alias("visits")
+
+    def with_same_visits_as(edition: Column) -> Column:
+        def narrowed(alike: Column, mask: Column) -> Column:
+            return alike.bitwiseAND(F.when(F.getbit(mask, edition) == 1, mask).otherwise(F.bitwise_not(mask)))
+
+        return F.aggregate("visits.editions", F.lit(2**count - 1).cast("long"), narrowed)
+
+    alike_editions = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(count - 1)), with_same_visits_as))
+    groups = (
+        _visits(parts, MART_RULE, "editions")
+        .groupBy("sort_prefix", *_RESTAURANT)
+        .agg(gathered)
+        .where(F.exists("visits", lambda visit: visit["latest"].isNotNull()))
+        .withColumn("editions", F.explode(alike_editions))
+        .withColumn("visits", F.filter("visits", lambda visit: visit["editions"].bitwiseAND(editions) != 0))
+        .withColumn("latest", F.array_min("visits.latest"))
     )
-    groups = visits.groupBy("sort_prefix", *_RESTAURANT).agg(
-        F.min("latest").alias("latest"),
-        F.sum("pairs").alias("nb_inspections"),
-        F.collect_list(F.struct("date_inspection", GRADE, "pairs")).alias("visits"),
+    return _published(computed_once(groups, "latest"), "editions")
+
+
+def _with_editions(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of each distinct table, with a mask of the places that it has in the list as `editions`."""
+    masks = {table: sum(1 << place for place, each in enumerate(tables) if each is table) for table in tables}
+    return stacked(table.withColumn("editions", F.lit(mask).cast("long")) for table, mask in masks.items())
+
+
+def _restaurants_of_editions(staged: Sequence[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
+    """Each distinct restaurant inspection with all its `editions`, and each counted venue with its `venue_editions`."""
+    inspections, venues = map(_with_editions, zip(*staged))
+    (is_inspected, inspection_additions), (is_mapped, venue_additions) = inspection_model(), venue_model()
+    inspection = [name for name in inspections.columns if name != "editions"]
+    venue = [name for name in PAIRED_VENUE_COLUMNS if name not in venue_additions]
+    inspections = inspections.where(is_inspected).groupBy(*inspection).agg(F.bit_or("editions").alias("editions"))
+    venues = (
+        venues.where(is_mapped)
+        .groupBy(*venue, "editions")
+        .agg(F.count("*").alias("venue_copies"))
+        .groupBy(*venue, "venue_copies")
+        .agg(F.bit_or("editions").alias("venue_editions"))
     )
+    return all_materialized(
+        inspections.withColumns(inspection_additions).select(*_paired_inspection_columns(), "editions"),
+        venues.withColumns(venue_additions),
+    )
+
+
+def _visits(parts: Sequence[DataFrame], rule: MatchRule, *carried: str) -> DataFrame:
+    """The `_relevant_pairs` as numbers of `pairs` by group, date and grade, each with its `latest` accepted one.
+
+    Those of crowded places are summed up first, so that a group gathers few entries however many pairs it has there.
+    The others are few per group as they are, and are spared that shuffle.
+    """
+    sparse, *crowded = parts
+    latest = F.when(rule.accepts(), sortable_row(sparse, _detail_columns(), _LATEST_FIRST))
+    # The aggregations sort by their keys, which is far quicker when a number leads than when names do.
+    visit = [F.xxhash64(*_RESTAURANT).alias("sort_prefix"), *_RESTAURANT, "date_inspection", GRADE, *carried]
+    totals = F.sum("venue_copies").alias("pairs"), F.min(latest).alias("latest")
+    visits = sparse.select(*visit, F.col("venue_copies").alias("pairs"), latest.alias("latest"))
+    return visits.union(stacked(crowded).groupBy(*visit).agg(*totals)) if crowded else visits
+
+
+def _published(groups: DataFrame, *carried: str) -> DataFrame:
+    """The match of each group that has a `latest` accepted pair, with the history of its `visits`."""
+    pairs = F.aggregate("visits", F.lit(0).cast("long"), lambda total, visit: total + visit["pairs"])
     history = F.sort_array(F.flatten(F.transform("visits", _history_lines)))
     return (
         groups.where(F.col("latest").isNotNull())
-        .select(*_RESTAURANT, *(f"latest.{name}" for name in details), "nb_inspections", "visits")
-        .withColumns({**derived_columns(), "inspections_dict": history})
-        .select(*MATCH_COLUMNS)
+        .select(*_RESTAURANT, *(f"latest.{name}" for name in _detail_columns()), "visits", *carried)
+        .withColumns({**derived_columns(), "nb_inspections": pairs, "inspections_dict": history})
+        .select(*MATCH_COLUMNS, *carried)
     )
 
 
-def _relevant_pairs(inspections: DataFrame, venues: DataFrame, rule: MatchRule) -> DataFrame:
-    """Weighted pairs that include all those of every group with an accepted pair.
+def _relevant_pairs(inspections: DataFrame, counted_venues: DataFrame, rule: MatchRule) -> list[DataFrame]:
+    """Weighted pairs that include all those of every group with an accepted pair; the first part has no hot cells.
 
     Usually an inspection has a few venues in reach, and taking all its pairs is cheapest. Where venues are
     crowded, nearly all of those would be shuffled for nothing.
     """
-    left, right = _sides(inspections, _counted(venues))
+    left, right = _sides(inspections, counted_venues)
     grid = _on_grid(left, right, rule.radius_m)
     crowds = grid.crowds(CROWDED_VENUES)
     if crowds is None:
-        return grid.pairs()
-    usual = _on_grid(left, crowds.outside, rule.radius_m).pairs()
-    return usual.union(_pairs_of_accepted_groups(crowds.left_nearby, crowds.inside, rule).select(*usual.columns))
+        return grid.pair_parts()
+    usual = _on_grid(left, crowds.outside, rule.radius_m).pair_parts()
+    return [*usual, _pairs_of_accepted_groups(crowds.left_nearby, crowds.inside, rule).select(*usual[0].columns)]
 
 
 def _pairs_of_accepted_groups(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
@@ -236,10 +311,17 @@ def _detail_columns() -> list[str]:
     return [name for name in ranked if name not in _RESTAURANT and name not in derived_columns()]
 
 
+def _paired_inspection_columns() -> list[str]:
+    """The columns of a restaurant inspection that a match is made from."""
+    others = {*INSPECTION_SIDE.values(), *VENUE_SIDE.values(), *PAIRED_VENUE_COLUMNS}
+    return [*INSPECTION_SIDE, *(name for name in _detail_columns() if name not in others)]
+
+
 def _full_address() -> Column:
     return full_address("adresse_2_ua", "code_postal", "libelle_commune")
 
 
 def _history_lines(visit: Column) -> Column:
-    line = F.to_json(visit.dropFields("pairs"), {"ignoreNullFields": "false"})
+    shown = F.struct(*(visit[name].alias(name) for name in ("date_inspection", GRADE)))
+    line = F.to_json(shown, {"ignoreNullFields": "false"})
     return F.array_repeat(line, visit["pairs"].cast("int"))

@@ -2,16 +2,19 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from dinelink import schemas
 from dinelink.jobs import backfill, loads
+from dinelink.plans import matching, staging
 from dinelink.queries import jobs, sql
 from dinelink.queries.inputs import MART_INPUTS, Inputs
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparing import assert_same_rows, duckdb_over, tuples
-from tests.support.rows import answer, inspection, venue, write_tables
+from tests.support.rows import OTHER_SIRET, SIRET, answer, frame, inspection, venue, write_tables
 from tests.support.stops import run_with_a_stop_after_each_table
 
 FIRST, SECOND, THIRD = (date(2025, 6, day) for day in (2, 9, 16))
@@ -57,6 +60,42 @@ def test_a_date_can_be_stored_alone_and_again(stocked):
     assert tuples(backfill.mart_history(stocked), "run_date", "osm_name") == [(SECOND, "Chez Maria")]
 
 
+@pytest.mark.parametrize("dates_per_batch, joins", [(3, 1), (2, 2)])
+def test_the_dates_of_a_batch_share_one_distance_join(stocked, monkeypatch, dates_per_batch, joins):
+    monkeypatch.setattr(backfill, "DATES_PER_BATCH", dates_per_batch)
+    with patch.object(matching, "GridJoin", wraps=matching.GridJoin) as grid_join:
+        backfill.backfill_mart(stocked)
+    assert grid_join.call_count == joins
+    grades = tuples(backfill.mart_history(stocked), "run_date", "app_code_synthese_eval_sanit")
+    assert grades == [(FIRST, 1), (SECOND, 1), (THIRD, 3), (THIRD, 3)]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_editions_share_a_match_only_where_they_have_the_same_rows(spark, request, hot):
+    if hot:
+        request.getfixturevalue("tiny_slices")
+    own, former_owners = inspection("SARL DUPONT", grade=1), inspection("SARL DUPONT", grade=2, siret=OTHER_SIRET)
+    newer, mapped = inspection("SARL DUPONT", "2025-03-01", 3), venue(1, siret=SIRET)
+    neighbours = [inspection(f"STALL {number}", siret=None) for number in range(12)]
+    editions = [
+        ([own, former_owners], [mapped]),
+        ([former_owners], [mapped]),
+        ([own, own, former_owners], [mapped]),
+        ([own, former_owners], [mapped, mapped]),
+        ([own, former_owners, newer], [mapped]),
+        ([own], []),
+    ]
+    staged = [
+        (
+            staging.stage_inspections(frame(spark, schemas.INSPECTIONS, inspections + neighbours)),
+            staging.stage_venues(frame(spark, schemas.VENUES, venues)),
+        )
+        for inspections, venues in editions
+    ]
+    found = tuples(matching.matches_of_editions(staged), "editions", "nb_inspections", "app_code_synthese_eval_sanit")
+    assert found == [(0b00101, 2, 1), (0b01000, 4, 1), (0b10000, 3, 3)]
+
+
 def test_without_exports_the_history_is_empty(spark, tmp_path):
     history = jobs.mart_history_backfill(spark, write_tables(tmp_path, {}))
     assert history.columns[0] == "run_date" and history.isEmpty()
