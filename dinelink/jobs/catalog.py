@@ -22,10 +22,15 @@ from dinelink.sources.warehouse import MODEL_LAYERS, Warehouse
 PUBLISHED_LAYERS = (*MODEL_LAYERS, "history", "reports")
 
 # A view can't count its keys before it runs, so this is the plain form of the distance join: cubes in space, which
-# need no care at poles and date line. Crowded cubes are left to adaptive execution.
+# need no care at poles and date line. Crowded cubes are left to adaptive execution. An inspection's cube comes from a
+# generator, so that the join pushes no filter below the DISTINCT and a query over both views shuffles for it once.
 _NEARBY_PAIRS = """
     SELECT {pair_columns}
-    FROM (SELECT {inspection_columns} FROM ({inspections})) AS inspections
+    FROM (
+        SELECT {inspection_columns}, cube_x, cube_y, cube_z
+        FROM ({inspections})
+        LATERAL VIEW inline(array(struct({own_cube}))) own_cube AS cube_x, cube_y, cube_z
+    ) AS inspections
     JOIN (
         SELECT {venue_columns}, cube_x, cube_y, cube_z
         FROM ({venues})
@@ -111,7 +116,8 @@ def _intermediate_models() -> Mapping[str, str]:
     of_pairs = _NEARBY_PAIRS.format(
         inspections=of_inspections,
         venues=of_venues,
-        inspection_columns=_listed(inspections, left | dict(zip(["cube_x", "cube_y", "cube_z"], cube("geores", 0)))),
+        inspection_columns=_listed(inspections, left),
+        own_cube=", ".join(_spelled(inspections, axis) for axis in cube("geores", 0)),
         venue_columns=_listed(venues, right),
         cubes=[_spelled(venues, axis) for axis in touched],
         pair_columns=_listed(pairs, {name: derived.get(name, F.col(name)) for name in matching.PAIR_COLUMNS}),

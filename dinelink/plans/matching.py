@@ -154,7 +154,9 @@ def matched_restaurants(inspections: DataFrame, venues: DataFrame, rule: MatchRu
     Ties go to the smallest venue id, then siret, then the other columns. `nb_inspections` and `inspections_dict`
     cover all nearby pairs of the group, accepted or not.
     """
-    visits = _visits(_relevant_pairs(inspections, _counted(venues), rule), rule)
+    # The join reads each side for its count, its sparse cells and its hot cells; cleaning it once is enough.
+    sides = all_materialized(inspections.select(*_paired_inspection_columns()), _counted(venues))
+    visits = _visits(_relevant_pairs(*sides, rule), rule)
     groups = visits.groupBy("sort_prefix", *_RESTAURANT).agg(
         F.min("latest").alias("latest"), F.collect_list(F.struct("date_inspection", GRADE, "pairs")).alias("visits")
     )

@@ -9,6 +9,7 @@ from tests.support.awkward_tables import awkward_tables
 from tests.support.comparing import assert_same_rows
 from tests.support.plans import plan_text
 from tests.support.rows import write_tables
+from tests.support.sessions import session_settings
 from tests.support.stops import Stopped, stopped_before_commit_of
 
 
@@ -27,6 +28,15 @@ def test_the_intermediate_views_have_the_rows_of_the_models(spark, folder):
     assert reader.table("views_raw.google_responses").isEmpty()
 
 
+def test_a_query_over_two_views_finds_the_distinct_inspections_once(spark, folder):
+    warehouse = Inputs(spark, folder).warehouse("inspections", "venues", catalog_prefix="shared_")
+    build.build_staging(warehouse, "inspections", "venues")
+    catalog.update_catalog(warehouse)
+    counts = [f"SELECT count(*) FROM shared_intermediate.{name}" for name in ("restaurant_inspections", "nearby_pairs")]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert "ReusedExchange" in plan_text(spark.sql(" UNION ALL ".join(counts)))
+
+
 def test_a_job_leaves_the_names_current_and_a_stopped_one_the_old_mart(spark, folder):
     warehouse = Inputs(spark, folder).warehouse(*loads.RAW_TABLES, "inspection_exports", catalog_prefix="jobs_")
     mart = warehouse.table("mart", "restaurants")

@@ -23,6 +23,11 @@ def test_matching_is_equi_joins_and_aggregations_in_the_jvm(plan_of):
     assert not columns_read(plan) & {"opening_hours", "website", "cuisine"}
 
 
+def test_matching_does_not_clean_its_sides_again_for_each_part_of_the_join(plan_of):
+    plan = plan_of("matched_restaurants")
+    assert "clean_name" in columns_read(plan) and "regexp_replace" not in plan
+
+
 @pytest.mark.parametrize("name", ["monthly_quota_usage", "distinct_venue_candidates"])
 def test_counting_fetches_never_reads_the_answers(plan_of, name):
     columns = columns_read(plan_of(name))
