@@ -8,6 +8,7 @@ class, and corpus counts give the token's share of its class.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,12 @@ from dinelink.llm.batches import offsets_of, ranges, run_sums
 _WINDOWS_PER_BATCH = 128
 _MAX_ATTENTION_SCORE = 30
 
+# Beside this much attention, what the lower limit on scores adds to a row is lost in rounding.
+_AMPLE_ATTENTION = 1e-3
+
+_CACHE_LINE_BYTES = 64
+_TILED_WINDOWS = 16
+
 # Taken off an attention score for each token of distance, so that a new model starts out looking at the last few.
 RECENCY_SLOPE = 0.25
 
@@ -67,18 +74,44 @@ class Windows(NamedTuple):
     counted: np.ndarray
 
 
-class _Activations(NamedTuple):
-    """All by window and token. `attention` is not divided by its row sums, of which `scale` has the inverses."""
+class _Workspace:
+    """Room for the activations of a batch, by window and token. `keys` is `embedded` transposed.
+
+    `attention` is not divided by its row sums, of which `scale` has the inverses. Unless a gradient needs them all,
+    later activations take the place of earlier ones.
+    """
+
+    def __init__(self, shape: Shape, dtype: np.dtype, windows: int, for_gradient: bool):
+        def in_one_place(*sizes: tuple[int, int]) -> list[np.ndarray]:
+            memory = _aligned(np.empty(windows * max(map(math.prod, sizes)), dtype))
+            return [memory[: windows * math.prod(size)].reshape(windows, *size) for size in sizes]
 
-    embedded: np.ndarray
-    keys: np.ndarray
-    predicting: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    scale: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
-    class_odds: np.ndarray
+        def apart(*sizes: tuple[int, int]) -> list[np.ndarray]:
+            return [in_one_place(size)[0] for size in sizes]
+
+        read, vectors = (shape.window, shape.width), (shape.stride, shape.width)
+        by_key, by_class = (shape.stride, shape.window), (shape.stride, shape.classes)
+        in_turn = apart if for_gradient else in_one_place
+        self.embedded, self.predicting = apart(read, vectors)
+        self.keys, self.scale, self.hidden = in_turn(read[::-1], vectors, vectors)
+        self.queries, self.context = in_turn(vectors, vectors)
+        if for_gradient:
+            (self.attention,) = apart(by_key)
+            self.class_odds, self.d_scores, self.d_values = in_one_place(by_class, by_key, read)
+            self.spare, self.spare_by_key, self.spare_by_class = in_one_place(vectors, by_key, by_class)
+        else:
+            self.attention, self.class_odds = in_one_place(by_key, by_class)
+        self._ones = np.ones((2, max(shape.width, shape.window, shape.classes)), dtype)
+        self._beside_zeros = np.zeros((2, windows * shape.stride), dtype)
+
+    def row_sums(self, vectors: np.ndarray) -> np.ndarray:
+        """One per token. As a product, which is several times faster than numpy's sum along a short axis."""
+        return vectors.reshape(-1, vectors.shape[2]) @ self._ones[0, : vectors.shape[2]]
+
+    def spread(self, per_token: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Each token's number all along its row. As a product of two terms, since numpy gives BLAS none of one."""
+        self._beside_zeros[0] = per_token
+        return _times(self._beside_zeros.T, self._ones[:, : out.shape[2]], out)
 
 
 class AttentionModel:
@@ -86,24 +119,25 @@ class AttentionModel:
 
     def __init__(self, shape: Shape, token_counts: np.ndarray, weights: np.ndarray):
         self.shape = shape
-        self.weights = weights.copy()
+        self.weights = _aligned(weights)
         self._parts = shape.parts(self.weights)
         self._end = len(token_counts) - 1
         self._overlap = shape.window - shape.stride
         distances = np.subtract.outer(np.arange(self._overlap, shape.window), np.arange(shape.window))
-        self._causal_mask = ((distances >= 0) * np.exp(-RECENCY_SLOPE * np.abs(distances))).astype(weights.dtype)
-        self._gradient = np.zeros_like(weights)
+        self._causal_mask = _tiled((distances >= 0) * np.exp(-RECENCY_SLOPE * np.abs(distances)), weights.dtype)
+        self._gradient = _aligned(np.zeros_like(weights))
         self._gradient_parts = shape.parts(self._gradient)
-        self._token_cells = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
+        self._class_cells = np.arange(_WINDOWS_PER_BATCH * shape.stride) * shape.classes
+        self._workspace = lru_cache(maxsize=2)(partial(_Workspace, shape, weights.dtype))
 
         share = (token_counts + 1) / (token_counts + 1).sum()
         by_frequency = np.argsort(-share, kind="stable")
         rank = np.argsort(by_frequency)
         half = shape.embeddings // 2
-        self._embedding_of = np.where(rank < half, rank, half + rank % half)
-        self._class_of = ((np.cumsum(share[by_frequency])[rank] - share) * shape.classes).astype(np.intp)
+        self._embedding_of = _narrowed(np.where(rank < half, rank, half + rank % half))
+        self._class_of = _narrowed(((np.cumsum(share[by_frequency])[rank] - share) * shape.classes).astype(np.intp))
         class_share = np.bincount(self._class_of, share, shape.classes)
-        self._class_share = np.tile(class_share.astype(weights.dtype), (shape.stride, 1))
+        self._class_share = _tiled(np.tile(class_share, (shape.stride, 1)), weights.dtype)
         self._log_share_of_class = np.log10(share / class_share[self._class_of])
 
     def log10_probabilities(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -113,14 +147,18 @@ class AttentionModel:
 
     def train(self, batches: Iterable[Windows], learning_rate: float) -> int:
         """Take one Adam step per batch, and return the number of tokens learned from."""
-        mean, square, learned = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+        mean, square, spare = (_aligned(np.zeros_like(self.weights)) for _ in range(3))
+        learned = 0
         for step, windows in enumerate(batches, start=1):
+            gradient = self.gradient(windows)
             # The tiny term keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(windows) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            rate = learning_rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            self.weights -= rate * mean / (np.sqrt(square) + 1e-5)
+            gradient += 1e-15
+            mean += np.multiply(np.subtract(gradient, mean, out=spare), 0.1, out=spare)
+            gradient *= gradient
+            square += np.multiply(np.subtract(gradient, square, out=spare), 0.01, out=spare)
+            change = np.multiply(mean, learning_rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step), out=gradient)
+            change /= np.add(np.sqrt(square, out=spare), 1e-5, out=spare)
+            self.weights -= change
             learned += np.count_nonzero(windows.counted)
         return learned
 
@@ -129,8 +167,9 @@ class AttentionModel:
         stride, lead = self.shape.stride, self._overlap + 1
         window_counts = counts // stride + 1
         text_starts = offsets_of(lead + window_counts * stride)
-        stream = np.full(text_starts[-1], self._end)
-        stream[ranges(text_starts[:-1] + lead, counts)] = tokens
+        stream = np.full(text_starts[-1], self._end, np.min_scalar_type(self._end))
+        runs = np.column_stack([np.full_like(counts, lead), counts, window_counts * stride - counts])
+        stream[np.tile([False, True, False], len(counts)).repeat(runs.ravel())] = tokens
 
         predicted_before = ranges(np.zeros_like(counts), window_counts) * stride
         starts = np.repeat(text_starts[:-1], window_counts) + predicted_before
@@ -147,82 +186,100 @@ class AttentionModel:
         The next call overwrites it.
         """
         parts, by, width = self._parts, self._gradient_parts, self.shape.width
-        rows = self._embedding_of.take(windows.inputs)
-        embedded, keys, predicting, queries, attention, scale, context, hidden, d_logits = self._forward(rows)
-
-        weight = windows.counted.astype(hidden.dtype) / int(np.count_nonzero(windows.counted))
-        d_logits *= weight[..., None] / _row_sums(d_logits)
-        d_logits.ravel()[self._target_cells(windows)] -= weight
-        by["output"][:] = _outer_sum(hidden, d_logits)
-        d_sum = _times(d_logits, parts["output"].T)
-        d_sum *= 1 - np.square(hidden, out=hidden)
-        by["value"][:] = _outer_sum(context, d_sum)
-
-        d_context = _times(d_sum, parts["value"].T)
-        d_context *= scale
-        d_scores = d_context @ keys
-        d_scores -= _row_sums(np.multiply(context, d_context, out=context))
-        d_scores *= attention
-        d_queries = d_scores @ embedded
-        by["query_key"][:] = _outer_sum(predicting, d_queries) / width
-
-        d_embedded = attention.mT @ d_context
-        d_embedded += d_scores.mT @ queries
-        d_sum += _times(d_queries, parts["query_key"].T / width)
+        rows = self._embedding_of.take(windows.inputs).astype(np.intp)
+        weight = windows.counted.ravel().astype(self.weights.dtype) / int(np.count_nonzero(windows.counted))
+        cells, room = self._target_cells(windows), self._forward(rows, for_gradient=True)
+        hidden, context, d_logits = room.hidden, room.context, room.class_odds
+
+        d_logits *= room.spread(weight / room.row_sums(d_logits), room.spare_by_class)
+        np.subtract.at(d_logits.ravel(), cells, weight)
+        _outer_sum(hidden, d_logits, by["output"])
+        d_sum = np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        d_sum *= _times(d_logits, parts["output"].T.copy(), room.spare)
+        _outer_sum(context, d_sum, by["value"])
+
+        d_context = np.multiply(room.scale, _times(d_sum, parts["value"].T.copy(), room.spare), out=room.scale)
+        context *= d_context
+        expected = room.spread(room.row_sums(context), room.spare_by_key)
+        d_scores = np.matmul(d_context, room.keys, out=room.d_scores)
+        d_scores -= expected
+        d_scores *= room.attention
+        d_queries = np.matmul(d_scores, room.embedded, out=context)
+        d_embedded = np.matmul(d_scores.mT, room.queries, out=room.embedded)
+        d_embedded += np.matmul(room.attention.mT, d_context, out=room.d_values)
+        _outer_sum(room.predicting, d_queries, by["query_key"])
+        by["query_key"] /= width
+
+        d_sum += _times(d_queries, parts["query_key"].T.copy() / width, room.predicting)
         d_embedded[:, self._overlap :] += d_sum
-        by["position"][:] = d_embedded.sum(axis=0)
+        d_embedded.sum(axis=0, out=by["position"])
         by["token"][:] = 0
-        np.add.at(_in_pairs(by["token"]), self._token_cells.take(rows, axis=0).ravel(), _in_pairs(d_embedded))
+        for sums, terms in zip(_in_pairs(by["token"]), _in_pairs(d_embedded)):
+            np.add.at(sums, rows.ravel(), terms)
         return self._gradient
 
     def _log10_probabilities(self, windows: Windows) -> np.ndarray:
-        class_odds = self._forward(self._embedding_of.take(windows.inputs)).class_odds
-        of_class = class_odds.take(self._target_cells(windows)) / _row_sums(class_odds)[..., 0]
-        per_token = np.log10(of_class) + self._log_share_of_class.take(windows.targets)
+        room = self._forward(self._embedding_of.take(windows.inputs), for_gradient=False)
+        of_class = room.class_odds.take(self._target_cells(windows)) / room.row_sums(room.class_odds)
+        per_token = np.log10(of_class).reshape(windows.targets.shape) + self._log_share_of_class.take(windows.targets)
         return (per_token * windows.counted).sum(axis=1)
 
-    def _forward(self, rows: np.ndarray) -> _Activations:
+    def _forward(self, rows: np.ndarray, for_gradient: bool) -> _Workspace:
         """The logits scale each class's share of the corpus, and its probability is in proportion to the result."""
-        parts = self._parts
-        embedded = parts["token"].take(rows, axis=0)
+        parts, room = self._parts, self._workspace(len(rows), for_gradient)
+        # No row is out of range, but in its default mode `take` writes to a copy first.
+        embedded = parts["token"].take(rows, axis=0, out=room.embedded, mode="clip")
         embedded += parts["position"]
-        keys, predicting = embedded.mT.copy(), embedded[:, self._overlap :].copy()
+        room.keys[:], room.predicting[:] = embedded.mT, embedded[:, self._overlap :]
         # Without the scaling, attention locks onto a few tokens before it has learned which ones matter.
-        queries = _times(predicting, parts["query_key"] / self.shape.width)
-
-        attention = queries @ keys
-        np.exp(attention.clip(-_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=attention), out=attention)
-        attention *= self._causal_mask
-        scale = np.repeat(1 / _row_sums(attention), self.shape.width, axis=2)
-        context = attention @ embedded
-        context *= scale
-
-        hidden = _times(context, parts["value"])
-        hidden += predicting
-        logits = _times(np.tanh(hidden, out=hidden), parts["output"])
-        class_odds = np.exp(logits, out=logits)
-        class_odds *= self._class_share
-        return _Activations(embedded, keys, predicting, queries, attention, scale, context, hidden, class_odds)
+        _times(room.predicting, parts["query_key"] / self.shape.width, room.queries)
+
+        sums = self._attend(room)
+        context = np.matmul(room.attention, embedded, out=room.context)
+        context *= room.spread(1 / sums, room.scale)
+
+        hidden = _times(context, parts["value"], room.hidden)
+        hidden += room.predicting
+        logits = _times(np.tanh(hidden, out=hidden), parts["output"], room.class_odds)
+        _exp_times(logits, self._class_share)
+        return room
+
+    def _attend(self, room: _Workspace, limited: bool = False) -> np.ndarray:
+        """Fill in the attention and return its row sums. Scores are limited only if that makes a difference."""
+        scores = np.matmul(room.queries, room.keys, out=room.attention)
+        limited = limited or scores.max() > _MAX_ATTENTION_SCORE
+        if limited:
+            scores.clip(-_MAX_ATTENTION_SCORE, _MAX_ATTENTION_SCORE, out=scores)
+        sums = room.row_sums(_exp_times(scores, self._causal_mask))
+        return sums if limited or sums.min() > _AMPLE_ATTENTION else self._attend(room, limited=True)
 
     def _target_cells(self, windows: Windows) -> np.ndarray:
         """Where each target's class lies in the flattened class odds."""
-        targets = windows.targets
-        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self._class_of.take(targets)
+        return self._class_cells[: windows.targets.size] + self._class_of.take(windows.targets).ravel()
 
 
-def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def _times(vectors: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
     """Every token's vector times one matrix."""
-    return (_in_blocks(vectors) @ np.ascontiguousarray(matrix)).reshape(*vectors.shape[:2], -1)
+    np.matmul(vectors.reshape(-1, len(matrix)), matrix, out=out.reshape(-1, out.shape[2]))
+    return out
 
 
-def _outer_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The outer products of two vectors per token, summed over all tokens."""
-    return (_in_blocks(first).mT @ _in_blocks(second)).sum(axis=0)
+def _exp_times(values: np.ndarray, tiled: np.ndarray) -> np.ndarray:
+    """In place, the exponentials times factors that are the same for every window."""
+    factors = tiled[: math.gcd(len(values), len(tiled))]
+    groups = np.exp(values, out=values).reshape(-1, *factors.shape)
+    groups *= factors
+    return values
 
 
-def _row_sums(vectors: np.ndarray) -> np.ndarray:
-    """As a product, which is several times faster than numpy's sum along a short axis."""
-    return _times(vectors, np.ones(vectors.shape[2], vectors.dtype))
+def _tiled(factors: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """One window's factors for enough windows that numpy multiplies by them without copying them first."""
+    return _aligned(np.tile(factors.astype(dtype), (_TILED_WINDOWS, 1, 1)))
+
+
+def _outer_sum(first: np.ndarray, second: np.ndarray, out: np.ndarray) -> None:
+    """The outer products of two vectors per token, summed over all tokens."""
+    (_in_blocks(first).mT @ _in_blocks(second)).sum(axis=0, out=out)
 
 
 def _in_blocks(vectors: np.ndarray) -> np.ndarray:
@@ -230,6 +287,19 @@ def _in_blocks(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(math.gcd(len(vectors), 16), -1, vectors.shape[2])
 
 
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that no vector instruction has to touch two."""
+    memory = np.empty(values.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype.type, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = values
+    return copy
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """In the smallest type that holds them all; none may be negative."""
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def _in_pairs(values: np.ndarray) -> np.ndarray:
-    """A flat view as complex numbers, which halves the scattered additions."""
-    return values.ravel().view(np.result_type(values, np.complex64))
+    """Views of two components of every vector as complex numbers, which halves the scattered additions."""
+    return values.reshape(-1, values.shape[-1]).view(np.result_type(values, np.complex64)).T

@@ -2,7 +2,7 @@
 
 The model learns from every training token. The corpus is dealt into a few portions by hash. For each portion,
 every task trains a copy of the weights on its own documents, and the copies are averaged by the tokens they saw.
-Only weights and counts per vocabulary entry, whose sizes are fixed, are collected or broadcast.
+Only weights, counts per vocabulary entry and the most frequent words, all bounded in size, are collected or broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from dinelink.llm import unigram
 from dinelink.llm.attention import AttentionModel, Shape
-from dinelink.llm.batches import computed_by_slices, packed, ranges, run_sums, slices, unpacked
+from dinelink.llm.batches import computed_by_slices, offsets_of, run_sums, slices, unpacked
 from dinelink.llm.vocabulary import read_ranks
 from dinelink.llm.words import split_words
-from dinelink.sources.scratch import materialized
 
 _TEXT_SLICE_BYTES = 8 << 20
-_WORD_PIECES = "(?s).{1,256}"
+_WORD_PIECES = "(?s).[^ ]{0,255}"
 
 
 def score_documents(
@@ -53,7 +52,10 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         "text",
     )
-    encoded = materialized(docs.select("document", "held_out", subwords.encode("text").alias("ids")))
+    words = unigram.train(docs.where(~F.col("held_out")))
+    read = docs.select(F.struct("document", "held_out").alias("kept"), _read("text", words, subwords).alias("read"))
+    tallied = unigram.numbered(read.select("kept", "read.*"))
+    encoded = tallied.select("kept.*", "ids")
     training = encoded.where(~F.col("held_out"))
 
     token_counts, weights = _token_counts(training, subwords), shape.initial_weights(seed)
@@ -62,9 +64,8 @@ def score_documents(
         weights = _trained(rows, subwords.id_type, partial(AttentionModel, shape, token_counts, weights), learning_rate)
     scores = _scores(encoded, subwords.id_type, partial(AttentionModel, shape, token_counts, weights))
 
-    words = unigram.train(docs.where(~F.col("held_out")))
     return (
-        words.score(docs, ["document", "held_out"])
+        words.score_tallies(tallied)
         .join(scores, "document")
         .withColumn("train_tokens", F.lit(words.tokens).cast("long"))
         .select("document.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", *scores.columns[1:])
@@ -80,25 +81,71 @@ class Subwords:
         self.id_type = "<u2" if self.size <= 1 << 16 else "<u4"
 
     def encode(self, text: Column | str) -> Column:
-        ranks, separator, id_type = SparkSession.active().sparkContext.broadcast(self._ranks), self.size, self.id_type
+        new_encoder = self.word_encoder()
+
+        def encode_texts(encode_words: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+            words = split_words(pc.ascii_lower(texts))
+            return _joined(encode_words(words.distinct).take(words.codes), words.counts)
+
+        return computed_by_slices(text, "binary", lambda: partial(encode_texts, new_encoder()), _TEXT_SLICE_BYTES)
+
+    def word_encoder(self) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+        """What a task calls once to get a function from lower-cased words to the packed ids of each."""
+        ranks, size, id_type = SparkSession.active().sparkContext.broadcast(self._ranks), self.size, self.id_type
+        starts_word = np.zeros(size, bool)
+        starts_word[[rank for token, rank in self._ranks.items() if token.startswith(b" ")]] = True
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
+            # No word holds the special token. Without any, tiktoken would search for an empty one at every byte.
             encoding = tiktoken.Encoding(
-                "words", pat_str=_WORD_PIECES, mergeable_ranks=ranks.value, special_tokens={"\n": separator}
+                "words", pat_str=_WORD_PIECES, mergeable_ranks=ranks.value, special_tokens={"\n": size}
             )
-            return partial(_encode_words, encoding, separator, id_type)
+            return partial(_encode_words, encoding, starts_word, id_type)
+
+        return prepare
+
+
+def _encode_words(encoding: tiktoken.Encoding, starts_word: np.ndarray, id_type: str, words: pa.Array) -> pa.Array:
+    """All words are tokenized in one call. Only the first token of each begins with a space."""
+    spaced = pa.concat_arrays([pa.array([""], words.type), words])
+    listed = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), pa.scalar(" ", words.type))
+    ids = encoding.encode_to_numpy(listed[0].as_py(), allowed_special="all").astype(id_type)
+    return _cut(pa.py_buffer(ids), np.append(np.flatnonzero(starts_word[ids]), len(ids)) * ids.itemsize)
+
+
+def _read(text: str, model: unigram.UnigramModel, subwords: Subwords) -> Column:
+    """A text's subword `ids` and its unigram `tally`, for both of which it is split and looked up only once.
+
+    The frequent words are tokenized beforehand, so that a task has to tokenize only the others.
+    """
+    with_ids = model.frequent().withColumn("ids", subwords.encode("word"))
+    frequent = with_ids.sparkSession.sparkContext.broadcast(with_ids.toArrow().combine_chunks())
+    new_encoder = subwords.word_encoder()
+
+    def read(encode_words: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+        known, words = frequent.value, split_words(pc.ascii_lower(texts))
+        places = unigram.places_in(known, words)
+        tally = unigram.tally(known, words, places)
+
+        rare = np.flatnonzero(places[:-1] < 0)
+        places[rare] = len(known) + np.arange(len(rare))
+        ids = pa.concat_arrays([*known["ids"].cast(pa.binary()).chunks, encode_words(words.distinct.take(rare))])
+        per_word = ids.take(places[:-1]).take(words.codes)
+        return pa.StructArray.from_arrays([_joined(per_word, words.counts), tally], ["ids", "tally"])
+
+    data_type = f"struct<ids:binary,tally:{unigram.TALLY_TYPE}>"
+    return computed_by_slices(text, data_type, lambda: partial(read, new_encoder()), _TEXT_SLICE_BYTES)
+
 
-        return computed_by_slices(text, "binary", prepare, _TEXT_SLICE_BYTES)
+def _joined(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Each run of `counts` binary values as one. The array must not be a slice."""
+    return _cut(values.buffers()[2], offsets_of(run_sums(pc.binary_length(values).to_numpy(), counts)))
 
 
-def _encode_words(encoding: tiktoken.Encoding, separator: int, id_type: str, texts: pa.Array) -> pa.Array:
-    """Each distinct word is tokenized once, all in one call, with a token between them that no word can hold."""
-    words = split_words(pc.ascii_lower(texts))
-    listed = "".join(pc.binary_join_element_wise(" ", words.distinct, "\n", "").to_numpy(zero_copy_only=False))
-    ids = encoding.encode_to_numpy(listed, allowed_special="all")
-    ends = np.flatnonzero(ids == separator)
-    lengths = (np.diff(ends, prepend=-1) - 1)[words.codes]
-    return packed(ids.astype(id_type)[ranges(ends[words.codes] - lengths, lengths)], run_sums(lengths, words.counts))
+def _cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The bytes from each offset to the next as binary values, without a copy."""
+    bounds = pa.array(offsets, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, data])
 
 
 def _token_counts(training: DataFrame, subwords: Subwords) -> np.ndarray:

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelink.llm.batches import computed_by_slices, offsets_of, run_sums, slices
-from dinelink.llm.words import split_words
+from dinelink.llm.words import Words, split_words
 from dinelink.sources.scratch import materialized
 
 # At most so many words, of at most so many bytes, are broadcast.
 FREQUENT_WORDS = 500_000
 _FREQUENT_WORD_BYTES = 64
 
+TALLY_TYPE = "struct<n_tokens:long,known:long,weight:double,rare:array<string>>"
+
 _SLICE_BYTES = 16 << 20
 _END = ""
 
@@ -36,15 +38,18 @@ class UnigramModel:
 
     def score(self, docs: DataFrame, keep: list[str], frequent_words: int = FREQUENT_WORDS) -> DataFrame:
         """For each row its `keep` columns, `n_tokens`, `n_known` and `base_score`, the text's log10 probability."""
-        frequent = docs.sparkSession.sparkContext.broadcast(self._frequent(frequent_words))
-        tally = computed_by_slices(
-            "text",
-            "struct<n_tokens:long,known:long,weight:double,rare:array<string>>",
-            lambda: lambda texts: _tally(frequent.value, texts),
-            _SLICE_BYTES // 2,
-        )
-        numbered = docs.select(F.struct(*keep).alias("kept"), tally.alias("tally"))
-        tallied = materialized(numbered.select("kept", "tally.*", F.monotonically_increasing_id().alias("row")))
+        frequent = docs.sparkSession.sparkContext.broadcast(self.frequent(frequent_words).toArrow().combine_chunks())
+
+        def tally_texts(texts: pa.Array) -> pa.Array:
+            words = split_words(pc.ascii_lower(texts))
+            return tally(frequent.value, words, places_in(frequent.value, words))
+
+        tallies = computed_by_slices("text", TALLY_TYPE, lambda: tally_texts, _SLICE_BYTES // 2)
+        return self.score_tallies(numbered(docs.select(F.struct(*keep).alias("kept"), tallies.alias("tally"))))
+
+    def score_tallies(self, rows: DataFrame) -> DataFrame:
+        """As `score`, for `numbered` rows that have the `tally` of their text and a struct of the columns `kept`."""
+        tallied = rows.select("kept", "tally.*", "row")
 
         # A word that is common here but was rare in training can still be hot; adaptive execution splits this join.
         rare = tallied.select("row", F.explode("rare").alias("word")).join(self.counts, "word")
@@ -59,7 +64,7 @@ class UnigramModel:
             (F.col("weight") + F.zeroifnull("rare_weight") - F.col("n_tokens") * per_token).alias("base_score"),
         )
 
-    def _frequent(self, limit: int) -> pa.Table:
+    def frequent(self, limit: int = FREQUENT_WORDS) -> DataFrame:
         """The words from the lowest count upwards that leaves at most `limit` of them.
 
         N tokens have fewer than the square root of 2N different counts, so their histogram is small.
@@ -67,7 +72,7 @@ class UnigramModel:
         short = self.counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
         histogram = short.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
         left_out = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > limit]
-        return short.where(F.col("count") > int(left_out.max(initial=0))).toArrow().combine_chunks()
+        return short.where(F.col("count") > int(left_out.max(initial=0)))
 
 
 def train(docs: DataFrame) -> UnigramModel:
@@ -86,15 +91,32 @@ def train(docs: DataFrame) -> UnigramModel:
     return UnigramModel(counts, tokens, distinct_tokens)
 
 
-def _tally(frequent: pa.Table, texts: pa.Array) -> pa.Array:
+def numbered(rows: DataFrame) -> DataFrame:
+    """A stored copy in which every row has a `row` number of its own."""
+    return materialized(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def places_in(frequent: pa.Table, words: Words) -> np.ndarray:
+    """The row of `frequent` that has each distinct word, and then the end token; -1 where there is none."""
+    distinct = _with_end(words)
+    # This way round, the hash table is built of a slice's words, which are fewer.
+    found = pc.index_in(frequent["word"], distinct).fill_null(-1).to_numpy()
+    places, rows = np.full(len(distinct), -1), np.flatnonzero(found >= 0)
+    places[found[rows]] = rows
+    return places
+
+
+def tally(frequent: pa.Table, words: Words, places: np.ndarray) -> pa.Array:
     """Per text: its tokens, how many are frequent, the sum of log10(count + 1) over those, and the other tokens."""
-    words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)])
     codes, n_tokens = np.insert(words.codes, offsets_of(words.counts)[1:], len(words.distinct)), words.counts + 1
 
-    counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
+    counts = frequent["count"].take(pa.array(places, mask=places < 0)).fill_null(0).to_numpy()
     is_frequent = (counts > 0)[codes]
     known = run_sums(is_frequent, n_tokens)
     weight = run_sums(np.log10(counts + 1)[codes], n_tokens, np.float64)
-    rare = pa.ListArray.from_arrays(offsets_of(n_tokens - known), distinct.take(codes[~is_frequent]))
+    rare = pa.ListArray.from_arrays(offsets_of(n_tokens - known), _with_end(words).take(codes[~is_frequent]))
     return pa.StructArray.from_arrays([n_tokens, known, weight, rare], ["n_tokens", "known", "weight", "rare"])
+
+
+def _with_end(words: Words) -> pa.Array:
+    return pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)])

@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from dinelink.llm import queries, unigram
 from dinelink.llm.attention import RECENCY_SLOPE, AttentionModel, Shape
-from dinelink.llm.lm_scoring import score_documents
+from dinelink.llm.lm_scoring import Subwords, score_documents
 from dinelink.llm.vocabulary import read_ranks
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.comparing import tuples
@@ -59,6 +61,55 @@ def test_the_gradient_equals_finite_differences():
     assert list(model.gradient(next(model.windows(tokens, counts)))) == pytest.approx(numerical, abs=1e-6)
 
 
+def test_further_batches_allocate_no_activations():
+    shape = Shape()
+    model = AttentionModel(shape, TOKEN_COUNTS, shape.initial_weights(0))
+    windows = next(model.windows(np.arange(5000) % END, np.array([5000])))
+    first = model.gradient(windows).copy()
+    tracemalloc.start()
+    try:
+        second = model.gradient(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < windows.targets.size * shape.width * first.itemsize
+    assert np.array_equal(first, second)
+
+
+@pytest.mark.parametrize("affinity", [-1e4, 1e4])
+def test_attention_scores_beyond_the_limit_all_count_alike(affinity):
+    def scores(query_key):
+        weights = np.abs(WEIGHTS)
+        SMALL.parts(weights)["query_key"][:] = query_key
+        return list(AttentionModel(SMALL, TOKEN_COUNTS, weights).log10_probabilities(np.arange(END), np.array([2, 7])))
+
+    assert scores(affinity) == pytest.approx(scores(0), rel=1e-12)
+
+
+def test_subwords_are_those_of_each_word_in_pieces_of_256_characters(spark):
+    texts = [None, "", " \t", "The CAT\nthe\xa0cat été", "é" * 255 + " " + "y" * 256 + " " + "the" * 300]
+    subwords = Subwords(read_ranks())
+    plain = tiktoken.Encoding("plain", pat_str="(?s).{1,256}", mergeable_ranks=read_ranks(), special_tokens={})
+    encoded = documents(spark, enumerate(texts)).select("doc_id", subwords.encode("text")).sort("doc_id").collect()
+    for text, (_, ids) in zip(texts, encoded, strict=True):
+        words = [f" {word.decode()}" for word in (text or "").encode().lower().split()]
+        expected = [token for word in words for token in plain.encode_ordinary(word)]
+        assert list(np.frombuffer(ids, subwords.id_type)) == expected
+
+
+def test_texts_are_read_once_for_the_word_counts_and_once_for_both_scores(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(number):
+        reads.add(1)
+        return f"text number {number}"
+
+    docs = spark.range(10, numPartitions=1).select(F.col("id").alias("doc_id"), text_of("id").alias("text"))
+    assert len(score_documents(docs, F.lit(False), portions=1).collect()) == 10
+    assert reads.value == 20
+
+
 def test_held_out_texts_score_better_if_they_keep_a_rule_that_spans_words(spark):
     chance, answers = random.Random(3), {"cat": "one", "dog": "two", "sun": "red", "sea": "old"}
 
